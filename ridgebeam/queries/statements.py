@@ -12,3 +12,9 @@ def statement(name: str) -> str:
     """The statement in ``sql/<name>.sql``, with each ``{{part}}`` taken from ``sql/parts``."""
     text = files("ridgebeam.queries").joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
     return _INCLUDE.sub(lambda match: statement(f"parts/{match[1]}"), text).strip()
+
+
+def statement_names() -> list[str]:
+    """The queries that have a statement."""
+    entries = files("ridgebeam.queries").joinpath("sql").iterdir()
+    return sorted(entry.name.removesuffix(".sql") for entry in entries if entry.is_file())
