@@ -59,12 +59,12 @@ class Router:
 
     def descend(self, cells: np.ndarray, start: int | np.ndarray) -> np.ndarray:
         """The leaf that each row reaches from its starting node."""
-        at = np.broadcast_to(start, cells.shape[1])
+        at = start
         while (span := self._span.take(at)).any():
             # Unsigned subtraction wraps, so one comparison tests both ends of the range.
-            beyond = (cells - self._first.take(at) < span).any(axis=0)
+            beyond = (cells - self._first.take(at)).min(axis=0) < span
             at = self._next.take(2 * at + beyond)
-        return at
+        return at if np.ndim(at) else np.full(cells.shape[1], at)
 
 
 class TrainingSet:
@@ -164,6 +164,7 @@ def _block(rows: pa.Table, bins: Bins | None) -> Block:
     entries[stored] = bins.find(slot[stored], value[stored])
 
     lengths = slots.value_lengths().to_numpy()
-    cells = np.full((len(lengths), lengths.max()), len(bins), np.min_scalar_type(len(bins)))
-    cells[np.arange(lengths.max()) < lengths[:, None]] = entries
+    filled = np.arange(lengths.max(initial=1)) < lengths[:, None]
+    cells = np.full(filled.shape, len(bins), np.min_scalar_type(len(bins)))
+    cells[filled] = entries
     return Block(bins, cells.T.copy(), rows["label"].to_numpy(), rows["fold_no"].to_numpy())

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ridgebeam.boosting import exact, histograms
+from ridgebeam.boosting import branches, exact
 from ridgebeam.boosting.bins import MAX_BINS
 from ridgebeam.boosting.blocks import TrainingSet
 from ridgebeam.boosting.forest import NODE_TABLE, Forest
@@ -54,7 +54,7 @@ class Booster:
         elif data.bins is None:
             self._grow = partial(exact.grow_trees, self._predictions, exact.range_boundaries(data))
         else:
-            self._grow = partial(histograms.grow_trees, self._predictions, data.bins)
+            self._grow = partial(branches.grow_trees, self._predictions, data.bins)
 
     def __enter__(self) -> Booster:
         return self

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,6 +23,18 @@ _VALUES_PER_RANGE = 2**20
 _MARKS_PER_RANGE = 32
 
 
+class _Cells(NamedTuple):
+    """Sums over the rows of a node that have one value in one slot."""
+
+    node: np.ndarray
+    slot: np.ndarray
+    value: np.ndarray
+    sums: np.ndarray
+
+    def at(self, index: np.ndarray | slice) -> _Cells:
+        return _Cells(*(column[..., index] for column in self))
+
+
 def range_boundaries(data: TrainingSet) -> np.ndarray:
     """Cut (slot, value) into ranges of similar load. The cuts never affect the trees."""
     total = data.blocks.map(lambda block: len(block.bins)).sum()
@@ -41,86 +55,88 @@ def grow_trees(predictions: Predictions, boundaries: np.ndarray) -> np.ndarray:
     rules = predictions.problem.rules
 
     def search(nodes: np.ndarray, level: np.ndarray) -> np.ndarray:
-        cells = predictions.blocks().flatMap(partial(_cells_by_range, nodes, level, boundaries))
-        ranges = cells.groupByKey(len(boundaries) + 1).values()
-        candidates = ranges.map(partial(_best_in_range, nodes, rules))
+        candidates = (
+            predictions.blocks()
+            .flatMap(partial(_cells_by_range, nodes, level, boundaries))
+            .partitionBy(len(boundaries) + 1)
+            .values()
+            .mapPartitions(partial(_best_in_range, nodes, rules))
+        )
         splits = np.concatenate([np.zeros(0, SPLIT), *candidates.collect()])
         candidates.cleanShuffleDependencies()
         order = np.lexsort((splits["threshold"], splits["slot"], -splits["gain"], splits["node"]))
         return splits[order][changes(splits["node"][order])]
 
     roots = new_nodes(np.arange(len(rules)))
-    roots["sums"] = predictions.total(_root_sums)
+    roots["sums"] = predictions.total(partial(_root_sums, roots))
     return grow(roots, rules, search)
 
 
-def _root_sums(scored: ScoredBlock) -> np.ndarray:
-    sums = []
-    for tree in range(len(scored.problem.rules)):
-        rows = np.flatnonzero(scored.training_rows(tree))
-        sums.append([*scored.weights(tree, rows).sum(axis=1), len(rows)])
+def _root_sums(roots: np.ndarray, scored: ScoredBlock) -> np.ndarray:
+    per_tree = scored.rows_at(roots, np.arange(len(roots)))
+    sums = [[*found.weights.sum(axis=1), len(found.rows)] for found in per_tree]
     return np.array(sums, np.int64)[:, [0, 1, -1]]
 
 
-def _cells(
-    nodes: np.ndarray, level: np.ndarray, scored: ScoredBlock
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per node of the level, the block's non-empty cells: node, bin and sums."""
-    block = scored.block
-    router, trees = Router(nodes, block.bins), nodes["tree"][level]
-    for tree in np.unique(trees):
-        at = np.where(scored.training_rows(tree), router.descend(block.cells, tree), -1)
-        for node in level[trees == tree]:
-            rows = np.flatnonzero(at == node)
-            index = block.cells.take(rows, axis=1).ravel().astype(np.intp)
+def _block_cells(nodes: np.ndarray, level: np.ndarray, scored: ScoredBlock) -> _Cells:
+    """A block's non-empty cells for the nodes of a level, sorted by slot and value."""
+    bins, cells, parts = scored.block.bins, scored.block.cells, []
+    for found in scored.rows_at(nodes, level):
+        for group, node in enumerate(level[found.places]):
+            own = np.flatnonzero(found.group == group)
+            index = cells.take(found.rows[own], axis=1).ravel().astype(np.intp)
             counts = np.bincount(index)
-            bin_no = np.flatnonzero(counts[: len(block.bins)])
-            sums = [
-                np.bincount(index, np.tile(weight, len(block.cells)))[bin_no]
-                for weight in scored.weights(tree, rows)
-            ]
-            yield np.full(len(bin_no), node, np.int32), bin_no, np.array([*sums, counts[bin_no]], np.int64)
+            used = np.flatnonzero(counts[: len(bins)]).astype(cells.dtype)
+            sums = [np.bincount(index, np.tile(row, len(cells))) for row in found.weights[:, own]]
+            sums = np.array([row[used] for row in (*sums, counts)], np.int64)
+            parts.append((np.full(len(used), node, np.int32), used, sums))
+    node, bin_no, sums = (np.concatenate(part, axis=-1) for part in zip(*parts))
+    unsorted = _Cells(node, bins.slot[bin_no], bins.low[bin_no], sums)
+    return unsorted.at(np.argsort(bin_no, kind="stable"))
 
 
 def _cells_by_range(
     nodes: np.ndarray, level: np.ndarray, boundaries: np.ndarray, scored: ScoredBlock
-) -> Iterator[tuple[int, tuple]]:
-    bins = scored.block.bins
-    node, bin_no, sums = (np.concatenate(part, axis=-1) for part in zip(*_cells(nodes, level, scored)))
-    order = np.argsort(bin_no, kind="stable")
-    node, bin_no, sums = node[order], bin_no[order], sums.take(order, axis=1)
-    slot, value = bins.slot[bin_no], bins.low[bin_no]
-
-    cuts = [0, *np.searchsorted(pairs(slot, value), boundaries), len(node)]
-    for range_no, (start, end) in enumerate(zip(cuts, cuts[1:])):
+) -> Iterator[tuple[int, _Cells]]:
+    cells = _block_cells(nodes, level, scored)
+    cuts = np.searchsorted(pairs(cells.slot, cells.value), boundaries)
+    for range_no, (start, end) in enumerate(zip([0, *cuts], [*cuts, len(cells.node)])):
         if start < end:
-            yield range_no, (node[start:end], slot[start:end], value[start:end], sums[:, start:end])
-
-    # Where a boundary cuts through a slot, the range nearer zero gets the totals beyond the cut,
-    # as cells at infinity. Walking towards zero lets each total build on the one before.
+            yield range_no, cells.at(slice(start, end))
     for sign in (1, -1):
-        totals, edge, current = None, 0, -1
-        for no in np.flatnonzero(boundaries.imag * sign > 0)[::-sign]:
-            if boundaries[no].real != current:
-                current = int(boundaries[no].real)
-                totals = np.zeros((len(sums), len(nodes)), np.int64)
-                edge = np.searchsorted(slot, current, "right" if sign > 0 else "left")
-            passed = slice(*sorted((edge, cuts[no + 1])))
-            for total, weight in zip(totals, sums[:, passed]):
-                np.add.at(total, node[passed], weight)
-            edge = cuts[no + 1]
-            reached = np.flatnonzero(totals[-1]).astype(np.int32)
-            far = np.full(len(reached), current, np.int32), np.full(len(reached), sign * np.inf)
-            if len(reached):
-                yield int(no) + (sign < 0), (reached, *far, totals[:, reached])
-
-
-def _best_in_range(nodes: np.ndarray, rules: np.ndarray, parts: Iterable[tuple]) -> np.ndarray:
-    node, slot, value, sums = (np.concatenate(part, axis=-1) for part in zip(*parts))
-    order = np.lexsort((value, slot, node))
-    node, slot, value = node[order], slot[order], value[order]
-    first = np.flatnonzero(changes(node) | changes(slot) | changes(value))
-    sums = np.add.reduceat(sums.take(order, axis=1), first, axis=1)
-    value = value[first]
+        yield from _totals_beyond(cells, boundaries, cuts, sign, len(nodes))
+
+
+def _totals_beyond(
+    cells: _Cells, boundaries: np.ndarray, cuts: np.ndarray, sign: int, n_nodes: int
+) -> Iterator[tuple[int, _Cells]]:
+    """Where a boundary cuts through a slot's values of one sign, tell the range nearer zero.
+
+    It gets each node's totals beyond the cut, as cells at infinity. Walking towards zero lets
+    every total build on the one before.
+    """
+    signed = np.flatnonzero(boundaries.imag * sign > 0)[::-sign].tolist()
+    for slot, in_slot in groupby(signed, key=lambda no: int(boundaries[no].real)):
+        totals = np.zeros((len(cells.sums), n_nodes), np.int64)
+        edge = np.searchsorted(cells.slot, slot, "right" if sign > 0 else "left")
+        for no in in_slot:
+            passed, edge = cells.at(slice(*sorted((edge, cuts[no])))), cuts[no]
+            for total, sums in zip(totals, passed.sums):
+                np.add.at(total, passed.node, sums)
+            node = np.flatnonzero(totals[-1]).astype(np.int32)
+            at_infinity = np.full_like(node, slot), np.full(len(node), sign * np.inf)
+            yield no if sign > 0 else no + 1, _Cells(node, *at_infinity, totals[:, node])
+
+
+def _best_in_range(
+    nodes: np.ndarray, rules: np.ndarray, arrivals: Iterable[_Cells]
+) -> Iterator[np.ndarray]:
+    if not (parts := list(arrivals)):
+        return
+    cells = _Cells(*(np.concatenate(part, axis=-1) for part in zip(*parts)))
+    cells = cells.at(np.lexsort((cells.value, cells.slot, cells.node)))
+    first = np.flatnonzero(changes(cells.node) | changes(cells.slot) | changes(cells.value))
+    node, slot, value, _ = cells.at(first)
+    # Rows go left below the threshold, so a negative value needs the next double towards zero.
     threshold = np.where((value < 0) & np.isfinite(value), np.nextafter(value, 0), value)
-    return best_splits(nodes, rules, node[first], slot[first], threshold, sums)
+    yield best_splits(nodes, rules, node, slot, threshold, np.add.reduceat(cells.sums, first, 1))

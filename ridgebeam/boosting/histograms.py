@@ -1,49 +1,24 @@
-"""Split search on binned values.
+"""Split search on histograms of binned values.
 
-Large nodes are split from histograms that all partitions contribute to. Their size depends on
-the number of nodes and bins, not of rows. Deep in a tree, a node's rows are smaller than its
-histograms, so they are shuffled to a task that finishes the branch (Panda et al., PLANET, 2009).
-Both ways give the same tree.
+Every partition sums its rows' gradients per node and bin, and Spark adds these sums up. Their size
+depends on the number of nodes and bins, never on the number of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 
 from ridgebeam.boosting.bins import Bins
-from ridgebeam.boosting.blocks import Router
-from ridgebeam.boosting.growth import SPLIT, best_splits, changes, grow, new_nodes
+from ridgebeam.boosting.growth import SPLIT, best_splits
 from ridgebeam.boosting.state import Predictions, ScoredBlock
 
-# A branch below the root with at most this many rows is small. Small branches travel in bundles
-# of under twice as many rows.
-BRANCH_ROWS = 4096
-# A shuffle costs about two passes, so it only pays for branches with more levels than that to go.
-_LEAST_BRANCH_LEVELS = 3
 _CELLS_PER_PASS = 2**21
 
 
-def grow_trees(predictions: Predictions, bins: Bins) -> np.ndarray:
-    """Grow the next tree of every model."""
-    rules = predictions.problem.rules
-    deepest_branch = rules["max_depth"].max() - _LEAST_BRANCH_LEVELS
-    search = _HistogramSearch(bins, rules, partial(_measure_everywhere, predictions, len(bins)))
-    branches = []
-
-    def search_large_nodes(nodes: np.ndarray, level: np.ndarray) -> np.ndarray:
-        depth, rows = nodes["depth"][level], nodes["sums"][level, 2]
-        small = (depth > 0) & (depth <= deepest_branch) & (rows <= BRANCH_ROWS)
-        branches.append(level[small])
-        return search(nodes, level[~small])
-
-    nodes = grow(new_nodes(np.arange(len(rules))), rules, search_large_nodes)
-    return _finish_branches(predictions, bins, nodes, np.concatenate(branches))
-
-
-class _HistogramSearch:
+class HistogramSearch:
     """Finds splits level after level, measuring only the smaller of two siblings.
 
     ``measure(nodes, wanted)`` returns the histograms of the leaves at the indices ``wanted``.
@@ -87,7 +62,7 @@ class _HistogramSearch:
         return histograms
 
 
-def _histograms(
+def sum_by_bin(
     cells: np.ndarray, weights: np.ndarray, group: np.ndarray, n_groups: int, n_bins: int
 ) -> np.ndarray:
     """Sums of each weight, then counts, per group and bin. The last column holds the totals."""
@@ -100,23 +75,10 @@ def _histograms(
     return result
 
 
-def _rows_at(
-    scored: ScoredBlock, nodes: np.ndarray, wanted: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per tree, its places in ``wanted``, and the group, cells and weights of the rows there."""
-    router, trees = Router(nodes, scored.block.bins), nodes["tree"][wanted]
-    group_of = np.full(len(nodes), -1)
-    for tree in np.unique(trees):
-        places = np.flatnonzero(trees == tree)
-        group_of[wanted[places]] = np.arange(len(places))
-        group = group_of.take(router.descend(scored.block.cells, tree))
-        rows = np.flatnonzero((group >= 0) & scored.training_rows(tree))
-        yield places, group[rows], scored.block.cells.take(rows, axis=1), scored.weights(tree, rows)
-
-
-def _measure_everywhere(
+def measure_everywhere(
     predictions: Predictions, n_bins: int, nodes: np.ndarray, wanted: np.ndarray
 ) -> np.ndarray:
+    """Histograms of some leaves over all rows, in as many passes as keep each result small."""
     step = max(1, _CELLS_PER_PASS // (n_bins + 1))
     batches = [wanted[start : start + step] for start in range(0, len(wanted), step)]
     totals = [predictions.total(partial(_measure_block, nodes, batch)) for batch in batches]
@@ -124,84 +86,11 @@ def _measure_everywhere(
 
 
 def _measure_block(nodes: np.ndarray, wanted: np.ndarray, scored: ScoredBlock) -> np.ndarray:
-    n_bins = len(scored.block.bins)
+    cells, n_bins = scored.block.cells, len(scored.block.bins)
     n_sums = 2 if scored.problem.objective.counts_are_curvature else 3
     result = np.empty((n_sums, len(wanted), n_bins + 1), np.int64)
-    for places, group, cells, weights in _rows_at(scored, nodes, wanted):
-        result[:, places] = _histograms(cells, weights, group, len(places), n_bins)
+    for found in scored.rows_at(nodes, wanted):
+        own = cells if len(found.rows) == cells.shape[1] else cells.take(found.rows, axis=1)
+        n_groups = len(found.places)
+        result[:, found.places] = sum_by_bin(own, found.weights, found.group, n_groups, n_bins)
     return result
-
-
-def _finish_branches(
-    predictions: Predictions, bins: Bins, nodes: np.ndarray, branches: np.ndarray
-) -> np.ndarray:
-    """Shuffle the rows of small branches by bundle, grow them there and graft the results."""
-    if not len(branches):
-        return nodes
-    rules = predictions.problem.rules
-    branches = branches[np.argsort(nodes["tree"][branches], kind="stable")]
-    filled = np.cumsum(nodes["sums"][branches, 2]) // BRANCH_ROWS
-    bundle_of = np.cumsum(changes(filled)) - 1
-
-    def finish(bundle: tuple[int, Iterable[tuple]]) -> tuple[np.ndarray, np.ndarray]:
-        places = np.flatnonzero(bundle_of == bundle[0])
-        place, cells, weights = _joined(list(bundle[1]), len(bins))
-        roots = branches[places]
-        return roots, _grow_bundle(nodes[roots], rules, bins, place - places[0], cells, weights)
-
-    blocks = predictions.blocks()
-    tasks = min(int(bundle_of[-1]) + 1, blocks.context.defaultParallelism)
-    bundles = blocks.flatMap(partial(_bundle_rows, nodes, branches, bundle_of)).groupByKey(tasks)
-    finished = bundles.map(finish)
-    grafts, size = [], len(nodes)
-    for roots, grown in finished.collect():
-        new_index = np.concatenate([roots, size + np.arange(len(grown) - len(roots)), [-1]])
-        grown["left"] = new_index[grown["left"]]
-        nodes[roots], below = grown[: len(roots)], grown[len(roots) :]
-        below["parent"] = new_index[below["parent"]]
-        grafts.append(below)
-        size += len(below)
-    finished.cleanShuffleDependencies()
-    return np.concatenate([nodes, *grafts])
-
-
-def _bundle_rows(
-    nodes: np.ndarray, branches: np.ndarray, bundle_of: np.ndarray, scored: ScoredBlock
-) -> Iterator[tuple[int, tuple]]:
-    for places, group, cells, weights in _rows_at(scored, nodes, branches):
-        place = places[group]
-        for bundle in np.unique(bundle_of[places]):
-            rows = np.flatnonzero(bundle_of[place] == bundle)
-            if len(rows):
-                yield int(bundle), (place[rows], cells.take(rows, axis=1), weights[:, rows])
-
-
-def _joined(parts: list[tuple], padding: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    places, blocks, weights = zip(*parts)
-    place = np.concatenate(places)
-    cells = np.full((max(map(len, blocks)), len(place)), padding, blocks[0].dtype)
-    start = 0
-    for block in blocks:
-        cells[: len(block), start : start + block.shape[1]] = block
-        start += block.shape[1]
-    return place, cells, np.concatenate(weights, axis=1)
-
-
-def _grow_bundle(
-    roots: np.ndarray,
-    rules: np.ndarray,
-    bins: Bins,
-    at: np.ndarray,
-    cells: np.ndarray,
-    weights: np.ndarray,
-) -> np.ndarray:
-    def measure(nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        at[:] = Router(nodes, bins).descend(cells, at)
-        group_of = np.full(len(nodes), -1)
-        group_of[wanted] = np.arange(len(wanted))
-        group = group_of.take(at)
-        rows = np.flatnonzero(group >= 0)
-        chosen = cells.take(rows, axis=1), weights.take(rows, axis=1), group.take(rows)
-        return _histograms(*chosen, len(wanted), len(bins))
-
-    return grow(roots, rules, _HistogramSearch(bins, rules, measure))

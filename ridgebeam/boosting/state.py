@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -55,6 +58,18 @@ class Problem:
         )
 
 
+class RowsAtLeaves(NamedTuple):
+    """One tree's rows in some wanted leaves: row ``rows[i]`` is in leaf ``places[group[i]]``.
+
+    ``weights`` holds their gradients, and their curvatures unless those are 1, in whole units.
+    """
+
+    places: np.ndarray
+    rows: np.ndarray
+    group: np.ndarray
+    weights: np.ndarray
+
+
 @dataclass(frozen=True)
 class ScoredBlock:
     """A block with margins per fit, output and row, and loss sums per step, fit and side."""
@@ -70,18 +85,17 @@ class ScoredBlock:
         margins = np.broadcast_to(problem.starts[:, None, None], shape)
         return cls(problem, block, margins, np.zeros((0, len(problem.starts), 2)))
 
-    def training_rows(self, tree: int) -> np.ndarray:
-        """True for the rows that a tree learns from."""
-        return self.block.fold != self.problem.holdouts[tree // self.problem.objective.outputs]
-
-    def weights(self, tree: int, rows: np.ndarray) -> np.ndarray:
-        """Gradients of some rows, and curvatures unless they are 1, in whole units."""
-        objective, rule = self.problem.objective, self.problem.rules[tree]
-        fit, output = divmod(tree, objective.outputs)
-        margins = self.margins[fit].take(rows, axis=1)
-        derivatives = objective.derivatives(margins, self.block.label.take(rows), output)
-        units = rule["gradient_unit"], rule["curvature_unit"]
-        return np.rint([derivative / unit for derivative, unit in zip(derivatives, units)])
+    def rows_at(self, nodes: np.ndarray, wanted: np.ndarray) -> Iterator[RowsAtLeaves]:
+        """Tree by tree, the training rows in the leaves at the indices ``wanted``."""
+        router, trees = Router(nodes, self.block.bins), nodes["tree"][wanted]
+        holdouts = self.problem.holdouts.repeat(self.problem.objective.outputs)
+        group_of = np.full(len(nodes), -1)
+        for tree in np.unique(trees).tolist():
+            places = np.flatnonzero(trees == tree)
+            group_of[wanted[places]] = np.arange(len(places))
+            group = group_of.take(router.descend(self.block.cells, tree))
+            rows = np.flatnonzero((group >= 0) & (self.block.fold != holdouts[tree]))
+            yield RowsAtLeaves(places, rows, group.take(rows), self._weights(tree, rows))
 
     def after(self, steps: Sequence[np.ndarray], with_losses: bool) -> ScoredBlock:
         """The block once the trees of some more steps are added."""
@@ -96,6 +110,14 @@ class ScoredBlock:
                 losses.append(self._loss_sums(margins)[None])
         return ScoredBlock(self.problem, self.block, margins, np.concatenate(losses))
 
+    def _weights(self, tree: int, rows: np.ndarray) -> np.ndarray:
+        objective, rule = self.problem.objective, self.problem.rules[tree]
+        fit, output = divmod(tree, objective.outputs)
+        margins = self.margins[fit].take(rows, axis=1)
+        derivatives = objective.derivatives(margins, self.block.label.take(rows), output)
+        units = rule["gradient_unit"], rule["curvature_unit"]
+        return np.rint([derivative / unit for derivative, unit in zip(derivatives, units)])
+
     def _loss_sums(self, margins: np.ndarray) -> np.ndarray:
         loss = np.array([self.problem.objective.loss(fit, self.block.label) for fit in margins])
         held_out = self.block.fold == self.problem.holdouts[:, None]
@@ -116,6 +138,7 @@ class Predictions:
         self._pending: list[np.ndarray] = []
         self._task_rows = data.count / data.blocks.getNumPartitions()
         self._merge_depth = math.ceil(math.log(data.blocks.getNumPartitions(), _FAN_IN))
+        self._superseded: RDD | None = None
         self._replayed_levels = 0
         self._caches = 0
 
@@ -123,7 +146,12 @@ class Predictions:
         """The blocks with all trees so far applied."""
         pending = list(self._pending)
         self._replayed_levels += len(pending) * int(self.problem.rules["max_depth"].sum() + 1)
-        return self._stored.map(lambda scored: scored.after(pending, with_losses=False))
+
+        def caught_up(scored: ScoredBlock) -> ScoredBlock:
+            _spare_imports_from_collection()
+            return scored.after(pending, with_losses=False)
+
+        return self._stored.map(caught_up)
 
     def total(self, measure: Callable[[ScoredBlock], np.ndarray]) -> np.ndarray:
         """Sum an array over all blocks: within partitions first, then up a tree of merges."""
@@ -136,6 +164,7 @@ class Predictions:
 
     def add(self, nodes: np.ndarray) -> None:
         """Add one step's finished trees."""
+        self._drop_superseded()
         step = np.empty(len(nodes), [*_ROUTING_FIELDS, ("value", np.float64)])
         for field, _ in _ROUTING_FIELDS:
             step[field] = nodes[field]
@@ -149,6 +178,7 @@ class Predictions:
             self._cache()
 
     def release(self) -> None:
+        self._drop_superseded()
         self._stored.unpersist()
 
     def _cache(self) -> None:
@@ -158,9 +188,20 @@ class Predictions:
         self._caches += 1
         if self._caches % _CACHES_PER_CHECKPOINT == 0:
             stored.checkpoint()
-        stored.count()
-        self.release()
-        self._stored, self._pending, self._replayed_levels = stored, [], 0
+        # The next pass fills the new cache from the old one, which must stay until then.
+        self._superseded, self._stored = self._stored, stored
+        self._pending, self._replayed_levels = [], 0
+
+    def _drop_superseded(self) -> None:
+        if self._superseded is not None:
+            self._superseded.unpersist()
+            self._superseded = None
 
     def _sum(self, arrays: RDD[np.ndarray]) -> np.ndarray:
         return arrays.treeReduce(operator.add, self._merge_depth)
+
+
+@cache
+def _spare_imports_from_collection() -> None:
+    """Spark's Python workers collect garbage after each task, which can outlast a short pass."""
+    gc.freeze()
