@@ -41,11 +41,22 @@ class Forest:
     base_score: float
     objective: Objective = SQUARED_ERROR
 
+    @classmethod
+    def of(cls, nodes: pa.Table, base_score: float, objective: Objective = SQUARED_ERROR) -> Forest:
+        """The forest of a node table in any row order."""
+        ordered = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+        return cls(ordered.select(NODE_TABLE.names).combine_chunks(), base_score, objective)
+
     @cached_property
     def slots(self) -> np.ndarray:
         """The slots that the trees split on, rising. Input matrices have one row for each."""
         return np.unique(self.nodes["slot"].drop_null().to_numpy())
 
+    def count_damaged_nodes(self) -> int:
+        """How many nodes are neither a whole split nor a leaf with a value."""
+        splits = self.nodes.select(["slot", "threshold", "left_no", "right_no"]).drop_null()
+        return self.nodes["leaf_value"].null_count - splits.num_rows
+
     def paths_end(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """Per tree, the index in ``nodes`` at which each input row's path ends."""
         feature, threshold, children = self._splits

@@ -136,8 +136,9 @@ class Predictions:
         self.problem = problem
         self._stored = data.blocks.map(lambda block: ScoredBlock.start(problem, block))
         self._pending: list[np.ndarray] = []
-        self._task_rows = data.count / data.blocks.getNumPartitions()
-        self._merge_depth = math.ceil(math.log(data.blocks.getNumPartitions(), _FAN_IN))
+        partitions = max(data.blocks.getNumPartitions(), 2)
+        self._task_rows = data.count / partitions
+        self._merge_depth = math.ceil(math.log(partitions, _FAN_IN))
         self._superseded: RDD | None = None
         self._replayed_levels = 0
         self._caches = 0

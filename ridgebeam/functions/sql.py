@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable
 
@@ -20,8 +21,8 @@ def text(value: str) -> str:
 
 
 def double(value: float) -> str:
-    """A finite double literal that reads back exactly."""
-    return f"({float(value)!r}D)"
+    """A double literal that reads back exactly."""
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{float(value)}')"
 
 
 def array(items: Iterable[str], element_type: str) -> str:

@@ -133,14 +133,15 @@ def grouped_median(
     ``rows`` is read several times, so pass a stored or cheap table. ``also`` names further
     aggregates, which the first pass computes.
     """
-    keyed = rows.withColumn("_key", F.struct(*map(sql.quoted, keys))).withColumn("value", F.expr(value))
+    key = F.struct(*map(sql.quoted, keys)).alias("_key")
+    values = rows.select(key, F.expr(value).alias("value"))
     extras = F.struct(*(F.expr(how).alias(alias) for alias, how in (also or {}).items()))
-    groups = checkpointed(keyed.groupBy("_key").agg(*_extent(), extras.alias("extras")))
+    groups = checkpointed(rows.groupBy(key).agg(*_extent(value), extras.alias("extras")))
     middles = "posexplode(sequence((inside + 1) div 2, inside div 2 + 1)) AS (side, rank)"
     targets = groups.selectExpr("_key", "inside", "low", "high", middles)
     while True:
         count, widest = targets.selectExpr("count(*)", "max(IF(low < high, inside, 0))").first()
-        targets = _narrowed(keyed.select("_key", "value"), broadcast_if_small(targets, count), buckets)
+        targets = _narrowed(values, broadcast_if_small(targets, count), buckets)
         if not count or widest <= buckets:
             break
         targets = checkpointed(targets)
@@ -160,5 +161,6 @@ def _narrowed(values: DataFrame, targets: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def _extent() -> list[Column]:
-    return [F.count("*").alias("inside"), F.min("value").alias("low"), F.max("value").alias("high")]
+def _extent(value: str = "value") -> list[Column]:
+    aggregates = "count(*) AS inside", f"min({value}) AS low", f"max({value}) AS high"
+    return [F.expr(aggregate) for aggregate in aggregates]

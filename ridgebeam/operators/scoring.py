@@ -19,11 +19,10 @@ from ridgebeam.boosting.forest import Forest
 from ridgebeam.boosting.objectives import SquaredError
 from ridgebeam.functions import sql, values
 from ridgebeam.model import Model
+from ridgebeam.operators.vectors import dense_features
 from ridgebeam.roles import require_columns
 from ridgebeam.runtime import broadcast_if_small, ship_library, small_table
 
-MAX_DENSE_SLOTS = 100_000
-
 # Takes a forest and its input matrix; returns one row per result and one column per input row.
 Evaluation = Callable[[Forest, np.ndarray], np.ndarray]
 
@@ -100,9 +99,7 @@ def node_traffic(rows: DataFrame, model: Model, label: str) -> DataFrame:
 
 def with_slot_values(rows: DataFrame, features: DataFrame, name: str) -> DataFrame:
     """Add a dense array with the values of some of a model's ``features``, by rising slot."""
-    chosen = sorted(features.limit(MAX_DENSE_SLOTS + 1).collect(), key=lambda feature: feature.slot)
-    if len(chosen) > MAX_DENSE_SLOTS:
-        raise ValueError(f"more than {MAX_DENSE_SLOTS} slots; encode the rows sparsely instead")
+    chosen = dense_features(features)
     require_columns(rows, {feature.source_column for feature in chosen})
     return rows.withColumn(name, F.expr(sql.array(map(_slot_value, chosen), "double")))
 

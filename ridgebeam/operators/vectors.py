@@ -4,11 +4,53 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from ridgebeam.functions import sql
 from ridgebeam.runtime import broadcast_if_small
 
+MAX_DENSE_WIDTH = 100_000
+
+
+def dense_features(features: DataFrame) -> list[Row]:
+    """The rows of a feature table by rising ``slot``, for outputs that spell out every slot."""
+    listed = features.limit(MAX_DENSE_WIDTH + 1).collect()
+    if len(listed) > MAX_DENSE_WIDTH:
+        raise ValueError(f"more than {MAX_DENSE_WIDTH} features; keep the vectors sparse")
+    return sorted(listed, key=lambda feature: feature.slot)
+
+
+def as_columns(vectors: DataFrame, features: DataFrame, key: str, label: str) -> DataFrame:
+    """The key, one column per slot under its ``feature_name``, and the label."""
+    names = [feature.feature_name for feature in dense_features(features)]
+    run = "concat(array_repeat(0D, slot - coalesce(get(slots, at - 1), -1) - 1), array(feature_values[at]))"
+    dense = sql.once(f"flatten(transform(slots, (slot, at) -> {run}))")
+    cells = (f"coalesce(get(_dense, {slot}), 0D) AS _{slot}" for slot in range(len(names)))
+    return (
+        vectors.selectExpr(sql.quoted(key), f"{dense} AS _dense", sql.quoted(label))
+        .selectExpr(sql.quoted(key), *cells, sql.quoted(label))
+        .toDF(key, *names, label)
+    )
+
+
+def to_ml_vectors(vectors: DataFrame, width: int, name: str) -> DataFrame:
+    """Replace the two arrays by an MLlib sparse vector."""
+    stored = f"(0Y AS type, {width} AS size, slots AS indices, feature_values AS values)"
+    # SQL can build a vector's fields but not its type, which passing through Arrow supplies.
+    typed = F.arrow_udf(lambda fields: fields, VectorUDT())
+    return vectors.withColumn(name, typed(F.expr(stored))).drop("slots", "feature_values")
+
+
+def from_ml_vectors(rows: DataFrame, name: str) -> DataFrame:
+    """Add the two arrays from a column of dense or sparse MLlib vectors."""
+    fields = F.unwrap_udt(sql.quoted(name))
+    every_slot = F.transform(fields["values"], lambda _, slot: slot)
+    return rows.withColumns(
+        {"slots": F.coalesce(fields["indices"], every_slot), "feature_values": fields["values"]}
+    )
+
 
 def named_cells(vectors: DataFrame, features: DataFrame, width: int, *keep: str) -> DataFrame:
     """One row per non-zero entry: ``slot``, its ``feature_name`` and ``feature_value``."""

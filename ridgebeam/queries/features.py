@@ -8,6 +8,7 @@ from ridgebeam.housing import HOMES
 from ridgebeam.operators import box_cox, columns, encoding, splitting
 from ridgebeam.operators.encoding import Encoder
 from ridgebeam.operators.pairing import combine_listings_and_closings, current_listings
+from ridgebeam.operators.vectors import as_columns
 from ridgebeam.plans import preparation
 from ridgebeam.runtime import spread
 from ridgebeam.sources.store import Store
@@ -105,6 +106,14 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def wide_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes with one plain, safely named column per feature, for tools that take no vectors."""
+    homes = read_table(spark, data_dir, "homes")
+    encoder = Encoder.fit(homes, HOMES)
+    wide = as_columns(encoder.encode(spread(homes)), encoder.features(), "home_id", "sale_price")
+    return columns.clean_column_names(wide)
+
+
 def train_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors of all homes from encoders that saw only training homes, so that nothing leaks."""
     homes = splitting.stable_split(read_table(spark, data_dir, "homes"), "home_id")

@@ -23,6 +23,7 @@ from ridgebeam.sources import files
 BROADCAST_ROWS = 200_000
 _SMALL_BYTES_PER_CORE = 32 * 2**20
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+_COMPILED_METHOD_BYTES = 8000
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
@@ -31,6 +32,7 @@ def session_builder() -> SparkSession.Builder:
     return (
         SparkSession.builder.appName("ridgebeam")
         .config("spark.ui.enabled", "false")
+        .config(_METHOD_LIMIT, _COMPILED_METHOD_BYTES)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
@@ -43,7 +45,7 @@ def tune_for_wide_rows(spark: SparkSession) -> None:
     and which makes it several times slower. With this limit Spark splits such stages instead.
     """
     if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, "8000")
+        spark.conf.set(_METHOD_LIMIT, _COMPILED_METHOD_BYTES)
 
 
 def shared_folder(spark: SparkSession) -> str:

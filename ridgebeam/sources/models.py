@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields, replace
 from datetime import UTC, datetime
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ridgebeam.boosting.forest import NODE_TABLE, Forest
+from ridgebeam.boosting.forest import Forest
 from ridgebeam.boosting.objectives import SQUARED_ERROR, CrossEntropy
 from ridgebeam.boosting.settings import Settings
 from ridgebeam.model import Model
@@ -18,6 +19,8 @@ from ridgebeam.runtime import small_table
 from ridgebeam.sources.store import Store
 from ridgebeam.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 # Trees are sent to every task that scores, so their size is checked when they are loaded.
 MAX_LOADED_NODES = 2_000_000
 _TABLE_NAMES = ("saved_models", "model_features", "model_nodes")
@@ -67,13 +70,14 @@ class ModelTables:
         nodes = self.nodes.where(wanted).limit(MAX_LOADED_NODES + 1).toArrow()
         if nodes.num_rows > MAX_LOADED_NODES:
             raise ValueError(f"these models have more than {MAX_LOADED_NODES} nodes together")
-        nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
 
         def model_of(record: Row) -> Model:
-            own = nodes.filter(pc.field("model_id") == record.model_id).select(NODE_TABLE.names)
+            own = nodes.filter(pc.field("model_id") == record.model_id)
             n_classes = record.asDict().get("n_classes")
             objective = CrossEntropy(n_classes) if n_classes else SQUARED_ERROR
-            forest = Forest(own.combine_chunks(), record.base_score, objective)
+            forest = Forest.of(own, record.base_score, objective)
+            if damaged := forest.count_damaged_nodes():
+                logger.warning("model %d has %d incomplete nodes", record.model_id, damaged)
             features = self.features.where(f"model_id = {record.model_id}").drop("model_id")
             return Model(settings_of(record), forest, features, record.model_id)
 

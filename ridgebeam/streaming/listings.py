@@ -49,7 +49,7 @@ class MissingValueWatch:
     store: Store
 
     def start(self, listings: DataFrame, every: str | None = None) -> StreamingQuery:
-        revisions = listings.dropDuplicates(_REVISION)
+        revisions = runner.first_arrivals(listings, _REVISION)
         by_month = revisions.withColumn("month_start", F.expr(values.month_start("changed_at")))
         profile = missing_profile(by_month, LISTINGS.features, by=["month_start"])
         return runner.keep_updated(profile, self._table(), every)
@@ -76,7 +76,7 @@ class EncoderStatistics:
         levels = [f"struct({values.level(name)}, double(NULL))" for name in LISTINGS.categorical]
         layout = "struct<category: string, value: double>"
         statistics = (
-            unpivot(listings.dropDuplicates(_REVISION), numbers + levels, layout)
+            unpivot(runner.first_arrivals(listings, _REVISION), numbers + levels, layout)
             .select("column_no", "cell.*")
             .groupBy("column_no", "category")
             .agg(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,6 +46,20 @@ def start(
         settings.unset(_STATE_PROVIDER)
 
 
+def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's row once, however often and however late its copies arrive.
+
+    Streaming deduplication doesn't combine before its shuffle. Thinning each Arrow batch first
+    keeps a flood of copies of one row from all travelling to one task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(key)
+
+
 def updated_table(store: Store, name: str, ddl: str, *key: str) -> KeyedTable:
     """A table for results that change, in which the row of the latest batch wins."""
     return KeyedTable(store, name, f"{ddl}, batch_no bigint", key, ("batch_no",))
