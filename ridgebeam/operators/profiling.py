@@ -63,16 +63,17 @@ def approx_level_counts(rows: DataFrame) -> DataFrame:
 
     Sketches are merged in two steps, so no task receives one from every input partition.
     """
-    cells = []
-    for name, data_type in rows.dtypes:
+    hashes, cells = [], []
+    for no, (name, data_type) in enumerate(rows.dtypes):
         missing = values.is_missing(sql.quoted(name), data_type)
         # Sketches take few types and skip empty strings, so they are given hashes.
-        hashed = f"IF({missing}, NULL, xxhash64({sql.quoted(name)}))"
-        sketch = f"hll_sketch_agg({hashed}, {_SKETCH_BITS})"
-        cells.append(f"struct({sql.text(name)}, count_if(NOT {missing}), {sketch})")
+        hashes.append(f"IF({missing}, NULL, xxhash64({sql.quoted(name)})) AS hash{no}")
+        sketch = f"hll_sketch_agg(hash{no}, {_SKETCH_BITS})"
+        cells.append(f"struct({sql.text(name)}, count(hash{no}), {sketch})")
     layout = "struct<column_name: string, present: bigint, sketch: binary>"
     counts = (
-        rows.groupBy(F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
+        rows.selectExpr(f"spark_partition_id() % {_SKETCH_MERGE_GROUPS} AS merge_group", *hashes)
+        .groupBy("merge_group")
         .agg(F.expr(sql.array(cells, layout)).alias("cells"))
         .selectExpr("inline(cells)")
         .groupBy("column_name")

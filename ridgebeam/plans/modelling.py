@@ -19,7 +19,7 @@ from ridgebeam.operators.scoring import predict
 from ridgebeam.operators.splitting import IS_TEST, IS_TRAIN, exact_split, quantile_bands
 from ridgebeam.operators.vectors import keep_slots
 from ridgebeam.roles import Roles
-from ridgebeam.runtime import small_table, spread
+from ridgebeam.runtime import small_table
 from ridgebeam.sources.models import ModelRegistry, ModelTables, newest_record, settings_of
 from ridgebeam.sources.store import Store
 
@@ -27,7 +27,7 @@ from ridgebeam.sources.store import Store
 def examples_of(rows: DataFrame, encoder: Encoder, label: str | None = None) -> DataFrame:
     """Rows as the trainer takes them: with their vector and ``label``."""
     label = F.col(sql.quoted(label or encoder.roles.label))
-    return encoder.encode(spread(rows)).withColumn("label", label)
+    return encoder.encode(rows).withColumn("label", label)
 
 
 def fit_model(

@@ -110,7 +110,7 @@ def wide_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Homes with one plain, safely named column per feature, for tools that take no vectors."""
     homes = read_table(spark, data_dir, "homes")
     encoder = Encoder.fit(homes, HOMES)
-    wide = as_columns(encoder.encode(spread(homes)), encoder.features(), "home_id", "sale_price")
+    wide = as_columns(spread(encoder.encode(homes)), encoder.features(), "home_id", "sale_price")
     return columns.clean_column_names(wide)
 
 
@@ -118,7 +118,7 @@ def train_fitted_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors of all homes from encoders that saw only training homes, so that nothing leaks."""
     homes = splitting.stable_split(read_table(spark, data_dir, "homes"), "home_id")
     encoder = Encoder.fit(homes.where(splitting.IS_TRAIN), HOMES)
-    vectors = encoder.encode(spread(homes)).selectExpr(
+    vectors = encoder.encode(homes).selectExpr(
         "home_id", "split_name", f"{encoder.width} AS width", "slots", "feature_values"
     )
     return vectors.where("width > 0")

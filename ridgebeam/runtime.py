@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 from ridgebeam.sources import files
 
 BROADCAST_ROWS = 200_000
-_SMALL_BYTES_PER_CORE = 32 * 2**20
+# File scans don't cut their input finer than this.
+_SMALL_BYTES_PER_CORE = 4 * 2**20
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 _COMPILED_METHOD_BYTES = 8000
 _shipped: WeakSet[SparkContext] = WeakSet()
