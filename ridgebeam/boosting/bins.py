@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgebeam.functions import sql
+from ridgebeam.runtime import cached
 
 MAX_BINS = 64
+# Shared bins go to every task and set the size of every histogram, so their total is limited.
+MAX_SHARED_BINS = 2**16 - 1
 # Values that agree in this many leading binary digits always share a bin. That bounds the
 # distinct values per slot, whatever the number of rows.
 _SIGNIFICANT_BITS = 12
+_VALUES_PER_RANGE = 2**18
+_MARKS_PER_RANGE = 32
 
 
 def pairs(slot: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -23,6 +28,25 @@ def pairs(slot: np.ndarray, value: np.ndarray) -> np.ndarray:
     return packed
 
 
+def range_boundaries(examples: DataFrame, least_ranges: int) -> np.ndarray:
+    """Pairs that cut the distinct (slot, value) into ranges small enough for one task.
+
+    They are picked from a thin sample, as for any range partitioning, and never affect the trees.
+    """
+    with cached(_entries(examples).distinct()) as distinct:
+        count = distinct.count()
+        n_ranges = max(least_ranges, count // _VALUES_PER_RANGE)
+        marks = distinct.sample(min(1.0, n_ranges * _MARKS_PER_RANGE / max(count, 1)), 0).toArrow()
+    ordered = np.sort(pairs(marks["slot"].to_numpy(), marks["value"].to_numpy()))
+    later_ranges = np.array_split(ordered, n_ranges)[1:]
+    return np.array([part[0] for part in later_ranges if len(part)], complex)
+
+
+def _entries(examples: DataFrame) -> DataFrame:
+    entries = examples.selectExpr("inline(arrays_zip(slots, feature_values)) AS (slot, value)")
+    return entries.where("value != 0")
+
+
 @dataclass(frozen=True)
 class Bins:
     """Value ranges ``low..high``, sorted by slot and value. Zero belongs to none of them."""
@@ -31,20 +55,23 @@ class Bins:
     low: np.ndarray
     high: np.ndarray
 
+    def __post_init__(self) -> None:
+        if not (np.isfinite(self.low).all() and np.isfinite(self.high).all()):
+            raise ValueError("feature values must be finite")
+
     def __len__(self) -> int:
         return len(self.slot)
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_bins: int = MAX_BINS) -> Bins:
+    def fit(cls, examples: DataFrame, max_bins: int = MAX_BINS) -> Bins | None:
         """Bin all rows' values by exact counts, so that the result ignores partitioning.
 
-        At most ``max_bins`` bins per slot and sign are collected.
+        There are at most ``max_bins`` per slot and sign. Returns None if that makes too many.
         """
         widened = f"(value * {sql.double(2.0 ** (53 - _SIGNIFICANT_BITS) + 1)})"
         leading_digits = f"nanvl({widened} - ({widened} - value), value)"
         counts = (
-            examples.selectExpr("inline(arrays_zip(slots, feature_values)) AS (slot, value)")
-            .where("value != 0")
+            _entries(examples)
             .groupBy("slot", F.expr(leading_digits))
             .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
         )
@@ -58,13 +85,13 @@ class Bins:
             counts.withColumn("bin_no", F.expr(bin_no))
             .groupBy("slot", "bin_no")
             .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+            .limit(MAX_SHARED_BINS + 1)
             .toArrow()
             .sort_by([("slot", "ascending"), ("low", "ascending")])
         )
-        bins = cls(*(table[name].to_numpy() for name in ("slot", "low", "high")))
-        if not (np.isfinite(bins.low).all() and np.isfinite(bins.high).all()):
-            raise ValueError("feature values must be finite")
-        return bins
+        if table.num_rows > MAX_SHARED_BINS:
+            return None
+        return cls(*(table[name].to_numpy() for name in ("slot", "low", "high")))
 
     @classmethod
     def of_every_value(cls, slot: np.ndarray, value: np.ndarray) -> Bins:

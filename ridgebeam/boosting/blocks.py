@@ -13,7 +13,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgebeam.boosting.bins import MAX_BINS, Bins
+from ridgebeam.boosting.bins import MAX_BINS, Bins, range_boundaries
 from ridgebeam.functions import values
 from ridgebeam.operators.ranking import Extent
 from ridgebeam.runtime import cached, ship_library
@@ -70,7 +70,8 @@ class Router:
 class TrainingSet:
     """Examples with ``label``, ``slots``, ``feature_values`` and optionally ``fold_no``, cached.
 
-    With ``max_bins=None`` nothing is binned: every distinct value is a candidate split.
+    With ``max_bins=None``, or with too many features to share bins, every distinct value is a
+    candidate split. Then ``bins`` is None, and ``boundaries`` spreads the values over tasks.
 
     The blocks are an RDD because training makes hundreds of short passes of per-partition NumPy
     over them, and a DataFrame would plan and convert each pass anew. Use it in a ``with`` block.
@@ -84,9 +85,14 @@ class TrainingSet:
         with cached(narrow):
             self.labels = _labels_by_fold(narrow)
             self.bins = bins = None if max_bins is None else Bins.fit(narrow, max_bins)
+            cores = self.spark.sparkContext.defaultParallelism
+            busy_cores = max(2, min(cores, ceil(self.count / _LEAST_PARTITION_ROWS)))
+            self.boundaries = range_boundaries(narrow, busy_cores) if bins is None else None
+            # A table that fills the cluster only has its partitions merged, without a shuffle.
+            needed = ceil(self.count / _MOST_PARTITION_ROWS)
+            dealt = narrow.coalesce(needed) if needed > cores else narrow.repartition(busy_cores)
             self.blocks: RDD[Block] = (
-                narrow.repartition(self._partition_count())
-                .mapInArrow(lambda batches: _packed(batches, bins), "block binary")
+                dealt.mapInArrow(lambda batches: _packed(batches, bins), "block binary")
                 .rdd.map(lambda row: pickle.loads(row.block))
                 .persist(StorageLevel.MEMORY_AND_DISK)
             )
@@ -111,11 +117,6 @@ class TrainingSet:
             max((extent.high for extent in used), default=0.0),
         )
 
-    def _partition_count(self) -> int:
-        cores = self.spark.sparkContext.defaultParallelism
-        worth_a_task = min(cores, ceil(self.count / _LEAST_PARTITION_ROWS))
-        return max(2, worth_a_task, ceil(self.count / _MOST_PARTITION_ROWS))
-
 
 def _labels_by_fold(examples: DataFrame) -> dict[int, FoldLabels]:
     folds = (

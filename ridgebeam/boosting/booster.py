@@ -52,7 +52,7 @@ class Booster:
         if not data.count:
             self._grow = partial(new_nodes, np.arange(len(self._problem.rules)))
         elif data.bins is None:
-            self._grow = partial(exact.grow_trees, self._predictions, exact.range_boundaries(data))
+            self._grow = partial(exact.grow_trees, self._predictions, data.boundaries)
         else:
             self._grow = partial(branches.grow_trees, self._predictions, data.bins)
 

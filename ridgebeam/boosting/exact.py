@@ -15,12 +15,11 @@ from typing import NamedTuple
 import numpy as np
 
 from ridgebeam.boosting.bins import pairs
-from ridgebeam.boosting.blocks import Block, Router, TrainingSet
 from ridgebeam.boosting.growth import SPLIT, best_splits, changes, grow, new_nodes
 from ridgebeam.boosting.state import Predictions, ScoredBlock
 
-_VALUES_PER_RANGE = 2**20
-_MARKS_PER_RANGE = 32
+# Both sides of the shuffle add up equal cells whenever this many have arrived.
+_BUFFERED_CELLS = 2**22
 
 
 class _Cells(NamedTuple):
@@ -35,21 +34,6 @@ class _Cells(NamedTuple):
         return _Cells(*(column[..., index] for column in self))
 
 
-def range_boundaries(data: TrainingSet) -> np.ndarray:
-    """Cut (slot, value) into ranges of similar load. The cuts never affect the trees."""
-    total = data.blocks.map(lambda block: len(block.bins)).sum()
-    n_ranges = max(data.blocks.getNumPartitions(), total // _VALUES_PER_RANGE)
-    stride = max(1, total // (n_ranges * _MARKS_PER_RANGE))
-
-    def marks_in(partition: int, blocks: Iterable[Block]) -> Iterator[complex]:
-        offsets = np.random.default_rng(partition)
-        for block in blocks:
-            yield from pairs(block.bins.slot, block.bins.low)[offsets.integers(stride) :: stride]
-
-    marks = np.sort(np.array(data.blocks.mapPartitionsWithIndex(marks_in).collect(), complex))
-    return np.unique(marks[_MARKS_PER_RANGE::_MARKS_PER_RANGE][: n_ranges - 1])
-
-
 def grow_trees(predictions: Predictions, boundaries: np.ndarray) -> np.ndarray:
     """Grow the next tree of every model."""
     rules = predictions.problem.rules
@@ -57,7 +41,8 @@ def grow_trees(predictions: Predictions, boundaries: np.ndarray) -> np.ndarray:
     def search(nodes: np.ndarray, level: np.ndarray) -> np.ndarray:
         candidates = (
             predictions.blocks()
-            .flatMap(partial(_cells_by_range, nodes, level, boundaries))
+            .map(partial(_block_cells, nodes, level))
+            .mapPartitions(partial(_by_range, boundaries, len(nodes)))
             .partitionBy(len(boundaries) + 1)
             .values()
             .mapPartitions(partial(_best_in_range, nodes, rules))
@@ -95,16 +80,38 @@ def _block_cells(nodes: np.ndarray, level: np.ndarray, scored: ScoredBlock) -> _
     return unsorted.at(np.argsort(bin_no, kind="stable"))
 
 
-def _cells_by_range(
-    nodes: np.ndarray, level: np.ndarray, boundaries: np.ndarray, scored: ScoredBlock
+def _buffered(arrivals: Iterable[_Cells]) -> Iterator[list[_Cells]]:
+    buffer, size = [], 0
+    for cells in arrivals:
+        buffer.append(cells)
+        size += len(cells.node)
+        if size >= _BUFFERED_CELLS:
+            yield buffer
+            buffer, size = [], 0
+    if buffer:
+        yield buffer
+
+
+def _added_up(parts: list[_Cells]) -> _Cells:
+    """One cell per node, slot and value. Like each of the parts, sorted by slot and value."""
+    if len(parts) == 1:
+        return parts[0]
+    cells = _Cells(*(np.concatenate(column, axis=-1) for column in zip(*parts)))
+    cells = cells.at(np.lexsort((cells.node, cells.value, cells.slot)))
+    first = np.flatnonzero(changes(cells.node) | changes(cells.value) | changes(cells.slot))
+    return cells.at(first)._replace(sums=np.add.reduceat(cells.sums, first, axis=1))
+
+
+def _by_range(
+    boundaries: np.ndarray, n_nodes: int, per_block: Iterable[_Cells]
 ) -> Iterator[tuple[int, _Cells]]:
-    cells = _block_cells(nodes, level, scored)
-    cuts = np.searchsorted(pairs(cells.slot, cells.value), boundaries)
-    for range_no, (start, end) in enumerate(zip([0, *cuts], [*cuts, len(cells.node)])):
-        if start < end:
-            yield range_no, cells.at(slice(start, end))
-    for sign in (1, -1):
-        yield from _totals_beyond(cells, boundaries, cuts, sign, len(nodes))
+    for cells in map(_added_up, _buffered(per_block)):
+        cuts = np.searchsorted(pairs(cells.slot, cells.value), boundaries)
+        for range_no, (start, end) in enumerate(zip([0, *cuts], [*cuts, len(cells.node)])):
+            if start < end:
+                yield range_no, cells.at(slice(start, end))
+        for sign in (1, -1):
+            yield from _totals_beyond(cells, boundaries, cuts, sign, n_nodes)
 
 
 def _totals_beyond(
@@ -131,12 +138,11 @@ def _totals_beyond(
 def _best_in_range(
     nodes: np.ndarray, rules: np.ndarray, arrivals: Iterable[_Cells]
 ) -> Iterator[np.ndarray]:
-    if not (parts := list(arrivals)):
-        return
-    cells = _Cells(*(np.concatenate(part, axis=-1) for part in zip(*parts)))
-    cells = cells.at(np.lexsort((cells.value, cells.slot, cells.node)))
-    first = np.flatnonzero(changes(cells.node) | changes(cells.slot) | changes(cells.value))
-    node, slot, value, _ = cells.at(first)
-    # Rows go left below the threshold, so a negative value needs the next double towards zero.
-    threshold = np.where((value < 0) & np.isfinite(value), np.nextafter(value, 0), value)
-    yield best_splits(nodes, rules, node, slot, threshold, np.add.reduceat(cells.sums, first, 1))
+    so_far = []
+    for parts in _buffered(arrivals):
+        so_far = [_added_up(so_far + parts)]
+    for cells in so_far:
+        node, slot, value, sums = cells.at(np.argsort(cells.node, kind="stable"))
+        # Rows go left below the threshold, so a negative value needs the next double towards zero.
+        threshold = np.where((value < 0) & np.isfinite(value), np.nextafter(value, 0), value)
+        yield best_splits(nodes, rules, node, slot, threshold, sums)

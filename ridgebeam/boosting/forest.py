@@ -72,7 +72,8 @@ class Forest:
                     ends[rows] = node
                     continue
                 below = matrix[feature[node]].take(rows) < threshold[node]
-                for child, side in zip(children[node], (rows.compress(below), rows.compress(~below))):
+                sides = rows.compress(below), rows.compress(~below)
+                for child, side in zip(children[node], sides):
                     if child < 0:
                         ends[side] = node
                     elif len(side):
@@ -113,7 +114,9 @@ class Forest:
     def _splits(self) -> tuple[list[int], list[float], list[tuple[int, int]]]:
         """Per node: its row of the input matrix, threshold and children's indices; -1 for none."""
         tree = pc.shift_left(self.nodes["tree_no"].cast(pa.int64()), 32)
-        own, left, right = (pc.add(tree, self.nodes[f"{to}_no"]) for to in ("node", "left", "right"))
+        own, left, right = (
+            pc.add(tree, self.nodes[name]) for name in ("node_no", "left_no", "right_no")
+        )
         children = [pc.index_in(side, own).fill_null(-1).to_pylist() for side in (left, right)]
         feature = pc.index_in(self.nodes["slot"], pa.array(self.slots)).fill_null(-1)
         threshold = self.nodes["threshold"].fill_null(np.nan)

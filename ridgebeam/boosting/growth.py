@@ -131,7 +131,8 @@ def best_splits(
     best = at_top[np.searchsorted(at_top, starts)]
     splits = np.zeros(len(best), SPLIT)
     splits["node"], splits["slot"], splits["threshold"] = owners, slot[best], threshold[best]
-    splits["gain"] = (top - _score(*totals[:2].astype(float), alpha, ridge)) / rule["curvature_unit"]
+    unsplit = _score(*totals[:2].astype(float), alpha, ridge)
+    splits["gain"] = (top - unsplit) / rule["curvature_unit"]
     far_side = beyond[:, best][[0, 1, -1]]
     splits["left_sums"] = np.where(positive[best], totals - far_side, far_side).T
     return splits[top > -np.inf]
@@ -143,7 +144,7 @@ def leaf_values(nodes: np.ndarray, rules: np.ndarray) -> np.ndarray:
     gradient = nodes["sums"][:, 0].astype(float)
     weight = nodes["sums"][:, 1] * rule["curvature_unit"] + rule["reg_lambda"]
     shrunk = np.maximum(np.abs(gradient) - rule["reg_alpha"] / rule["gradient_unit"], 0)
-    step = np.divide(-np.sign(gradient) * shrunk, weight, out=np.zeros(len(nodes)), where=weight > 0)
+    step = -np.sign(gradient) * np.divide(shrunk, weight, np.zeros(len(nodes)), where=weight > 0)
     return rule["learning_rate"] * step * rule["gradient_unit"]
 
 

@@ -34,7 +34,7 @@ class SquaredError:
 
 @dataclass(frozen=True)
 class CrossEntropy:
-    """Classification of labels from 0: one logistic tree per step, or one softmax tree per class."""
+    """Classes from 0: one logistic tree per step, or one softmax tree per step and class."""
 
     n_classes: int = 2
     counts_are_curvature = False

@@ -12,7 +12,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgebeam.boosting.settings import FULL_GRID, LEARNING_RATE_GRID, QUICK, Grid, Settings, expand_grid
+from ridgebeam.boosting.settings import (
+    FULL_GRID,
+    LEARNING_RATE_GRID,
+    QUICK,
+    Grid,
+    Settings,
+    expand_grid,
+)
 from ridgebeam.housing import SPARSE_WIDTH
 from ridgebeam.plans import modelling, preparation, training, tuning
 from ridgebeam.plans.history import ImportanceHistory

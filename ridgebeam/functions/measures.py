@@ -4,8 +4,8 @@ from __future__ import annotations
 
 
 def within_one(correlation: str) -> str:
-    """A correlation without the floating-point noise that can carry it beyond 1 or -1."""
-    return f"(sign({correlation}) * least(abs({correlation}), 1D))"
+    """A correlation without the noise that can carry it beyond 1 or -1; null if it overflowed."""
+    return f"nanvl(sign({correlation}) * least(abs({correlation}), 1D), NULL)"
 
 
 def pearson(a: str, b: str) -> str:

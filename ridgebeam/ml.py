@@ -79,7 +79,8 @@ class _EncoderParams(_Stage):
         self._setDefault(keyCol="id", numericCols=[], categoricalCols=[])
 
     def _roles(self) -> Roles:
-        return Roles(*map(self.getOrDefault, ("keyCol", "numericCols", "categoricalCols", "labelCol")))
+        params = ("keyCol", "numericCols", "categoricalCols", "labelCol")
+        return Roles(*map(self.getOrDefault, params))
 
 
 class FeatureEncoder(_EncoderParams, Estimator):
@@ -103,7 +104,8 @@ class FeatureEncoderModel(_EncoderParams, _FittedStage):
         return self
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return to_ml_vectors(self.encoder.encode(dataset), self.encoder.width, self.getFeaturesCol())
+        vectors = self.encoder.encode(dataset)
+        return to_ml_vectors(vectors, self.encoder.width, self.getFeaturesCol())
 
 
 # The parameter that stands for each field of Settings.
@@ -139,7 +141,7 @@ class _TreeParams(_Stage, HasPredictionCol):
         return SQUARED_ERROR
 
     def _trained[M: _TreeModel](self, model: M, dataset: DataFrame) -> M:
-        settings = Settings(**{field: self.getOrDefault(param) for param, field in _SETTINGS.items()})
+        settings = Settings(**{name: self.getOrDefault(param) for param, name in _SETTINGS.items()})
         examples = from_ml_vectors(dataset, self.getFeaturesCol()).select(
             F.col(self.getLabelCol()).alias("label"), "slots", "feature_values"
         )

@@ -46,7 +46,8 @@ class _Search:
 
 def fit(rows: DataFrame, roles: Roles) -> DataFrame:
     """Per numeric column: ``status``, and if it is 'ok', the power and its log-likelihood."""
-    distinct = unpivot_numbers(rows, roles).groupBy("column_no", "value").agg(F.count("*").alias("n"))
+    cells = unpivot_numbers(rows, roles)
+    distinct = cells.groupBy("column_no", "value").agg(F.count("*").alias("n"))
     results = dict.fromkeys(range(len(roles.numeric)), ("constant", None, None))
     with cached(distinct.withColumn("log", F.log1p("value"))) as counts:
         searches = {}

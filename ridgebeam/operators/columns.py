@@ -40,7 +40,7 @@ def fill_missing(rows: DataFrame, roles: Roles) -> DataFrame:
 
 
 def replace_non_finite(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Null and NaN as 0, and infinities as the largest finite doubles, so that they stay extreme."""
+    """Null and NaN as 0, and infinities as the largest doubles, so that they stay extreme."""
     return replace_columns(rows, {name: values.clamped(sql.quoted(name)) for name in columns})
 
 
@@ -89,12 +89,13 @@ def unpivot(rows: DataFrame, cells: Sequence[str], cell_type: str, *keep: str) -
 
 def unpivot_numbers(rows: DataFrame, roles: Roles, *keep: str) -> DataFrame:
     """One row per row and numeric column: ``column_no``, and ``value`` with non-finite as 0."""
-    cells = unpivot(rows, [f"double({sql.quoted(name)})" for name in roles.numeric], "double", *keep)
+    numbers = [f"double({sql.quoted(name)})" for name in roles.numeric]
+    cells = unpivot(rows, numbers, "double", *keep)
     return cells.selectExpr(*keep, "column_no", f"{values.finite_or_zero('cell')} AS value")
 
 
 def unpivot_levels(rows: DataFrame, roles: Roles, *keep: str) -> DataFrame:
-    """One row per row and categorical column: ``column_no`` among all features, and ``category``."""
+    """One row per row and categorical column: ``column_no`` among all features, ``category``."""
     texts = [f"string({sql.quoted(name)})" for name in roles.categorical]
     return unpivot(rows, texts, "string", *keep).selectExpr(
         *keep,

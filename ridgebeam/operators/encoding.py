@@ -21,7 +21,6 @@ from ridgebeam.runtime import broadcast_if_small, small_table
 # This many of the most frequent levels are looked up inside the plan; the rest by a join.
 INLINE_LEVELS = 5_000
 FEATURE_NAME = "concat_ws('_', source_column, category)"
-FEATURE_MAP_COLUMNS = ("slot", "source_column", "category", "row_count", "min_value", "max_value")
 
 Ranges = dict[str, tuple[float, float]]
 
@@ -162,8 +161,9 @@ class Encoder:
             f"array_remove({sql.array(lookups, 'int')}, -1) AS _levels",
         )
         if self._has_rare_levels():
-            rare = self._join_rare(self._cells(rows), "inner")
-            rare = rare.groupBy(sql.quoted(self.roles.key)).agg(F.collect_set("slot").alias("_rare"))
+            found = self._join_rare(self._cells(rows), "inner")
+            per_row = found.groupBy(sql.quoted(self.roles.key))
+            rare = per_row.agg(F.collect_set("slot").alias("_rare"))
             parts = parts.join(rare, self.roles.key, "left").withColumn(
                 "_levels", F.expr("sort_array(concat(_levels, coalesce(_rare, array())))")
             )

@@ -58,7 +58,7 @@ def by_source(features: DataFrame, nodes: DataFrame) -> DataFrame:
         gain_shares(features, nodes)
         .groupBy("model_id", "source_column")
         .agg(F.count("*").cast("int").alias("n_slots"), F.sum("importance").alias("importance"))
-        .withColumn("rank_no", F.expr(f"row_number() OVER (PARTITION BY model_id ORDER BY {order})"))
+        .selectExpr("*", f"row_number() OVER (PARTITION BY model_id ORDER BY {order}) AS rank_no")
     )
 
 
@@ -89,7 +89,7 @@ def across_models(features: DataFrame, nodes: DataFrame, n_models: int) -> DataF
 
 
 def named_nodes(features: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Nodes with ``source_column``, ``category`` and, for numbers, the unscaled ``raw_threshold``."""
+    """Nodes with ``source_column``, ``category`` and a number's unscaled ``raw_threshold``."""
     span = "IF(max_value = min_value, 1D, max_value - min_value)"
     raw = f"IF(category IS NULL, min_value + threshold * {span}, NULL) AS raw_threshold"
     described = nodes.join(features, _SLOT, "left")
@@ -113,8 +113,9 @@ def with_paths(nodes: DataFrame) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list((node_no, (parent_no, step)))) AS up"))
     )
     # A path has fewer steps than its tree has links; climbing stands still at the root.
-    climb = """aggregate(map_keys(up), (child AS at, '' AS path), (walk, unused) -> IF(
-        walk.at > 0, (up[walk.at].parent_no AS at, concat(up[walk.at].step, walk.path) AS path), walk))"""
+    step = "(up[walk.at].parent_no AS at, concat(up[walk.at].step, walk.path) AS path)"
+    climb = f"""aggregate(map_keys(up), (child AS at, '' AS path),
+        (walk, unused) -> IF(walk.at > 0, {step}, walk))"""
     paths = links.selectExpr(
         "model_id",
         "tree_no",

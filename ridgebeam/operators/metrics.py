@@ -39,7 +39,8 @@ def approx_error_quantiles(
 ) -> DataFrame:
     """Quantiles of the absolute error in one pass, off by at most 0.02 percent of the rows."""
     shares = sql.array((sql.double(percent / 100) for percent in percents), "double")
-    errors = f"approx_percentile(abs({sql.quoted(label)} - prediction), {shares}, {_QUANTILE_ACCURACY})"
+    error = f"abs({sql.quoted(label)} - prediction)"
+    errors = f"approx_percentile({error}, {shares}, {_QUANTILE_ACCURACY})"
     return (
         scored.groupBy(*by)
         .agg(F.count("*").alias("n"), F.expr(errors).alias("errors"))

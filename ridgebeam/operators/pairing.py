@@ -31,7 +31,9 @@ def combine_listings_and_closings(
 ) -> DataFrame:
     """Current features beside current labels, with ``found_in`` naming the blocks that had them."""
     features = current_listings(listings).selectExpr("listing_id", "revision", *LISTINGS.features)
-    labels = current_closings(closings).select("listing_id", "closing_id", "closed_at", "sale_price")
+    labels = current_closings(closings).select(
+        "listing_id", "closing_id", "closed_at", "sale_price"
+    )
     found_in = """CASE WHEN closing_id IS NULL THEN 'features'
         WHEN revision IS NULL THEN 'label' ELSE 'both' END AS found_in"""
     combined = features.join(labels, "listing_id", how)

@@ -113,7 +113,9 @@ def encoder_coverage(rows: DataFrame, encoder: Encoder) -> DataFrame:
         .agg(
             F.sum("row_count").alias("n_rows"),
             F.expr("sum(row_count) FILTER (WHERE slot IS NULL) AS unseen_count"),
-            F.expr("min_by(category, (-row_count, category)) FILTER (WHERE slot IS NULL) AS top_unseen"),
+            F.expr(
+                "min_by(category, (-row_count, category)) FILTER (WHERE slot IS NULL) AS top_unseen"
+            ),
         )
     )
     columns = small_table(rows.sparkSession, zip(roles.features), "source_column string")

@@ -80,7 +80,11 @@ def node_traffic(rows: DataFrame, model: Model, label: str) -> DataFrame:
     at_leaves = (
         _exploded(rows, _evaluate(rows, [model], path_ends, "int"), ["_label"])
         .groupBy(F.col("result").alias("leaf"))
-        .agg(F.count("*").alias("n"), F.count("_label").alias("labels"), F.sum("_label").alias("total"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count("_label").alias("labels"),
+            F.sum("_label").alias("total"),
+        )
     )
     lineage = list(model.forest.lineage())
     ancestors = broadcast_if_small(small_table(spark, lineage, "leaf int, node int"), len(lineage))

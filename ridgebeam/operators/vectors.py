@@ -25,7 +25,8 @@ def dense_features(features: DataFrame) -> list[Row]:
 def as_columns(vectors: DataFrame, features: DataFrame, key: str, label: str) -> DataFrame:
     """The key, one column per slot under its ``feature_name``, and the label."""
     names = [feature.feature_name for feature in dense_features(features)]
-    run = "concat(array_repeat(0D, slot - coalesce(get(slots, at - 1), -1) - 1), array(feature_values[at]))"
+    zeros_before = "array_repeat(0D, slot - coalesce(get(slots, at - 1), -1) - 1)"
+    run = f"concat({zeros_before}, array(feature_values[at]))"
     dense = sql.once(f"flatten(transform(slots, (slot, at) -> {run}))")
     cells = (f"coalesce(get(_dense, {slot}), 0D) AS _{slot}" for slot in range(len(names)))
     return (

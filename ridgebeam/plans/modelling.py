@@ -113,8 +113,8 @@ def select_and_refit(rows: DataFrame, roles: Roles, settings: Settings, store: S
     """
     split = exact_split(labelled(rows, roles.label), roles.key)
     encoder = Encoder.fit(split, roles)
-    examples = examples_of(split.where(IS_TRAIN), encoder).select("label", "slots", "feature_values")
-    examples = Store.scratch(store.spark, "examples").write("examples", examples)
+    vectors = examples_of(split.where(IS_TRAIN), encoder).select("label", "slots", "feature_values")
+    examples = Store.scratch(store.spark, "examples").write("examples", vectors)
 
     full = Model(settings, train(examples, settings), encoder.features())
     kept = importance.important_features(full.feature_table(), full.node_table())

@@ -49,7 +49,8 @@ def train_inspect_export(lines: DataFrame, store: Store, settings: Settings = QU
 
     per_model = predictions.where(IS_TEST).selectExpr(
         "label",
-        "stack(2, 'dense', dense_prediction, 'sparse', sparse_prediction) AS (model_name, prediction)",
+        "stack(2, 'dense', dense_prediction, 'sparse', sparse_prediction) "
+        "AS (model_name, prediction)",
     )
     store.write("test_metrics", measure(per_model, ["model_name"], TEST_MEASURES))
     tables = registry.tables()

@@ -27,7 +27,8 @@ def folder_to_model(
     grid: Grid = LEARNING_RATE_GRID,
 ) -> DataFrame:
     """Run :func:`lines_to_model` on a folder of comma-separated files."""
-    return lines_to_model(read_lines(spark, input_folder), Store(spark, output_folder), layout, grid)
+    lines = read_lines(spark, input_folder)
+    return lines_to_model(lines, Store(spark, output_folder), layout, grid)
 
 
 def lines_to_model(

@@ -18,7 +18,8 @@ _RUN_AND_SPLIT = ["run_id", "split_name"]
 def pair_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each logged prediction beside its home's price, and count those without a pair."""
     store = Store.scratch(spark, "pairs")
-    estimates, homes = read_table(spark, data_dir, "estimates"), read_table(spark, data_dir, "homes")
+    estimates = read_table(spark, data_dir, "estimates")
+    homes = read_table(spark, data_dir, "homes")
     priced = checkpointed(pairing.priced_estimates(estimates, homes))
     store.write("pairing_report", pairing.pairing_report(priced))
     pairs = priced.where(pairing.IS_USABLE_PAIR).selectExpr(
@@ -35,7 +36,8 @@ def pair_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of price and prediction, per run and split."""
-    return metrics.measure(_pairs(spark, data_dir), _RUN_AND_SPLIT, ["n", "pearson_r"], "sale_price")
+    names = ["n", "pearson_r"]
+    return metrics.measure(_pairs(spark, data_dir), _RUN_AND_SPLIT, names, "sale_price")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +50,9 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_absolute_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median absolute error per run and split, which outliers don't move."""
-    pairs = checkpointed(_pairs(spark, data_dir).select(*_RUN_AND_SPLIT, "sale_price", "prediction"))
-    return metrics.measure(pairs, _RUN_AND_SPLIT, ["n", "median_abs_error"], "sale_price")
+    pairs = _pairs(spark, data_dir).select(*_RUN_AND_SPLIT, "sale_price", "prediction")
+    names = ["n", "median_abs_error"]
+    return metrics.measure(checkpointed(pairs), _RUN_AND_SPLIT, names, "sale_price")
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +108,6 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str, *home_columns: str) -> DataFrame:
-    estimates, homes = read_table(spark, data_dir, "estimates"), read_table(spark, data_dir, "homes")
+    estimates = read_table(spark, data_dir, "estimates")
+    homes = read_table(spark, data_dir, "homes")
     return pairing.prediction_pairs(estimates, homes, *home_columns)

@@ -64,7 +64,13 @@ def combine_features_and_labels(spark: SparkSession, data_dir: str) -> DataFrame
         read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "closings")
     )
     return Store.scratch(spark, "combine").write("combined", combined).select(
-        "listing_id", "found_in", "revision", "neighborhood", "gr_liv_area", "closing_id", "sale_price"
+        "listing_id",
+        "found_in",
+        "revision",
+        "neighborhood",
+        "gr_liv_area",
+        "closing_id",
+        "sale_price",
     )
 
 

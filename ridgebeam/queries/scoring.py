@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgebeam.functions import values
@@ -36,17 +36,16 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     measures = ["n", "rmse", "mae", "r2"]
     errors = measure(reduce(DataFrame.union, scored), ["model_id"], measures, "sale_price")
-    return errors.selectExpr("*", "row_number() OVER (ORDER BY round(rmse, 2), model_id) AS rank_no")
+    return errors.withColumn("rank_no", _rank_by_error("model_id"))
 
 
 def error_by_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's error after each added tree, which shows how many are worth keeping."""
     homes = spread(labelled(read_table(spark, data_dir, "homes"), "sale_price"))
-    staged = scoring.predict_in_stages(homes, ModelTables.read(spark, data_dir).newest(), "sale_price")
+    model = ModelTables.read(spark, data_dir).newest()
+    staged = scoring.predict_in_stages(homes, model, "sale_price")
     errors = measure(staged, ["tree_count"], ["n", "rmse", "mae"], "sale_price")
-    return errors.selectExpr(
-        "*", "row_number() OVER (ORDER BY round(rmse, 2), tree_count) = 1 AS is_best"
-    )
+    return errors.withColumn("is_best", _rank_by_error("tree_count") == 1)
 
 
 def closed_listing_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +69,17 @@ def recount_node_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each home's values of only the features that matter in the newest model, which are written."""
+    """Write the features that matter in the newest model, and give each home's values of them."""
     model = ModelTables.read(spark, data_dir).newest()
     kept = importance.important_features(model.feature_table(), model.node_table())
     kept = Store.scratch(spark, "selection").write("kept_features", kept)
-    narrowed = scoring.with_slot_values(read_table(spark, data_dir, "homes"), kept, "feature_values")
+    homes = read_table(spark, data_dir, "homes")
+    narrowed = scoring.with_slot_values(homes, kept, "feature_values")
     return narrowed.selectExpr(
         "home_id", "feature_values", f"{values.finite_or_null('sale_price')} AS label"
     )
+
+
+def _rank_by_error(tie_breaker: str) -> Column:
+    """Rank already aggregated rows by ``rmse``, to the cent so that noise can't decide."""
+    return F.expr(f"row_number() OVER (ORDER BY round(rmse, 2), {tie_breaker})")

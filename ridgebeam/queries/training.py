@@ -68,7 +68,8 @@ def cv_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_tree_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every split and leaf of a freshly fitted model, in the columns' own units."""
-    return modelling.standalone_trees(read_table(spark, data_dir, "homes"), HOMES, QUICK).selectExpr(
+    nodes = modelling.standalone_trees(read_table(spark, data_dir, "homes"), HOMES, QUICK)
+    return nodes.selectExpr(
         "tree_no",
         "node_no",
         "bigint(cover) AS cover",
@@ -97,7 +98,8 @@ def select_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled home's probability of selling above the median price."""
-    return modelling.classify_bands(read_table(spark, data_dir, "homes"), HOMES, QUICK, 2).selectExpr(
+    scored = modelling.classify_bands(read_table(spark, data_dir, "homes"), HOMES, QUICK, 2)
+    return scored.selectExpr(
         "home_id",
         "split_name",
         "true_class",

@@ -5,9 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ridgebeam.functions import sql
 from ridgebeam.operators.ranking import latest_per_key
-from ridgebeam.runtime import small_table
+from ridgebeam.runtime import BROADCAST_ROWS, small_table
 from ridgebeam.sources import files
 from ridgebeam.sources.store import Store
 
@@ -54,12 +56,26 @@ class KeyedTable:
         return written
 
     def read(self) -> DataFrame:
-        """The current rows. Filters and semi-joins on the key reach the Parquet scan."""
+        """The current rows. Filters and semi-joins on the key reach the Parquet scans.
+
+        While changes are few, their keys are broadcast and all other rows skip the shuffle.
+        """
         folders = self._live_folders()
         if not folders:
             return small_table(self.store.spark, [], self.ddl)
-        rows = self.store.spark.read.schema(self.ddl).parquet(*folders)
-        return rows if len(folders) == 1 else latest_per_key(rows, self.key, self.order)
+        scan = self.store.spark.read.schema(self.ddl).parquet
+        base = scan(folders[0])
+        if len(folders) == 1:
+            return base
+        changes = scan(*folders[1:])
+        if changes.count() > BROADCAST_ROWS:
+            return latest_per_key(base.union(changes), self.key, self.order)
+        key = F.struct(*map(sql.quoted, self.key))
+        changed_keys = F.broadcast(changes.select(key.alias("_key")))
+        contested, untouched = (
+            base.join(changed_keys, key == F.col("_key"), how) for how in ("semi", "anti")
+        )
+        return untouched.union(latest_per_key(contested.union(changes), self.key, self.order))
 
     def _live_folders(self) -> list[str]:
         versions = self.store.versions(self.name)

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgebeam.functions import text
+from ridgebeam.functions import sql, text
 from ridgebeam.operators.ranking import with_row_numbers
-from ridgebeam.runtime import broadcast_if_small, checkpointed, tune_for_wide_rows
+from ridgebeam.runtime import broadcast_if_small, checkpointed, spread, tune_for_wide_rows
 from ridgebeam.sources.store import Store
 
 LINES_SCHEMA = (
@@ -47,7 +47,8 @@ def number_lines(scanned: DataFrame, first_file_no: int = 0) -> tuple[DataFrame,
     """
     placed = scanned.withColumn("place", F.monotonically_increasing_id())
     placed = Store.scratch(scanned.sparkSession, "lines").write("lines", placed)
-    names, n_files = with_row_numbers(placed.select("file_name").distinct(), ["file_name"], "file_no")
+    distinct_names = placed.select("file_name").distinct()
+    names, n_files = with_row_numbers(distinct_names, ["file_name"], "file_no")
     before = "sum(size) OVER (PARTITION BY file_name ORDER BY block_start) - size"
     blocks = checkpointed(
         placed.groupBy("file_name", "block_start")
@@ -94,6 +95,12 @@ def header_of(lines: DataFrame) -> Header:
     return Header(first, fields)
 
 
+def with_fields(lines: DataFrame, count: int) -> DataFrame:
+    """Add ``_fields``, which is null unless the line has valid quoting and ``count`` fields."""
+    split = spread(lines).withColumn("_fields", F.expr(sql.once(text.csv_fields("line_text"))))
+    return split.withColumn("_fields", F.expr(f"IF(size(_fields) = {count}, _fields, NULL)"))
+
+
 def write_with_header(lines: DataFrame, header: str, folder: str) -> None:
     """Write a column of finished lines of plain ASCII, starting every file with ``header``.
 

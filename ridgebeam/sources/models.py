@@ -1,4 +1,4 @@
-"""Saved models as three Parquet tables: ``saved_models``, ``model_features`` and ``model_nodes``."""
+"""Saved models as the Parquet tables ``saved_models``, ``model_features`` and ``model_nodes``."""
 
 from __future__ import annotations
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from ridgebeam.functions import sql, text
 from ridgebeam.housing import HOME_COLUMNS, HOMES
 from ridgebeam.roles import Roles
-from ridgebeam.runtime import small_table, spread
-from ridgebeam.sources.lines import Header, accepted, header_of, set_aside_rejects
+from ridgebeam.runtime import small_table
+from ridgebeam.sources.lines import Header, accepted, header_of, set_aside_rejects, with_fields
 from ridgebeam.sources.store import Store
 
 # The exact spellings of a missing field. "None" is a value, such as "no veneer".
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 FAULT_DETAILS = ("bad_column", "bad_text")
+_FIELDS_SCHEMA = "field_no int, header_name string"
 _MISSING = f"({', '.join(map(sql.text, MISSING_TOKENS))})"
 
 
@@ -47,33 +48,8 @@ def parse(lines: DataFrame, layout: Layout = SALES_LAYOUT) -> DataFrame:
     stay exact text. The reason is the first of 'shape' (quoting or field count), 'id' and 'number'.
     """
     kept = [sql.quoted(name) for name in lines.columns]
-    places = sql.array((str(layout.columns.index(name)) for name in layout.numbers), "int")
-    key_place = layout.columns.index(layout.roles.key)
-    is_bad = f"get(_numbers, no) IS NULL AND _fields[place] NOT IN {_MISSING}"
-    checked = (
-        spread(lines.where("line_no > 0"))
-        .selectExpr(*kept, f"{sql.once(text.csv_fields('line_text'))} AS _fields")
-        .withColumn("_fields", F.expr(f"IF(size(_fields) = {len(layout.columns)}, _fields, NULL)"))
-        .withColumn("_key", F.expr(text.integer(f"_fields[{key_place}]")))
-        .withColumn(
-            "_numbers",
-            F.expr(sql.once(f"transform({places}, place -> {text.number('_fields[place]')})")),
-        )
-        .withColumn(
-            "_bad",
-            F.expr(f"IF(_key IS NULL, {key_place}, get(filter({places}, (place, no) -> {is_bad}), 0))"),
-        )
-    )
-
-    def typed(place: int, name: str) -> str:
-        if name == layout.roles.key:
-            return "_key"
-        if name in layout.numbers:
-            return f"_numbers[{layout.numbers.index(name)}]"
-        return f"_texts[{place}]"
-
     texts = f"transform(_fields, field -> IF(field IN {_MISSING}, NULL, field))"
-    return checked.selectExpr(
+    described = _checked(lines.where("line_no > 0"), layout).selectExpr(
         *kept,
         """CASE WHEN _fields IS NULL THEN 'shape' WHEN _key IS NULL THEN 'id'
             WHEN _bad IS NOT NULL THEN 'number' END AS reason""",
@@ -82,11 +58,26 @@ def parse(lines: DataFrame, layout: Layout = SALES_LAYOUT) -> DataFrame:
         "IF(_bad IS NULL, _key, NULL) AS _key",
         "IF(_bad IS NULL, _numbers, NULL) AS _numbers",
         f"IF(_bad IS NULL, {texts}, NULL) AS _texts",
-    ).selectExpr(
-        *kept,
-        "reason",
-        *FAULT_DETAILS,
-        *(f"{typed(place, name)} AS {sql.quoted(name)}" for place, name in enumerate(layout.columns)),
+    )
+    sources = {name: f"_texts[{place}]" for place, name in enumerate(layout.columns)}
+    sources |= {name: f"_numbers[{place}]" for place, name in enumerate(layout.numbers)}
+    sources[layout.roles.key] = "_key"
+    typed = (f"{source} AS {sql.quoted(name)}" for name, source in sources.items())
+    return described.selectExpr(*kept, "reason", *FAULT_DETAILS, *typed)
+
+
+def _checked(data_lines: DataFrame, layout: Layout) -> DataFrame:
+    """Add ``_fields``, ``_key``, ``_numbers`` and ``_bad``, the place of the first faulty field."""
+    key_place = layout.columns.index(layout.roles.key)
+    places = sql.array((str(layout.columns.index(name)) for name in layout.numbers), "int")
+    numbers = f"transform({places}, place -> {text.number('_fields[place]')})"
+    is_bad = f"_numbers[no] IS NULL AND _fields[place] NOT IN {_MISSING}"
+    first_bad = f"get(filter({places}, (place, no) -> {is_bad}), 0)"
+    return (
+        with_fields(data_lines, len(layout.columns))
+        .withColumn("_key", F.expr(text.integer(f"_fields[{key_place}]")))
+        .withColumn("_numbers", F.expr(sql.once(numbers)))
+        .withColumn("_bad", F.expr(f"IF(_key IS NULL, {key_place}, {first_bad})"))
     )
 
 
@@ -135,7 +126,7 @@ def infer_schema(lines: DataFrame) -> DataFrame:
     inferred = """CASE WHEN text_count > 0 THEN 'string'
         WHEN integer_count > 0 AND decimal_count = 0 THEN 'bigint' ELSE 'double' END"""
     return (
-        small_table(lines.sparkSession, enumerate(header.fields), "field_no int, header_name string")
+        small_table(lines.sparkSession, enumerate(header.fields), _FIELDS_SCHEMA)
         .join(counts, "field_no", "left")
         .fillna(0, list(counters))
         .withColumn("inferred_type", F.expr(inferred))
@@ -148,12 +139,12 @@ def scan_inferred(lines: DataFrame) -> DataFrame:
     for field in sorted(infer_schema(lines).collect()):
         value = f"_fields[{field.field_no}]"
         name = sql.quoted(field.header_name or f"_c{field.field_no}")
-        columns.append(f"CAST(IF({value} IN {_MISSING}, NULL, {value}) AS {field.inferred_type}) AS {name}")
+        present = f"IF({value} IN {_MISSING}, NULL, {value})"
+        columns.append(f"CAST({present} AS {field.inferred_type}) AS {name}")
     return _rows_under(header_of(lines), lines).selectExpr("line_id", *columns)
 
 
 def _rows_under(header: Header, lines: DataFrame) -> DataFrame:
     """Data lines that are as wide as the header without repeating it, split into ``_fields``."""
     data = lines.where((F.col("line_no") > 0) & (F.col("line_text") != header.line_text))
-    split = spread(data).selectExpr("line_id", f"{sql.once(text.csv_fields('line_text'))} AS _fields")
-    return split.where(f"size(_fields) = {len(header.fields)}")
+    return with_fields(data, len(header.fields)).where("_fields IS NOT NULL")

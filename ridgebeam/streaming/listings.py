@@ -32,7 +32,8 @@ class ListingPrices:
         scored = predict(listings, model).selectExpr(
             *_REVISION, f"{model.model_id}L AS model_id", "prediction"
         )
-        return runner.start(scored, self.store, lambda rows, _: self._table().upsert(rows), every=every)
+        table = self._table()
+        return runner.start(scored, self.store, lambda rows, _: table.upsert(rows), every=every)
 
     def read(self) -> DataFrame:
         return self._table().read()
@@ -72,8 +73,8 @@ class EncoderStatistics:
     store: Store
 
     def start(self, listings: DataFrame, every: str | None = None) -> StreamingQuery:
-        numbers = [f"struct(string(NULL), {values.finite_or_zero(name)})" for name in LISTINGS.numeric]
-        levels = [f"struct({values.level(name)}, double(NULL))" for name in LISTINGS.categorical]
+        numbers = [f"(string(NULL), {values.finite_or_zero(name)})" for name in LISTINGS.numeric]
+        levels = [f"({values.level(name)}, double(NULL))" for name in LISTINGS.categorical]
         layout = "struct<category: string, value: double>"
         statistics = (
             unpivot(runner.first_arrivals(listings, _REVISION), numbers + levels, layout)
@@ -96,7 +97,9 @@ class EncoderStatistics:
         return Encoder.from_map(self.read(), LISTINGS)
 
     def _table(self) -> KeyedTable:
-        layout = "column_no int, category string, row_count bigint, min_value double, max_value double"
+        layout = (
+            "column_no int, category string, row_count bigint, min_value double, max_value double"
+        )
         return runner.updated_table(self.store, "statistics", layout, "column_no", "category")
 
 
@@ -137,5 +140,7 @@ class ClosedListings:
 
     def _table(self) -> KeyedTable:
         features = ", ".join(f"{name} {data_type}" for name, data_type in FEATURE_TYPES.items())
-        layout = f"listing_id bigint, revision int, {features}, closing_id bigint, sale_price double"
+        layout = (
+            f"listing_id bigint, revision int, {features}, closing_id bigint, sale_price double"
+        )
         return runner.updated_table(self.store, "closed_listings", layout, "listing_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgebeam.operators.pairing import IS_USABLE_PAIR, priced_estimates
+from ridgebeam.operators.ranking import extent_of
 from ridgebeam.runtime import broadcast_if_small
 from ridgebeam.sources.keyed_table import KeyedTable
 from ridgebeam.sources.store import Store
@@ -55,12 +56,12 @@ class RunMetrics:
 
     def _recomputed_shards(self, changes: DataFrame) -> DataFrame:
         touched = changes.select(*_SHARD).distinct()
-        count, first_run, last_run = touched.selectExpr("count(*)", "min(run_id)", "max(run_id)").first()
+        runs = extent_of(touched, "run_id")
         return (
             self._pairs()
             .read()
-            .where(F.col("run_id").between(first_run, last_run))
-            .join(broadcast_if_small(touched, count), _SHARD, "left_semi")
+            .where(F.col("run_id").between(runs.low, runs.high))
+            .join(broadcast_if_small(touched, runs.count), _SHARD, "left_semi")
             .withColumn("error", F.expr(f"IF({IS_USABLE_PAIR}, sale_price - prediction, NULL)"))
             .groupBy(*_SHARD, "split_name")
             .agg(

@@ -27,7 +27,7 @@ def start(
 
     After a failure Spark hands the same batch to ``apply_batch`` again, which must then change
     nothing. No job drops late rows, so none has a watermark and state grows with the number of
-    keys. It is therefore kept in RocksDB rather than on the heap, unless the session says otherwise.
+    keys. It is therefore kept in RocksDB, off the heap, unless the session says otherwise.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (

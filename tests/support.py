@@ -67,8 +67,8 @@ def line_table(
 
 def _layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [
-        (field.name, pa.list_(field.type.value_type) if pa.types.is_list(field.type) else field.type)
-        for field in table.schema
+        (name, pa.list_(kind.value_type) if pa.types.is_list(kind) else kind)
+        for name, kind in zip(table.schema.names, table.schema.types)
     ]
 
 

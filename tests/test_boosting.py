@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from ridgebeam.boosting import branches, exact, histograms, state
+from ridgebeam.boosting import branches, histograms, state
 from ridgebeam.boosting.bins import Bins
 from ridgebeam.boosting.blocks import TrainingSet
 from ridgebeam.boosting.booster import Booster, train
@@ -21,9 +21,10 @@ PENALISED = Settings(n_trees=3, max_depth=4, learning_rate=0.4, reg_alpha=0.7, r
 
 
 def examples_of(spark, matrix, labels, folds=None):
+    folds = np.zeros(len(labels), int) if folds is None else folds
     rows = [
-        (no, float(label), 0 if folds is None else int(folds[no]), np.flatnonzero(row), row[row != 0])
-        for no, (row, label) in enumerate(zip(np.asarray(matrix, float), labels))
+        (no, float(label), int(fold), np.flatnonzero(row), row[row != 0])
+        for no, (row, label, fold) in enumerate(zip(np.asarray(matrix, float), labels, folds))
     ]
     layout = "id int, label double, fold_no int, slots array<int>, feature_values array<double>"
     return small_table(spark, rows, layout)
@@ -75,7 +76,8 @@ def brute_force_tree(matrix, gradient, curvature, settings, depth=0):
     leaf = -settings.learning_rate * shrunk(everything) / (curvature.sum() + settings.reg_lambda)
     added = np.full(len(matrix), leaf)
     for side in () if best is None else (best, ~best):
-        added[side] = brute_force_tree(matrix[side], gradient[side], curvature[side], settings, depth + 1)
+        own = matrix[side], gradient[side], curvature[side]
+        added[side] = brute_force_tree(*own, settings, depth + 1)
     return added
 
 
@@ -114,13 +116,13 @@ def test_regression_matches_brute_force(spark, sample, settings, max_bins):
 
 
 def test_exact_search_is_right_when_ranges_cut_through_columns(spark, monkeypatch):
-    monkeypatch.setattr(exact, "_VALUES_PER_RANGE", 80)
+    monkeypatch.setattr("ridgebeam.boosting.bins._VALUES_PER_RANGE", 80)
     random = np.random.default_rng(3)
     matrix = random.normal(size=(400, 2)) * (random.random((400, 2)) < 0.9)
     labels = np.sin(3 * matrix[:, 0]) + np.abs(matrix[:, 1]) + random.normal(size=400) / 10
     settings = Settings(n_trees=2, max_depth=4, learning_rate=0.5)
     with TrainingSet(examples_of(spark, matrix, labels), None) as data:
-        assert len(exact.range_boundaries(data)) >= 7
+        assert len(data.boundaries) >= 7
         with Booster(data, [Fit(settings)]) as booster:
             booster.boost(2)
             predicted = predictions_of(booster.forest(0), matrix)[0]
@@ -189,7 +191,8 @@ def test_fits_grown_together_equal_fits_grown_alone(spark, sample):
     matrix, labels = sample
     folds = np.arange(len(labels)) % 3
     fits = [Fit(PENALISED, 0), Fit(replace(PENALISED, max_depth=1), 1), Fit(PENALISED)]
-    with TrainingSet(examples_of(spark, matrix, labels, folds)) as data, Booster(data, fits) as booster:
+    examples = examples_of(spark, matrix, labels, folds)
+    with TrainingSet(examples) as data, Booster(data, fits) as booster:
         booster.boost(3)
         on_training, on_holdout = booster.mean_losses()
         for no, fit in enumerate(fits):
@@ -216,19 +219,32 @@ def test_held_out_labels_never_touch_the_trees(spark, sample):
     assert grown[0] == grown[1]
 
 
-def test_many_blocks_and_partitions_add_up(spark, monkeypatch):
+@pytest.mark.parametrize("max_bins", [64, None], ids=["binned", "exact"])
+def test_many_blocks_and_partitions_add_up(spark, monkeypatch, max_bins):
     monkeypatch.setattr(state, "_FAN_IN", 2)
     examples = spark.range(300_000).selectExpr(
         "IF(id % 4 = 0, 10D, 2D) AS label",
         "IF(id = 1, sequence(0, 99), array(0, 1)) AS slots",
-        "IF(id = 1, array_repeat(1D, 100), array(double(id % 4), double(id % 1001))) AS feature_values",
+        "IF(id = 1, array_repeat(1D, 100), array(id % 4D, id % 1001D)) AS feature_values",
     )
     settings = Settings(n_trees=1, max_depth=1, learning_rate=1, reg_lambda=0, base_score=0)
-    nodes = train(examples, settings).nodes
+    nodes = train(examples, settings, max_bins=max_bins).nodes
     assert nodes["cover"].to_pylist() == [300_000, 75_000, 225_000]
     assert nodes["leaf_value"].to_pylist() == [None, 10, 2]
 
 
+def test_too_many_features_for_shared_bins_are_searched_by_shuffle(spark):
+    examples = spark.range(150_000).selectExpr(
+        "IF(id % 3 = 0, 10D, 2D) AS label",
+        "array(IF(id % 3 = 0, 90000, int(id))) AS slots",
+        "array(1D) AS feature_values",
+    )
+    assert Bins.fit(examples) is None
+    nodes = train(examples, Settings(n_trees=1, max_depth=1)).nodes
+    assert nodes["slot"].to_pylist() == [90_000, None, None]
+    assert nodes["cover"].to_pylist() == [150_000, 100_000, 50_000]
+
+
 def test_bins_are_few_and_even_for_continuous_values(spark):
     examples = spark.range(1, 20_001).selectExpr(
         "array(0, 1) AS slots", "array(sqrt(id), IF(id % 3 = 0, -1D / id, 5D)) AS feature_values"

@@ -71,7 +71,12 @@ def test_vectors_are_unclipped_and_skip_unseen_levels(encoder, training, later):
 def test_one_hot_numbers_indicators_from_zero(encoder, later):
     assert_same_rows(
         encoder.one_hot(later),
-        [(5, "kind", "b", 1), (5, "code", "70", None), (6, "kind", "new", None), (6, "code", "unknown", 6)],
+        [
+            (5, "kind", "b", 1),
+            (5, "code", "70", None),
+            (6, "kind", "new", None),
+            (6, "code", "unknown", 6),
+        ],
     )
 
 
@@ -94,8 +99,8 @@ def test_encoding_an_ordinary_table_needs_no_shuffle(training, store):
 
 def test_any_text_can_be_a_level(spark):
     # Made-up hostile spellings: quotes, escapes, variables, and two forms of one accented letter.
-    levels = ["", " ", "it's", 'a "b"', "back\\slash\\", "\\u0041", "${env:HOME}", "%_", "a\nb", "\0"]
-    levels += ["é", "é", "～", "\U0001f3e0"]
+    levels = ["", " ", "it's", 'a "b"', "back\\slash\\", "\\u0041", "${env:HOME}", "%_", "a\nb"]
+    levels += ["\0", "é", "e\N{COMBINING ACUTE ACCENT}", "\N{FULLWIDTH TILDE}", "\U0001f3e0"]
     rows = small_table(spark, enumerate(sorted(levels)), "id int, kind string")
     encoded = Encoder.fit(rows, Roles("id", (), ("kind",), "price")).encode(rows)
     assert sorted((row.id, row.slots) for row in encoded.collect()) == [

@@ -50,9 +50,10 @@ def sales_folder(spark, tmp_path_factory):
     """Two files with 300 priced sales, one without a price and one malformed line."""
     random = np.random.default_rng(2)
     premiums = {"flat": 0, '"house, (old)"': 60, "NA": 20}
+    areas, kinds = random.integers(30, 130, 300), random.choice(list(premiums), 300)
     lines = [
         f"{no},{area},{kind},{2 * area + premiums[kind] + random.integers(5)}"
-        for no, area, kind in zip(range(300), random.integers(30, 130, 300), random.choice(list(premiums), 300))
+        for no, (area, kind) in enumerate(zip(areas, kinds))
     ]
     folder = tmp_path_factory.mktemp("sales")
     (folder / "a.csv").write_text("\n".join([HEADER, *lines[:200], "300,50,flat,NA"]))
@@ -70,7 +71,8 @@ def feature_folder(spark, sales_folder, tmp_path_factory):
 @pytest.fixture(scope="module")
 def sales_table(spark, sales_folder, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("table") / "sales")
-    sales_csv.scan(read_lines(spark, str(sales_folder)), LAYOUT).select(*COLUMNS).write.parquet(path)
+    sales = sales_csv.scan(read_lines(spark, str(sales_folder)), LAYOUT)
+    sales.select(*COLUMNS).write.parquet(path)
     return path
 
 
@@ -91,7 +93,9 @@ def test_preparing_again_replaces_all_outputs(spark, store):
     assert_same_rows(output.read("missing_values").where("has_missing"), [("area", 1, 1, True)])
 
 
-def test_workflow_resumes_after_a_stop_with_the_same_result(spark, sales_folder, sales_table, store, monkeypatch):
+def test_workflow_resumes_after_a_stop_with_the_same_result(
+    spark, sales_folder, sales_table, store, monkeypatch
+):
     straight, stopped = store.child("straight"), store.child("stopped")
     run("workflow", sales_folder, straight.path, *LAYOUT_OPTION, *GRID_OPTION)
     test = straight.read("evaluation").where("split_name = 'test'").first()
@@ -128,7 +132,9 @@ def test_tuning_twice_adds_one_run_to_the_history(feature_folder, store):
     assert_same_rows(ImportanceHistory(history).read().groupBy("run_no").count(), [(1, 4)])
 
 
-def test_search_scores_equal_separate_fits_and_finished_batches_are_kept(spark, feature_folder, store, monkeypatch):
+def test_search_scores_equal_separate_fits_and_finished_batches_are_kept(
+    spark, feature_folder, store, monkeypatch
+):
     files = FeatureFiles.of(read_lines(spark, feature_folder))
     examples = random_folds(files.load(store).where("has_label"), "line_id", 3)
     scored_batches, fold_scores = [], tuning._fold_scores
@@ -155,7 +161,8 @@ def test_search_scores_equal_separate_fits_and_finished_batches_are_kept(spark,
 
 
 def test_early_stopping_ends_when_trees_stop_helping(spark, sales_table):
-    noise = spark.read.parquet(sales_table).selectExpr("id", "area", "kind", "sin(id * id) AS price")
+    sales = spark.read.parquet(sales_table)
+    noise = sales.selectExpr("id", "area", "kind", "sin(id * id) AS price")
     settings = Settings(n_trees=40, max_depth=2, learning_rate=1)
     curve = sorted(tuning.early_stopping_curve(noise, LAYOUT.roles, settings, patience=2).collect())
     assert len(curve) < 10
@@ -170,9 +177,11 @@ def test_dense_and_sparse_exports_train_the_same_model(feature_folder, store):
     assert [row.r2 > 0.9 for row in store.read("test_metrics").collect()] == [True, True]
     assert store.read("importances").select("model_id", "kind").distinct().count() == 10
 
-    rows, again = f"{store.latest('sparse_text')}/rows/split_name=", store.child("again")
-    run("train-sparse", f"{rows}train", f"{rows}test", again.path, "--width", 4, *SETTINGS_OPTION)
-    expected = [(row.label, row.dense_prediction) for row in predictions if row.split_name == "test"]
+    rows, again = store.latest("sparse_text"), store.child("again")
+    run("train-sparse", f"{rows}/train", f"{rows}/test", again.path, "--width", 4, *SETTINGS_OPTION)
+    expected = (
+        store.read("predictions").where("split_name = 'test'").select("label", "dense_prediction")
+    )
     assert_same_rows(again.read("predictions").select("label", "prediction"), expected)
 
 
@@ -194,7 +203,11 @@ def test_merging_is_indifferent_to_order_and_repeats(spark, store):
         merged = preparation.merge_sales(homes, lines, store, LAYOUT)
     assert_same_rows(
         preparation.merge_outcomes(merged, homes, "id").select(*COLUMNS, "outcome"),
-        [(1, 12.5, None, 8.0, "replaced"), (2, 20.0, "b", NAN, "kept"), (3, 30.0, "new", 6.0, "added")],
+        [
+            (1, 12.5, None, 8.0, "replaced"),
+            (2, 20.0, "b", NAN, "kept"),
+            (3, 30.0, "new", 6.0, "added"),
+        ],
     )
 
 
@@ -208,7 +221,8 @@ def test_ingest_picks_up_only_new_files(tmp_path, store):
     job = SalesIngest(store, LAYOUT)
     sales = job.sales().collect()
     assert len({row.line_id for row in sales}) == 2
-    assert {(row.line_no, row.kind, str(row.landed_at)) for row in sales} == {(1, "same", "1970-01-02 00:00:00")}
+    described = {(row.line_no, row.kind, str(row.landed_at)) for row in sales}
+    assert described == {(1, "same", "1970-01-02 00:00:00")}
     assert_same_rows(job.quarantine().select("line_no", "line_text"), [(2, ""), (2, "")])
 
 

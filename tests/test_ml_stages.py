@@ -40,5 +40,7 @@ def test_sparks_own_validators_can_tune_the_penalties(rows):
     vectors = VectorAssembler(inputCols=["x", "label"], outputCol="features").transform(rows)
     trees = BoostedRegressor(nTrees=1, learningRate=1)
     grid = ParamGridBuilder().addGrid(trees.regAlpha, [1000, 0]).build()
-    search = TrainValidationSplit(estimator=trees, estimatorParamMaps=grid, evaluator=RegressionEvaluator())
+    search = TrainValidationSplit(
+        estimator=trees, estimatorParamMaps=grid, evaluator=RegressionEvaluator()
+    )
     assert search.fit(vectors).bestModel.getOrDefault("regAlpha") == 0

@@ -52,7 +52,8 @@ def model(spark):
         "slot int, feature_name string, source_column string, category string, "
         "min_value double, max_value double"
     )
-    return Model(Settings(n_trees=2, reg_alpha=3), forest_of(NODES), small_table(spark, FEATURES, layout))
+    features = small_table(spark, FEATURES, layout)
+    return Model(Settings(n_trees=2, reg_alpha=3), forest_of(NODES), features)
 
 
 @pytest.fixture(scope="module")
@@ -125,11 +126,13 @@ def test_importance_is_mean_gain_not_total_gain(model):
     shares = importance.gain_shares(*tables).select("feature_name", "importance")
     assert_same_rows(shares, [("x", 0.4), ("z", 0.0), ("k_a", 0.5), ("k_unknown", 0.1)])
     assert_same_rows(
-        importance.by_source(*tables), [(0, "k", 2, 0.6, 1), (0, "x", 1, 0.4, 2), (0, "z", 1, 0.0, 3)]
+        importance.by_source(*tables),
+        [(0, "k", 2, 0.6, 1), (0, "x", 1, 0.4, 2), (0, "z", 1, 0.0, 3)],
     )
     assert_same_rows(importance.important_features(*tables).select("slot"), [(0,), (2,)])
     kinds = importance.by_kind(*tables).where("slot < 2").select("kind", "score")
-    assert dict(kinds.collect()) == {"weight": 2, "gain": 40, "cover": 8, "total_gain": 80, "total_cover": 16}
+    expected = {"weight": 2, "gain": 40, "cover": 8, "total_gain": 80, "total_cover": 16}
+    assert dict(kinds.collect()) == expected
 
 
 def test_a_model_without_splits_keeps_every_feature(model):
@@ -142,7 +145,13 @@ def test_paths_and_raw_thresholds(model):
     nodes = importance.named_nodes(model.feature_table(), importance.with_paths(model.node_table()))
     assert_same_rows(
         nodes.where("tree_no = 0").select("node_no", "parent_no", "branch_path", "raw_threshold"),
-        [(0, None, "", 20.0), (7, 0, "L", 10.0), (1, 7, "LL", None), (2, 7, "LR", None), (3, 0, "R", None)],
+        [
+            (0, None, "", 20.0),
+            (7, 0, "L", 10.0),
+            (1, 7, "LL", None),
+            (2, 7, "LR", None),
+            (3, 0, "R", None),
+        ],
     )
 
 

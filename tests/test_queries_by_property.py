@@ -22,7 +22,8 @@ def run(spark, data_dir):
 @pytest.fixture(scope="module")
 def homes(data_dir):
     """All homes with filled features, by id."""
-    filled = f"FROM ({statement('fill_missing')}) JOIN (SELECT home_id, sale_price FROM homes) USING (home_id)"
+    prices = "SELECT home_id, sale_price FROM homes"
+    filled = f"FROM ({statement('fill_missing')}) JOIN ({prices}) USING (home_id)"
     return run_sql(filled, data_dir).to_pandas().set_index("home_id").sort_index()
 
 
@@ -87,7 +88,8 @@ def test_tree_table_alone_reproduces_covers_and_prices(run, priced):
             continue
         values = rows[node.source_column]
         left = (values if node.category is None else values == node.category) < node.threshold
-        pending += [(tree_no, int(node.left_no), rows[left]), (tree_no, int(node.right_no), rows[~left])]
+        pending.append((tree_no, int(node.left_no), rows[left]))
+        pending.append((tree_no, int(node.right_no), rows[~left]))
         assert node.gain > 0
     assert len(pending) == len(nodes)
     assert r2(priced.sale_price, prediction) > 0.9

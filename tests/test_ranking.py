@@ -45,7 +45,7 @@ def test_grouped_median_matches_sorting(spark, monkeypatch, broadcast_rows):
     table = small_table(spark, rows, "name string, value double")
     medians = ranking.grouped_median(table, ["name"], "value", "middle", {"n": "count(*)"}, 16)
     expected = [(name, len(values), statistics.median(values)) for name, values in groups.items()]
-    assert sorted(medians.collect(), key=lambda row: str(row[0])) == sorted(expected, key=lambda row: str(row[0]))
+    assert sorted(map(tuple, medians.collect()), key=str) == sorted(expected, key=str)
 
 
 def test_grouped_median_of_no_rows_is_empty(spark):
@@ -56,7 +56,8 @@ def test_grouped_median_of_no_rows_is_empty(spark):
 def test_row_numbers_run_through_all_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     keys = RANDOM.permutation(np.arange(-500, 500) ** 3).tolist()
-    numbered, count = ranking.with_row_numbers(small_table(spark, zip(keys), "k bigint"), ["k"], "no")
+    rows = small_table(spark, zip(keys), "k bigint")
+    numbered, count = ranking.with_row_numbers(rows, ["k"], "no")
     assert count == 1000
     assert numbered.rdd.getNumPartitions() > 1
     assert sorted(numbered.collect()) == list(zip(sorted(keys), range(1000)))

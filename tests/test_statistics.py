@@ -36,7 +36,8 @@ def precise_likelihood(values, power):
         powered = [(((power * log).exp() - 1) / power, n) for log, n in logs.items()]
         mean = sum(t * n for t, n in powered) / len(values)
         variance = sum((t - mean) ** 2 * n for t, n in powered) / len(values)
-        return (power - 1) * sum(log * n for log, n in logs.items()) - len(values) * variance.ln() / 2
+        log_sum = sum(log * n for log, n in logs.items())
+        return (power - 1) * log_sum - len(values) * variance.ln() / 2
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +55,8 @@ def test_box_cox_finds_the_maximum_even_at_extreme_powers(powers):
     assert fitted["left_tailed"].fitted_lambda > 10_000
     for name, (_, status, power, likelihood) in fitted.items():
         step = 1e-5 * max(1, abs(power))
-        below, at, above = (precise_likelihood(POWER_COLUMNS[name], power + d) for d in (-step, 0, step))
+        nearby = power - step, power, power + step
+        below, at, above = (precise_likelihood(POWER_COLUMNS[name], other) for other in nearby)
         assert status == "ok"
         assert below < at > above
         assert likelihood == pytest.approx(float(at), rel=1e-9)
@@ -122,7 +124,8 @@ def test_undefined_measures_are_null(spark):
 
 
 def test_error_quantiles_stay_within_their_rank_bound(spark):
-    scored = spark.range(1, 200_001, 1, 8).selectExpr("1 AS run", "0D AS label", "-id AS prediction")
+    errors = spark.range(1, 200_001, 1, 8)
+    scored = errors.selectExpr("1 AS run", "0D AS label", "-id AS prediction")
     for row in metrics.approx_error_quantiles(scored, ["run"], [50, 90, 99]).collect():
         assert row.n == 200_000
         assert abs(row.abs_error - 2000 * row.pct) <= 40

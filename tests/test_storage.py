@@ -37,10 +37,13 @@ def test_a_job_resumes_only_with_its_own_settings(store):
         store.pin("grid", {"depth": (1, 3)})
 
 
-def test_upserts_may_repeat_and_arrive_in_any_order(spark, store):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["shuffled", "broadcast"])
+def test_upserts_may_repeat_and_arrive_in_any_order(spark, store, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("ridgebeam.sources.keyed_table.BROADCAST_ROWS", broadcast_rows)
     table = KeyedTable(store, "rows", LAYOUT, ("k",), ("version",), compact_after=3)
     assert table.read().isEmpty()
-    newer, older = [(1, 2, "new"), (1, 2, "new"), (None, 1, "keyless")], [(1, 1, "old"), (2, 1, "only")]
+    newer = [(1, 2, "new"), (1, 2, "new"), (None, 1, "keyless")]
+    older = [(1, 1, "old"), (2, 1, "only")]
     for changes in (newer, older, newer, older):
         table.upsert(small_table(spark, changes, LAYOUT))
     assert_same_rows(table.read(), [(1, 2, "new"), (2, 1, "only"), (None, 1, "keyless")])

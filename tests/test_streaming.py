@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from ridgebeam.housing import CLOSINGS_SCHEMA, ESTIMATES_SCHEMA, HOME_COLUMNS, LISTINGS_SCHEMA
 from ridgebeam.queries.statements import statement
@@ -35,11 +37,14 @@ SCHEMAS = {
 }
 
 
+@dataclass
 class Feeds:
     """Folders into which a test drops files, and the streams that read them."""
 
-    def __init__(self, spark, folder, data_dir, monkeypatch):
-        self.spark, self.folder, self.data_dir, self.monkeypatch = spark, folder, data_dir, monkeypatch
+    spark: SparkSession
+    folder: Path
+    data_dir: str
+    monkeypatch: pytest.MonkeyPatch
 
     def stream(self, name):
         return stream_table(self.spark, str(self.folder), name, SCHEMAS[name])
@@ -137,7 +142,7 @@ def test_run_metrics_equal_the_batch_result(spark, feeds, store, data_dir):
 
 def test_a_later_attempt_takes_a_wild_error_out_without_a_trace(spark, feeds, store):
     job, now = RunMetrics(store), datetime(2024, 1, 1)
-    homes = small_table(spark, [(1, 10.0), (2, 20.0), (3, 30.0)], "home_id bigint, sale_price double")
+    homes = spark.range(1, 4).selectExpr("id AS home_id", "10D * id AS sale_price")
     batches = [
         [(1, 7, 1, "test", 1e300, now), (2, 7, 1, "test", 23.0, now), (3, 7, 1, None, 5.0, now)],
         [],

@@ -40,7 +40,8 @@ def evaluate(spark, expression, texts):
 
 def test_numbers_are_read_strictly(spark):
     good = {"-3": -3, ".5": 0.5, "2.": 2, "+1.2e4": 12000, "1E-400": 0, "007": 7}
-    bad = ["", " 1", "1 ", "1\n", "1d", "1f", "0x1p3", "1e", ".", "-", "1_0", "٣", "inf", "1e999", "NaN"]
+    bad = ["", " 1", "1 ", "1\n", "1d", "1f", "0x1p3", "1e", ".", "-", "1_0", "٣"]
+    bad += ["inf", "1e999", "NaN"]
     assert evaluate(spark, text.number, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
 
 
@@ -59,7 +60,9 @@ def test_fields_match_a_strict_reader_on_every_short_line(spark):
         )
         return fields if line in map(",".join, itertools.product(*spellings)) else None
 
-    lines = ["".join(signs) for size in range(7) for signs in itertools.product('a,"\\', repeat=size)]
+    lines = [
+        "".join(signs) for size in range(7) for signs in itertools.product('a,"\\', repeat=size)
+    ]
     assert evaluate(spark, text.csv_fields, lines) == list(map(strict_fields, lines))
 
 
@@ -86,10 +89,12 @@ def test_sales_lines_are_typed_or_quarantined(spark, store):
     lines = line_table(spark, texts).union(line_table(spark, [HEADER], file_no=1))
     sales = sales_csv.load(lines, store, LAYOUT)
     assert_same_rows(
-        sales.select(*LAYOUT.columns), [(1, 2.5, " a ", 'x, "y"', None), (2, None, "None", None, 1e3)]
+        sales.select(*LAYOUT.columns),
+        [(1, 2.5, " a ", 'x, "y"', None), (2, None, "None", None, 1e3)],
     )
     faults = [("shape", None, None)] * 4
-    faults += [("id", "id", "Id"), ("id", "id", "NA"), ("number", "area", "big"), ("number", "price", " 2")]
+    faults += [("id", "id", "Id"), ("id", "id", "NA")]
+    faults += [("number", "area", "big"), ("number", "price", " 2")]
     assert_same_rows(
         store.read("quarantine").select("line_text", "reason", "bad_column", "bad_text"),
         [(line, *fault) for line, fault in zip(texts[3:], faults)],
@@ -131,13 +136,21 @@ def test_feature_files_are_cleaned_and_audited(spark, store):
     largest = sys.float_info.max
     assert_same_rows(
         files.load(store).select("line_id", "slots", "feature_values", "label", "has_label"),
-        [(1, [0], [largest], 7.0, True), (2, [0, 1], [-largest, 2.0], 0.0, False), (3, [], [], largest, False)],
+        [
+            (1, [0], [largest], 7.0, True),
+            (2, [0, 1], [-largest, 2.0], 0.0, False),
+            (3, [], [], largest, False),
+        ],
     )
     assert_same_rows(store.read("features"), [(0, "acommab"), (1, "c _d_")])
     assert_same_rows(store.read("quarantine").select("line_text"), zip(texts[4:]))
     assert_same_rows(
         files.audit(),
-        [(0, "a,b", 0, 1, 1, 1, None, None), (1, "c (d)", 2, 0, 0, 1, 0.0, 2.0), (2, "y", 1, 1, 0, 1, 7.0, 7.0)],
+        [
+            (0, "a,b", 0, 1, 1, 1, None, None),
+            (1, "c (d)", 2, 0, 0, 1, 0.0, 2.0),
+            (2, "y", 1, 1, 0, 1, 7.0, 7.0),
+        ],
     )
 
 
@@ -145,14 +158,16 @@ def test_feature_tables_round_trip_exactly(spark, tmp_path):
     names = [" a,b", 'c "d"', "É\\", "é\\"]
     features = small_table(spark, enumerate(names), "slot int, feature_name string")
     folder = str(tmp_path / "features")
-    feature_csv.write(small_table(spark, VECTORS, VECTOR_LAYOUT).repartition(2), features, "id", "label", folder)
+    vectors = small_table(spark, VECTORS, VECTOR_LAYOUT).repartition(2)
+    feature_csv.write(vectors, features, "id", "label", folder)
 
     for path in Path(folder).glob("part-*"):
         header, *rows = csv.reader(io.StringIO(path.read_text(encoding="utf-8")))
         assert header == ["", *names, "label"]
         assert all(len(row) == len(header) for row in rows)
     columns = "bigint(row_index)", "label", "slots", "feature_values"
-    for read in (feature_csv.read_back(spark, folder, 4), FeatureFiles.of(read_lines(spark, folder)).parse()):
+    as_foreign_files = FeatureFiles.of(read_lines(spark, folder)).parse()
+    for read in (feature_csv.read_back(spark, folder, 4), as_foreign_files):
         assert sorted(read.selectExpr(*columns).collect()) == sorted(VECTORS)
 
 
@@ -179,7 +194,12 @@ def test_sparse_lines_are_read_or_rejected_whole(spark, store):
     assert_same_rows(store.read("quarantine").select("line_text", "reason"), bad.items())
     assert_same_rows(
         slot_profile(vectors, 4, "file_name").drop("file_name"),
-        [(0, 3, 1, 0.0, 1.5, 0.5), (1, 3, 0, 0.0, 0.0, 0.0), (2, 3, 1, 0.0, 2.0, 2 / 3), (3, 3, 1, -5.0, 0.0, -5 / 3)],
+        [
+            (0, 3, 1, 0.0, 1.5, 0.5),
+            (1, 3, 0, 0.0, 0.0, 0.0),
+            (2, 3, 1, 0.0, 2.0, 2 / 3),
+            (3, 3, 1, -5.0, 0.0, -5 / 3),
+        ],
     )
 
 
@@ -189,8 +209,9 @@ def test_sparse_text_round_trips_exactly(spark, store):
     )
     features = small_table(spark, enumerate("abcd"), "slot int, feature_name string")
     sparse_text.write(sparse_text.with_line_text(vectors), features, 4, store)
-    assert sorted(sparse_text.read_back(store).select(vectors.columns).collect()) == sorted(vectors.collect())
-    written = Path(store.latest("sparse_text")).glob("rows/split_name=test/part-*")
+    read = sparse_text.read_back(store).select(vectors.columns)
+    assert sorted(read.collect()) == sorted(vectors.collect())
+    written = Path(store.latest("sparse_text")).glob("test/part-*")
     lines = sorted(line for path in written for line in path.read_text().splitlines())
     assert lines == ["0.30000000000000004 3:1", "5.0 0:1.5 2:2.0"]
 
