@@ -94,7 +94,7 @@ class TrainingSet:
             self.blocks: RDD[Block] = (
                 dealt.mapInArrow(lambda batches: _packed(batches, bins), "block binary")
                 .rdd.map(lambda row: pickle.loads(row.block))
-                .persist(StorageLevel.MEMORY_AND_DISK)
+                .persist(StorageLevel.MEMORY_AND_DISK_DESER)
             )
             self.blocks.count()
 

@@ -58,29 +58,21 @@ class Forest:
         return self.nodes["leaf_value"].null_count - splits.num_rows
 
     def paths_end(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
-        """Per tree, the index in ``nodes`` at which each input row's path ends."""
+        """Per tree, the index in ``nodes`` at which each input row's path ends.
+
+        Every split tests all rows and picks between its children's answers by wrapping unsigned
+        arithmetic, which is far quicker than dividing the rows.
+        """
         feature, threshold, children = self._splits
-        size = matrix.shape[1]
-        for root in self._roots:
-            ends = np.empty(size, np.intp)
-            pending = [(root, np.arange(size))]
-            for _ in range(len(feature)):
-                if not pending:
-                    break
-                node, rows = pending.pop()
-                if feature[node] < 0:
-                    ends[rows] = node
-                    continue
-                below = matrix[feature[node]].take(rows) < threshold[node]
-                sides = rows.compress(below), rows.compress(~below)
-                for child, side in zip(children[node], sides):
-                    if child < 0:
-                        ends[side] = node
-                    elif len(side):
-                        pending.append((child, side))
-            if pending:
-                raise ValueError("a tree of the model has a cycle")
-            yield ends
+        index_type = np.min_scalar_type(len(feature))
+
+        def ends(node: int, parent: int) -> np.ndarray:
+            if node < 0 or feature[node] < 0:
+                return np.array(parent if node < 0 else node, index_type)
+            left, right = (ends(child, node) for child in children[node])
+            return right + (left - right) * (matrix[feature[node]] < threshold[node])
+
+        return (np.broadcast_to(ends(root, root), matrix.shape[1]) for root in self._roots)
 
     def contributions(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """Per tree, what it adds to each input row."""
@@ -103,8 +95,7 @@ class Forest:
             path = pending.pop()
             yield from ((path[-1], ancestor) for ancestor in path)
             if feature[path[-1]] >= 0:
-                below = set(children[path[-1]]) - {-1, *path}
-                pending.extend([*path, child] for child in below)
+                pending.extend([*path, child] for child in children[path[-1]] if child >= 0)
 
     @cached_property
     def _roots(self) -> list[int]:
@@ -118,6 +109,9 @@ class Forest:
             pc.add(tree, self.nodes[name]) for name in ("node_no", "left_no", "right_no")
         )
         children = [pc.index_in(side, own).fill_null(-1).to_pylist() for side in (left, right)]
+        entered = [node for node in (*self._roots, *children[0], *children[1]) if node >= 0]
+        if len(set(entered)) < len(entered):
+            raise ValueError("a tree of the model has a cycle or a node with two parents")
         feature = pc.index_in(self.nodes["slot"], pa.array(self.slots)).fill_null(-1)
         threshold = self.nodes["threshold"].fill_null(np.nan)
         return feature.to_pylist(), threshold.to_pylist(), list(zip(*children))

@@ -16,6 +16,7 @@ from ridgebeam.boosting.growth import SPLIT, best_splits
 from ridgebeam.boosting.state import Predictions, ScoredBlock
 
 _CELLS_PER_PASS = 2**21
+_SLICE_CELLS = 2**15
 
 
 class HistogramSearch:
@@ -66,13 +67,18 @@ def sum_by_bin(
     cells: np.ndarray, weights: np.ndarray, group: np.ndarray, n_groups: int, n_bins: int
 ) -> np.ndarray:
     """Sums of each weight, then counts, per group and bin. The last column holds the totals."""
-    index = (cells + group * (n_bins + 1)).ravel()
-    result = np.empty((len(weights) + 1, n_groups, n_bins + 1), np.int64)
-    for sums, weight in zip(result, [*weights, None]):
-        per_cell = None if weight is None else np.tile(weight, len(cells))
-        sums.ravel()[:] = np.bincount(index, per_cell, sums.size)
-        sums[:, -1] = np.bincount(group, weight, n_groups)
-    return result
+    offsets, size = group * (n_bins + 1), n_groups * (n_bins + 1)
+    # Slices of the cells are kept small enough for the processor's cache, unless adding up their
+    # histograms would then cost more than making them.
+    step = min(len(cells), 1 + max(_SLICE_CELLS, 4 * size) // max(len(group), 1))
+    per_cell = np.tile(weights, step)
+    sums = np.zeros((len(weights) + 1, size), np.int64)
+    for start in range(0, len(cells), step):
+        index = (cells[start : start + step] + offsets).ravel()
+        for total, weight in zip(sums, [*per_cell[:, : len(index)], None]):
+            total += np.bincount(index, weight, size).astype(np.int64, copy=False)
+    sums[:, n_bins :: n_bins + 1] = [np.bincount(group, row, n_groups) for row in (*weights, None)]
+    return sums.reshape(len(sums), n_groups, n_bins + 1)
 
 
 def measure_everywhere(

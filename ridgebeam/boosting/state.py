@@ -185,7 +185,7 @@ class Predictions:
     def _cache(self) -> None:
         pending = self._stored.context.broadcast(self._pending)
         stored = self._stored.map(lambda scored: scored.after(pending.value, with_losses=True))
-        stored.persist(StorageLevel.MEMORY_AND_DISK)
+        stored.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._caches += 1
         if self._caches % _CACHES_PER_CHECKPOINT == 0:
             stored.checkpoint()

@@ -25,6 +25,7 @@ _MOMENTS = (
     "squares_a double, squares_b double, products double"
 )
 _CONTEST = f"{_MOMENTS}, error_a double, error_b double, a_closer bigint, b_closer bigint"
+_LEAST_KEPT_SHARE = 1e-4
 _PEARSON = measures.within_one("try_divide(products, sqrt(squares_a) * sqrt(squares_b))")
 
 
@@ -116,16 +117,42 @@ def _moments(first: np.ndarray, others: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _column_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def of_batch(batch: pa.RecordBatch) -> Iterator[pd.DataFrame]:
+    def of_batch(batch: pa.RecordBatch) -> pd.DataFrame:
         series = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
         series[np.isinf(series)] = np.nan
-        for a in range(len(series)):
-            shared = series[a:].compress(~np.isnan(series[a]), axis=1)
-            if shared.size:
-                later = np.arange(a, len(series))
-                yield pd.DataFrame({"a": a, "b": later, **_moments(shared[0], shared)})
+        a, b = np.triu_indices(len(series))
+        moments = {name: matrix[a, b] for name, matrix in _all_moments(series).items()}
+        return pd.DataFrame({"a": a, "b": b, **moments})
 
-    return _merged(list(of_batch(batch)) for batch in batches)
+    return _merged([of_batch(batch)] for batch in batches)
+
+
+def _all_moments(series: np.ndarray) -> dict[str, np.ndarray]:
+    """Like :func:`_moments` for every pair at once, by matrix products.
+
+    Products need one origin per series. Where that lies far from a pair's own rows, too many
+    digits cancel, and the pair is worked out again by itself.
+    """
+    present = ~np.isnan(series)
+    origin = series[np.arange(len(series)), present.argmax(axis=1), None]
+    offsets, ones = np.where(present, series - origin, 0), present.astype(float)
+    n, raw_squares = ones @ ones.T, (offsets * offsets) @ ones.T
+    shift = offsets @ ones.T / np.maximum(n, 1)
+    means, squares = origin + shift, raw_squares - n * shift * shift
+    moments = {
+        "n": n.astype(np.int64),
+        "mean_a": means,
+        "mean_b": means.T.copy(),
+        "squares_a": squares,
+        "squares_b": squares.T.copy(),
+        "products": offsets @ offsets.T - n * shift * shift.T,
+    }
+    cancelled = squares < raw_squares * _LEAST_KEPT_SHARE
+    for a, b in np.argwhere(np.triu(cancelled | cancelled.T)):
+        pair = series[[a, b]].compress(present[a], axis=1)
+        for name, [value] in _moments(pair[0], pair[1:]).items():
+            moments[name][a, b] = value
+    return moments
 
 
 def _run_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

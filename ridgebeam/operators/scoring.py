@@ -7,7 +7,8 @@ what the JVM compiles.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -112,49 +113,73 @@ def _slot_value(feature: Row) -> str:
     column = sql.quoted(feature.source_column)
     if feature.category is not None:
         return f"CAST({values.level(column)} = {sql.text(feature.category)} AS double)"
-    if feature.min_value is None or feature.max_value is None:
+    if not _has_range(feature):
         return "0D"
     return values.scaled(column, feature.min_value, feature.max_value)
 
 
+class _Inputs:
+    """Builds the input matrices of models from the raw columns that their trees use.
+
+    Each column crosses to Python once, however many slots and models read it.
+    """
+
+    def __init__(self, features: Iterable[Row]) -> None:
+        self.levels: dict[str, dict[str, int]] = {}
+        self.numbers: list[str] = []
+        for feature in features:
+            if feature.category is not None:
+                codes = self.levels.setdefault(feature.source_column, {})
+                codes.setdefault(feature.category, len(codes))
+            elif _has_range(feature) and feature.source_column not in self.numbers:
+                self.numbers.append(feature.source_column)
+
+    def columns(self) -> list[Column]:
+        """The arguments to pass. Models without splits still need one, to count the rows."""
+        numbers = [values.finite_or_zero(sql.quoted(name)) for name in self.numbers]
+        levels = [values.level(sql.quoted(name)) for name in self.levels]
+        return [F.expr(column) for column in numbers + levels or ["0"]]
+
+    def matrices(self, batch: Sequence[pa.Array], used: list[list[Row]]) -> Iterator[np.ndarray]:
+        """Per list of features, their values for one batch of the arguments."""
+        numbers = {name: column.to_numpy() for name, column in zip(self.numbers, batch)}
+        codes = {
+            name: pc.index_in(column, pa.array(list(known), column.type)).fill_null(-1).to_numpy()
+            for (name, known), column in zip(self.levels.items(), batch[len(numbers) :])
+        }
+        for features in used:
+            matrix = np.empty((len(features), len(batch[0])))
+            for row, feature in zip(matrix, features):
+                name, low, high = feature.source_column, feature.min_value, feature.max_value
+                if feature.category is not None:
+                    row[:] = codes[name] == self.levels[name][feature.category]
+                elif _has_range(feature):
+                    row[:] = (numbers[name] - low) / (high - low or 1.0)
+                else:
+                    row[:] = np.nan
+            yield matrix
+
+
+def _has_range(feature: Row) -> bool:
+    return feature.min_value is not None and feature.max_value is not None
+
+
 def _evaluate(
     rows: DataFrame, models: Sequence[Model], evaluation: Evaluation, result_type: str = "double"
 ) -> Column:
     """An array of all models' results for each raw row."""
     ship_library(rows.sparkSession)
-    inputs = [model.split_features() for model in models]
-    require_columns(rows, {feature.source_column for used in inputs for feature in used})
-
-    # Each source column crosses to Python once, however many slots and models read it.
-    arguments: dict[str, int] = {}
-
-    def recipe(feature: Row) -> tuple[int, str | None, float, float]:
-        column, low, high = sql.quoted(feature.source_column), feature.min_value, feature.max_value
-        if feature.category is not None:
-            argument, low, high = values.level(column), 0.0, 1.0
-        elif low is None or high is None:
-            argument, low, high = "double('nan')", 0.0, 1.0
-        else:
-            argument = values.finite_or_zero(column)
-        place = arguments.setdefault(argument, len(arguments))
-        return place, feature.category, low, high - low or 1.0
-
-    plans = [(model.forest, list(map(recipe, used))) for model, used in zip(models, inputs)]
+    forests = [model.forest for model in models]
+    used = [model.split_features() for model in models]
+    inputs = _Inputs(chain.from_iterable(used))
+    require_columns(rows, [*inputs.numbers, *inputs.levels])
 
     @F.arrow_udf(f"array<{result_type}>")
-    def score(*columns: pa.Array) -> pa.Array:
-        results = []
-        for forest, recipes in plans:
-            matrix = np.empty((len(recipes), len(columns[0])))
-            for row, (place, category, low, span) in zip(matrix, recipes):
-                if category is None:
-                    row[:] = (columns[place].to_numpy() - low) / span
-                else:
-                    row[:] = pc.equal(columns[place], category).to_numpy(zero_copy_only=False)
-            results.append(evaluation(forest, matrix))
-        return _as_lists(np.concatenate(results))
+    def score(*batch: pa.Array) -> pa.Array:
+        results = map(evaluation, forests, inputs.matrices(batch, used))
+        return _as_lists(np.concatenate(list(results)))
 
-    return score(*map(F.expr, arguments or ["0D"]))
+    return score(*inputs.columns())
 
 
 def _as_lists(results: np.ndarray) -> pa.Array:

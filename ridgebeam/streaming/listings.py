@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridgebeam.functions import values
+from ridgebeam.functions import sql, values
 from ridgebeam.housing import FEATURE_TYPES, LISTINGS
 from ridgebeam.model import Model
-from ridgebeam.operators.columns import labelled, unpivot
+from ridgebeam.operators.columns import labelled
 from ridgebeam.operators.encoding import Encoder, with_slots
 from ridgebeam.operators.profiling import missing_profile
 from ridgebeam.operators.scoring import predict
@@ -73,12 +73,20 @@ class EncoderStatistics:
     store: Store
 
     def start(self, listings: DataFrame, every: str | None = None) -> StreamingQuery:
-        numbers = [f"(string(NULL), {values.finite_or_zero(name)})" for name in LISTINGS.numeric]
-        levels = [f"({values.level(name)}, double(NULL))" for name in LISTINGS.categorical]
-        layout = "struct<category: string, value: double>"
+        # Two arrays that line up with the feature columns: numbers first, then levels.
+        numbers = sql.array((f"double({name})" for name in LISTINGS.numeric), "double")
+        texts = [f"string({name})" for name in LISTINGS.categorical]
+        levels = sql.array(["NULL"] * len(LISTINGS.numeric) + texts, "string")
+        packed = listings.selectExpr(*_REVISION, f"{numbers} AS number", f"{levels} AS level")
+        is_number = f"column_no < {len(LISTINGS.numeric)}"
         statistics = (
-            unpivot(runner.first_arrivals(listings, _REVISION), numbers + levels, layout)
-            .select("column_no", "cell.*")
+            runner.first_arrivals(packed, _REVISION)
+            .selectExpr("number", "posexplode_outer(level) AS (column_no, level)")
+            .selectExpr(
+                "column_no",
+                f"IF({is_number}, NULL, {values.level('level')}) AS category",
+                f"IF({is_number}, {values.finite_or_zero('number[column_no]')}, NULL) AS value",
+            )
             .groupBy("column_no", "category")
             .agg(
                 F.count("*").alias("row_count"),

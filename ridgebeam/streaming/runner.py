@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgebeam.sources.keyed_table import KeyedTable
@@ -49,15 +50,15 @@ def start(
 def first_arrivals(stream: DataFrame, key: list[str]) -> DataFrame:
     """Each key's row once, however often and however late its copies arrive.
 
-    Streaming deduplication doesn't combine before its shuffle. Thinning each Arrow batch first
-    keeps a flood of copies of one row from all travelling to one task.
+    Streaming deduplication doesn't combine before its shuffle. Thinning each Arrow batch of keys
+    first keeps a flood of copies of one row from all travelling to one task.
     """
 
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+    @F.pandas_udf("boolean")
+    def is_new(keys: pd.DataFrame) -> pd.Series:
+        return ~keys.duplicated()
 
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(key)
+    return stream.where(is_new.asNondeterministic()(F.struct(*key))).dropDuplicates(key)
 
 
 def updated_table(store: Store, name: str, ddl: str, *key: str) -> KeyedTable:
