@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgebeam.functions import sql
-from ridgebeam.runtime import cached
+from ridgebeam.runtime import checkpointed
 
 MAX_BINS = 64
 # Shared bins go to every task and set the size of every histogram, so their total is limited.
@@ -33,10 +33,10 @@ def range_boundaries(examples: DataFrame, least_ranges: int) -> np.ndarray:
 
     They are picked from a thin sample, as for any range partitioning, and never affect the trees.
     """
-    with cached(_entries(examples).distinct()) as distinct:
-        count = distinct.count()
-        n_ranges = max(least_ranges, count // _VALUES_PER_RANGE)
-        marks = distinct.sample(min(1.0, n_ranges * _MARKS_PER_RANGE / max(count, 1)), 0).toArrow()
+    distinct = checkpointed(_entries(examples).distinct())
+    count = distinct.count()
+    n_ranges = max(least_ranges, count // _VALUES_PER_RANGE)
+    marks = distinct.sample(min(1.0, n_ranges * _MARKS_PER_RANGE / max(count, 1)), 0).toArrow()
     ordered = np.sort(pairs(marks["slot"].to_numpy(), marks["value"].to_numpy()))
     later_ranges = np.array_split(ordered, n_ranges)[1:]
     return np.array([part[0] for part in later_ranges if len(part)], complex)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridgebeam.functions import sql, values
 from ridgebeam.operators.columns import replace_columns, unpivot_numbers
 from ridgebeam.roles import Roles
-from ridgebeam.runtime import broadcast_if_small, cached, small_table
+from ridgebeam.runtime import broadcast_if_small, checkpointed, small_table
 
 FIT_SCHEMA = "source_column string, status string, fitted_lambda double, log_likelihood double"
 
@@ -48,25 +48,28 @@ def fit(rows: DataFrame, roles: Roles) -> DataFrame:
     """Per numeric column: ``status``, and if it is 'ok', the power and its log-likelihood."""
     cells = unpivot_numbers(rows, roles)
     distinct = cells.groupBy("column_no", "value").agg(F.count("*").alias("n"))
-    results = dict.fromkeys(range(len(roles.numeric)), ("constant", None, None))
-    with cached(distinct.withColumn("log", F.log1p("value"))) as counts:
-        searches = {}
-        for column in _summaries(counts):
-            if column.least <= -1:
-                results[column.column_no] = ("not_positive", None, None)
-            elif column.low < column.high:
-                searches[column.column_no] = _Search(column.low, column.high, column.mean)
-
-        while searches:
-            for column_no, scores in _likelihoods(counts, searches).items():
-                search, best = searches.pop(column_no), int(scores.argmax())
-                if best in (0, len(_GRID) - 1):
-                    searches[column_no] = search.around(_GRID[best], search.step)
-                elif search.step > _LAST_STEP:
-                    searches[column_no] = search.around(_GRID[best], search.step / _GRID[-1])
-                else:
-                    shift, peak = _vertex(*scores[best - 1 : best + 2])
-                    results[column_no] = ("ok", search.power(_GRID[best] + shift), peak)
+    counts = checkpointed(distinct.withColumn("log", F.log1p("value")))
+
+    results, searches = dict.fromkeys(range(len(roles.numeric)), ("constant", None, None)), {}
+    for column in _summaries(counts):
+        if column.least <= -1:
+            results[column.column_no] = ("not_positive", None, None)
+        elif column.low < column.high:
+            searches[column.column_no] = _Search(column.low, column.high, column.mean)
+
+    while searches:
+        for column_no, scores in _likelihoods(counts, searches).items():
+            search, best = searches.pop(column_no), int(scores.argmax())
+            if not np.isfinite(scores[best]):
+                # The values differ so little that even their variance is 0 as a double.
+                continue
+            if best in (0, len(_GRID) - 1):
+                searches[column_no] = search.around(_GRID[best], search.step)
+            elif search.step > _LAST_STEP:
+                searches[column_no] = search.around(_GRID[best], search.step / _GRID[-1])
+            else:
+                shift, peak = _vertex(*scores[best - 1 : best + 2])
+                results[column_no] = ("ok", search.power(_GRID[best] + shift), peak)
     fitted = [(name, *results[column_no]) for column_no, name in enumerate(roles.numeric)]
     return small_table(rows.sparkSession, fitted, FIT_SCHEMA)
 

@@ -26,6 +26,7 @@ _MOMENTS = (
 )
 _CONTEST = f"{_MOMENTS}, error_a double, error_b double, a_closer bigint, b_closer bigint"
 _LEAST_KEPT_SHARE = 1e-4
+_MOST_TABLE_CELLS = 2**20
 _PEARSON = measures.within_one("try_divide(products, sqrt(squares_a) * sqrt(squares_b))")
 
 
@@ -156,27 +157,33 @@ def _all_moments(series: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _run_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def of_batch(batch: pa.RecordBatch) -> Iterator[pd.DataFrame]:
-        run, prediction, error = (field.to_numpy() for field in batch[0].flatten().flatten())
-        runs, series = np.unique(run, return_inverse=True)
-        table = np.full((2, len(runs), batch.num_rows), np.nan)
-        table[:, series, batch[0].value_parent_indices().to_numpy()] = prediction, error
-        for a in range(len(runs) - 1):
-            predictions, errors = table[:, a:].compress(~np.isnan(table[0, a]), axis=2)
-            own, other = np.where(np.isnan(errors[1:]), np.nan, errors[0]), errors[1:]
-            yield pd.DataFrame(
-                {
-                    "a": runs[a],
-                    "b": runs[a + 1 :],
-                    **_moments(predictions[0], predictions[1:]),
-                    "error_a": np.nansum(own * own, axis=1),
-                    "error_b": np.nansum(other * other, axis=1),
-                    "a_closer": (own < other).sum(axis=1),
-                    "b_closer": (other < own).sum(axis=1),
-                }
-            )
-
-    return _merged(list(of_batch(batch)) for batch in batches)
+    return _merged(list(_contests(batch[0])) for batch in batches)
+
+
+def _contests(entries: pa.ListArray) -> Iterator[pd.DataFrame]:
+    """Per run, its moments and errors against each later run, from a table of runs by keys."""
+    run, prediction, error = (field.to_numpy() for field in entries.flatten().flatten())
+    runs, series = np.unique(run, return_inverse=True)
+    if len(runs) * (len(entries) - 1) > _MOST_TABLE_CELLS:
+        yield from _contests(entries[: len(entries) // 2])
+        yield from _contests(entries[len(entries) // 2 :])
+        return
+    table = np.full((2, len(runs), len(entries)), np.nan)
+    table[:, series, entries.value_parent_indices().to_numpy()] = prediction, error
+    for a in range(len(runs) - 1):
+        predictions, errors = table[:, a:].compress(~np.isnan(table[0, a]), axis=2)
+        own, other = np.where(np.isnan(errors[1:]), np.nan, errors[0]), errors[1:]
+        yield pd.DataFrame(
+            {
+                "a": runs[a],
+                "b": runs[a + 1 :],
+                **_moments(predictions[0], predictions[1:]),
+                "error_a": np.nansum(own * own, axis=1),
+                "error_b": np.nansum(other * other, axis=1),
+                "a_closer": (own < other).sum(axis=1),
+                "b_closer": (other < own).sum(axis=1),
+            }
+        )
 
 
 def _merged_across_tasks(moments: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgebeam.functions import sql
-from ridgebeam.runtime import broadcast_if_small, checkpointed
+from ridgebeam.runtime import BROADCAST_ROWS, checkpointed
 
 BUCKETS = 4096
 # monotonically_increasing_id() holds the partition above this many bits of row position.
 _POSITION_BITS = 33
+_WIDEST = "max(IF(low < high, inside, 0))"
 
 
 def top_per_group(
@@ -137,23 +138,31 @@ def grouped_median(
     values = rows.select(key, F.expr(value).alias("value"))
     extras = F.struct(*(F.expr(how).alias(alias) for alias, how in (also or {}).items()))
     groups = checkpointed(rows.groupBy(key).agg(*_extent(value), extras.alias("extras")))
+    count, total, widest = groups.selectExpr("count(*)", "sum(inside)", _WIDEST).first()
+
+    def with_targets(targets: DataFrame) -> DataFrame:
+        if 2 * count <= BROADCAST_ROWS:
+            return values.join(F.broadcast(targets), "_key")
+        # Only few groups can be this large. Their targets are broadcast, so their rows stay put.
+        hot = F.broadcast(groups.where(f"inside > {2 * total // BROADCAST_ROWS}").select("_key"))
+        in_place = values.join(F.broadcast(targets.join(hot, "_key", "semi")), "_key")
+        return in_place.unionByName(values.join(hot, "_key", "anti").join(targets, "_key"))
+
     middles = "posexplode(sequence((inside + 1) div 2, inside div 2 + 1)) AS (side, rank)"
     targets = groups.selectExpr("_key", "inside", "low", "high", middles)
-    while True:
-        count, widest = targets.selectExpr("count(*)", "max(IF(low < high, inside, 0))").first()
-        targets = _narrowed(values, broadcast_if_small(targets, count), buckets)
-        if not count or widest <= buckets:
-            break
-        targets = checkpointed(targets)
-    medians = targets.groupBy("_key").agg(F.expr("min(low) / 2 + max(low) / 2").alias(name))
+    while count and widest > buckets:
+        targets = checkpointed(_narrowed(with_targets(targets), buckets))
+        [widest] = targets.selectExpr(_WIDEST).first()
+    found = _narrowed(with_targets(targets), buckets)
+    medians = found.groupBy("_key").agg(F.expr("min(low) / 2 + max(low) / 2").alias(name))
     return groups.join(medians, "_key").select("_key.*", "extras.*", name)
 
 
-def _narrowed(values: DataFrame, targets: DataFrame, buckets: int) -> DataFrame:
+def _narrowed(values_with_targets: DataFrame, buckets: int) -> DataFrame:
+    """Each target's next range: the bucket that holds its rank."""
     before = "sum(inside) OVER (PARTITION BY _key, side ORDER BY low) - inside"
     return (
-        values.join(targets, "_key")
-        .where("value >= low AND value <= high")
+        values_with_targets.where("value >= low AND value <= high")
         .groupBy("_key", "side", "rank", *_bucket(buckets))
         .agg(*_extent())
         .selectExpr("_key", "inside", "low", "high", "side", f"rank - ({before}) AS rank")

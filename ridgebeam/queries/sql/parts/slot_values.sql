@@ -1,4 +1,4 @@
-slot_values AS (
+slot_values AS MATERIALIZED (
     SELECT
         id, model_id, slot,
         CASE

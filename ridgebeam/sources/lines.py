@@ -74,25 +74,42 @@ def fingerprint(lines: DataFrame) -> list[int | None]:
 
 @dataclass(frozen=True)
 class Header:
+    """The header of most files, and how many files start with another line."""
+
     line_text: str
     fields: list[str]
+    n_others: int
 
 
 def header_of(lines: DataFrame) -> Header:
-    """The header that all files share; without files, one with no fields."""
-    first, last, fields = (
+    """The usual header; without files, one with no fields."""
+    line_text, fields, n_others = (
         lines.where("line_no = 0")
-        .selectExpr("min(line_text) AS first", "max(line_text) AS last")
-        .selectExpr("first", "last", text.csv_fields("first"))
+        .groupBy("line_text")
+        .agg(F.count("*").alias("n"), F.min("line_id").alias("first_id"))
+        .selectExpr("min_by(line_text, (-n, first_id)) AS usual", "sum(n) - max(n) AS n_others")
+        .selectExpr("usual", text.csv_fields("usual"), "n_others")
         .first()
     )
-    if first is None:
-        return Header("", [])
-    if first != last:
-        raise ValueError("the files have different headers")
+    if line_text is None:
+        return Header("", [], 0)
     if fields is None:
         raise ValueError("the header has invalid quoting")
-    return Header(first, fields)
+    return Header(line_text, fields, n_others)
+
+
+def data_lines(lines: DataFrame, header: Header) -> DataFrame:
+    """The lines below the headers, with the flags ``usual_header`` and ``repeats_header``."""
+    data, is_usual = lines.where("line_no > 0"), F.col("line_text") == header.line_text
+    if not header.n_others:
+        return data.withColumns({"usual_header": F.lit(True), "repeats_header": is_usual})
+    digest = F.sha2("line_text", 256)
+    others = lines.where("line_no = 0").where(~is_usual).groupBy("file_name")
+    others = broadcast_if_small(others.agg(F.min(digest).alias("_header")), header.n_others)
+    usual = F.col("_header").isNull()
+    repeats = F.when(usual, is_usual).otherwise(digest == F.col("_header"))
+    flags = {"usual_header": usual, "repeats_header": repeats}
+    return data.join(others, "file_name", "left").withColumns(flags).drop("_header")
 
 
 def with_fields(lines: DataFrame, count: int) -> DataFrame:

@@ -11,7 +11,14 @@ from ridgebeam.functions import sql, text
 from ridgebeam.housing import HOME_COLUMNS, HOMES
 from ridgebeam.roles import Roles
 from ridgebeam.runtime import small_table
-from ridgebeam.sources.lines import Header, accepted, header_of, set_aside_rejects, with_fields
+from ridgebeam.sources.lines import (
+    Header,
+    accepted,
+    data_lines,
+    header_of,
+    set_aside_rejects,
+    with_fields,
+)
 from ridgebeam.sources.store import Store
 
 # The exact spellings of a missing field. "None" is a value, such as "no veneer".
@@ -66,7 +73,7 @@ def parse(lines: DataFrame, layout: Layout = SALES_LAYOUT) -> DataFrame:
     return described.selectExpr(*kept, "reason", *FAULT_DETAILS, *typed)
 
 
-def _checked(data_lines: DataFrame, layout: Layout) -> DataFrame:
+def _checked(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add ``_fields``, ``_key``, ``_numbers`` and ``_bad``, the place of the first faulty field."""
     key_place = layout.columns.index(layout.roles.key)
     places = sql.array((str(layout.columns.index(name)) for name in layout.numbers), "int")
@@ -74,7 +81,7 @@ def _checked(data_lines: DataFrame, layout: Layout) -> DataFrame:
     is_bad = f"_numbers[no] IS NULL AND _fields[place] NOT IN {_MISSING}"
     first_bad = f"get(filter({places}, (place, no) -> {is_bad}), 0)"
     return (
-        with_fields(data_lines, len(layout.columns))
+        with_fields(lines, len(layout.columns))
         .withColumn("_key", F.expr(text.integer(f"_fields[{key_place}]")))
         .withColumn("_numbers", F.expr(sql.once(numbers)))
         .withColumn("_bad", F.expr(f"IF(_key IS NULL, {key_place}, {first_bad})"))
@@ -146,5 +153,5 @@ def scan_inferred(lines: DataFrame) -> DataFrame:
 
 def _rows_under(header: Header, lines: DataFrame) -> DataFrame:
     """Data lines that are as wide as the header without repeating it, split into ``_fields``."""
-    data = lines.where((F.col("line_no") > 0) & (F.col("line_text") != header.line_text))
+    data = data_lines(lines, header).where("NOT repeats_header")
     return with_fields(data, len(header.fields)).where("_fields IS NOT NULL")

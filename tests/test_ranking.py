@@ -37,9 +37,9 @@ def test_values_at_ranks_tell_apart_integers_that_doubles_cannot(spark):
     assert found == [values[0], values[16]]
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("broadcast_rows", [10, 1000], ids=["hot groups only", "all groups"])
 def test_grouped_median_matches_sorting(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr("ridgebeam.runtime.BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr("ridgebeam.operators.ranking.BROADCAST_ROWS", broadcast_rows)
     groups = {**AWKWARD_DOUBLES, None: [4.0, 1.0, 2.0, 9.0]}
     rows = [(name, value) for name, values in groups.items() for value in values]
     table = small_table(spark, rows, "name string, value double")

@@ -99,6 +99,15 @@ def test_runs_are_compared_only_on_common_keys(spark):
     assert correlation.compare_runs(pairs.where("run != 2"), "run", "key", "price").isEmpty()
 
 
+def test_hundreds_of_runs_are_compared_in_slices(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 1})
+    pairs = spark.range(9000).selectExpr(
+        "id AS key", "0D AS price", "stack(2, id % 300, 1D, id % 300 + 1, 2D) AS (run, prediction)"
+    )
+    expected = [(run, run + 1, 30, 1.0, 2.0, 30, 0, None) for run in range(300)]
+    assert_same_rows(correlation.compare_runs(pairs, "run", "key", "price"), expected)
+
+
 def test_regression_measures_of_biased_predictions(spark):
     pairs = [(10.0, 12.0), (20.0, 21.0), (30.0, 29.0), (40.0, 46.0)]
     expected = {

@@ -9,15 +9,13 @@ import itertools
 import sys
 from pathlib import Path
 
-import pytest
-
 from ridgebeam.functions import text
 from ridgebeam.operators.profiling import slot_profile
 from ridgebeam.roles import Roles
 from ridgebeam.runtime import small_table
 from ridgebeam.sources import feature_csv, sales_csv, sparse_text
 from ridgebeam.sources.feature_csv import FeatureFiles
-from ridgebeam.sources.lines import header_of, read_lines
+from ridgebeam.sources.lines import read_lines
 from tests.support import assert_same_rows, line_table, plan_of
 
 LAYOUT = sales_csv.Layout(
@@ -109,7 +107,7 @@ def test_each_sales_line_is_split_once(spark, store):
 
 def test_types_are_inferred_from_all_values(spark):
     texts = ["a,b,c,d", "1,1,1,NA", "2,2.5,x,", "a,b,c,d", "cut", ",99999999999999999999,3,nan"]
-    lines = line_table(spark, texts)
+    lines = line_table(spark, texts).union(line_table(spark, ["A,B,C,D"] * 2, file_no=1))
     assert_same_rows(
         sales_csv.infer_schema(lines),
         [
@@ -125,9 +123,15 @@ def test_types_are_inferred_from_all_values(spark):
     )
 
 
-def test_files_must_share_their_header(spark):
-    with pytest.raises(ValueError, match="different headers"):
-        header_of(line_table(spark, ["a,b"]).union(line_table(spark, ["b,a"], file_no=1)))
+def test_a_feature_file_with_another_header_is_quarantined(spark, store):
+    odd, first, second = (
+        line_table(spark, [header, "0,1,2,3"], file_no)
+        for file_no, header in enumerate([",b,a,y", ",a,b,y", ",a,b,y"])
+    )
+    files = FeatureFiles.of(odd.union(first).union(second))
+    assert files.load(store).count() == 2
+    assert_same_rows(store.read("quarantine").select("file_name", "reason"), [("file-0", "header")])
+    assert {row.number_count for row in files.audit().collect()} == {2}
 
 
 def test_feature_files_are_cleaned_and_audited(spark, store):
