@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -18,6 +19,10 @@ from ridgebeam.boosting.objectives import SQUARED_ERROR, Objective
 from ridgebeam.boosting.settings import Fit, Settings
 from ridgebeam.boosting.state import Predictions, Problem
 
+logger = logging.getLogger(__name__)
+
+_STEPS_PER_LOG_LINE = 10
+
 
 def train(
     examples: DataFrame,
@@ -70,6 +75,8 @@ class Booster:
             self.steps += 1
             if self._grown is not None:
                 self._grown.append(nodes)
+            if self.steps % _STEPS_PER_LOG_LINE == 0:
+                logger.info("boosted %d model(s) for %d steps", len(self._fits), self.steps)
 
     def mean_losses(self) -> tuple[np.ndarray, np.ndarray]:
         """Mean loss per step and fit, on its training and on its held-out rows; NaN if none."""

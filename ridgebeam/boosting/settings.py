@@ -47,6 +47,8 @@ class Fit:
 
 def expand_grid(grid: Grid) -> list[Settings]:
     """Every combination of the grid's values, with the last parameter changing fastest."""
+    if empty := [name for name, values in grid.items() if not len(values)]:
+        raise ValueError(f"the grid has no values for {', '.join(empty)}")
     return [Settings(**dict(zip(grid, values))) for values in product(*grid.values())]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pathlib import Path
@@ -106,6 +107,14 @@ def fit(
     return ModelRegistry(store).tables().models.orderBy(F.desc("model_id"))
 
 
+def refit(spark: SparkSession, table: str, models: str, layout: Layout = SALES_LAYOUT) -> DataFrame:
+    """Refit the newest model's settings on a Parquet table, and save the result beside it."""
+    registry = ModelRegistry(Store(spark, models))
+    rows, saved = spark.read.parquet(table), registry.tables().models
+    modelling.refit_newest(rows, layout.roles, saved, registry.store)
+    return registry.tables().models.orderBy(F.desc("model_id"))
+
+
 def score(spark: SparkSession, table: str, models: str, output: str, keep: str = "") -> DataFrame:
     """Score a Parquet table with the newest model in a folder of models."""
     rows, tables = spark.read.parquet(table), ModelRegistry(Store(spark, models)).tables()
@@ -173,7 +182,20 @@ def _explained(convert: Callable[[str], object]) -> Callable[[str], object]:
     return checked
 
 
-_COMMANDS = (workflow, prepare, reload, tune, train, train_sparse, fit, score, merge, ingest, query)
+_COMMANDS = (
+    workflow,
+    prepare,
+    reload,
+    tune,
+    train,
+    train_sparse,
+    fit,
+    refit,
+    score,
+    merge,
+    ingest,
+    query,
+)
 _OPTIONS = {
     "layout": {
         "type": _explained(_layout),
@@ -216,4 +238,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command and show the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
     run = options.pop("run")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ridgebeam").setLevel(logging.INFO)
     run(session_builder().getOrCreate(), **options).show(truncate=40)

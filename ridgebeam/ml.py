@@ -6,6 +6,7 @@ from typing import Any, Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCol, HasProbabilityCol
 from pyspark.ml.util import (
@@ -22,13 +23,29 @@ from ridgebeam.boosting.booster import train
 from ridgebeam.boosting.forest import Forest
 from ridgebeam.boosting.objectives import SQUARED_ERROR, CrossEntropy, Objective
 from ridgebeam.boosting.settings import Settings
-from ridgebeam.functions import scores
+from ridgebeam.functions import scores, sql
 from ridgebeam.operators.encoding import Encoder
 from ridgebeam.operators.scoring import predict_vectors
-from ridgebeam.operators.vectors import from_ml_vectors, to_ml_vectors
 from ridgebeam.roles import Roles
 
 
+def to_ml_vectors(vectors: DataFrame, width: int, name: str) -> DataFrame:
+    """Replace ``slots`` and ``feature_values`` by an MLlib sparse vector."""
+    stored = f"(0Y AS type, {width} AS size, slots AS indices, feature_values AS values)"
+    # SQL can build a vector's fields but not its type, which passing through Arrow supplies.
+    typed = F.arrow_udf(lambda fields: fields, VectorUDT())
+    return vectors.withColumn(name, typed(F.expr(stored))).drop("slots", "feature_values")
+
+
+def from_ml_vectors(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``slots`` and ``feature_values`` from a column of dense or sparse MLlib vectors."""
+    fields = F.unwrap_udt(sql.quoted(name))
+    every_slot = F.transform(fields["values"], lambda _, slot: slot)
+    return rows.withColumns(
+        {"slots": F.coalesce(fields["indices"], every_slot), "feature_values": fields["values"]}
+    )
+
+
 def _param(name: str, doc: str, converter: Any) -> Param:
     return Param(Params._dummy(), name, doc, converter)
 

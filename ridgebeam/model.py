@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from ridgebeam.boosting.forest import Forest
 from ridgebeam.boosting.settings import Settings
@@ -54,5 +54,6 @@ class Model:
 
     def node_table(self) -> DataFrame:
         """The trees as rows of ``model_nodes``."""
-        nodes = self.features.sparkSession.createDataFrame(self.forest.nodes)
-        return nodes.select(F.lit(self.model_id).cast("bigint").alias("model_id"), "*")
+        nodes = self.forest.nodes
+        nodes = nodes.add_column(0, "model_id", pa.repeat(self.model_id, nodes.num_rows))
+        return self.features.sparkSession.createDataFrame(nodes)

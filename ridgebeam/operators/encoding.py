@@ -108,12 +108,16 @@ class Encoder:
     ) -> Encoder:
         """Rebuild an encoder from its stored feature map."""
         limit = len(roles.numeric) + inline_levels
+        head = feature_map.limit(limit + 1).collect()
+        width = len(head)
+        if width > limit:
+            head = feature_map.orderBy(F.desc("row_count"), "slot").limit(limit).collect()
+            width = feature_map.count()
         # Numeric slots count every row and have the lowest slots, so they always come first.
-        head = feature_map.orderBy(F.desc("row_count"), "slot").limit(limit).collect()
+        head.sort(key=lambda row: (-row.row_count, row.slot))
         ranges = dict.fromkeys(roles.numeric, (0.0, 0.0))
         for row in head[: len(roles.numeric)]:
             ranges[row.source_column] = (row.min_value, row.max_value)
-        width = len(head) if len(head) < limit else feature_map.count()
         return cls(roles, feature_map, width, ranges, head[len(roles.numeric) :])
 
     def keyed_by(self, key: str) -> Encoder:

@@ -1,6 +1,6 @@
 """Feature importances and readable trees, from the tables ``model_features`` and ``model_nodes``.
 
-Every function handles any number of models at once; windows span one model's slots.
+Functions take any number of models at once; windows span one model's used slots or columns.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ KINDS = {
     "total_cover": "sum(cover)",
 }
 _SLOT = ["model_id", "slot"]
-_MODEL = "OVER (PARTITION BY model_id)"
 
 
 def split_statistics(nodes: DataFrame) -> DataFrame:
@@ -37,18 +36,17 @@ def by_kind(features: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def gain_shares(features: DataFrame, nodes: DataFrame) -> DataFrame:
     """All features with ``mean_gain`` (0 if unused) and its share in the model, ``importance``."""
-    gains = split_statistics(nodes).selectExpr(*_SLOT, "gain AS mean_gain")
-    share = f"coalesce(try_divide(mean_gain, sum(mean_gain) {_MODEL}), 0D)"
-    scored = features.join(gains, _SLOT, "left").fillna(0, ["mean_gain"])
-    return scored.withColumn("importance", F.expr(share))
+    share = "try_divide(gain, sum(gain) OVER (PARTITION BY model_id)) AS importance"
+    used = split_statistics(nodes).selectExpr(*_SLOT, "gain AS mean_gain", share)
+    return features.join(used, _SLOT, "left").fillna(0, ["mean_gain", "importance"])
 
 
 def important_features(features: DataFrame, nodes: DataFrame) -> DataFrame:
     """The features whose mean gain reaches their model's average; all of them without splits."""
+    scored = gain_shares(features, nodes)
     # An average of equal numbers can exceed them by floating-point noise.
-    bar = f"least(avg(mean_gain) {_MODEL}, max(mean_gain) {_MODEL})"
-    scored = gain_shares(features, nodes).withColumn("_bar", F.expr(bar))
-    return scored.where("mean_gain >= _bar").drop("_bar")
+    bars = scored.groupBy("model_id").agg(F.expr("least(avg(mean_gain), max(mean_gain)) AS _bar"))
+    return scored.join(bars, "model_id").where("mean_gain >= _bar").drop("_bar")
 
 
 def by_source(features: DataFrame, nodes: DataFrame) -> DataFrame:

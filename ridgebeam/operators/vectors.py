@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -36,23 +35,6 @@ def as_columns(vectors: DataFrame, features: DataFrame, key: str, label: str) ->
     )
 
 
-def to_ml_vectors(vectors: DataFrame, width: int, name: str) -> DataFrame:
-    """Replace the two arrays by an MLlib sparse vector."""
-    stored = f"(0Y AS type, {width} AS size, slots AS indices, feature_values AS values)"
-    # SQL can build a vector's fields but not its type, which passing through Arrow supplies.
-    typed = F.arrow_udf(lambda fields: fields, VectorUDT())
-    return vectors.withColumn(name, typed(F.expr(stored))).drop("slots", "feature_values")
-
-
-def from_ml_vectors(rows: DataFrame, name: str) -> DataFrame:
-    """Add the two arrays from a column of dense or sparse MLlib vectors."""
-    fields = F.unwrap_udt(sql.quoted(name))
-    every_slot = F.transform(fields["values"], lambda _, slot: slot)
-    return rows.withColumns(
-        {"slots": F.coalesce(fields["indices"], every_slot), "feature_values": fields["values"]}
-    )
-
-
 def named_cells(vectors: DataFrame, features: DataFrame, width: int, *keep: str) -> DataFrame:
     """One row per non-zero entry: ``slot``, its ``feature_name`` and ``feature_value``."""
     entries = "inline(arrays_zip(slots, feature_values)) AS (slot, feature_value)"

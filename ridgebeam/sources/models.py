@@ -137,7 +137,7 @@ class ModelRegistry:
             *asdict(model.settings).values(),
         )
         models = small_table(self.store.spark, [record], _MODELS_SCHEMA)
-        self.add(ModelTables(models, model.feature_table(), model.node_table()))
+        self.add(ModelTables(models, model.feature_table(), model.node_table().coalesce(1)))
         return model
 
     def load(self, model_id: int) -> Model:

@@ -96,6 +96,23 @@ def scan(lines: DataFrame, layout: Layout = SALES_LAYOUT) -> DataFrame:
 def load(lines: DataFrame, store: Store, layout: Layout = SALES_LAYOUT) -> DataFrame:
     """The well-formed lines, typed and stored. Writes 'quarantine' and, last, 'line_counts'."""
     sales = set_aside_rejects(parse(lines, layout), store, *FAULT_DETAILS)
+    _write_line_counts(lines, store)
+    return sales
+
+
+def validate(lines: DataFrame, store: Store, layout: Layout = SALES_LAYOUT) -> DataFrame:
+    """Write 'quarantine' and 'line_counts' without storing any sales; return the former."""
+    set_aside_rejects(parse(lines, layout).drop(*layout.columns), store, *FAULT_DETAILS)
+    _write_line_counts(lines, store)
+    return store.read("quarantine")
+
+
+def loaded(store: Store) -> DataFrame | None:
+    """What :func:`load` returned for this store, if it ever finished."""
+    return accepted(store.read("parsed"), *FAULT_DETAILS) if store.has("line_counts") else None
+
+
+def _write_line_counts(lines: DataFrame, store: Store) -> None:
     outcomes = store.read("parsed").selectExpr("file_name", "reason IS NULL AS accepted")
     # Headers stand in for files that have no data line.
     headers = lines.where("line_no = 0").select("file_name")
@@ -108,12 +125,6 @@ def load(lines: DataFrame, store: Store, layout: Layout = SALES_LAYOUT) -> DataF
         )
     )
     store.write("line_counts", counts)
-    return sales
-
-
-def loaded(store: Store) -> DataFrame | None:
-    """What :func:`load` returned for this store, if it ever finished."""
-    return accepted(store.read("parsed"), *FAULT_DETAILS) if store.has("line_counts") else None
 
 
 def infer_schema(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ one, never half of either, and nothing is overwritten or deleted.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgebeam.runtime import scratch_folder, small_table
 from ridgebeam.sources import files
 
+logger = logging.getLogger(__name__)
+
 _DONE = ".done"
 
 
@@ -66,6 +69,7 @@ class Store:
         version = f"{folder}/v{number:08d}-{uuid.uuid4().hex[:8]}{tag}"
         yield version
         files.write_bytes(self.spark, version + _DONE, b"")
+        logger.info("wrote %s", version)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table, and return a scan of what was written."""

@@ -42,10 +42,9 @@ class RunMetrics:
         self, estimates: DataFrame, homes: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         def apply_batch(batch: DataFrame, batch_no: int) -> None:
-            shard = F.shiftright("home_id", self.shard_bits)
-            changes = self._pairs().upsert(
-                priced_estimates(batch, homes).withColumn("shard", shard), distinct_keys=True
-            )
+            priced = priced_estimates(batch, _matching(homes, batch.select("home_id")))
+            sharded = priced.withColumn("shard", F.shiftright("home_id", self.shard_bits))
+            changes = self._pairs().upsert(sharded, distinct_keys=True)
             runner.update(self._sums(), self._recomputed_shards(changes), batch_no)
             self.store.write("metrics", self._totals())
 
@@ -55,13 +54,8 @@ class RunMetrics:
         return self.store.read("metrics") if self.store.has("metrics") else self._totals()
 
     def _recomputed_shards(self, changes: DataFrame) -> DataFrame:
-        touched = changes.select(*_SHARD).distinct()
-        runs = extent_of(touched, "run_id")
         return (
-            self._pairs()
-            .read()
-            .where(F.col("run_id").between(runs.low, runs.high))
-            .join(broadcast_if_small(touched, runs.count), _SHARD, "left_semi")
+            _matching(self._pairs().read(), changes.select(*_SHARD))
             .withColumn("error", F.expr(f"IF({IS_USABLE_PAIR}, sale_price - prediction, NULL)"))
             .groupBy(*_SHARD, "split_name")
             .agg(
@@ -93,3 +87,12 @@ class RunMetrics:
 
     def _sums(self) -> KeyedTable:
         return runner.updated_table(self.store, "sums", _SUMS_SCHEMA, *_SHARD)
+
+
+def _matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that have one of a batch's keys, found without shuffling it if
+    the keys are few. The range of the first key column lets the scan skip row groups."""
+    keys, leading = keys.distinct(), keys.columns[0]
+    extent = extent_of(keys, leading)
+    in_range = table.where(F.col(leading).between(extent.low, extent.high))
+    return in_range.join(broadcast_if_small(keys, extent.count), keys.columns, "semi")

@@ -185,12 +185,15 @@ def test_dense_and_sparse_exports_train_the_same_model(feature_folder, store):
     assert_same_rows(again.read("predictions").select("label", "prediction"), expected)
 
 
-def test_one_command_fits_and_another_scores(sales_table, store):
+def test_separate_commands_fit_refit_and_score(sales_table, store):
     run("fit", sales_table, store.path, *LAYOUT_OPTION, *SETTINGS_OPTION)
+    run("refit", sales_table, store.path, *LAYOUT_OPTION)
+    first, second = map(ModelRegistry(store).load, (1, 2))
+    assert (first.settings, first.forest) == (second.settings, second.forest)
     run("score", sales_table, store.path, store.path, "--keep", "id,price")
     scored = store.read("scored")
     assert scored.columns == ["id", "price", "model_id", "prediction"]
-    assert scored.count() == 301
+    assert scored.where("model_id = 2").count() == 301
     assert scored.dropna().corr("price", "prediction") > 0.95
 
 
@@ -231,7 +234,8 @@ def test_queries_run_by_name(spark, data_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "report")).count() == 82
 
 
-def test_bad_options_are_explained(capsys):
+@pytest.mark.parametrize("grid", ['{"depth": [3]}', '{"max_depth": []}', '{"max_depth": [-1]}'])
+def test_bad_options_are_explained(capsys, grid):
     with pytest.raises(SystemExit):
-        run("workflow", "in", "out", "--grid", '{"depth": [3]}')
+        run("workflow", "in", "out", "--grid", grid)
     assert "depth" in capsys.readouterr().err
