@@ -89,8 +89,8 @@ class TrainingSet:
             busy_cores = max(2, min(cores, ceil(self.count / _LEAST_PARTITION_ROWS)))
             self.boundaries = range_boundaries(narrow, busy_cores) if bins is None else None
             # A table that fills the cluster only has its partitions merged, without a shuffle.
-            needed = ceil(self.count / _MOST_PARTITION_ROWS)
-            dealt = narrow.coalesce(needed) if needed > cores else narrow.repartition(busy_cores)
+            waves = ceil(self.count / cores / _MOST_PARTITION_ROWS)
+            dealt = narrow.coalesce(waves * cores) if waves > 1 else narrow.repartition(busy_cores)
             self.blocks: RDD[Block] = (
                 dealt.mapInArrow(lambda batches: _packed(batches, bins), "block binary")
                 .rdd.map(lambda row: pickle.loads(row.block))

@@ -124,8 +124,6 @@ def write_with_header(lines: DataFrame, header: str, folder: str) -> None:
     Only the CSV writer repeats a header per file. It is given one column, and a separator and a
     quote that never occur, so that it has nothing to escape.
     """
-    if "\n" in header or "\r" in header:
-        raise ValueError("a column name holds a line break")
     separator, quote = [sign for sign in map(chr, range(0xE000, 0xF900)) if sign not in header][:2]
     lines.toDF(header).write.csv(
         folder,

@@ -24,6 +24,10 @@ from ridgebeam.sources.store import Store
 # The exact spellings of a missing field. "None" is a value, such as "no veneer".
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 FAULT_DETAILS = ("bad_column", "bad_text")
+_LINE_COLUMNS = {
+    *("line_id", "file_name", "line_no", "line_text", "landed_at"),
+    *("reason", *FAULT_DETAILS),
+}
 _FIELDS_SCHEMA = "field_no int, header_name string"
 _MISSING = f"({', '.join(map(sql.text, MISSING_TOKENS))})"
 
@@ -39,6 +43,8 @@ class Layout:
         named = {self.roles.key, *self.roles.features, self.roles.label}
         if absent := sorted(named - set(self.columns)):
             raise ValueError(f"the layout lacks these columns: {', '.join(absent)}")
+        if taken := sorted(_LINE_COLUMNS & {name.lower() for name in self.columns}):
+            raise ValueError(f"these names describe lines, so use others: {', '.join(taken)}")
 
     @property
     def numbers(self) -> list[str]:

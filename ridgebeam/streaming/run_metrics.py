@@ -90,8 +90,11 @@ class RunMetrics:
 
 
 def _matching(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that have one of a batch's keys, found without shuffling it if
-    the keys are few. The range of the first key column lets the scan skip row groups."""
+    """The rows of a large table that have one of a batch's keys.
+
+    The table isn't shuffled while the keys are few, and the range of their first column lets the
+    scan skip row groups.
+    """
     keys, leading = keys.distinct(), keys.columns[0]
     extent = extent_of(keys, leading)
     in_range = table.where(F.col(leading).between(extent.low, extent.high))

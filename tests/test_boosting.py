@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from ridgebeam.boosting import branches, histograms, state
+from ridgebeam.boosting import blocks, branches, histograms, state
 from ridgebeam.boosting.bins import Bins
 from ridgebeam.boosting.blocks import TrainingSet
 from ridgebeam.boosting.booster import Booster, train
@@ -160,12 +160,13 @@ def test_classifier_matches_brute_force(spark, sample, n_classes):
     "limits",
     [
         {},
+        {(blocks, "_MOST_PARTITION_ROWS"): 1},
         {(branches, "CELLS_WORTH_A_SHUFFLE"): 0, (branches, "_LOT_ROWS"): 20},
         {(branches, "CELLS_WORTH_A_SHUFFLE"): 0, (branches, "BRANCH_ROWS"): 40},
         {(histograms, "_CELLS_PER_PASS"): 1},
         {(state, "_CACHE_COST_PER_TASK"): 0, (state, "_CACHES_PER_CHECKPOINT"): 2},
     ],
-    ids=["reordered", "all branches", "some branches", "node per pass", "checkpoints"],
+    ids=["reordered", "unshuffled", "all branches", "some branches", "tiny passes", "checkpoints"],
 )
 def test_trees_are_identical_however_the_work_is_divided(spark, sample, monkeypatch, limits):
     examples = examples_of(spark, *sample)

@@ -9,6 +9,8 @@ import itertools
 import sys
 from pathlib import Path
 
+import pytest
+
 from ridgebeam.functions import text
 from ridgebeam.operators.profiling import slot_profile
 from ridgebeam.roles import Roles
@@ -100,6 +102,13 @@ def test_sales_lines_are_typed_or_quarantined(spark, store):
     assert_same_rows(store.read("line_counts"), [("file-0", 2, 8), ("file-1", 0, 0)])
 
 
+def test_layouts_are_checked():
+    with pytest.raises(ValueError, match="lacks these columns: price"):
+        sales_csv.Layout(LAYOUT.columns[:-1], LAYOUT.roles)
+    with pytest.raises(ValueError, match="use others: reason"):
+        sales_csv.Layout((*LAYOUT.columns, "Reason"), LAYOUT.roles)
+
+
 def test_each_sales_line_is_split_once(spark, store):
     lines = store.write("lines", line_table(spark, [HEADER]))
     assert plan_of(sales_csv.scan(lines, LAYOUT).where("price > 0")).count("split(") == 1
