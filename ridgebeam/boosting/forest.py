@@ -29,8 +29,7 @@ NODE_TABLE = pa.schema(
 
 @dataclass(frozen=True)
 class Forest:
-    """Additive trees. ``nodes`` is sorted by tree and node, and tree ``t`` feeds output
-    ``t % outputs``.
+    """Additive trees, with ``nodes`` in order. Tree ``t`` feeds output ``t % outputs``.
 
     A row goes left if its value in the node's slot is below the threshold, else right. Damaged
     tables behave as they would in SQL: a null comparison goes right, and a path that ends
@@ -58,21 +57,9 @@ class Forest:
         return self.nodes["leaf_value"].null_count - splits.num_rows
 
     def paths_end(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
-        """Per tree, the index in ``nodes`` at which each input row's path ends.
-
-        Every split tests all rows and picks between its children's answers by wrapping unsigned
-        arithmetic, which is far quicker than dividing the rows.
-        """
-        feature, threshold, children = self._splits
-        index_type = np.min_scalar_type(len(feature))
-
-        def ends(node: int, parent: int) -> np.ndarray:
-            if node < 0 or feature[node] < 0:
-                return np.array(parent if node < 0 else node, index_type)
-            left, right = (ends(child, node) for child in children[node])
-            return right + (left - right) * (matrix[feature[node]] < threshold[node])
-
-        return (np.broadcast_to(ends(root, root), matrix.shape[1]) for root in self._roots)
+        """Per tree, the index in ``nodes`` at which each input row's path ends."""
+        for root in self._roots:
+            yield np.broadcast_to(self._ends_below(root, root, matrix), matrix.shape[1])
 
     def contributions(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """Per tree, what it adds to each input row."""
@@ -97,6 +84,18 @@ class Forest:
             if feature[path[-1]] >= 0:
                 pending.extend([*path, child] for child in children[path[-1]] if child >= 0)
 
+    def _ends_below(self, node: int, parent: int, matrix: np.ndarray) -> np.ndarray:
+        """Where each row would end if it reached ``node``.
+
+        Every split tests all rows and picks between its children's answers by wrapping unsigned
+        arithmetic, which is quicker than dividing the rows.
+        """
+        feature, threshold, children = self._splits
+        if node < 0 or feature[node] < 0:
+            return np.array(parent if node < 0 else node, np.min_scalar_type(len(feature)))
+        left, right = (self._ends_below(child, node, matrix) for child in children[node])
+        return right + (left - right) * (matrix[feature[node]] < threshold[node])
+
     @cached_property
     def _roots(self) -> list[int]:
         return np.flatnonzero(self.nodes["node_no"].to_numpy() == 0).tolist()

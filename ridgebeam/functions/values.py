@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 
 from ridgebeam.functions import sql
@@ -44,9 +45,19 @@ def level(value: str) -> str:
     return f"coalesce(CAST({value} AS string), {sql.text(UNKNOWN_LEVEL)})"
 
 
+def scaling(low: float, high: float) -> tuple[float, float, float]:
+    """Min-max scaling as ``(x * factor - offset) / span``. A zero range counts as 1.
+
+    The factor is 1, or a half where the range itself is too wide for a double.
+    """
+    factor = 1.0 if math.isfinite(high - low) else 0.5
+    return factor, low * factor, high * factor - low * factor or 1.0
+
+
 def scaled(value: str, low: float, high: float) -> str:
-    """Min-max scaling of the zero-filled value, unclipped; a zero range counts as 1."""
-    return f"(({finite_or_zero(value)} - {sql.double(low)}) / {sql.double(high - low or 1.0)})"
+    """Min-max scaling of the zero-filled value, unclipped."""
+    factor, offset, span = map(sql.double, scaling(low, high))
+    return f"(({finite_or_zero(value)} * {factor} - {offset}) / {span})"
 
 
 def month_start(timestamp: str) -> str:

@@ -59,7 +59,9 @@ def fit(rows: DataFrame, roles: Roles) -> DataFrame:
 
     while searches:
         for column_no, scores in _likelihoods(counts, searches).items():
-            search, best = searches.pop(column_no), int(scores.argmax())
+            search = searches.pop(column_no)
+            # Ties go to the middle, so that the grid never wanders along a plateau.
+            best = max(range(len(_GRID)), key=lambda point: (scores[point], -abs(_GRID[point])))
             if not np.isfinite(scores[best]):
                 # The values differ so little that even their variance is 0 as a double.
                 continue

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridgebeam.functions import sql, values
-from ridgebeam.operators.columns import unpivot, unpivot_levels, unpivot_numbers
+from ridgebeam.operators.columns import replace_columns, unpivot, unpivot_levels, unpivot_numbers
 from ridgebeam.operators.ranking import with_row_numbers
 from ridgebeam.roles import Roles, require_columns
 from ridgebeam.runtime import broadcast_if_small, small_table
@@ -54,9 +54,8 @@ def fit_ranges(rows: DataFrame, roles: Roles) -> Ranges:
 
 def min_max_scale(rows: DataFrame, ranges: Ranges) -> DataFrame:
     """Rescale columns in place. A constant column becomes 0, and new values aren't clipped."""
-    return rows.withColumns(
-        {name: F.expr(values.scaled(sql.quoted(name), *span)) for name, span in ranges.items()}
-    )
+    scaled = {name: values.scaled(sql.quoted(name), *span) for name, span in ranges.items()}
+    return replace_columns(rows, scaled)
 
 
 def with_slots(features: DataFrame, roles: Roles, limit: int = INLINE_LEVELS) -> DataFrame:

@@ -150,11 +150,12 @@ class _Inputs:
         for features in used:
             matrix = np.empty((len(features), len(batch[0])))
             for row, feature in zip(matrix, features):
-                name, low, high = feature.source_column, feature.min_value, feature.max_value
+                name = feature.source_column
                 if feature.category is not None:
                     row[:] = codes[name] == self.levels[name][feature.category]
                 elif _has_range(feature):
-                    row[:] = (numbers[name] - low) / (high - low or 1.0)
+                    factor, offset, span = values.scaling(feature.min_value, feature.max_value)
+                    row[:] = (numbers[name] * factor - offset) / span
                 else:
                     row[:] = np.nan
             yield matrix

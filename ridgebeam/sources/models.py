@@ -24,10 +24,9 @@ logger = logging.getLogger(__name__)
 # Trees are sent to every task that scores, so their size is checked when they are loaded.
 MAX_LOADED_NODES = 2_000_000
 _TABLE_NAMES = ("saved_models", "model_features", "model_nodes")
-_MODELS_SCHEMA = (
-    "model_id bigint, model_name string, saved_at timestamp_ntz, n_classes int, n_trees int, "
-    "max_depth int, learning_rate double, reg_alpha double, reg_lambda double, base_score double, "
-    "min_split_gain double, min_child_weight double"
+_MODELS_SCHEMA = ", ".join(
+    ["model_id bigint", "model_name string", "saved_at timestamp_ntz", "n_classes int"]
+    + [f"{field.name} {'int' if field.type == 'int' else 'double'}" for field in fields(Settings)]
 )
 
 
@@ -94,6 +93,8 @@ class ModelTables:
                 room = MAX_LOADED_NODES
             groups[-1].append(record)
             room -= size
+        if not groups:
+            raise LookupError("no model has been saved")
         return groups
 
 

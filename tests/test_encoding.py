@@ -123,6 +123,13 @@ def test_min_max_fills_first_and_maps_constants_to_zero(training):
     assert_same_rows(scaled, [(1, 0.25, 0.0), (2, 0.0, 0.0), (3, 1.0, 0.0), (4, 0.0, 0.0)])
 
 
+def test_min_max_spans_the_whole_range_of_doubles(spark):
+    rows = small_table(spark, enumerate([-INF, NAN, INF]), "id int, x double")
+    rows = columns.replace_non_finite(rows, ["x"])
+    scaled = min_max_scale(rows, fit_ranges(rows, Roles("id", ("x",), (), "price")))
+    assert_same_rows(scaled, [(0, 0.0), (1, 0.5), (2, 1.0)])
+
+
 def test_vectors_spread_into_named_columns(training):
     encoder = Encoder.fit(training, ROLES)
     wide = vectors.as_columns(encoder.encode(training), encoder.features(), "id", "price")

@@ -120,16 +120,18 @@ def test_workflow_resumes_after_a_stop_with_the_same_result(
         workflow.lines_to_model(line_table(spark, [HEADER]), stopped, LAYOUT, GRID)
 
 
-def test_tuning_twice_adds_one_run_to_the_history(feature_folder, store):
+def test_tuning_twice_beside_other_models_adds_one_run(feature_folder, sales_table, store):
     history = store.child("history")
     for _ in range(2):
+        run("fit", sales_table, store.path, *LAYOUT_OPTION, "--settings", '{"n_trees": 1}')
         run("tune", feature_folder, store.path, history.path, *GRID_OPTION)
     report = sorted(store.read("candidate_report").collect())
     assert [row.is_best for row in report] == [False, False, False, True]
     assert [row.test_r is None for row in report] == [True, True, True, False]
     assert (report[3].n_train, report[3].n_test) == (240, 60)
     assert report[3].mean_r2 > 0.95
-    assert_same_rows(ImportanceHistory(history).read().groupBy("run_no").count(), [(1, 4)])
+    runs = ImportanceHistory(history).read().groupBy("run_no", "model_id").count()
+    assert_same_rows(runs, [(1, 2, 4)])
 
 
 def test_search_scores_equal_separate_fits_and_finished_batches_are_kept(

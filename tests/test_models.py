@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from dataclasses import replace
 
 import numpy as np
@@ -94,6 +95,14 @@ def test_node_traffic_adds_up_the_tree(model, rows):
     )
 
 
+def test_scoring_lets_go_of_each_batch_at_once(model):
+    matrix = np.zeros((3, 10))
+    still_held = weakref.ref(matrix)
+    model.forest.predict(matrix)
+    del matrix
+    assert still_held() is None
+
+
 def test_a_cycle_is_reported():
     with pytest.raises(ValueError, match="cycle"):
         forest_of([(0, 0, 0, 0.5, 0, 0, None, 1.0, 1.0)]).predict(np.zeros((1, 2)))

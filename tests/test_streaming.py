@@ -108,6 +108,8 @@ def test_missing_values_count_each_revision_once(feeds, store):
     job = MissingValueWatch(store)
     feeds.replay(lambda: job.start(feeds.stream("listings")), "listings")
     assert_same_table(job.read(), feeds.expected("stream_missing_profile"))
+    assert "RocksDB" in Path(store.path, "progress", "offsets", "0").read_text()
+    assert "RocksDB" not in store.spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_encoder_statistics_give_a_working_encoder(feeds, store):
