@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import product
+from itertools import batched, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -39,7 +39,7 @@ class KindModel:
     """What was learned about one kind of personal data.
 
     ``votes[labeler, truth, vote + 1]`` is the probability of a vote on a false (0) or true (1)
-    span. ``weights`` holds the classifier's weight of each vote of each labeler, then of each shape.
+    span. ``weights`` has the classifier's weight of each vote of each labeler, then of each shape.
     """
 
     share: float
@@ -86,7 +86,8 @@ def fit_kind(features: np.ndarray, certain: np.ndarray, counts: np.ndarray) -> K
     counts = np.concatenate((counts[~certain], np.full(len(every), 0.25)))
     chosen = np.eye(3)[features[:, : len(LABELERS)] + 1]
     inputs = np.hstack((chosen.reshape(len(chosen), -1), features[:, len(LABELERS) :]))
-    targets = _posterior(chosen, share, votes)
+    # Whatever the prior, a span needs at least one vote in its favour.
+    targets = _posterior(chosen, share, votes) * chosen[:, :, 2].any(axis=1)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         margins = inputs @ weights
@@ -137,9 +138,8 @@ def redact(
 
 
 def _posterior(chosen: np.ndarray, share: float, votes: np.ndarray) -> np.ndarray:
-    """A candidate that no labeler votes for is false, which anchors the estimate."""
     evidence = np.einsum("clv,lv->c", chosen, np.log(votes[:, 1] / votes[:, 0]))
-    return sigmoid(np.log(share / (1 - share)) + evidence) * chosen[:, :, 2].any(axis=1)
+    return sigmoid(np.log(share / (1 - share)) + evidence)
 
 
 def _features(kind: Kind) -> list[str]:
@@ -149,7 +149,7 @@ def _features(kind: Kind) -> list[str]:
 def _probability(kind: Kind, model: KindModel) -> str:
     features, weights = _features(kind), list(map(sql.double, model.weights))
     votes, shapes = features[: len(LABELERS)], features[len(LABELERS) :]
-    terms = [f"array({', '.join(weights[3 * i : 3 * i + 3])})[{v} + 1]" for i, v in enumerate(votes)]
+    terms = [f"array({', '.join(own)})[{v} + 1]" for v, own in zip(votes, batched(weights, 3))]
     terms += [f"{weight} * {shape}" for weight, shape in zip(weights[3 * len(votes) :], shapes)]
     return f"if({kind.certain}, 1D, 1D / (1D + exp(-({' + '.join(terms)}))))"
 
