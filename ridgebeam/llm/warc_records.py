@@ -48,7 +48,8 @@ def read_records(
         if not head.startswith(_MEMBER_START):
             file.seek(start)
             if head.startswith(b"\x1f\x8b"):
-                yield from _plain_records(gzip.GzipFile(None, "rb", 0, file), None, wanted, payloads)
+                inflated = gzip.GzipFile(fileobj=file, mode="rb")
+                yield from _plain_records(inflated, None, wanted, payloads)
             else:
                 yield from _plain_records(file, end, wanted, payloads)
             return
