@@ -3,22 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgebeam.functions import sql
 from ridgebeam.runtime import checkpointed
 
 MAX_BINS = 64
-# Shared bins go to every task and set the size of every histogram, so their total is limited.
-MAX_SHARED_BINS = 2**16 - 1
-# Values that agree in this many leading binary digits always share a bin. That bounds the
-# distinct values per slot, whatever the number of rows.
-_SIGNIFICANT_BITS = 12
 _VALUES_PER_RANGE = 2**18
 _MARKS_PER_RANGE = 32
+_PART = ["slot", "positive", "part"]
 
 
 def pairs(slot: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -63,34 +59,44 @@ class Bins:
         return len(self.slot)
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_bins: int = MAX_BINS) -> Bins | None:
-        """Bin all rows' values by exact counts, so that the result ignores partitioning.
+    def fit(cls, examples: DataFrame, max_bins: int = MAX_BINS) -> Bins:
+        """Cut each slot's values of each sign into at most ``max_bins`` bins, by exact rank.
 
-        There are at most ``max_bins`` per slot and sign. Returns None if that makes too many.
+        Up to that many distinct values get a bin each, however close they lie. A slot's bins depend
+        neither on other slots nor on partitioning. Ranks are counted within sorted ranges and then
+        shifted by the ranges before, so no task holds all values of a slot.
         """
-        widened = f"(value * {sql.double(2.0 ** (53 - _SIGNIFICANT_BITS) + 1)})"
-        leading_digits = f"nanvl({widened} - ({widened} - value), value)"
-        counts = (
-            _entries(examples)
-            .groupBy("slot", F.expr(leading_digits))
-            .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+        counts = _entries(examples).groupBy("slot", "value").agg(F.count("*").alias("n"))
+        in_ranges = counts.repartitionByRange("slot", "value")
+        # The checkpoint fixes the ranges, which a retry could otherwise move.
+        counts = checkpointed(
+            in_ranges.selectExpr("*", "value > 0 AS positive", "spark_partition_id() AS part")
         )
-        whole = "OVER (PARTITION BY slot, low > 0)"
-        rising = "OVER (PARTITION BY slot, low > 0 ORDER BY low)"
-        bin_no = f"""sign(low) * IF(
-            count(*) {whole} <= {max_bins},
-            row_number() {rising},
-            1 + (sum(n) {rising} - n div 2 - 1) * {max_bins} div sum(n) {whole})"""
+        whole = "OVER (PARTITION BY slot, positive)"
+        so_far = "OVER (PARTITION BY slot, positive ORDER BY part)"
+        parts = (
+            counts.groupBy(*_PART)
+            .agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+            .selectExpr(
+                *_PART,
+                f"sum(n) {so_far} - n AS n_before",
+                f"sum(n) {whole} AS n_all",
+                f"sum(kinds) {so_far} - kinds AS kinds_before",
+                f"sum(kinds) {whole} AS kinds_all",
+            )
+        )
+        rising = f"OVER (PARTITION BY {', '.join(_PART)} ORDER BY value)"
+        bin_no = f"""IF(kinds_all <= {max_bins},
+            kinds_before + row_number() {rising},
+            (n_before + sum(n) {rising} - n div 2 - 1) * {max_bins} div n_all)"""
         table = (
-            counts.withColumn("bin_no", F.expr(bin_no))
-            .groupBy("slot", "bin_no")
-            .agg(F.min("low").alias("low"), F.max("high").alias("high"))
-            .limit(MAX_SHARED_BINS + 1)
+            counts.join(parts, _PART)
+            .withColumn("bin_no", F.expr(bin_no))
+            .groupBy("slot", "positive", "bin_no")
+            .agg(F.min("value").alias("low"), F.max("value").alias("high"))
             .toArrow()
             .sort_by([("slot", "ascending"), ("low", "ascending")])
         )
-        if table.num_rows > MAX_SHARED_BINS:
-            return None
         return cls(*(table[name].to_numpy() for name in ("slot", "low", "high")))
 
     @classmethod
@@ -105,9 +111,10 @@ class Bins:
         found = starts[slot]
         several = np.flatnonzero(np.diff(starts)[slot] > 1)
         wanted = pairs(slot[several], value[several])
-        found[several] = np.searchsorted(pairs(self.slot, self.low), wanted, "right") - 1
+        found[several] = np.searchsorted(self._starts, wanted, "right") - 1
         return found
 
+    @cached_property
     def thresholds(self) -> np.ndarray:
         """Per bin, the threshold halfway to its neighbour on the side of zero."""
         same_slot = self.slot[1:] == self.slot[:-1]
@@ -121,7 +128,16 @@ class Bins:
 
     def beyond(self, slot: np.ndarray, threshold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First bin and number of bins that lie beyond each threshold, as seen from zero."""
-        cut = np.searchsorted(pairs(self.slot, self.low), pairs(slot, threshold))
+        cut = np.searchsorted(self._starts, pairs(slot, threshold))
         first = np.where(threshold > 0, cut, np.searchsorted(self.slot, slot, "left"))
         end = np.where(threshold > 0, np.searchsorted(self.slot, slot, "right"), cut)
         return first, end - first
+
+    def slot_ranges(self, count: int) -> list[int]:
+        """Bin numbers that cut all bins into at most ``count`` even ranges of whole slots."""
+        even = self.slot[np.arange(count) * len(self) // count] if len(self) else []
+        return [0, *sorted({*np.searchsorted(self.slot, even).tolist()} - {0}), len(self)]
+
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        return pairs(self.slot, self.low)

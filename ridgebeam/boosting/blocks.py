@@ -10,13 +10,14 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import CPickleSerializer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgebeam.boosting.bins import MAX_BINS, Bins, range_boundaries
 from ridgebeam.functions import values
 from ridgebeam.operators.ranking import Extent
-from ridgebeam.runtime import cached, ship_library
+from ridgebeam.runtime import cached, shared_folder, ship_library
 
 BLOCK_ROWS = 2**15
 _LEAST_PARTITION_ROWS = 2**10
@@ -28,27 +29,30 @@ class Block:
     """Up to ``BLOCK_ROWS`` rows.
 
     Column ``i`` of ``cells`` lists the bins of row ``i``'s non-zero values, padded with
-    ``len(bins)``.
+    ``len(bins)``. Bins that all blocks share aren't stored with them.
     """
 
-    bins: Bins
+    bins: Bins | None
     cells: np.ndarray
     label: np.ndarray
     fold: np.ndarray
+    key: np.ndarray
 
 
 @dataclass(frozen=True)
 class FoldLabels(Extent):
-    """Count, range and population variance of one fold's labels."""
+    """Count, range, population variance and least non-zero size of one fold's labels."""
 
     variance: float
+    finest: float | None
 
 
 class Router:
     """Sends binned rows down trees whose nodes have ``slot``, ``threshold`` and ``left``."""
 
     def __init__(self, nodes: np.ndarray, bins: Bins) -> None:
-        split = np.flatnonzero(nodes["left"] >= 0)
+        self._is_split = nodes["left"] >= 0
+        split = np.flatnonzero(self._is_split)
         threshold = nodes["threshold"][split]
         self._first, self._span = np.zeros((2, len(nodes)), np.min_scalar_type(len(bins)))
         self._first[split], self._span[split] = bins.beyond(nodes["slot"][split], threshold)
@@ -60,18 +64,19 @@ class Router:
     def descend(self, cells: np.ndarray, start: int | np.ndarray) -> np.ndarray:
         """The leaf that each row reaches from its starting node."""
         at = start
-        while (span := self._span.take(at)).any():
+        while self._is_split.take(at).any():
             # Unsigned subtraction wraps, so one comparison tests both ends of the range.
-            beyond = (cells - self._first.take(at)).min(axis=0) < span
+            beyond = (cells - self._first.take(at)).min(axis=0) < self._span.take(at)
             at = self._next.take(2 * at + beyond)
         return at if np.ndim(at) else np.full(cells.shape[1], at)
 
 
 class TrainingSet:
-    """Examples with ``label``, ``slots``, ``feature_values`` and optionally ``fold_no``, cached.
+    """Examples with ``label``, ``slots`` and ``feature_values``, binned, cached and checkpointed.
 
-    With ``max_bins=None``, or with too many features to share bins, every distinct value is a
-    candidate split. Then ``bins`` is None, and ``boundaries`` spreads the values over tasks.
+    An optional ``fold_no`` puts rows in folds. An optional ``row_key`` identifies them for
+    subsampling; without it, equal rows are drawn together. With ``max_bins=None`` every distinct
+    value is a candidate split: ``bins`` is None, and ``boundaries`` spreads the values over tasks.
 
     The blocks are an RDD because training makes hundreds of short passes of per-partition NumPy
     over them, and a DataFrame would plan and convert each pass anew. Use it in a ``with`` block.
@@ -81,21 +86,26 @@ class TrainingSet:
         self.spark = examples.sparkSession
         ship_library(self.spark)
         fold = "fold_no" if "fold_no" in examples.columns else "0 AS fold_no"
-        narrow = examples.selectExpr("double(label) AS label", fold, "slots", "feature_values")
+        key = "row_key" if "row_key" in examples.columns else "label, slots, feature_values"
+        narrow = examples.selectExpr(
+            "double(label) AS label", fold, f"xxhash64({key}) AS row_key", "slots", "feature_values"
+        )
         with cached(narrow):
             self.labels = _labels_by_fold(narrow)
-            self.bins = bins = None if max_bins is None else Bins.fit(narrow, max_bins)
+            self.bins = None if max_bins is None else Bins.fit(narrow, max_bins)
+            # 20 bytes per bin: this grows with the model's features, never with the rows.
+            self.shared_bins = bins = self.spark.sparkContext.broadcast(self.bins)
             cores = self.spark.sparkContext.defaultParallelism
             busy_cores = max(2, min(cores, ceil(self.count / _LEAST_PARTITION_ROWS)))
-            self.boundaries = range_boundaries(narrow, busy_cores) if bins is None else None
+            self.boundaries = range_boundaries(narrow, busy_cores) if max_bins is None else None
             # A table that fills the cluster only has its partitions merged, without a shuffle.
             waves = ceil(self.count / cores / _MOST_PARTITION_ROWS)
             dealt = narrow.coalesce(waves * cores) if waves > 1 else narrow.repartition(busy_cores)
-            self.blocks: RDD[Block] = (
-                dealt.mapInArrow(lambda batches: _packed(batches, bins), "block binary")
-                .rdd.map(lambda row: pickle.loads(row.block))
-                .persist(StorageLevel.MEMORY_AND_DISK_DESER)
-            )
+            packed = dealt.mapInArrow(lambda batches: _packed(batches, bins.value), "block binary")
+            self.blocks: RDD[Block] = kept(packed.rdd.map(lambda row: pickle.loads(row.block)))
+            # Predictions are matched to rows by position, which a repeated shuffle could change.
+            shared_folder(self.spark)
+            self.blocks.checkpoint()
             self.blocks.count()
 
     def __enter__(self) -> TrainingSet:
@@ -103,27 +113,29 @@ class TrainingSet:
 
     def __exit__(self, *error: object) -> None:
         self.blocks.unpersist()
+        self.shared_bins.unpersist()
 
     @property
     def count(self) -> int:
         return sum(extent.count for extent in self.labels.values())
 
-    def labels_outside(self, holdout: int) -> Extent:
-        """Count and range of the labels that a model trains on."""
-        used = [extent for fold, extent in self.labels.items() if fold != holdout]
-        return Extent(
-            sum(extent.count for extent in used),
-            min((extent.low for extent in used), default=0.0),
-            max((extent.high for extent in used), default=0.0),
-        )
+    def folds_outside(self, holdout: int) -> list[FoldLabels]:
+        """The labels that a model trains on."""
+        return [labels for fold, labels in self.labels.items() if fold != holdout]
+
+
+def kept[T](per_block: RDD[T]) -> RDD[T]:
+    """Cache one value per block. Stored singly, two such RDDs zip without being rewritten."""
+    return per_block._reserialize(CPickleSerializer()).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def _labels_by_fold(examples: DataFrame) -> dict[int, FoldLabels]:
+    summary = "count(*), min(label), max(label), var_pop(label), min(nullif(abs(label), 0))"
     folds = (
         examples.groupBy("fold_no")
         .agg(
             F.expr(f"count(*) - count_if({values.is_finite('label')})").alias("bad"),
-            F.expr("struct(count(*), min(label), max(label), var_pop(label))").alias("labels"),
+            F.expr(f"struct({summary})").alias("labels"),
         )
         .collect()
     )
@@ -159,8 +171,9 @@ def _block(rows: pa.Table, bins: Bins | None) -> Block:
     slot = slots.flatten().to_numpy()
     value = rows["feature_values"].combine_chunks().flatten().to_numpy()
     stored = value != 0
+    own_bins = None
     if bins is None:
-        bins = Bins.of_every_value(slot[stored], value[stored])
+        bins = own_bins = Bins.of_every_value(slot[stored], value[stored])
     entries = np.full(len(slot), len(bins))
     entries[stored] = bins.find(slot[stored], value[stored])
 
@@ -168,4 +181,5 @@ def _block(rows: pa.Table, bins: Bins | None) -> Block:
     filled = np.arange(lengths.max(initial=1)) < lengths[:, None]
     cells = np.full(filled.shape, len(bins), np.min_scalar_type(len(bins)))
     cells[filled] = entries
-    return Block(bins, cells.T.copy(), rows["label"].to_numpy(), rows["fold_no"].to_numpy())
+    per_row = (rows[name].to_numpy() for name in ("label", "fold_no", "row_key"))
+    return Block(own_bins, cells.T.copy(), *per_row)

@@ -17,7 +17,7 @@ from ridgebeam.boosting.forest import NODE_TABLE, Forest
 from ridgebeam.boosting.growth import leaf_values, new_nodes
 from ridgebeam.boosting.objectives import SQUARED_ERROR, Objective
 from ridgebeam.boosting.settings import Fit, Settings
-from ridgebeam.boosting.state import Predictions, Problem
+from ridgebeam.boosting.state import Predictions, Problem, ScoredBlock, drawn
 
 logger = logging.getLogger(__name__)
 
@@ -54,12 +54,13 @@ class Booster:
         self._problem = Problem.of(data, fits, objective)
         self._predictions = Predictions(data, self._problem)
         self._grown: list[np.ndarray] | None = [] if keep_trees else None
+        rules = self._problem.rules
         if not data.count:
-            self._grow = partial(new_nodes, np.arange(len(self._problem.rules)))
+            self._grow = partial(new_nodes, np.arange(len(rules)), rules)
         elif data.bins is None:
             self._grow = partial(exact.grow_trees, self._predictions, data.boundaries)
         else:
-            self._grow = partial(branches.grow_trees, self._predictions, data.bins)
+            self._grow = partial(branches.grow_trees, self._predictions)
 
     def __enter__(self) -> Booster:
         return self
@@ -80,13 +81,28 @@ class Booster:
 
     def mean_losses(self) -> tuple[np.ndarray, np.ndarray]:
         """Mean loss per step and fit, on its training and on its held-out rows; NaN if none."""
-        trained = np.array([self._data.labels_outside(fit.holdout).count for fit in self._fits])
+        used = (self._data.folds_outside(fit.holdout) for fit in self._fits)
+        trained = np.array([sum(fold.count for fold in folds) for folds in used])
         sums = np.zeros((self.steps, len(self._fits), 2))
         if self._data.count:
             sums = self._predictions.loss_sums()
         with np.errstate(invalid="ignore"):
             return sums[..., 0] / trained, sums[..., 1] / (self._data.count - trained)
 
+    def rows_ever_drawn(self) -> list[int]:
+        """Per fit, how many of its training rows at least one tree so far has learned from."""
+        fits, steps = self._fits, self.steps
+
+        def count(scored: ScoredBlock) -> np.ndarray:
+            block, counts = scored.block, []
+            for fit in fits:
+                share, seed = fit.settings.subsample, fit.settings.seed
+                ever = np.any([drawn(block.key, share, seed, step) for step in range(steps)], 0)
+                counts.append(np.count_nonzero(ever & (block.fold != fit.holdout)))
+            return np.array(counts)
+
+        return self._predictions.total(count).tolist() if self._data.count else [0] * len(fits)
+
     def forest(self, fit_no: int) -> Forest:
         """The trees of one fit so far."""
         if self._grown is None:
@@ -118,6 +134,6 @@ def _node_rows(tree_no: int, nodes: np.ndarray, root: int, rules: np.ndarray) ->
         pa.array(left_no + 1, mask=leaf),
         pa.array(leaf_values(tree, rules), mask=~leaf),
         pa.array(tree["gain"] * unit * unit, mask=leaf),
-        pa.array(tree["sums"][:, 2]),
+        pa.array(tree["sums"][:, -1]),
     ]
     return pa.record_batch(columns, NODE_TABLE.names).cast(NODE_TABLE)

@@ -13,11 +13,13 @@ from math import ceil
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import Broadcast
 
+from ridgebeam.boosting import histograms
 from ridgebeam.boosting.bins import Bins
 from ridgebeam.boosting.blocks import BLOCK_ROWS, Router
 from ridgebeam.boosting.growth import changes, grow, new_nodes
-from ridgebeam.boosting.histograms import HistogramSearch, measure_everywhere, sum_by_bin
+from ridgebeam.boosting.histograms import HistogramSearch, sum_by_bin
 from ridgebeam.boosting.state import Predictions, ScoredBlock
 
 # A branch below the root is small if it has at most this many rows.
@@ -38,37 +40,37 @@ class _Parcel(NamedTuple):
     weights: np.ndarray
 
 
-def grow_trees(predictions: Predictions, bins: Bins) -> np.ndarray:
+def grow_trees(predictions: Predictions) -> np.ndarray:
     """Grow the next tree of every model."""
-    rules = predictions.problem.rules
-    search = HistogramSearch(bins, rules, partial(measure_everywhere, predictions, len(bins)))
+    rules, bins = predictions.problem.rules, predictions.data.bins
+    search = HistogramSearch(bins, rules, partial(histograms.collect_histograms, predictions))
     set_aside = []
 
     def search_large_nodes(nodes: np.ndarray, level: np.ndarray) -> np.ndarray:
-        depth, rows = nodes["depth"][level], nodes["sums"][level, 2]
+        depth, rows = nodes["depth"][level], nodes["sums"][level, -1]
         small = (depth > 0) & (rows <= BRANCH_ROWS)
         levels_to_go = rules["max_depth"][nodes["tree"][level]] - depth
         spared = np.minimum(2.0**levels_to_go, rows)[small].sum() / 2 * len(bins)
         if set_aside or spared > CELLS_WORTH_A_SHUFFLE:
             set_aside.append(level[small])
             level = level[~small]
+        if len(level) * len(bins) > histograms.MAX_COLLECTED_CELLS:
+            return histograms.search_by_slot_range(predictions, nodes, level)
         return search(nodes, level)
 
-    nodes = grow(new_nodes(np.arange(len(rules))), rules, search_large_nodes)
-    return _finished(predictions, bins, nodes, np.concatenate(set_aside)) if set_aside else nodes
+    nodes = grow(new_nodes(np.arange(len(rules)), rules), rules, search_large_nodes)
+    return _finished(predictions, nodes, np.concatenate(set_aside)) if set_aside else nodes
 
 
-def _finished(
-    predictions: Predictions, bins: Bins, nodes: np.ndarray, branches: np.ndarray
-) -> np.ndarray:
+def _finished(predictions: Predictions, nodes: np.ndarray, branches: np.ndarray) -> np.ndarray:
     """Shuffle the rows of the leaves ``branches`` to tasks of even load, and graft what grows."""
     blocks = predictions.blocks()
     branches = branches[np.argsort(nodes["tree"][branches], kind="stable")]
-    sizes = nodes["sums"][branches, 2]
+    sizes = nodes["sums"][branches, -1]
     lot_of = np.cumsum(changes((np.cumsum(sizes) - sizes) // _LOT_ROWS)) - 1
     cores = blocks.context.defaultParallelism
     n_tasks = min(int(lot_of[-1]) + 1, max(cores, ceil(sizes.sum() / _TASK_ROWS)))
-    rules = predictions.problem.rules
+    rules, bins = predictions.problem.rules, predictions.data.shared_bins
     lots = (
         blocks.flatMap(partial(_parcels, nodes, branches, lot_of % n_tasks))
         .partitionBy(n_tasks)
@@ -123,9 +125,14 @@ def _merged(parcels: list[_Parcel], padding: int) -> _Parcel:
 
 
 def _grow_lots(
-    roots: np.ndarray, lot_of: np.ndarray, rules: np.ndarray, bins: Bins, parcels: Iterable[_Parcel]
+    roots: np.ndarray,
+    lot_of: np.ndarray,
+    rules: np.ndarray,
+    shared_bins: Broadcast[Bins],
+    parcels: Iterable[_Parcel],
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per lot, the places of its branches among ``roots``, and their nodes once grown."""
+    bins = shared_bins.value
     cells, row, branch, weights = _merged(list(parcels), len(bins))
     for _, chosen in _grouped(lot_of[branch]):
         at = branch[chosen].astype(np.intp)

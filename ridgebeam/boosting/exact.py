@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from ridgebeam.boosting.bins import pairs
-from ridgebeam.boosting.growth import SPLIT, best_splits, changes, grow, new_nodes
+from ridgebeam.boosting.growth import best_splits, changes, first_best, grow, new_nodes
 from ridgebeam.boosting.state import Predictions, ScoredBlock
 
 # Both sides of the shuffle add up equal cells whenever this many have arrived.
@@ -47,12 +47,11 @@ def grow_trees(predictions: Predictions, boundaries: np.ndarray) -> np.ndarray:
             .values()
             .mapPartitions(partial(_best_in_range, nodes, rules))
         )
-        splits = np.concatenate([np.zeros(0, SPLIT), *candidates.collect()])
+        splits = first_best(rules, candidates.collect())
         candidates.cleanShuffleDependencies()
-        order = np.lexsort((splits["threshold"], splits["slot"], -splits["gain"], splits["node"]))
-        return splits[order][changes(splits["node"][order])]
+        return splits
 
-    roots = new_nodes(np.arange(len(rules)))
+    roots = new_nodes(np.arange(len(rules)), rules)
     roots["sums"] = predictions.total(partial(_root_sums, roots))
     return grow(roots, rules, search)
 
@@ -60,7 +59,7 @@ def grow_trees(predictions: Predictions, boundaries: np.ndarray) -> np.ndarray:
 def _root_sums(roots: np.ndarray, scored: ScoredBlock) -> np.ndarray:
     per_tree = scored.rows_at(roots, np.arange(len(roots)))
     sums = [[*found.weights.sum(axis=1), len(found.rows)] for found in per_tree]
-    return np.array(sums, np.int64)[:, [0, 1, -1]]
+    return np.array(sums, np.int64)
 
 
 def _block_cells(nodes: np.ndarray, level: np.ndarray, scored: ScoredBlock) -> _Cells:

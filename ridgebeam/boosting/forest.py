@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 
 from ridgebeam.boosting.objectives import SQUARED_ERROR, Objective
 
+# In the top levels of a tree, testing every split on all rows is quicker than following each row.
+_LEVELS_TESTED_WHOLE = 4
+
 NODE_TABLE = pa.schema(
     [
         ("tree_no", pa.int32()),
@@ -31,9 +34,9 @@ NODE_TABLE = pa.schema(
 class Forest:
     """Additive trees, with ``nodes`` in order. Tree ``t`` feeds output ``t % outputs``.
 
-    A row goes left if its value in the node's slot is below the threshold, else right. Damaged
-    tables behave as they would in SQL: a null comparison goes right, and a path that ends
-    without a leaf value adds nothing.
+    A row goes left if its value in the node's slot is below the threshold, else right, also where
+    the slot, threshold or value is null. Its path ends where that link is null, and adds the leaf
+    value there, if any.
     """
 
     nodes: pa.Table
@@ -58,8 +61,15 @@ class Forest:
 
     def paths_end(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """Per tree, the index in ``nodes`` at which each input row's path ends."""
-        for root in self._roots:
-            yield np.broadcast_to(self._ends_below(root, root, matrix), matrix.shape[1])
+        feature, threshold, following = self._steps
+        cells, columns = matrix.ravel(), np.arange(matrix.shape[1])
+        first_cell = np.maximum(feature, 0) * matrix.shape[1]
+        for root, depth in zip(self.roots, self._depths):
+            at = np.broadcast_to(self._reached(root, matrix, _LEVELS_TESTED_WHOLE), len(columns))
+            for _ in range(_LEVELS_TESTED_WHOLE, depth):
+                value = cells.take(first_cell.take(at) + columns) if len(cells) else np.nan
+                at = following.ravel().take(at + len(feature) * (value < threshold.take(at)))
+            yield at
 
     def contributions(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """Per tree, what it adds to each input row."""
@@ -76,41 +86,62 @@ class Forest:
 
     def lineage(self) -> Iterator[tuple[int, int]]:
         """Each reachable node's index, paired with its own and with each ancestor's."""
-        feature, _, children = self._splits
-        pending = [[root] for root in self._roots]
+        pending = [[root] for root in self.roots]
         while pending:
             path = pending.pop()
             yield from ((path[-1], ancestor) for ancestor in path)
-            if feature[path[-1]] >= 0:
-                pending.extend([*path, child] for child in children[path[-1]] if child >= 0)
+            below = self.children[path[-1]].tolist()
+            pending.extend([*path, child] for child in below if child >= 0)
+
+    @cached_property
+    def roots(self) -> list[int]:
+        return np.flatnonzero(self.nodes["node_no"].to_numpy() == 0).tolist()
 
-    def _ends_below(self, node: int, parent: int, matrix: np.ndarray) -> np.ndarray:
-        """Where each row would end if it reached ``node``.
+    @cached_property
+    def children(self) -> np.ndarray:
+        """Per node, the indices of its left and right child; -1 for none."""
+        tree = pc.shift_left(self.nodes["tree_no"].cast(pa.int64()), 32)
+        own, *sides = (pc.add(tree, self.nodes[no]) for no in ("node_no", "left_no", "right_no"))
+        children = np.column_stack([pc.index_in(side, own).fill_null(-1) for side in sides])
+        entered = np.append(children[children >= 0], self.roots)
+        if len(np.unique(entered)) < len(entered):
+            raise ValueError("a tree of the model has a cycle or a node with two parents")
+        return children
 
-        Every split tests all rows and picks between its children's answers by wrapping unsigned
-        arithmetic, which is quicker than dividing the rows.
+    @cached_property
+    def tests(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, its row of the input matrix (or -1) and its threshold (or NaN)."""
+        feature = pc.index_in(self.nodes["slot"], pa.array(self.slots)).fill_null(-1).to_numpy()
+        threshold = self.nodes["threshold"].fill_null(np.nan).to_numpy()
+        return feature.astype(np.intp), np.where(feature < 0, np.nan, threshold)
+
+    def _reached(self, node: int, matrix: np.ndarray, levels: int) -> np.ndarray:
+        """Where each row would be ``levels`` steps after ``node``.
+
+        A split picks between its children's answers by wrapping unsigned arithmetic.
         """
-        feature, threshold, children = self._splits
-        if node < 0 or feature[node] < 0:
-            return np.array(parent if node < 0 else node, np.min_scalar_type(len(feature)))
-        left, right = (self._ends_below(child, node, matrix) for child in children[node])
+        feature, threshold, following = self._steps
+        if not levels or following[0, node] == following[1, node]:
+            return np.array(node, np.min_scalar_type(len(feature)))
+        right, left = (
+            self._reached(child, matrix, (levels - 1) * (child != node))
+            for child in following[:, node].tolist()
+        )
+        if feature[node] < 0:
+            return right
         return right + (left - right) * (matrix[feature[node]] < threshold[node])
 
     @cached_property
-    def _roots(self) -> list[int]:
-        return np.flatnonzero(self.nodes["node_no"].to_numpy() == 0).tolist()
+    def _steps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tests, and where each node sends rows that fail and pass; without a link, nowhere."""
+        staying = np.arange(len(self.children))
+        return *self.tests, np.array([np.where(c < 0, staying, c) for c in self.children.T[::-1]])
 
     @cached_property
-    def _splits(self) -> tuple[list[int], list[float], list[tuple[int, int]]]:
-        """Per node: its row of the input matrix, threshold and children's indices; -1 for none."""
-        tree = pc.shift_left(self.nodes["tree_no"].cast(pa.int64()), 32)
-        own, left, right = (
-            pc.add(tree, self.nodes[name]) for name in ("node_no", "left_no", "right_no")
-        )
-        children = [pc.index_in(side, own).fill_null(-1).to_pylist() for side in (left, right)]
-        entered = [node for node in (*self._roots, *children[0], *children[1]) if node >= 0]
-        if len(set(entered)) < len(entered):
-            raise ValueError("a tree of the model has a cycle or a node with two parents")
-        feature = pc.index_in(self.nodes["slot"], pa.array(self.slots)).fill_null(-1)
-        threshold = self.nodes["threshold"].fill_null(np.nan)
-        return feature.to_pylist(), threshold.to_pylist(), list(zip(*children))
+    def _depths(self) -> list[int]:
+        depths = np.zeros(len(self.roots), int)
+        level, tree, depth = np.array(self.roots, int), np.arange(len(self.roots)), 0
+        while len(level):
+            depths[tree], below = depth, self.children[level].ravel()
+            level, tree, depth = below[below >= 0], tree.repeat(2)[below >= 0], depth + 1
+        return depths.tolist()

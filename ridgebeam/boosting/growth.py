@@ -7,36 +7,13 @@ across partitionings, retries and cluster sizes, and makes ties between splits r
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 
-# The nodes of all trees that grow together. Roots come first; the right child follows the left.
-# "sums" holds gradient, curvature and row count.
-NODE = np.dtype(
-    [
-        ("tree", np.int32),
-        ("depth", np.int32),
-        ("parent", np.int32),
-        ("left", np.int32),
-        ("slot", np.int32),
-        ("threshold", np.float64),
-        ("gain", np.float64),
-        ("sums", np.int64, 3),
-        ("left_sums", np.int64, 3),
-    ],
-    align=True,
-)
-# The best split of one node. Its gain is in squared gradient units.
-SPLIT = np.dtype(
-    [
-        ("node", np.int32),
-        ("slot", np.int32),
-        ("threshold", np.float64),
-        ("gain", np.float64),
-        ("left_sums", np.int64, 3),
-    ]
-)
-# One tree's settings, and the real value of one integer unit of gradient and of curvature.
+from ridgebeam.boosting.limbs import Limbs
+
+# One tree's settings, the real value of one unit of gradient and of curvature, and their limbs.
 RULE = np.dtype(
     [
         ("max_depth", np.int64),
@@ -45,16 +22,41 @@ RULE = np.dtype(
         ("reg_lambda", np.float64),
         ("min_split_gain", np.float64),
         ("min_child_weight", np.float64),
+        ("subsample", np.float64),
+        ("seed", np.int64),
         ("gradient_unit", np.float64),
         ("curvature_unit", np.float64),
+        ("limbs", np.int64, 3),
     ]
 )
 
 SplitSearch = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def new_nodes(tree: np.ndarray) -> np.ndarray:
-    nodes = np.zeros(len(tree), NODE)
+@cache
+def node_type(limbs: Limbs) -> np.dtype:
+    """Nodes of all trees that grow together. Roots come first; a right child follows the left."""
+    links = [(name, np.int32) for name in ("tree", "depth", "parent", "left", "slot")]
+    sums = [(name, np.int64, limbs.width) for name in ("sums", "left_sums")]
+    return np.dtype([*links, ("threshold", np.float64), ("gain", np.float64), *sums], align=True)
+
+
+@cache
+def split_type(limbs: Limbs) -> np.dtype:
+    """The best split of one node. Its gain is in squared gradient units."""
+    place = [("node", np.int32), ("slot", np.int32), ("threshold", np.float64)]
+    return np.dtype([*place, ("gain", np.float64), ("left_sums", np.int64, limbs.width)])
+
+
+def first_best(rules: np.ndarray, candidates: list[np.ndarray]) -> np.ndarray:
+    """Each node's best of several splits; ties go to the lower slot, then the lower threshold."""
+    splits = np.concatenate([np.zeros(0, split_type(Limbs.of(rules))), *candidates])
+    order = np.lexsort((splits["threshold"], splits["slot"], -splits["gain"], splits["node"]))
+    return splits[order][changes(splits["node"][order])]
+
+
+def new_nodes(tree: np.ndarray, rules: np.ndarray) -> np.ndarray:
+    nodes = np.zeros(len(tree), node_type(Limbs.of(rules)))
     nodes["tree"] = tree
     nodes["parent"] = nodes["left"] = nodes["slot"] = -1
     return nodes
@@ -78,13 +80,13 @@ def grow(nodes: np.ndarray, rules: np.ndarray, search: SplitSearch) -> np.ndarra
             nodes[field][parents] = splits[field]
         nodes["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
 
-        children = new_nodes(nodes["tree"][parents].repeat(2))
+        children = new_nodes(nodes["tree"][parents].repeat(2), rules)
         children["parent"] = parents.repeat(2)
         children["depth"] = nodes["depth"][parents].repeat(2) + 1
         children["sums"][0::2] = splits["left_sums"]
         children["sums"][1::2] = nodes["sums"][parents] - splits["left_sums"]
         shallow = children["depth"] < rules["max_depth"][children["tree"]]
-        level = len(nodes) + np.flatnonzero(shallow & (children["sums"][:, 2] > 1))
+        level = len(nodes) + np.flatnonzero(shallow & (children["sums"][:, -1] > 1))
         nodes = np.concatenate([nodes, children])
     return nodes
 
@@ -100,11 +102,12 @@ def best_splits(
     """The first best split per node, from cells sorted by node, slot and threshold.
 
     A cell sums the node's rows in one range of non-zero values, and carries the threshold at
-    the range's end nearer zero. ``sums`` has rows for gradient, curvature and count, or one for
-    the latter two where they are equal. Cells with an infinite threshold offer no split.
+    the range's end nearer zero. ``sums`` has a row for each limb and one for the counts. Cells
+    with an infinite threshold offer no split.
     """
+    limbs = Limbs.of(rules)
     if not len(node):
-        return np.zeros(0, SPLIT)
+        return np.zeros(0, split_type(limbs))
     positive = threshold > 0
     new_node = changes(node)
     beyond = _sums_beyond(new_node | changes(slot) | changes(positive), positive, sums)
@@ -118,8 +121,7 @@ def best_splits(
     ridge = rule["reg_lambda"] / rule["curvature_unit"]
     lightest = np.maximum(rule["min_child_weight"] / rule["curvature_unit"], 1)
 
-    outer = beyond[:2].astype(float)
-    inner = (totals[:2].repeat(sizes, axis=1) - beyond[:2]).astype(float)
+    outer, inner = limbs.join(beyond), limbs.join(totals.repeat(sizes, axis=1) - beyond)
     unfit = np.minimum(outer[1], inner[1]) < lightest.repeat(sizes)
     penalties = alpha.repeat(sizes), ridge.repeat(sizes)
     score = _score(*outer, *penalties)
@@ -129,11 +131,11 @@ def best_splits(
     top = np.maximum.reduceat(score, starts)
     at_top = np.flatnonzero(score == top.repeat(sizes))
     best = at_top[np.searchsorted(at_top, starts)]
-    splits = np.zeros(len(best), SPLIT)
+    splits = np.zeros(len(best), split_type(limbs))
     splits["node"], splits["slot"], splits["threshold"] = owners, slot[best], threshold[best]
-    unsplit = _score(*totals[:2].astype(float), alpha, ridge)
+    unsplit = _score(*limbs.join(totals), alpha, ridge)
     splits["gain"] = (top - unsplit) / rule["curvature_unit"]
-    far_side = beyond[:, best][[0, 1, -1]]
+    far_side = beyond[:, best]
     splits["left_sums"] = np.where(positive[best], totals - far_side, far_side).T
     return splits[top > -np.inf]
 
@@ -141,8 +143,8 @@ def best_splits(
 def leaf_values(nodes: np.ndarray, rules: np.ndarray) -> np.ndarray:
     """What each node would add to the margin as a leaf."""
     rule = rules[nodes["tree"]]
-    gradient = nodes["sums"][:, 0].astype(float)
-    weight = nodes["sums"][:, 1] * rule["curvature_unit"] + rule["reg_lambda"]
+    gradient, curvature = Limbs.of(rules).join(nodes["sums"].T)
+    weight = curvature * rule["curvature_unit"] + rule["reg_lambda"]
     shrunk = np.maximum(np.abs(gradient) - rule["reg_alpha"] / rule["gradient_unit"], 0)
     step = -np.sign(gradient) * np.divide(shrunk, weight, np.zeros(len(nodes)), where=weight > 0)
     return rule["learning_rate"] * step * rule["gradient_unit"]

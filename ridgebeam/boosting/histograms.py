@@ -1,20 +1,26 @@
 """Split search on histograms of binned values.
 
 Every partition sums its rows' gradients per node and bin, and Spark adds these sums up. Their size
-depends on the number of nodes and bins, never on the number of rows.
+depends on the number of nodes and bins, never on the number of rows. Small histograms are
+collected. Large ones are added up and searched by ranges of slots on the executors, which return
+only their best splits. Both ways find the same splits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+import operator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 
 from ridgebeam.boosting.bins import Bins
-from ridgebeam.boosting.growth import SPLIT, best_splits
+from ridgebeam.boosting.growth import best_splits, first_best
+from ridgebeam.boosting.limbs import Limbs
 from ridgebeam.boosting.state import Predictions, ScoredBlock
 
+MAX_COLLECTED_CELLS = 2**17
 _CELLS_PER_PASS = 2**21
 _SLICE_CELLS = 2**15
 
@@ -28,32 +34,22 @@ class HistogramSearch:
     def __init__(
         self, bins: Bins, rules: np.ndarray, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]
     ) -> None:
-        self._slots, self._thresholds = bins.slot, bins.thresholds()
-        self._rules, self._measure = rules, measure
+        self._bins, self._rules, self._measure = bins, rules, measure
         self._level = self._histograms = None
 
     def __call__(self, nodes: np.ndarray, level: np.ndarray) -> np.ndarray:
         if not len(level):
-            return np.zeros(0, SPLIT)
-        if self._level is None:
-            histograms = self._measure(nodes, level)
-            nodes["sums"][level] = histograms[[0, 1, -1], :, -1].T
-        else:
+            return first_best(self._rules, [])
+        if self._level is not None and nodes["parent"][level[0]] in self._level:
             histograms = self._from_parents(nodes, level)
+        else:
+            histograms = self._measure(nodes, level)
         self._level, self._histograms = level, histograms
-
-        # A bin with none or all of a node's rows offers no split; nor does the column of totals.
-        counts = histograms[-1]
-        useful = (counts > 0) & (counts < counts[:, -1:])
-        cell, sizes = np.flatnonzero(useful), np.count_nonzero(useful, axis=1)
-        bin_no = cell - (np.arange(len(level)) * counts.shape[1]).repeat(sizes)
-        sums = histograms.reshape(len(histograms), -1).take(cell, axis=1)
-        slot, threshold = self._slots.take(bin_no), self._thresholds.take(bin_no)
-        return best_splits(nodes, self._rules, level.repeat(sizes), slot, threshold, sums)
+        return _splits_in(self._bins, 0, self._rules, nodes, level, histograms)
 
     def _from_parents(self, nodes: np.ndarray, level: np.ndarray) -> np.ndarray:
         parents, family = np.unique(nodes["parent"][level], return_inverse=True)
-        left, rows = nodes["left"][parents], nodes["sums"][:, 2]
+        left, rows = nodes["left"][parents], nodes["sums"][:, -1]
         smaller = left + (rows[left + 1] < rows[left])
         histograms = self._measure(nodes, smaller).take(family, axis=1)
         above = np.searchsorted(self._level, parents)[family]
@@ -63,6 +59,26 @@ class HistogramSearch:
         return histograms
 
 
+def _splits_in(
+    bins: Bins,
+    first_bin: int,
+    rules: np.ndarray,
+    nodes: np.ndarray,
+    level: np.ndarray,
+    histograms: np.ndarray,
+) -> np.ndarray:
+    """The best splits in histograms of consecutive bins. Their totals become the nodes' sums."""
+    nodes["sums"][level] = histograms[:, :, -1].T
+    # A bin with none or all of a node's rows offers no split; nor does the column of totals.
+    counts = histograms[-1]
+    useful = (counts > 0) & (counts < counts[:, -1:])
+    cell, sizes = np.flatnonzero(useful), np.count_nonzero(useful, axis=1)
+    bin_no = cell - (np.arange(len(level)) * counts.shape[1] - first_bin).repeat(sizes)
+    sums = histograms.reshape(len(histograms), -1).take(cell, axis=1)
+    slot, threshold = bins.slot.take(bin_no), bins.thresholds.take(bin_no)
+    return best_splits(nodes, rules, level.repeat(sizes), slot, threshold, sums)
+
+
 def sum_by_bin(
     cells: np.ndarray, weights: np.ndarray, group: np.ndarray, n_groups: int, n_bins: int
 ) -> np.ndarray:
@@ -81,19 +97,45 @@ def sum_by_bin(
     return sums.reshape(len(sums), n_groups, n_bins + 1)
 
 
-def measure_everywhere(
-    predictions: Predictions, n_bins: int, nodes: np.ndarray, wanted: np.ndarray
+def collect_histograms(
+    predictions: Predictions, nodes: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """Histograms of a few leaves over all rows."""
+    return predictions.total(partial(_measure_block, nodes, wanted))
+
+
+def search_by_slot_range(
+    predictions: Predictions, nodes: np.ndarray, level: np.ndarray
 ) -> np.ndarray:
-    """Histograms of some leaves over all rows, in as many passes as keep each result small."""
-    step = max(1, _CELLS_PER_PASS // (n_bins + 1))
-    batches = [wanted[start : start + step] for start in range(0, len(wanted), step)]
-    totals = [predictions.total(partial(_measure_block, nodes, batch)) for batch in batches]
-    return np.concatenate(totals, axis=1)
+    """The best splits of any number of leaves, in as many passes as keep each task's sums small."""
+    bins, rules = predictions.data.shared_bins, predictions.problem.rules
+    cuts = bins.value.slot_ranges(predictions.data.spark.sparkContext.defaultParallelism)
+
+    def by_range(wanted: np.ndarray, blocks: Iterator[ScoredBlock]) -> Iterator[tuple]:
+        total = reduce(operator.add, map(partial(_measure_block, nodes, wanted), blocks), 0)
+        for no, (start, end) in enumerate(pairwise(cuts) if np.ndim(total) else ()):
+            yield no, np.concatenate((total[..., start:end], total[..., -1:]), axis=2)
+
+    def best_in_range(wanted: np.ndarray, arrivals: Iterator[tuple]) -> Iterator[tuple]:
+        for no, first in arrivals:
+            total = reduce(operator.add, (part for _, part in arrivals), first)
+            yield _splits_in(bins.value, cuts[no], rules, nodes, wanted, total), total[..., -1].T
+
+    found = []
+    step = max(1, _CELLS_PER_PASS // (len(bins.value) + 1))
+    for wanted in np.split(level, range(step, len(level), step)):
+        parts = predictions.blocks().mapPartitions(partial(by_range, wanted))
+        best = parts.partitionBy(len(cuts) - 1).mapPartitions(partial(best_in_range, wanted))
+        for splits, sums in best.collect():
+            nodes["sums"][wanted] = sums
+            found.append(splits)
+        best.cleanShuffleDependencies()
+    return first_best(rules, found)
 
 
 def _measure_block(nodes: np.ndarray, wanted: np.ndarray, scored: ScoredBlock) -> np.ndarray:
     cells, n_bins = scored.block.cells, len(scored.block.bins)
-    n_sums = 2 if scored.problem.objective.counts_are_curvature else 3
+    n_sums = Limbs.of(scored.problem.rules).width
     result = np.empty((n_sums, len(wanted), n_bins + 1), np.int64)
     for found in scored.rows_at(nodes, wanted):
         own = cells if len(found.rows) == cells.shape[1] else cells.take(found.rows, axis=1)

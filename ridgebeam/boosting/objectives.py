@@ -7,20 +7,28 @@ from dataclasses import dataclass
 
 import numpy as np
 
+_DOUBLE_DIGITS = 53
+_PROBABILITY_DIGITS = 37
+
 
 @dataclass(frozen=True)
 class SquaredError:
     """Regression. Its curvature is 1, so row counts stand in for it."""
 
     outputs = 1
-    counts_are_curvature = True
+    curvature_digits = 0
 
     def start(self, base_score: float) -> float:
         return base_score
 
-    def gradient_bound(self, low: float, high: float, base_score: float) -> float:
-        """A bound on the root mean square gradient, which boosting never raises."""
-        return max(abs(low - base_score), abs(high - base_score))
+    def gradient_digits(self, low: float, high: float, finest: float, base_score: float) -> range:
+        """The binary places that gradients need, given the labels' range and least non-zero size.
+
+        They reach from the last digit of that label to above the first gradients, whose root mean
+        square boosting doesn't raise.
+        """
+        top = math.frexp(max(abs(low), abs(high), abs(base_score)))[1] + 2
+        return range(math.frexp(finest or base_score)[1] - _DOUBLE_DIGITS, top)
 
     def predict(self, margins: np.ndarray) -> np.ndarray:
         return margins
@@ -37,7 +45,7 @@ class CrossEntropy:
     """Classes from 0: one logistic tree per step, or one softmax tree per step and class."""
 
     n_classes: int = 2
-    counts_are_curvature = False
+    curvature_digits = _PROBABILITY_DIGITS
 
     @property
     def outputs(self) -> int:
@@ -46,10 +54,10 @@ class CrossEntropy:
     def start(self, base_score: float) -> float:
         return math.log(base_score / (1 - base_score))
 
-    def gradient_bound(self, low: float, high: float, base_score: float) -> float:
+    def gradient_digits(self, low: float, high: float, finest: float, base_score: float) -> range:
         if low < 0 or high >= self.n_classes:
             raise ValueError(f"class labels must lie between 0 and {self.n_classes - 1}")
-        return 1.0
+        return range(-_PROBABILITY_DIGITS, 0)
 
     def predict(self, margins: np.ndarray) -> np.ndarray:
         """One row of probabilities per class."""

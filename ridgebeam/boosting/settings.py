@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from itertools import product
 
 Grid = Mapping[str, Sequence[float]]
@@ -17,7 +17,8 @@ class Settings:
     minus label, and of ones), and T = sign(G) * max(|G| - reg_alpha, 0), a leaf adds
     ``-learning_rate * T / (H + reg_lambda)``. A split must raise the sum of
     ``T**2 / (H + reg_lambda)`` by more than ``min_split_gain`` and leave each side an H of at
-    least ``min_child_weight``.
+    least ``min_child_weight``. Each tree learns from a fresh random share ``subsample`` of the
+    rows, which depends only on ``seed``, the tree's number and each row's key.
     """
 
     n_trees: int = 100
@@ -28,15 +29,25 @@ class Settings:
     base_score: float = 0.5
     min_split_gain: float = 0.0
     min_child_weight: float = 1.0
+    subsample: float = 1.0
+    seed: int = 42
 
     def __post_init__(self) -> None:
         if self.n_trees < 1:
             raise ValueError("a model needs at least one tree")
+        if not 0 < self.subsample <= 1:
+            raise ValueError(f"subsample must be above 0 and at most 1, but is {self.subsample}")
+        if self.seed >= 2**31:
+            raise ValueError("seed must fit a 32-bit integer")
         for name, value in vars(self).items():
             if name != "base_score" and not value >= 0:
                 raise ValueError(f"{name} must not be negative, but is {value}")
 
 
+# The SQL type of each setting.
+SETTING_TYPES = {own.name: "int" if own.type == "int" else "double" for own in fields(Settings)}
+
+
 @dataclass(frozen=True)
 class Fit:
     """One model to train: on all rows, or on all but those of the fold ``holdout``."""

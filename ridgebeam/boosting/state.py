@@ -1,25 +1,27 @@
-"""Every training row's running prediction, kept beside its block on the executors."""
+"""Every training row's running prediction, cached on the executors apart from its features."""
 
 from __future__ import annotations
 
 import gc
+import hashlib
 import math
 import operator
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 
-from ridgebeam.boosting.blocks import BLOCK_ROWS, Block, Router, TrainingSet
+from ridgebeam.boosting.blocks import BLOCK_ROWS, Block, Router, TrainingSet, kept
 from ridgebeam.boosting.growth import RULE, leaf_values
+from ridgebeam.boosting.limbs import MAX_DIGITS, Limbs
 from ridgebeam.boosting.objectives import Objective
 from ridgebeam.boosting.settings import Fit
-from ridgebeam.runtime import shared_folder
 
 _FAN_IN = 16
+_LEAST_EXPONENT = -1022
 _CACHES_PER_CHECKPOINT = 20
 # What caching predictions costs, in units of sending one row down one level of a tree.
 _CACHE_COST_PER_TASK = 1_000_000
@@ -40,16 +42,15 @@ class Problem:
 
     @classmethod
     def of(cls, data: TrainingSet, fits: Sequence[Fit], objective: Objective) -> Problem:
+        places = [_gradient_places(data, fit, objective) for fit in fits]
+        digits = max(map(len, places)), objective.curvature_digits
+        limbs = Limbs.needed(*digits, BLOCK_ROWS, data.count)
         rules = np.zeros(len(fits), RULE)
-        for rule, fit in zip(rules, fits):
-            for name in vars(fit.settings).keys() & RULE.names:
-                rule[name] = getattr(fit.settings, name)
-            labels = data.labels_outside(fit.holdout)
-            bound = objective.gradient_bound(labels.low, labels.high, fit.settings.base_score)
-            # A block's sum must be exact as a double, and the table's must fit 64 bits.
-            bits = min(53 - BLOCK_ROWS.bit_length(), 62 - labels.count.bit_length())
-            rule["gradient_unit"] = math.ldexp(1, math.frexp(bound)[1] - bits)
-            rule["curvature_unit"] = 1 if objective.counts_are_curvature else math.ldexp(1, -bits)
+        rules["limbs"] = limbs
+        rules["gradient_unit"] = [math.ldexp(1, own.start + limbs.shift) for own in places]
+        rules["curvature_unit"] = math.ldexp(1, -objective.curvature_digits)
+        for name in vars(fits[0].settings).keys() & RULE.names:
+            rules[name] = [getattr(fit.settings, name) for fit in fits]
         return cls(
             objective,
             np.array([fit.holdout for fit in fits]),
@@ -58,10 +59,31 @@ class Problem:
         )
 
 
+def _gradient_places(data: TrainingSet, fit: Fit, objective: Objective) -> range:
+    """The binary places kept of a fit's gradients, on which held-out labels have no say."""
+    folds = data.folds_outside(fit.holdout)
+    wanted = objective.gradient_digits(
+        min((fold.low for fold in folds), default=0.0),
+        max((fold.high for fold in folds), default=0.0),
+        min((fold.finest for fold in folds if fold.finest), default=0.0),
+        fit.settings.base_score,
+    )
+    lowest = max(wanted.start, wanted.stop - MAX_DIGITS, _LEAST_EXPONENT)
+    return range(lowest, max(wanted.stop, lowest + 1))
+
+
+def drawn(keys: np.ndarray, subsample: float, seed: int, step: int) -> np.ndarray:
+    """Which rows the trees of a step learn from; each is drawn independently, by its key's hash."""
+    mixed = keys.view(np.uint64)
+    for salt in np.frombuffer(hashlib.sha256(f"{seed}:{step}".encode()).digest(), "<u8", 2):
+        mixed = (mixed ^ (mixed >> 32) ^ salt) * (salt | 1)
+    return (mixed >> 11) < subsample * 2**53
+
+
 class RowsAtLeaves(NamedTuple):
     """One tree's rows in some wanted leaves: row ``rows[i]`` is in leaf ``places[group[i]]``.
 
-    ``weights`` holds their gradients, and their curvatures unless those are 1, in whole units.
+    ``weights`` holds the limbs of their gradients, and of their curvatures unless those are 1.
     """
 
     places: np.ndarray
@@ -72,10 +94,14 @@ class RowsAtLeaves(NamedTuple):
 
 @dataclass(frozen=True)
 class ScoredBlock:
-    """A block with margins per fit, output and row, and loss sums per step, fit and side."""
+    """A block with its margins per fit, output and row after ``steps`` steps.
+
+    ``losses`` has loss sums per step, fit and side, for the steps that were asked to keep them.
+    """
 
     problem: Problem
     block: Block
+    steps: int
     margins: np.ndarray
     losses: np.ndarray
 
@@ -83,7 +109,7 @@ class ScoredBlock:
     def start(cls, problem: Problem, block: Block) -> ScoredBlock:
         shape = len(problem.starts), problem.objective.outputs, len(block.label)
         margins = np.broadcast_to(problem.starts[:, None, None], shape)
-        return cls(problem, block, margins, np.zeros((0, len(problem.starts), 2)))
+        return cls(problem, block, 0, margins, np.zeros((0, len(problem.starts), 2)))
 
     def rows_at(self, nodes: np.ndarray, wanted: np.ndarray) -> Iterator[RowsAtLeaves]:
         """Tree by tree, the training rows in the leaves at the indices ``wanted``."""
@@ -94,7 +120,10 @@ class ScoredBlock:
             places = np.flatnonzero(trees == tree)
             group_of[wanted[places]] = np.arange(len(places))
             group = group_of.take(router.descend(self.block.cells, tree))
-            rows = np.flatnonzero((group >= 0) & (self.block.fold != holdouts[tree]))
+            used = (group >= 0) & (self.block.fold != holdouts[tree])
+            if (rule := self.problem.rules[tree])["subsample"] < 1:
+                used &= drawn(self.block.key, rule["subsample"], rule["seed"], self.steps)
+            rows = np.flatnonzero(used)
             yield RowsAtLeaves(places, rows, group.take(rows), self._weights(tree, rows))
 
     def after(self, steps: Sequence[np.ndarray], with_losses: bool) -> ScoredBlock:
@@ -108,7 +137,8 @@ class ScoredBlock:
                 margin += value.take(router.descend(self.block.cells, tree))
             if with_losses:
                 losses.append(self._loss_sums(margins)[None])
-        return ScoredBlock(self.problem, self.block, margins, np.concatenate(losses))
+        done = self.steps + len(steps)
+        return ScoredBlock(self.problem, self.block, done, margins, np.concatenate(losses))
 
     def _weights(self, tree: int, rows: np.ndarray) -> np.ndarray:
         objective, rule = self.problem.objective, self.problem.rules[tree]
@@ -116,7 +146,8 @@ class ScoredBlock:
         margins = self.margins[fit].take(rows, axis=1)
         derivatives = objective.derivatives(margins, self.block.label.take(rows), output)
         units = rule["gradient_unit"], rule["curvature_unit"]
-        return np.rint([derivative / unit for derivative, unit in zip(derivatives, units)])
+        in_units = [derivative / unit for derivative, unit in zip(derivatives, units)]
+        return Limbs.of(self.problem.rules).split(in_units)
 
     def _loss_sums(self, margins: np.ndarray) -> np.ndarray:
         loss = np.array([self.problem.objective.loss(fit, self.block.label) for fit in margins])
@@ -125,16 +156,16 @@ class ScoredBlock:
 
 
 class Predictions:
-    """The scored blocks of a training run.
+    """The margins of a training run, which are zipped with the unchanged blocks for each pass.
 
     New trees are replayed by each pass until that has cost as much as caching their result. Every
-    so often the cache is also checkpointed, which bounds the work that a lost executor undoes.
+    so often the margins are also checkpointed, which bounds the work that a lost executor undoes.
     """
 
     def __init__(self, data: TrainingSet, problem: Problem) -> None:
-        shared_folder(data.spark)
-        self.problem = problem
-        self._stored = data.blocks.map(lambda block: ScoredBlock.start(problem, block))
+        self.problem, self.data = problem, data
+        self._margins: RDD | None = None
+        self._paired: RDD | None = None
         self._pending: list[np.ndarray] = []
         partitions = max(data.blocks.getNumPartitions(), 2)
         self._task_rows = data.count / partitions
@@ -145,14 +176,9 @@ class Predictions:
 
     def blocks(self) -> RDD[ScoredBlock]:
         """The blocks with all trees so far applied."""
-        pending = list(self._pending)
-        self._replayed_levels += len(pending) * int(self.problem.rules["max_depth"].sum() + 1)
-
-        def caught_up(scored: ScoredBlock) -> ScoredBlock:
-            _spare_imports_from_collection()
-            return scored.after(pending, with_losses=False)
-
-        return self._stored.map(caught_up)
+        levels = int(self.problem.rules["max_depth"].sum() + 1)
+        self._replayed_levels += len(self._pending) * levels
+        return self._caught_up(with_losses=False)
 
     def total(self, measure: Callable[[ScoredBlock], np.ndarray]) -> np.ndarray:
         """Sum an array over all blocks: within partitions first, then up a tree of merges."""
@@ -160,8 +186,7 @@ class Predictions:
 
     def loss_sums(self) -> np.ndarray:
         """Summed loss per step and fit, over the training rows and over the held-out rows."""
-        pending = list(self._pending)
-        return self._sum(self._stored.map(lambda scored: scored.after(pending, True).losses))
+        return self._sum(self._caught_up(with_losses=True).map(lambda scored: scored.losses))
 
     def add(self, nodes: np.ndarray) -> None:
         """Add one step's finished trees."""
@@ -180,17 +205,32 @@ class Predictions:
 
     def release(self) -> None:
         self._drop_superseded()
-        self._stored.unpersist()
+        if self._margins is not None:
+            self._margins.unpersist()
+
+    def _caught_up(self, with_losses: bool) -> RDD[ScoredBlock]:
+        problem, bins, pending = self.problem, self.data.shared_bins, list(self._pending)
+
+        def scored(block: Block, cached: tuple | None = None) -> ScoredBlock:
+            _spare_imports_from_collection()
+            if block.bins is None:
+                block = replace(block, bins=bins.value)
+            make = ScoredBlock if cached else ScoredBlock.start
+            return make(problem, block, *cached or ()).after(pending, with_losses)
+
+        if self._margins is None:
+            return self.data.blocks.map(scored)
+        return self._paired.map(lambda pair: scored(*pair))
 
     def _cache(self) -> None:
-        pending = self._stored.context.broadcast(self._pending)
-        stored = self._stored.map(lambda scored: scored.after(pending.value, with_losses=True))
-        stored.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        scored = self._caught_up(with_losses=True)
+        margins = kept(scored.map(lambda own: (own.steps, own.margins, own.losses)))
         self._caches += 1
         if self._caches % _CACHES_PER_CHECKPOINT == 0:
-            stored.checkpoint()
+            margins.checkpoint()
         # The next pass fills the new cache from the old one, which must stay until then.
-        self._superseded, self._stored = self._stored, stored
+        self._superseded, self._margins = self._margins, margins
+        self._paired = self.data.blocks.zip(margins)
         self._pending, self._replayed_levels = [], 0
 
     def _drop_superseded(self) -> None:

@@ -135,6 +135,8 @@ _SETTINGS = {
     "baseScore": "base_score",
     "minSplitGain": "min_split_gain",
     "minChildWeight": "min_child_weight",
+    "subsample": "subsample",
+    "seed": "seed",
 }
 
 
@@ -147,6 +149,8 @@ class _TreeParams(_Stage, HasPredictionCol):
     baseScore = _param("baseScore", "prediction before the first tree", TypeConverters.toFloat)
     minSplitGain = _param("minSplitGain", "gain that a split must exceed", TypeConverters.toFloat)
     minChildWeight = _param("minChildWeight", "least curvature per child", TypeConverters.toFloat)
+    subsample = _param("subsample", "share of the rows per tree", TypeConverters.toFloat)
+    seed = _param("seed", "seed of the rows drawn per tree", TypeConverters.toInt)
     maxBins = _param("maxBins", "most candidate splits per slot and sign", TypeConverters.toInt)
 
     def __init__(self, **params: Any) -> None:

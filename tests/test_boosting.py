@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -11,6 +12,7 @@ from ridgebeam.boosting import blocks, branches, histograms, state
 from ridgebeam.boosting.bins import Bins
 from ridgebeam.boosting.blocks import TrainingSet
 from ridgebeam.boosting.booster import Booster, train
+from ridgebeam.boosting.limbs import Limbs
 from ridgebeam.boosting.objectives import CrossEntropy
 from ridgebeam.boosting.settings import FULL_GRID, Fit, Settings, expand_grid
 from ridgebeam.operators.scoring import predict_vectors
@@ -58,7 +60,7 @@ def brute_force_tree(matrix, gradient, curvature, settings, depth=0):
     """What one tree adds to each row, trying every split of every node."""
 
     def shrunk(rows):
-        total = gradient[rows].sum()
+        total = math.fsum(gradient[rows])
         return np.sign(total) * max(abs(total) - settings.reg_alpha, 0)
 
     def score(rows):
@@ -163,10 +165,21 @@ def test_classifier_matches_brute_force(spark, sample, n_classes):
         {(blocks, "_MOST_PARTITION_ROWS"): 1},
         {(branches, "CELLS_WORTH_A_SHUFFLE"): 0, (branches, "_LOT_ROWS"): 20},
         {(branches, "CELLS_WORTH_A_SHUFFLE"): 0, (branches, "BRANCH_ROWS"): 40},
-        {(histograms, "_CELLS_PER_PASS"): 1},
+        {(histograms, "MAX_COLLECTED_CELLS"): 0, (histograms, "_CELLS_PER_PASS"): 200},
+        {(histograms, "MAX_COLLECTED_CELLS"): 120},
+        {(state, "BLOCK_ROWS"): 2**20},
         {(state, "_CACHE_COST_PER_TASK"): 0, (state, "_CACHES_PER_CHECKPOINT"): 2},
     ],
-    ids=["reordered", "unshuffled", "all branches", "some branches", "tiny passes", "checkpoints"],
+    ids=[
+        "reordered",
+        "unshuffled",
+        "all branches",
+        "some branches",
+        "tiny passes by slot range",
+        "lower levels by slot range",
+        "narrow limbs",
+        "checkpoints",
+    ],
 )
 def test_trees_are_identical_however_the_work_is_divided(spark, sample, monkeypatch, limits):
     examples = examples_of(spark, *sample)
@@ -234,16 +247,78 @@ def test_many_blocks_and_partitions_add_up(spark, monkeypatch, max_bins):
     assert nodes["leaf_value"].to_pylist() == [None, 10, 2]
 
 
-def test_too_many_features_for_shared_bins_are_searched_by_shuffle(spark):
-    examples = spark.range(150_000).selectExpr(
-        "IF(id % 3 = 0, 10D, 2D) AS label",
-        "array(IF(id % 3 = 0, 90000, int(id))) AS slots",
-        "array(1D) AS feature_values",
+def test_a_feature_keeps_its_bins_and_its_split_at_any_width(spark):
+    found = []
+    for indicators in (60_000, 140_000):
+        examples = spark.range(150_000).selectExpr(
+            "IF(id % 1000 < 333, 10D, 2D) AS label",
+            f"array(0, 1 + int(id % {indicators})) AS slots",
+            "array(1D + id % 1000, 1D) AS feature_values",
+        )
+        with TrainingSet(examples) as data, Booster(data, [Fit(Settings(1, 1))]) as booster:
+            booster.boost(1)
+            assert len(data.bins) == 64 + indicators
+            found.append((data.bins.low[:64].tolist(), booster.forest(0).nodes))
+    assert found[0] == found[1]
+    assert found[0][1]["slot"].to_pylist() == [0, None, None]
+
+
+def test_close_values_each_get_a_bin(spark):
+    months = np.arange(202401, 202413).repeat(3)
+    matrix = np.column_stack([months, 1 + (months % 4) * 2.0**-52])
+    examples = examples_of(spark, matrix, 10 * (months > 202407))
+    assert Bins.fit(examples).slot.tolist() == [0] * 12 + [1] * 4
+    assert train(examples, Settings(1, 1)).nodes["threshold"][0].as_py() == 202407.5
+
+
+@pytest.mark.parametrize("max_bins", [64, None], ids=["binned", "exact"])
+@pytest.mark.parametrize("outlier", [1e17, 1e150])
+def test_one_huge_label_costs_the_others_no_precision(spark, sample, outlier, max_bins):
+    matrix, labels = np.vstack([sample[0], np.full(7, 99.0)]), np.append(sample[1], outlier)
+    forest = train(examples_of(spark, matrix, labels), PENALISED, max_bins=max_bins)
+    expected = brute_force_regression(matrix, labels, PENALISED)
+    assert predictions_of(forest, matrix)[0] == pytest.approx(expected, rel=1e-12, abs=1e-12)
+
+
+@pytest.mark.parametrize("rows", [10, 10**11, 10**15])
+def test_more_rows_add_limbs_and_lose_no_digit(rows):
+    limbs = Limbs.needed(120, 0, blocks.BLOCK_ROWS, rows)
+    gradients = np.array([2.0**119, -(2.0**53) + 1, 3.0, -(2.0**119), 2.0**53 - 1])
+    parts = limbs.split([gradients]).astype(np.int64)
+    assert int(abs(parts).max()) * rows < 2**63
+    assert limbs.join(np.append(parts.sum(axis=1), 5)[:, None]) == ([3], [5])
+
+
+@pytest.mark.parametrize("max_bins", [64, None], ids=["binned", "exact"])
+def test_each_tree_learns_from_its_own_draw_of_rows(spark, sample, max_bins):
+    matrix, labels = sample
+    examples = examples_of(spark, matrix, labels).withColumnRenamed("id", "row_key")
+    keys = examples.selectExpr("xxhash64(row_key)").toArrow()[0].to_numpy()
+    settings = Settings(3, 0, learning_rate=1, reg_lambda=0, base_score=0, subsample=0.5, seed=9)
+    nodes = train(examples.repartition(3), settings, max_bins=max_bins).nodes
+    draws = [state.drawn(keys, 0.5, 9, step) for step in range(3)]
+    assert nodes["cover"].to_pylist() == [draw.sum() for draw in draws]
+    assert np.cumsum(nodes["leaf_value"]) == pytest.approx([labels[draw].mean() for draw in draws])
+    assert 55 < (draws[0] != draws[1]).sum() < 95
+    assert 55 < (draws[0] != state.drawn(keys, 0.5, 10, 0)).sum() < 95
+
+
+def test_features_are_cached_once_beside_the_margins(spark, monkeypatch):
+    monkeypatch.setattr(state, "_CACHE_COST_PER_TASK", 0)
+    monkeypatch.setattr(state, "_CACHE_COST_PER_ROW", 0)
+
+    def cached_bytes():
+        return sum(info.memSize() for info in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+
+    examples = spark.range(20_000).selectExpr(
+        "sin(id) AS label",
+        "sequence(0, 99) AS slots",
+        "transform(sequence(2, 101), n -> 1D + id % n) AS feature_values",
     )
-    assert Bins.fit(examples) is None
-    nodes = train(examples, Settings(n_trees=1, max_depth=1)).nodes
-    assert nodes["slot"].to_pylist() == [90_000, None, None]
-    assert nodes["cover"].to_pylist() == [150_000, 100_000, 50_000]
+    with TrainingSet(examples) as data, Booster(data, [Fit(PENALISED)]) as booster:
+        features = cached_bytes()
+        booster.boost(3)
+        assert 0 < cached_bytes() - features < 2.2 * 8 * data.count < features / 10
 
 
 def test_bins_are_few_and_even_for_continuous_values(spark):
