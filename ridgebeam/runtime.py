@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from ridgebeam.sources import files
 
 BROADCAST_ROWS = 200_000
+_SALTS = 4096
 # File scans don't cut their input finer than this.
 _SMALL_BYTES_PER_CORE = 4 * 2**20
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -118,6 +119,21 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, count: int, keys: list[str], spread_by: str, how: str
+) -> DataFrame:
+    """Join a narrow table of ``count`` rows, one per key, however often ``rows`` repeat a key.
+
+    Beyond the broadcast limit, rows are salted by the expression ``spread_by``, and each row of the
+    table is copied to just the salts that ask for it.
+    """
+    if count <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), keys, how)
+    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {_SALTS})"))
+    copies = salted.select(*keys, "_salt").distinct().join(table, keys)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of fitted statistics or model parts, sent to the JVM in one Arrow batch."""
     schema = StructType.fromDDL(ddl)

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgebeam.functions import sql, text
-from ridgebeam.operators.ranking import with_row_numbers
-from ridgebeam.runtime import broadcast_if_small, checkpointed, spread, tune_for_wide_rows
+from ridgebeam.runtime import look_up, spread, tune_for_wide_rows
 from ridgebeam.sources.store import Store
 
 LINES_SCHEMA = (
     "line_id bigint, file_name string, line_no int, line_text string, landed_at timestamp_ntz"
 )
 LINE_NO_BITS = 31
+_LEAST_BLOCKS = "spark.sql.files.minPartitionNum"
 _FILE_COLUMNS = (
     "_metadata.file_path AS file_name",
     "_metadata.file_block_start AS block_start",
@@ -28,8 +32,18 @@ _FILE_COLUMNS = (
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, or of all files in a folder."""
+    return read_each(spark, path)[0]
+
+
+def read_each(spark: SparkSession, *paths: str) -> list[DataFrame]:
+    """The lines under each of several paths, with ids that are unique across all of them."""
     tune_for_wide_rows(spark)
-    return number_lines(spark.read.text(path).selectExpr(*_FILE_COLUMNS))[0]
+    tables, files_before = [], 0
+    for path in paths:
+        lines, count = number_lines(spark.read.text(path).selectExpr(*_FILE_COLUMNS), files_before)
+        tables.append(lines)
+        files_before += count
+    return tables
 
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -42,29 +56,47 @@ def stream_text(spark: SparkSession, folder: str, files_per_batch: int = 1000) -
 def number_lines(scanned: DataFrame, first_file_no: int = 0) -> tuple[DataFrame, int]:
     """Give freshly scanned lines ``line_no`` and ``line_id``; also return the number of files.
 
-    A large file is read in blocks by many tasks, so lines are numbered within their block and
-    shifted by the sizes of the blocks before it. Ids depend only on file names and contents.
+    A large file is read in blocks by many tasks. One pass counts the lines of each block; later
+    scans number the lines as they go by, so the text is never copied or shuffled. Tasks share 16
+    bytes per block, far less than the scan's own plan holds. Ids depend only on file names and
+    contents, and the files must not change while the lines are in use.
     """
-    placed = scanned.withColumn("place", F.monotonically_increasing_id())
-    placed = Store.scratch(scanned.sparkSession, "lines").write("lines", placed)
-    distinct_names = placed.select("file_name").distinct()
-    names, n_files = with_row_numbers(distinct_names, ["file_name"], "file_no")
-    before = "sum(size) OVER (PARTITION BY file_name ORDER BY block_start) - size"
-    blocks = checkpointed(
-        placed.groupBy("file_name", "block_start")
-        .agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
-        .selectExpr("file_name", "block_start", f"{before} - first_place AS shift")
-        .join(names, "file_name")
-    )
-    lines = placed.join(broadcast_if_small(blocks, blocks.count()), ["file_name", "block_start"])
-    numbered = lines.selectExpr(
-        f"shiftleft(file_no + {first_file_no}, {LINE_NO_BITS}) + place + shift AS line_id",
+    spark = scanned.sparkSession
+    if spark.conf.get(_LEAST_BLOCKS, None) is None:
+        # Otherwise Spark would cut the files differently once executors come or go.
+        spark.conf.set(_LEAST_BLOCKS, spark.sparkContext.defaultParallelism)
+    block = F.xxhash64("file_name", "block_start")
+    blocks = scanned.groupBy("file_name", "block_start").count().withColumn("key", block).toArrow()
+    blocks = blocks.sort_by([("file_name", "ascending"), ("block_start", "ascending")])
+    file_no = blocks["file_name"].combine_chunks().dictionary_encode().indices.to_numpy()
+    keys, sizes = blocks["key"].to_numpy(), blocks["count"].to_numpy()
+    before = np.cumsum(sizes) - sizes
+    first_ids = (file_no.astype(np.int64) + first_file_no) << LINE_NO_BITS
+    first_ids += before - before[np.searchsorted(file_no, file_no)]
+    starts = spark.sparkContext.broadcast((np.sort(keys), first_ids[np.argsort(keys)]))
+
+    @F.arrow_udf("long")
+    def line_id(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        (known, first), passed = starts.value, {}
+        for batch in batches:
+            own, ids = batch.to_numpy(), np.arange(len(batch))
+            for start, end in pairwise([0, *np.flatnonzero(own[1:] != own[:-1]) + 1, len(own)]):
+                place = np.searchsorted(known, own[start]) % len(known)
+                if known[place] != own[start]:
+                    raise ValueError("the files or their blocks changed since they were counted")
+                ids[start:end] += first[place] + passed.get(place, 0) - start
+                passed[place] = passed.get(place, 0) + end - start
+            yield pa.array(ids)
+
+    # As a nondeterministic function it sees every line: no filter is moved ahead of it.
+    numbered = scanned.withColumn("line_id", line_id.asNondeterministic()(block)).selectExpr(
+        "line_id",
         "file_name",
-        "CAST(place + shift AS int) AS line_no",
+        f"int(line_id & {2**LINE_NO_BITS - 1}) AS line_no",
         "line_text",
         "landed_at",
     )
-    return numbered, n_files
+    return numbered, int(file_no.max(initial=-1)) + 1
 
 
 def fingerprint(lines: DataFrame) -> list[int | None]:
@@ -85,9 +117,10 @@ def header_of(lines: DataFrame) -> Header:
     """The usual header; without files, one with no fields."""
     line_text, fields, n_others = (
         lines.where("line_no = 0")
-        .groupBy("line_text")
+        .selectExpr("line_id", f"{sql.once('line_text')} AS header")
+        .groupBy("header")
         .agg(F.count("*").alias("n"), F.min("line_id").alias("first_id"))
-        .selectExpr("min_by(line_text, (-n, first_id)) AS usual", "sum(n) - max(n) AS n_others")
+        .selectExpr("min_by(header, (-n, first_id)) AS usual", "sum(n) - max(n) AS n_others")
         .selectExpr("usual", text.csv_fields("usual"), "n_others")
         .first()
     )
@@ -105,11 +138,12 @@ def data_lines(lines: DataFrame, header: Header) -> DataFrame:
         return data.withColumns({"usual_header": F.lit(True), "repeats_header": is_usual})
     digest = F.sha2("line_text", 256)
     others = lines.where("line_no = 0").where(~is_usual).groupBy("file_name")
-    others = broadcast_if_small(others.agg(F.min(digest).alias("_header")), header.n_others)
+    others = others.agg(F.min(digest).alias("_header"))
     usual = F.col("_header").isNull()
     repeats = F.when(usual, is_usual).otherwise(digest == F.col("_header"))
     flags = {"usual_header": usual, "repeats_header": repeats}
-    return data.join(others, "file_name", "left").withColumns(flags).drop("_header")
+    marked = look_up(data, others, header.n_others, ["file_name"], "line_no", "left")
+    return marked.withColumns(flags).drop("_header")
 
 
 def with_fields(lines: DataFrame, count: int) -> DataFrame:

@@ -6,6 +6,7 @@ import csv
 import gzip
 import io
 import itertools
+import re
 import sys
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from ridgebeam.roles import Roles
 from ridgebeam.runtime import small_table
 from ridgebeam.sources import feature_csv, sales_csv, sparse_text
 from ridgebeam.sources.feature_csv import FeatureFiles
-from ridgebeam.sources.lines import read_lines
+from ridgebeam.sources.lines import read_each, read_lines
 from tests.support import assert_same_rows, line_table, plan_of
 
 LAYOUT = sales_csv.Layout(
@@ -240,3 +241,23 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configu
         *enumerate(texts),
     ]
     assert len({line.line_id for line in lines}) == 1002
+
+
+def test_numbering_neither_copies_nor_shuffles_the_text(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr("ridgebeam.runtime.BROADCAST_ROWS", 0)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    for name in "ab":
+        (tmp_path / name).write_text("\n".join(f"{name}{no}" for no in range(30)))
+    first, second = read_each(spark, str(tmp_path), str(tmp_path / "b"))
+    assert "FileScan text" in plan_of(first) and not re.search("Exchange|Join", plan_of(first))
+    assert_same_rows(first.where("line_no = 22").select("line_text"), [("a22",), ("b22",)])
+    assert first.where("line_text = 'b9'").first().line_no == 9
+    assert first.union(second).select("line_id").distinct().count() == 90
+
+
+def test_a_large_file_with_an_odd_header_is_no_single_join_key(spark, monkeypatch):
+    monkeypatch.setattr("ridgebeam.runtime.BROADCAST_ROWS", 0)
+    usual = line_table(spark, [",a,y", "0,1,2"])
+    parsed = FeatureFiles.of(usual.union(line_table(spark, [",b,y"] + ["0,1,2"] * 50, 1))).parse()
+    assert_same_rows(parsed.groupBy("reason").count(), [(None, 1), ("header", 50)])
+    assert re.search(r"Join \[file_name#\d+, _salt", plan_of(parsed))
