@@ -60,5 +60,16 @@ def scaled(value: str, low: float, high: float) -> str:
     return f"(({finite_or_zero(value)} * {factor} - {offset}) / {span})"
 
 
+def powered(value: str, power: float) -> str:
+    """The Box-Cox transform of the zero-filled value plus 1: finite, or null outside its domain."""
+    log, exponent = f"log1p({finite_or_zero(value)})", sql.double(power)
+    result = f"expm1({exponent} * {log}) / {exponent}" if power else log
+    return f"IF({in_power_domain(value)}, {clamped(result)}, NULL)"
+
+
+def in_power_domain(value: str) -> str:
+    return f"({finite_or_zero(value)} > -1)"
+
+
 def month_start(timestamp: str) -> str:
     return f"trunc(CAST({timestamp} AS date), 'month')"

@@ -17,7 +17,9 @@ _FEATURE_TYPES = {
     "category": "string",
     "min_value": "double",
     "max_value": "double",
+    "power": "double",
 }
+FEATURES_SCHEMA = ", ".join(["model_id bigint", *map(" ".join, _FEATURE_TYPES.items())])
 
 
 @dataclass(frozen=True)
@@ -25,8 +27,8 @@ class Model:
     """``features`` has one row per ``slot``, with its ``feature_name``.
 
     For a model fitted on a table it also has ``source_column``, and ``category`` or ``min_value``
-    and ``max_value``: all that is needed to score other tables. A model fitted on ready-made
-    vectors lacks these and scores only vectors.
+    and ``max_value`` or a Box-Cox ``power``: all that is needed to score other tables. A model
+    fitted on ready-made vectors lacks these and scores only vectors.
     """
 
     settings: Settings
@@ -43,6 +45,12 @@ class Model:
             raise ValueError("the model doesn't say how its slots derive from columns")
         return sorted(described, key=lambda feature: feature.slot)
 
+    def powered_columns(self) -> list[str]:
+        """The source columns that enter the model through a Box-Cox transform."""
+        if "power" not in self.features.columns:
+            return []
+        return [feature.source_column for feature in self.features.dropna(subset="power").collect()]
+
     def feature_table(self) -> DataFrame:
         """The features as rows of ``model_features``."""
         present = self.features.columns

@@ -1,4 +1,4 @@
-"""Min-max scaling and one-hot encoding into sparse feature vectors.
+"""Min-max scaling or Box-Cox powers, and one-hot encoding, into sparse feature vectors.
 
 A feature's *slot* is its place in the vector: numeric columns first, then one indicator per level,
 with columns in role order and levels by code point. A vector is two parallel arrays, ``slots``
@@ -7,16 +7,16 @@ with columns in role order and levels by code point. A vector is two parallel ar
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ridgebeam.functions import sql, values
-from ridgebeam.operators.columns import replace_columns, unpivot, unpivot_levels, unpivot_numbers
+from ridgebeam.operators.columns import replace_columns, unpivot, unpivot_levels
 from ridgebeam.operators.ranking import with_row_numbers
 from ridgebeam.roles import Roles, require_columns
-from ridgebeam.runtime import broadcast_if_small, small_table
+from ridgebeam.runtime import look_up, small_table
 
 # This many of the most frequent levels are looked up inside the plan; the rest by a join.
 INLINE_LEVELS = 5_000
@@ -33,14 +33,16 @@ def level_counts(rows: DataFrame, roles: Roles) -> DataFrame:
 
 def number_ranges(rows: DataFrame, roles: Roles) -> DataFrame:
     """``row_count``, ``min_value`` and ``max_value`` per numeric ``column_no``, after filling."""
+    filled = [values.finite_or_zero(sql.quoted(name)) for name in roles.numeric]
+    spans = sql.array(
+        (f"struct(min({value}), max({value}))" for value in filled),
+        "struct<min_value: double, max_value: double>",
+    )
     return (
-        unpivot_numbers(rows, roles)
-        .groupBy("column_no")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
+        rows.selectExpr("count(*) AS row_count", f"{spans} AS spans")
+        .where("row_count > 0")
+        .selectExpr("row_count", "posexplode(spans) AS (column_no, span)")
+        .select("column_no", "row_count", "span.*")
     )
 
 
@@ -84,7 +86,8 @@ class Encoder:
 
     ``feature_map`` has one row per slot and stays a table however many levels there are.
     ``frequent`` holds the slots of only the most frequent levels. Those are encoded by a
-    projection, so ordinary tables need no shuffle and a hot level never becomes a join key.
+    projection, so ordinary tables need no shuffle. Columns with one of the ``powers`` get their
+    Box-Cox transform instead of being scaled.
     """
 
     roles: Roles
@@ -92,6 +95,7 @@ class Encoder:
     width: int
     ranges: Ranges
     frequent: list[Row]
+    powers: dict[str, float] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, rows: DataFrame, roles: Roles, inline_levels: int = INLINE_LEVELS) -> Encoder:
@@ -117,7 +121,8 @@ class Encoder:
         ranges = dict.fromkeys(roles.numeric, (0.0, 0.0))
         for row in head[: len(roles.numeric)]:
             ranges[row.source_column] = (row.min_value, row.max_value)
-        return cls(roles, feature_map, width, ranges, head[len(roles.numeric) :])
+        powers = {row.source_column: row.power for row in head if has_power(row)}
+        return cls(roles, feature_map, width, ranges, head[len(roles.numeric) :], powers)
 
     def keyed_by(self, key: str) -> Encoder:
         """The same encoder for a table with another key column."""
@@ -132,6 +137,15 @@ class Encoder:
         ranges = dict.fromkeys(self.ranges, (0.0, 1.0))
         return replace(self, feature_map=self.feature_map.withColumns(identity), ranges=ranges)
 
+    def with_powers(self, fitted: DataFrame) -> Encoder:
+        """An encoder that applies the powers of a Box-Cox fit, and only fills other numbers."""
+        powers = dict(fitted.select("source_column", "fitted_lambda").dropna().collect())
+        entries = ", ".join(f"{sql.text(name)}, {sql.double(p)}" for name, p in powers.items())
+        power = F.expr(f"CAST(map({entries}) AS map<string, double>)[source_column]")
+        plain = self.unscaled()
+        described = plain.feature_map.withColumn("power", power)
+        return replace(plain, feature_map=described, powers=powers)
+
     def features(self) -> DataFrame:
         """The slots with their names, in the layout in which models keep their inputs."""
         return self.feature_map.selectExpr(
@@ -141,6 +155,7 @@ class Encoder:
             "category",
             "min_value",
             "max_value",
+            *["power"] * bool(self.powers),
         )
 
     def one_hot(self, rows: DataFrame) -> DataFrame:
@@ -156,7 +171,7 @@ class Encoder:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``slots`` and ``feature_values``. An unseen level sets no indicator."""
         require_columns(rows, self.roles.features)
-        scaled = (values.scaled(sql.quoted(name), *span) for name, span in self.ranges.items())
+        scaled = map(self._number, self.ranges)
         lookups = (f"coalesce({lookup}, -1)" for lookup in self._lookups())
         parts = rows.selectExpr(
             "*",
@@ -178,6 +193,12 @@ class Encoder:
             f"concat(array_remove(_numbers, 0D), {ones}) AS feature_values",
         )
 
+    def _number(self, name: str) -> str:
+        if name not in self.powers:
+            return values.scaled(sql.quoted(name), *self.ranges[name])
+        refusal = f"raise_error({sql.text(f'{name} must exceed -1 for its power transform')})"
+        return f"coalesce({values.powered(sql.quoted(name), self.powers[name])}, {refusal})"
+
     def _has_rare_levels(self) -> bool:
         return self.width > len(self.ranges) + len(self.frequent)
 
@@ -203,6 +224,10 @@ class Encoder:
     def _join_rare(self, cells: DataFrame, how: str) -> DataFrame:
         levels = self.feature_map.select("source_column", "category", "slot")
         unresolved = cells.where("slot IS NULL").drop("slot")
-        return unresolved.join(
-            broadcast_if_small(levels, self.width), ["source_column", "category"], how
-        )
+        keys = ["source_column", "category"]
+        return look_up(unresolved, levels, self.width, keys, sql.quoted(self.roles.key), how)
+
+
+def has_power(feature: Row) -> bool:
+    """Whether a row of a feature table stands for a Box-Cox transformed column."""
+    return "power" in feature and feature.power is not None

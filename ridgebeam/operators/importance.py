@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from ridgebeam.functions import sql
 
-# The kinds of importance, as aggregates over the split nodes of a slot.
+# The kinds of importance, as aggregates over the split nodes of a slot. A split whose gain is null
+# counts with the mean of the slot's known gains, and as 0 if there are none.
 KINDS = {
     "weight": "double(count(*))",
-    "gain": "avg(gain)",
+    "gain": "coalesce(avg(gain), 0D)",
     "cover": "avg(cover)",
-    "total_gain": "sum(gain)",
+    "total_gain": "coalesce(sum(gain) * try_divide(count(*), count(gain)), 0D)",
     "total_cover": "sum(cover)",
 }
 _SLOT = ["model_id", "slot"]

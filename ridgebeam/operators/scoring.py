@@ -7,6 +7,7 @@ what the JVM compiles.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
@@ -16,10 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ridgebeam.boosting import shapley
 from ridgebeam.boosting.forest import Forest
 from ridgebeam.boosting.objectives import SquaredError
 from ridgebeam.functions import sql, values
 from ridgebeam.model import Model
+from ridgebeam.operators.encoding import has_power
 from ridgebeam.operators.vectors import dense_features
 from ridgebeam.roles import require_columns
 from ridgebeam.runtime import broadcast_if_small, ship_library, small_table
@@ -29,8 +32,60 @@ Evaluation = Callable[[Forest, np.ndarray], np.ndarray]
 
 
 def predict(rows: DataFrame, model: Model, name: str = "prediction") -> DataFrame:
-    """Add a regression's prediction, or a classifier's array of probabilities, to raw rows."""
-    return rows.withColumn(name, _unwrapped(_evaluate(rows, [model], Forest.predict), model.forest))
+    """Add a regression's prediction, or a classifier's array of probabilities, to raw rows.
+
+    It is null for a row outside the domain of one of the model's power transforms.
+    """
+    result = _unwrapped(_evaluate(rows, [model], Forest.predict), model.forest)
+    if powered := model.powered_columns():
+        require_columns(rows, powered)
+        inside = " AND ".join(values.in_power_domain(sql.quoted(column)) for column in powered)
+        result = F.when(F.expr(inside), result)
+    return rows.withColumn(name, result)
+
+
+def predict_with_own(rows: DataFrame, models: Sequence[Model], choice: str) -> DataFrame:
+    """Add the ``prediction`` of the one regression whose place is in each row's ``choice``."""
+    forests, used, inputs = _prepared(rows, models)
+
+    @F.arrow_udf("double")
+    def score(*batch: pa.Array) -> pa.Array:
+        *columns, chosen = batch
+        result = np.full(len(chosen), np.nan)
+        for place, (forest, features) in enumerate(zip(forests, used)):
+            own = np.flatnonzero(chosen.to_numpy() == place)
+            [matrix] = inputs.matrices([column.take(own) for column in columns], [features])
+            result[own] = forest.predict(matrix)[0]
+        return pa.array(result)
+
+    return rows.withColumn("prediction", score(*inputs.columns(), choice))
+
+
+def explain(rows: DataFrame, model: Model, *keep: str) -> DataFrame:
+    """One row per row and ``source_column`` that a regression splits on, with its ``contribution``.
+
+    That is the column's exact Shapley value, all its slots acting as one player. A row's
+    contributions add up to its ``prediction`` minus the ``baseline``, the cover-weighted mean.
+    """
+    sources = [feature.source_column for feature in model.split_features()]
+    names = sorted(set(sources))
+    players = [names.index(source) for source in sources]
+
+    def explained(forest: Forest, matrix: np.ndarray) -> np.ndarray:
+        return np.vstack((forest.predict(matrix), shapley.shapley_values(forest, players, matrix)))
+
+    return (
+        rows.select(*keep, _evaluate(rows, [model], explained).alias("_results"))
+        .selectExpr(*keep, "_results[0] AS prediction", "posexplode_outer(_results) AS (_no, _own)")
+        .where("_no > 0")
+        .selectExpr(
+            *keep,
+            f"{sql.name_at(names, '_no - 1')} AS source_column",
+            "_own AS contribution",
+            f"{sql.double(shapley.baseline(model.forest))} AS baseline",
+            "prediction",
+        )
+    )
 
 
 def predict_vectors(vectors: DataFrame, forest: Forest, name: str = "prediction") -> DataFrame:
@@ -103,21 +158,48 @@ def node_traffic(rows: DataFrame, model: Model, label: str) -> DataFrame:
 
 
 def with_slot_values(rows: DataFrame, features: DataFrame, name: str) -> DataFrame:
-    """Add a dense array with the values of some of a model's ``features``, by rising slot."""
+    """Add a dense array with the values of some of a model's ``features``, by rising slot.
+
+    Numeric columns have an expression each, and the indicators share one constant list, so the
+    plan doesn't grow with the number of levels. A slot without a level or a range is 0.
+    """
     chosen = dense_features(features)
     require_columns(rows, {feature.source_column for feature in chosen})
-    return rows.withColumn(name, F.expr(sql.array(map(_slot_value, chosen), "double")))
-
-
-def _slot_value(feature: Row) -> str:
+    numbers, columns, cells = [], {}, []
+    for feature in chosen:
+        if feature.category is None:
+            cells.append({"place": len(numbers)})
+            numbers.append(_number(feature))
+        else:
+            place = columns.setdefault(feature.source_column, len(columns))
+            cells.append({"place": place, "level": feature.category})
+    levels = sql.array((values.level(sql.quoted(column)) for column in columns), "string")
+    own = F.expr(f"array(struct({sql.array(numbers, 'double')} AS numbers, {levels} AS levels))")
+    listed = F.from_json(F.lit(json.dumps(cells)), "array<struct<place: int, level: string>>")
+
+    def value(row: Column, cell: Column) -> Column:
+        indicator = (row.levels[cell.place] == cell.level).cast("double")
+        return F.when(cell.level.isNull(), row.numbers[cell.place]).otherwise(indicator)
+
+    dense = F.transform(own, lambda row: F.transform(listed, lambda cell: value(row, cell)))
+    return rows.withColumn(name, dense[0])
+
+
+def _number(feature: Row) -> str:
     column = sql.quoted(feature.source_column)
-    if feature.category is not None:
-        return f"CAST({values.level(column)} = {sql.text(feature.category)} AS double)"
+    if has_power(feature):
+        return values.powered(column, feature.power)
     if not _has_range(feature):
         return "0D"
     return values.scaled(column, feature.min_value, feature.max_value)
 
 
+def _unscaled(feature: Row) -> str:
+    if has_power(feature):
+        return f"coalesce({_number(feature)}, 0D)"
+    return values.finite_or_zero(sql.quoted(feature.source_column))
+
+
 class _Inputs:
     """Builds the input matrices of models from the raw columns that their trees use.
 
@@ -126,19 +208,18 @@ class _Inputs:
 
     def __init__(self, features: Iterable[Row]) -> None:
         self.levels: dict[str, dict[str, int]] = {}
-        self.numbers: list[str] = []
+        self.numbers: dict[str, str] = {}
         for feature in features:
             if feature.category is not None:
                 codes = self.levels.setdefault(feature.source_column, {})
                 codes.setdefault(feature.category, len(codes))
-            elif _has_range(feature) and feature.source_column not in self.numbers:
-                self.numbers.append(feature.source_column)
+            elif _has_range(feature):
+                self.numbers[_unscaled(feature)] = feature.source_column
 
     def columns(self) -> list[Column]:
         """The arguments to pass. Models without splits still need one, to count the rows."""
-        numbers = [values.finite_or_zero(sql.quoted(name)) for name in self.numbers]
         levels = [values.level(sql.quoted(name)) for name in self.levels]
-        return [F.expr(column) for column in numbers + levels or ["0"]]
+        return [F.expr(column) for column in [*self.numbers, *levels] or ["0"]]
 
     def matrices(self, batch: Sequence[pa.Array], used: list[list[Row]]) -> Iterator[np.ndarray]:
         """Per list of features, their values for one batch of the arguments."""
@@ -155,7 +236,7 @@ class _Inputs:
                     row[:] = codes[name] == self.levels[name][feature.category]
                 elif _has_range(feature):
                     factor, offset, span = values.scaling(feature.min_value, feature.max_value)
-                    row[:] = (numbers[name] * factor - offset) / span
+                    row[:] = (numbers[_unscaled(feature)] * factor - offset) / span
                 else:
                     row[:] = np.nan
             yield matrix
@@ -165,15 +246,22 @@ def _has_range(feature: Row) -> bool:
     return feature.min_value is not None and feature.max_value is not None
 
 
+def _prepared(
+    rows: DataFrame, models: Sequence[Model]
+) -> tuple[list[Forest], list[list[Row]], _Inputs]:
+    """What tasks need to score: each model's trees and the features they use, and all inputs."""
+    ship_library(rows.sparkSession)
+    used = [model.split_features() for model in models]
+    inputs = _Inputs(chain.from_iterable(used))
+    require_columns(rows, [*inputs.numbers.values(), *inputs.levels])
+    return [model.forest for model in models], used, inputs
+
+
 def _evaluate(
     rows: DataFrame, models: Sequence[Model], evaluation: Evaluation, result_type: str = "double"
 ) -> Column:
     """An array of all models' results for each raw row."""
-    ship_library(rows.sparkSession)
-    forests = [model.forest for model in models]
-    used = [model.split_features() for model in models]
-    inputs = _Inputs(chain.from_iterable(used))
-    require_columns(rows, [*inputs.numbers, *inputs.levels])
+    forests, used, inputs = _prepared(rows, models)
 
     @F.arrow_udf(f"array<{result_type}>")
     def score(*batch: pa.Array) -> pa.Array:

@@ -7,6 +7,7 @@ so the table itself is never shuffled or sorted.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
 from math import ceil
@@ -20,11 +21,31 @@ from ridgebeam.operators.ranking import extent_of, values_at_ranks, with_row_num
 
 TEST_SHARE = 0.2
 SEED = 42
+N_FOLDS = 3
 IS_TRAIN = "split_name = 'train'"
 IS_TEST = "split_name = 'test'"
 _STABLE_BUCKETS = 10_000
 
 
+@dataclass(frozen=True)
+class Validation:
+    """How a job holds out rows for testing, and into how many folds it cuts the others."""
+
+    test_share: float = TEST_SHARE
+    seed: int = SEED
+    n_folds: int = N_FOLDS
+
+    def __post_init__(self) -> None:
+        if not 0 < self.test_share < 1 or self.n_folds < 2:
+            raise ValueError("test_share must lie between 0 and 1, and n_folds be at least 2")
+
+    def split(self, rows: DataFrame, key: str) -> DataFrame:
+        return exact_split(rows, key, self.test_share, self.seed)
+
+    def folds(self, rows: DataFrame, key: str) -> DataFrame:
+        return random_folds(rows, key, self.n_folds, self.seed)
+
+
 def exact_split(
     rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:

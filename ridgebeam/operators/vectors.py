@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from ridgebeam.functions import sql
 from ridgebeam.runtime import broadcast_if_small
 
-MAX_DENSE_WIDTH = 100_000
-
 
 def dense_features(features: DataFrame) -> list[Row]:
-    """The rows of a feature table by rising ``slot``, for outputs that spell out every slot."""
-    listed = features.limit(MAX_DENSE_WIDTH + 1).collect()
-    if len(listed) > MAX_DENSE_WIDTH:
-        raise ValueError(f"more than {MAX_DENSE_WIDTH} features; keep the vectors sparse")
-    return sorted(listed, key=lambda feature: feature.slot)
+    """The rows of a feature table by rising ``slot``, for outputs that spell out every slot.
+
+    The list is as long as one row of such an output, whatever the number of rows.
+    """
+    return sorted(features.collect(), key=lambda feature: feature.slot)
 
 
 def as_columns(vectors: DataFrame, features: DataFrame, key: str, label: str) -> DataFrame:

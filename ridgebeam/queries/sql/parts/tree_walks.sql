@@ -10,7 +10,8 @@ visits AS (
     SELECT id, model_id, tree_no, CASE WHEN amount < threshold THEN left_no ELSE right_no END
     FROM visits
     JOIN nodes USING (model_id, tree_no, node_no)
-    JOIN slot_values USING (id, model_id, slot)
+    LEFT JOIN slot_values USING (id, model_id, slot)
+    WHERE coalesce(left_no, right_no) IS NOT NULL
 ),
 leaves AS (
     SELECT id, model_id, tree_no, coalesce(sum(leaf_value), 0) AS leaf_value

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, fields, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
 import pyarrow.compute as pc
@@ -13,20 +13,20 @@ from pyspark.sql import functions as F
 
 from ridgebeam.boosting.forest import Forest
 from ridgebeam.boosting.objectives import SQUARED_ERROR, CrossEntropy
-from ridgebeam.boosting.settings import Settings
-from ridgebeam.model import Model
+from ridgebeam.boosting.settings import SETTING_TYPES, Settings
+from ridgebeam.model import FEATURES_SCHEMA, Model
 from ridgebeam.runtime import small_table
 from ridgebeam.sources.store import Store
 from ridgebeam.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
-# Trees are sent to every task that scores, so their size is checked when they are loaded.
+# Jobs on all models load at most this many nodes at a time; a larger model is loaded by itself.
 MAX_LOADED_NODES = 2_000_000
 _TABLE_NAMES = ("saved_models", "model_features", "model_nodes")
 _MODELS_SCHEMA = ", ".join(
     ["model_id bigint", "model_name string", "saved_at timestamp_ntz", "n_classes int"]
-    + [f"{field.name} {'int' if field.type == 'int' else 'double'}" for field in fields(Settings)]
+    + [f"{name} {data_type}" for name, data_type in SETTING_TYPES.items()]
 )
 
 
@@ -40,7 +40,7 @@ def newest_record(saved_models: DataFrame) -> Row:
 def settings_of(record: Row) -> Settings:
     """The settings in a row of ``saved_models``; those that it lacks take their defaults."""
     stored = record.asDict()
-    names = [field.name for field in fields(Settings) if stored.get(field.name) is not None]
+    names = [name for name in SETTING_TYPES if stored.get(name) is not None]
     return Settings(**{name: stored[name] for name in names})
 
 
@@ -63,12 +63,16 @@ class ModelTables:
     def newest(self) -> Model:
         return self.load([newest_record(self.models)])[0]
 
+    def model(self, model_id: int) -> Model:
+        records = self.models.where(f"model_id = {model_id}").collect()
+        if not records:
+            raise LookupError(f"no model {model_id} has been saved")
+        return self.load(records)[0]
+
     def load(self, records: Sequence[Row]) -> list[Model]:
         """The models that some rows of ``saved_models`` describe."""
         wanted = F.col("model_id").isin([record.model_id for record in records])
-        nodes = self.nodes.where(wanted).limit(MAX_LOADED_NODES + 1).toArrow()
-        if nodes.num_rows > MAX_LOADED_NODES:
-            raise ValueError(f"these models have more than {MAX_LOADED_NODES} nodes together")
+        nodes = self.nodes.where(wanted).toArrow()
 
         def model_of(record: Row) -> Model:
             own = nodes.filter(pc.field("model_id") == record.model_id)
@@ -116,7 +120,7 @@ class ModelRegistry:
         )
         return ModelTables(
             spark.read.schema(_MODELS_SCHEMA).parquet(*models),
-            spark.read.parquet(*features),
+            spark.read.schema(FEATURES_SCHEMA).parquet(*features),
             spark.read.parquet(*nodes),
         )
 
@@ -126,14 +130,30 @@ class ModelRegistry:
             for name, rows in zip(_TABLE_NAMES, (tables.models, tables.features, tables.nodes)):
                 rows.write.parquet(f"{folder}/{name}.parquet")
 
+    def adopt(self, tables: ModelTables, model_id: int) -> None:
+        """Take in one model of other tables as it is, unless its id is here already."""
+        own = f"model_id = {model_id}"
+        if self.is_empty() or self.tables().models.where(own).isEmpty():
+            self.add(ModelTables(*(rows.where(own) for rows in vars(tables).values())))
+
+    def holds(self, name: str) -> bool:
+        named = F.col("model_name") == name
+        return not (self.is_empty() or self.tables().models.where(named).isEmpty())
+
     def save(self, model: Model, name: str, after: int = 0) -> Model:
-        """Save a model with its settings and encoders; return it under a new id above ``after``."""
-        taken = [] if self.is_empty() else self.tables().models.agg(F.max("model_id")).first()
-        model = replace(model, model_id=max([after, *taken]) + 1)
+        """Save a model with its settings and encoders; return it under a new id above ``after``.
+
+        It becomes the newest model, even if a clock that runs ahead has dated another.
+        """
+        ids, times = [after], [datetime.now(UTC).replace(tzinfo=None)]
+        if not self.is_empty():
+            latest = self.tables().models.agg(F.max("model_id"), F.max("saved_at")).first()
+            ids, times = [*ids, latest[0]], [*times, latest[1]]
+        model = replace(model, model_id=max(ids) + 1)
         record = (
             model.model_id,
             name,
-            datetime.now(UTC).replace(tzinfo=None),
+            max(times),
             getattr(model.forest.objective, "n_classes", None),
             *asdict(model.settings).values(),
         )
@@ -142,8 +162,4 @@ class ModelRegistry:
         return model
 
     def load(self, model_id: int) -> Model:
-        tables = self.tables()
-        records = tables.models.where(f"model_id = {model_id}").collect()
-        if not records:
-            raise LookupError(f"{self.store.path} holds no model {model_id}")
-        return tables.load(records)[0]
+        return self.tables().model(model_id)

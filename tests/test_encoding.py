@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 import sys
 
 import pytest
@@ -156,3 +157,12 @@ def test_roles_and_columns_are_checked(training):
         Roles("id", ("price",), (), "price")
     with pytest.raises(ValueError, match="lacks these columns: code, flat"):
         columns.select_by_role(training.drop("flat", "code"), ROLES)
+
+
+def test_a_common_unseen_level_is_no_single_join_key(training, later, monkeypatch):
+    encoder = Encoder.fit(training, ROLES, inline_levels=2)
+    expected = encoder.one_hot(later).toArrow(), encoder.encode(training).toArrow()
+    monkeypatch.setattr("ridgebeam.runtime.BROADCAST_ROWS", 0)
+    for salted, wanted in zip((encoder.one_hot(later), encoder.encode(training)), expected):
+        assert re.search(r"Join \[source_column#\d+, category#\d+, _salt", plan_of(salted))
+        assert_same_rows(salted, wanted)

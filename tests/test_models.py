@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import weakref
 from dataclasses import replace
+from functools import cache
+from itertools import permutations
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from ridgebeam.boosting import shapley
 from ridgebeam.boosting.forest import NODE_TABLE, Forest
 from ridgebeam.boosting.objectives import CrossEntropy
 from ridgebeam.boosting.settings import Settings
@@ -126,8 +131,9 @@ def test_models_are_loaded_in_groups_of_checked_size(model, store, monkeypatch):
     monkeypatch.setattr(models, "MAX_LOADED_NODES", 25)
     tables = registry.tables()
     assert [len(tables.load(group)) for group in tables.in_loadable_groups()] == [2, 1]
-    with pytest.raises(ValueError, match="more than 25 nodes"):
-        tables.load(tables.records())
+    monkeypatch.setattr(models, "MAX_LOADED_NODES", 5)
+    loaded = [one.forest for group in tables.in_loadable_groups() for one in tables.load(group)]
+    assert loaded == [model.forest] * 3
 
 
 def test_importance_is_mean_gain_not_total_gain(model):
@@ -173,3 +179,73 @@ def test_history_holds_each_run_once_even_after_a_failed_append(model, store):
     assert_same_rows(history.read().groupBy("run_no").count(), [(1, 4)])
     history.append({"first-run": failing, "second": shares})
     assert_same_rows(history.read().groupBy("run_no").count(), [(1, 4), (2, 4)])
+
+
+def damaged_tree(seed, depth):
+    """A full random tree on six slots, with a few fields nulled on purpose."""
+    random, nodes = Random(seed), []
+    for no in range(2 ** (depth + 1) - 1):
+        split = random.randrange(6), random.random(), 2 * no + 1, 2 * no + 2, None
+        fields = split if no < 2**depth - 1 else (None,) * 4 + (random.gauss(),)
+        holed = (None if no and random.random() < 0.03 else field for field in fields)
+        nodes.append((0, no, *holed, None, float(random.randrange(30) + (no == 0))))
+    return nodes
+
+
+@pytest.mark.parametrize("depth", [3, 5, 10])
+def test_descending_by_level_ends_where_following_each_row_does(depth):
+    nodes, values = damaged_tree(depth, depth), np.random.default_rng(0).random((6, 500))
+
+    def walk(row, no=0):
+        _, _, slot, threshold, left, right, leaf_value, *_ = nodes[no]
+        link = left if None not in (slot, threshold) and row[slot] < threshold else right
+        return (leaf_value or 0) if link is None else walk(row, link)
+
+    forest = forest_of(nodes)
+    assert forest.predict(values[forest.slots])[0].tolist() == [0.5 + walk(row) for row in values.T]
+
+
+@pytest.mark.parametrize("n_rows", [2, 40])
+def test_shapley_values_average_over_all_orders_of_the_players(n_rows):
+    nodes, values = damaged_tree(1, 7), np.random.default_rng(1).random((6, n_rows))
+    players = [0, 1, 1, 2, 3, 3]
+
+    @cache
+    def worth(row, known, no=0):
+        if no is None:
+            return 0
+        _, _, slot, threshold, left, right, leaf_value, _, cover = nodes[no]
+        if slot is None:
+            return worth(row, known, right) + (leaf_value or 0)
+        if players[slot] in known:
+            below = threshold is not None and values[slot, row] < threshold
+            return worth(row, known, left if below else right)
+        linked = (child for child in (left, right) if child and cover)
+        return sum(worth(row, known, child) * nodes[child][-1] / cover for child in linked)
+
+    expected = np.zeros((4, n_rows))
+    for order in permutations(range(4)):
+        for place, player in enumerate(order):
+            before, after = frozenset(order[:place]), frozenset(order[: place + 1])
+            expected[player] += [worth(row, after) - worth(row, before) for row in range(n_rows)]
+    forest = forest_of(nodes)
+    found = shapley.shapley_values(forest, players, values)
+    assert found == pytest.approx(expected / math.factorial(4))
+    assert shapley.baseline(forest) == pytest.approx(0.5 + worth(0, frozenset()))
+
+
+def test_each_row_is_scored_by_its_own_model_only(model, rows):
+    stump = replace(model, forest=forest_of(STUMP))
+    scored = scoring.predict_with_own(rows.selectExpr("*", "id % 2 AS own"), [model, stump], "own")
+    assert_same_rows(scored.select("id", "prediction"), [(1, 4.5), (2, 22.5), (3, 4.5), (4, 31.5)])
+    assert "Generate" not in plan_of(scored)
+
+
+def test_saved_powers_are_applied_and_bound_what_can_be_scored(spark, model, store):
+    squared = model.features.selectExpr("*", "IF(category IS NULL, 2D, NULL) AS power")
+    registry = ModelRegistry(store)
+    loaded = registry.load(registry.save(replace(model, features=squared), "powered").model_id)
+    rows = [(1, 5.0, 0.0), (2, 6.0, None), (3, 1e300, 0.0), (4, -1.0, 0.0), (5, 6.0, -3.0)]
+    table = small_table(spark, rows, "id int, x double, z double").selectExpr("*", "'a' AS k")
+    expected = [(1, 12.5), (2, 13.5), (3, 13.5), (4, None), (5, None)]
+    assert_same_rows(scoring.predict(table, loaded).select("id", "prediction"), expected)
