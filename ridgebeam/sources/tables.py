@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgebeam.runtime import tune_for_wide_rows
@@ -17,9 +19,16 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, ddl: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """A table as a feed under a declared schema, whose files are consumed as they arrive."""
+    return stream_files(spark, f"{folder}/{name}.parquet", ddl, files_per_batch)
+
+
+def stream_files(
+    spark: SparkSession, path: str, ddl: str, files_per_batch: int = 1000
+) -> DataFrame:
+    """Like :func:`stream_table`, for the Parquet file or folder at any path."""
     tune_for_wide_rows(spark)
-    path = f"{folder}/{name}.parquet"
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the plain path of a file.
-        path = f"{folder}/{{{name}.parquet}}"
+        folder, name = posixpath.split(path)
+        path = posixpath.join(folder, f"{{{name}}}")
     return spark.readStream.schema(ddl).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,12 @@ from ridgebeam.operators.encoding import Encoder, with_slots
 from ridgebeam.operators.profiling import missing_profile
 from ridgebeam.operators.scoring import predict
 from ridgebeam.sources.keyed_table import KeyedTable
+from ridgebeam.sources.models import ModelRegistry
 from ridgebeam.sources.store import Store
 from ridgebeam.streaming import runner
 
+logger = logging.getLogger(__name__)
+
 _REVISION = ["listing_id", "revision"]
 
 
@@ -29,6 +33,8 @@ class ListingPrices:
     store: Store
 
     def start(self, listings: DataFrame, model: Model, every: str | None = None) -> StreamingQuery:
+        """Start with ``model``, or resume with the model of the first start, whatever is given."""
+        model = self._first_model(model)
         scored = predict(listings, model).selectExpr(
             *_REVISION, f"{model.model_id}L AS model_id", "prediction"
         )
@@ -38,6 +44,15 @@ class ListingPrices:
     def read(self) -> DataFrame:
         return self._table().read()
 
+    def _first_model(self, offered: Model) -> Model:
+        registry = ModelRegistry(self.store.child("fixed"))
+        if registry.is_empty():
+            return registry.save(offered, "fixed", after=offered.model_id - 1)
+        first = registry.tables().newest()
+        if first.forest != offered.forest:
+            logger.warning("resuming with model %d; another needs a new folder", first.model_id)
+        return first
+
     def _table(self) -> KeyedTable:
         layout = "listing_id bigint, revision int, model_id bigint, prediction double"
         return KeyedTable(self.store, "prices", layout, ("listing_id",), ("revision", "model_id"))
