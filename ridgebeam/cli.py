@@ -21,19 +21,25 @@ from ridgebeam.boosting.settings import (
     Settings,
     expand_grid,
 )
-from ridgebeam.housing import SPARSE_WIDTH
-from ridgebeam.plans import modelling, preparation, training, tuning
+from ridgebeam.functions import sql
+from ridgebeam.housing import CLOSINGS_SCHEMA, ESTIMATES_SCHEMA, LISTINGS_SCHEMA, SPARSE_WIDTH
+from ridgebeam.operators import scoring
+from ridgebeam.operators.splitting import TEST_SHARE, Validation
+from ridgebeam.plans import modelling, preparation, promotion, training, tuning
 from ridgebeam.plans.history import ImportanceHistory
 from ridgebeam.plans.workflow import folder_to_model
 from ridgebeam.queries.catalog import QUERIES
 from ridgebeam.roles import Roles
 from ridgebeam.runtime import session_builder
 from ridgebeam.sources.feature_csv import FeatureFiles
-from ridgebeam.sources.lines import read_lines
+from ridgebeam.sources.lines import read_each, read_lines
 from ridgebeam.sources.models import ModelRegistry
 from ridgebeam.sources.sales_csv import SALES_LAYOUT, Layout
-from ridgebeam.sources.store import Store
+from ridgebeam.sources.store import OUTPUT_FOLDER, Store
+from ridgebeam.sources.tables import stream_files
+from ridgebeam.streaming import listings as feeds
 from ridgebeam.streaming.ingest import SalesIngest
+from ridgebeam.streaming.run_metrics import RunMetrics
 
 
 def workflow(
@@ -42,9 +48,10 @@ def workflow(
     output: str,
     layout: Layout = SALES_LAYOUT,
     grid: Grid = LEARNING_RATE_GRID,
+    validation: Validation = Validation(),
 ) -> DataFrame:
     """Go from raw sales files to a tuned, saved model. Run it again to resume."""
-    return folder_to_model(spark, sales_files, output, layout, grid)
+    return folder_to_model(spark, sales_files, output, layout, grid, validation)
 
 
 def prepare(
@@ -61,20 +68,29 @@ def reload(spark: SparkSession, feature_files: str, output: str) -> DataFrame:
 
 
 def tune(
-    spark: SparkSession, feature_files: str, output: str, history: str, grid: Grid = FULL_GRID
+    spark: SparkSession,
+    feature_files: str,
+    output: str,
+    history: str,
+    grid: Grid = FULL_GRID,
+    validation: Validation = Validation(),
 ) -> DataFrame:
     """Search a grid on exported feature files, and refit the best. Run it again to resume."""
     lines, log = read_lines(spark, feature_files), ImportanceHistory(Store(spark, history))
-    report = tuning.tune_and_evaluate(lines, Store(spark, output), log, grid)
+    report = tuning.tune_and_evaluate(lines, Store(spark, output), log, grid, validation)
     return report.orderBy(F.desc("mean_r2"), "candidate")
 
 
 def train(
-    spark: SparkSession, feature_files: str, output: str, settings: Settings = QUICK
+    spark: SparkSession,
+    feature_files: str,
+    output: str,
+    settings: Settings = QUICK,
+    validation: Validation = Validation(),
 ) -> DataFrame:
     """Fit on exported feature files and on their sparse export; measure and save both models."""
     store = Store(spark, output)
-    training.train_inspect_export(read_lines(spark, feature_files), store, settings)
+    training.train_inspect_export(read_lines(spark, feature_files), store, settings, validation)
     return store.read("test_metrics")
 
 
@@ -87,8 +103,10 @@ def train_sparse(
     settings: Settings = QUICK,
 ) -> DataFrame:
     """Fit on zero-based sparse text, save the model and predict the test files."""
-    train_lines = read_lines(spark, train_files).withColumn("split_name", F.lit("train"))
-    test_lines = read_lines(spark, test_files).withColumn("split_name", F.lit("test"))
+    train_lines, test_lines = (
+        lines.withColumn("split_name", F.lit(side))
+        for side, lines in zip(("train", "test"), read_each(spark, train_files, test_files))
+    )
     store = Store(spark, output)
     scored = training.fit_sparse_text(train_lines.union(test_lines), width, store, settings)
     return store.write("predictions", scored.select("file_name", "line_no", "label", "prediction"))
@@ -100,10 +118,12 @@ def fit(
     models: str,
     layout: Layout = SALES_LAYOUT,
     settings: Settings = QUICK,
+    box_cox: bool = False,
 ) -> DataFrame:
     """Fit on a Parquet table, and add the model with its encoders to a folder of models."""
     store = Store(spark, models)
-    modelling.fit_and_save(spark.read.parquet(table), layout.roles, settings, store)
+    job = modelling.fit_powered_and_save if box_cox else modelling.fit_and_save
+    job(spark.read.parquet(table), layout.roles, settings, store)
     return ModelRegistry(store).tables().models.orderBy(F.desc("model_id"))
 
 
@@ -122,6 +142,42 @@ def score(spark: SparkSession, table: str, models: str, output: str, keep: str =
     return modelling.load_and_score(rows, tables, Store(spark, output), *kept)
 
 
+def score_files(
+    spark: SparkSession,
+    models: str,
+    files: str,
+    file_format: str,
+    output: str,
+    width: int | None = None,
+    model_id: int | None = None,
+) -> DataFrame:
+    """Score feature files or sparse text with a model that was tuned or trained on either."""
+    return training.score_files(spark, models, files, file_format, output, width, model_id)
+
+
+def explain(spark: SparkSession, table: str, models: str, output: str, key: str) -> DataFrame:
+    """Say how much each column adds to the newest model's prediction for each row of a table."""
+    model = ModelRegistry(Store(spark, models)).tables().newest()
+    explained = scoring.explain(spark.read.parquet(table), model, sql.quoted(key))
+    return Store(spark, output).write("contributions", explained)
+
+
+def retrain(
+    spark: SparkSession,
+    homes: str,
+    listings: str,
+    closings: str,
+    models: str,
+    output: str,
+    test_share: float = TEST_SHARE,
+) -> DataFrame:
+    """Refit on sales and closed listings; add the model if it beats the newest on the last ones."""
+    registry, store = ModelRegistry(Store(spark, models)), Store(spark, output)
+    tables = map(spark.read.parquet, (homes, listings, closings))
+    promotion.retrain_and_promote(*tables, registry.tables(), store, registry, test_share)
+    return store.read("decision")
+
+
 def merge(
     spark: SparkSession, table: str, sales_files: str, output: str, layout: Layout = SALES_LAYOUT
 ) -> DataFrame:
@@ -144,9 +200,63 @@ def ingest(
     return job.quarantine()
 
 
-def query(spark: SparkSession, name: str, tables: str, save_to: str | None = None) -> DataFrame:
+def stream_prices(
+    spark: SparkSession, listings: str, models: str, output: str, every: str | None = None
+) -> DataFrame:
+    """Keep the prices of a listing feed current, by the model that was newest at the first run."""
+    job = feeds.ListingPrices(Store(spark, output))
+    model = ModelRegistry(Store(spark, models)).tables().newest()
+    job.start(stream_files(spark, listings, LISTINGS_SCHEMA), model, every).awaitTermination()
+    return job.read()
+
+
+def stream_missing(
+    spark: SparkSession, listings: str, output: str, every: str | None = None
+) -> DataFrame:
+    """Keep counting the missing values of a listing feed, per column and month."""
+    job = feeds.MissingValueWatch(Store(spark, output))
+    job.start(stream_files(spark, listings, LISTINGS_SCHEMA), every).awaitTermination()
+    return job.read()
+
+
+def stream_encoders(
+    spark: SparkSession, listings: str, output: str, every: str | None = None
+) -> DataFrame:
+    """Keep the levels and ranges of a listing feed current."""
+    job = feeds.EncoderStatistics(Store(spark, output))
+    job.start(stream_files(spark, listings, LISTINGS_SCHEMA), every).awaitTermination()
+    return job.read()
+
+
+def stream_closings(
+    spark: SparkSession, listings: str, closings: str, output: str, every: str | None = None
+) -> DataFrame:
+    """Keep pairing a listing feed with the closing prices that follow."""
+    job = feeds.ClosedListings(Store(spark, output))
+    features = stream_files(spark, listings, LISTINGS_SCHEMA)
+    job.start(features, stream_files(spark, closings, CLOSINGS_SCHEMA), every).awaitTermination()
+    return job.read().select("listing_id", "revision", "closing_id", "sale_price")
+
+
+def stream_metrics(
+    spark: SparkSession, estimates: str, homes: str, output: str, every: str | None = None
+) -> DataFrame:
+    """Keep each run's errors current while its predictions are being logged."""
+    job, feed = RunMetrics(Store(spark, output)), stream_files(spark, estimates, ESTIMATES_SCHEMA)
+    job.start(feed, spark.read.parquet(homes), every).awaitTermination()
+    return job.read()
+
+
+def query(
+    spark: SparkSession, name: str, tables: str, save_to: str | None = None, outputs: str = ""
+) -> DataFrame:
     """Run one of the ready-made queries on a folder of tables."""
-    result = QUERIES[name](spark, tables)
+    configured = spark.conf.get(OUTPUT_FOLDER, "")
+    spark.conf.set(OUTPUT_FOLDER, outputs or configured)
+    try:
+        result = QUERIES[name](spark, tables)
+    finally:
+        spark.conf.set(OUTPUT_FOLDER, configured)
     if save_to is None:
         return result
     result.write.parquet(save_to)
@@ -191,9 +301,17 @@ _COMMANDS = (
     train_sparse,
     fit,
     refit,
+    retrain,
     score,
+    score_files,
+    explain,
     merge,
     ingest,
+    stream_prices,
+    stream_missing,
+    stream_encoders,
+    stream_closings,
+    stream_metrics,
     query,
 )
 _OPTIONS = {
@@ -209,6 +327,18 @@ _OPTIONS = {
         "type": _explained(lambda argument: replace(QUICK, **_json(argument))),
         "help": 'JSON, or a JSON file, such as {"n_trees": 100, "learning_rate": 0.1}',
     },
+    "validation": {
+        "type": _explained(lambda argument: Validation(**_json(argument))),
+        "help": 'JSON, or a JSON file, such as {"test_share": 0.3, "seed": 7, "n_folds": 5}',
+    },
+    "test_share": {
+        "type": _explained(lambda argument: Validation(float(argument)).test_share),
+        "help": "share of the closed listings on which the models are compared",
+    },
+    "box_cox": {"action": "store_true", "help": "apply fitted powers instead of min-max scaling"},
+    "file_format": {"choices": training.FORMATS},
+    "model_id": {"type": int, "help": "the model to use (default: the newest)"},
+    "outputs": {"help": "folder for what the job writes, in which a later run resumes it"},
     "width": {"type": int, "help": "number of slots"},
     "keep": {"help": "comma-separated columns to keep beside the prediction (default: all)"},
     "every": {"help": "keep running, looking for files at this interval, such as '1 minute'"},

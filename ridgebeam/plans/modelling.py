@@ -15,9 +15,10 @@ from ridgebeam.operators import importance
 from ridgebeam.operators.columns import labelled
 from ridgebeam.operators.encoding import Encoder
 from ridgebeam.operators.metrics import measure
-from ridgebeam.operators.scoring import predict
-from ridgebeam.operators.splitting import IS_TEST, IS_TRAIN, exact_split, quantile_bands
+from ridgebeam.operators.scoring import predict, with_slot_values
+from ridgebeam.operators.splitting import IS_TEST, IS_TRAIN, Validation, quantile_bands
 from ridgebeam.operators.vectors import keep_slots
+from ridgebeam.plans.preparation import fit_powers
 from ridgebeam.roles import Roles
 from ridgebeam.runtime import small_table
 from ridgebeam.sources.models import ModelRegistry, ModelTables, newest_record, settings_of
@@ -25,9 +26,10 @@ from ridgebeam.sources.store import Store
 
 
 def examples_of(rows: DataFrame, encoder: Encoder, label: str | None = None) -> DataFrame:
-    """Rows as the trainer takes them: with their vector and ``label``."""
+    """Rows as the trainer takes them: with their vector, ``label`` and ``row_key``."""
     label = F.col(sql.quoted(label or encoder.roles.label))
-    return encoder.encode(rows).withColumn("label", label)
+    key = F.col(sql.quoted(encoder.roles.key))
+    return encoder.encode(rows).withColumns({"label": label, "row_key": key})
 
 
 def fit_model(
@@ -48,20 +50,28 @@ def fit_labelled(rows: DataFrame, roles: Roles, settings: Settings) -> Model:
     return fit_model(rows, Encoder.fit(rows, roles), settings)
 
 
-def fit_and_predict(rows: DataFrame, roles: Roles, settings: Settings) -> tuple[Model, DataFrame]:
-    """Hold out a fifth of the labelled rows, fit on the others, and predict both parts."""
-    split = exact_split(labelled(rows, roles.label), roles.key)
+def fit_and_predict(
+    rows: DataFrame, roles: Roles, settings: Settings, validation: Validation = Validation()
+) -> tuple[Model, DataFrame]:
+    """Hold out a share of the labelled rows, fit on the others, and predict both parts."""
+    split = validation.split(labelled(rows, roles.label), roles.key)
     model = fit_labelled(split.where(IS_TRAIN), roles, settings)
     return model, predict(split, model)
 
 
-def classify_bands(rows: DataFrame, roles: Roles, settings: Settings, n_bands: int) -> DataFrame:
-    """Learn in which of ``n_bands`` equally filled bands the label lies, holding out a fifth.
+def classify_bands(
+    rows: DataFrame,
+    roles: Roles,
+    settings: Settings,
+    n_bands: int,
+    validation: Validation = Validation(),
+) -> DataFrame:
+    """Learn in which of ``n_bands`` equally filled bands the label lies, holding out a share.
 
     Adds ``split_name``, ``true_class``, ``probabilities`` and ``predicted_class``.
     """
     banded = quantile_bands(labelled(rows, roles.label), roles.label, n_bands, "true_class")
-    split = exact_split(banded, roles.key)
+    split = validation.split(banded, roles.key)
     training = split.where(IS_TRAIN)
     encoder = Encoder.fit(training, roles)
     model = fit_model(training, encoder, settings, CrossEntropy(n_bands), "true_class")
@@ -106,12 +116,18 @@ def write_nodes(model: Model, store: Store) -> DataFrame:
     return store.write("nodes", importance.named_nodes(model.feature_table(), model.node_table()))
 
 
-def select_and_refit(rows: DataFrame, roles: Roles, settings: Settings, store: Store) -> DataFrame:
+def select_and_refit(
+    rows: DataFrame,
+    roles: Roles,
+    settings: Settings,
+    store: Store,
+    validation: Validation = Validation(),
+) -> DataFrame:
     """Compare a model on all features with one refitted on those of at least average gain.
 
     The latter go to 'kept_features'.
     """
-    split = exact_split(labelled(rows, roles.label), roles.key)
+    split = validation.split(labelled(rows, roles.label), roles.key)
     encoder = Encoder.fit(split, roles)
     vectors = examples_of(split.where(IS_TRAIN), encoder).select("label", "slots", "feature_values")
     examples = Store.scratch(store.spark, "examples").write("examples", vectors)
@@ -143,6 +159,30 @@ def fit_and_save(
     return ModelRegistry(store).save(fit_labelled(rows, roles, settings), name)
 
 
+def fit_powered_and_save(
+    rows: DataFrame, roles: Roles, settings: Settings, store: Store, name: str = "powered"
+) -> Model:
+    """Like :func:`fit_and_save`, with Box-Cox powers saved in the model instead of ranges.
+
+    Columns that allow no power stay in their own units; they are logged and named in 'lambdas'.
+    """
+    rows = labelled(rows, roles.label)
+    encoder = Encoder.fit(rows, roles).with_powers(fit_powers(rows, roles, store))
+    return ModelRegistry(store).save(fit_model(rows, encoder, settings), name)
+
+
+def score_with_inputs(rows: DataFrame, tables: ModelTables, store: Store, *keep: str) -> DataFrame:
+    """Like :func:`load_and_score`, with the ``numeric_values`` that the trees saw.
+
+    Those and the prediction are null for a row outside the domain of a power transform.
+    """
+    model = tables.newest()
+    numeric = model.feature_table().where("category IS NULL")
+    scored = with_slot_values(predict(rows, model), numeric, "numeric_values")
+    inputs = "IF(prediction IS NULL, NULL, numeric_values) AS numeric_values"
+    return store.write("scored", scored.selectExpr(*map(sql.quoted, keep), inputs, "prediction"))
+
+
 def load_and_score(rows: DataFrame, tables: ModelTables, store: Store, *keep: str) -> DataFrame:
     """Score rows with the newest saved model, and write the ``keep`` columns to 'scored'."""
     model = tables.newest()

@@ -1,33 +1,43 @@
-"""Jobs that train on handed-over vectors: exported feature files and sparse text."""
+"""Jobs that train on and score handed-over vectors: exported feature files and sparse text."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgebeam.boosting.booster import train
+from ridgebeam.boosting.forest import Forest
 from ridgebeam.boosting.settings import QUICK, Settings
 from ridgebeam.model import Model
 from ridgebeam.operators import importance
 from ridgebeam.operators.metrics import measure
 from ridgebeam.operators.scoring import predict_vectors
-from ridgebeam.operators.splitting import IS_TEST, IS_TRAIN, exact_split
+from ridgebeam.operators.splitting import IS_TEST, IS_TRAIN, Validation
 from ridgebeam.sources import sparse_text
 from ridgebeam.sources.feature_csv import FeatureFiles
+from ridgebeam.sources.lines import read_lines
 from ridgebeam.sources.models import ModelRegistry
 from ridgebeam.sources.store import Store
 
 TEST_MEASURES = ("n", "explained_variance", "r2", "max_error", "mae", "median_abs_error", "mse")
+FORMATS = FEATURE_FILES, SPARSE_TEXT = "features", "sparse"
+# Sparse text doesn't name its slots, so models fitted on it call them this.
+_PLAIN_NAME = "concat('f', string(slot))"
 
 
-def train_inspect_export(lines: DataFrame, store: Store, settings: Settings = QUICK) -> DataFrame:
+def train_inspect_export(
+    lines: DataFrame,
+    store: Store,
+    settings: Settings = QUICK,
+    validation: Validation = Validation(),
+) -> DataFrame:
     """Fit on feature files and on their export as sparse text; return both models' predictions.
 
     Agreeing predictions show that the export lost nothing. Writes 'sparse_text', 'models' (with
     their node tables), 'predictions', 'test_metrics' and 'importances'.
     """
     files = FeatureFiles.of(lines)
-    dense = exact_split(files.load(store).where("has_label"), "line_id")
+    dense = validation.split(files.load(store).where("has_label"), "line_id")
     # The format has no key, so each line carries its id as a comment.
     keyed = F.expr("concat(line_text, ' # ', string(line_id))")
     exported = sparse_text.with_line_text(dense).withColumn("line_text", keyed)
@@ -37,7 +47,7 @@ def train_inspect_export(lines: DataFrame, store: Store, settings: Settings = QU
 
     registry, scored, ids = ModelRegistry(store), {}, []
     for form, vectors in (("dense", dense), ("sparse", sparse)):
-        fitted = Model(settings, train(vectors.where(IS_TRAIN), settings), files.features())
+        fitted = Model(settings, _train(vectors.where(IS_TRAIN), settings), files.features())
         ids.append(registry.save(fitted, form).model_id)
         scored[form] = predict_vectors(vectors, registry.load(ids[-1]).forest, f"{form}_prediction")
     predictions = store.write(
@@ -67,9 +77,82 @@ def fit_sparse_text(
     Writes 'quarantine' and 'models'.
     """
     vectors = sparse_text.load(lines, width, store)
-    forest = train(vectors.where(IS_TRAIN), settings)
-    features = store.spark.range(width, numPartitions=1).selectExpr(
-        "int(id) AS slot", "concat('f', string(id)) AS feature_name"
-    )
+    forest = _train(vectors.where(IS_TRAIN), settings)
+    slots = store.spark.range(width, numPartitions=1).selectExpr("int(id) AS slot")
+    features = slots.withColumn("feature_name", F.expr(_PLAIN_NAME))
     ModelRegistry(store).save(Model(settings, forest, features), "sparse")
     return predict_vectors(vectors.where(IS_TEST), forest)
+
+
+def fit_feature_files(lines: DataFrame, store: Store, settings: Settings = QUICK) -> DataFrame:
+    """Fit on all labelled lines of feature files, and return the predictions for those lines.
+
+    The model goes to 'models', with its width and ordered feature names.
+    """
+    files = FeatureFiles.of(lines)
+    vectors = files.load(store).where("has_label")
+    forest = _train(vectors, settings)
+    ModelRegistry(store).save(Model(settings, forest, files.features()), "dense")
+    return predict_vectors(vectors, forest)
+
+
+def score_files(
+    spark: SparkSession,
+    model_folder: str,
+    input_folder: str,
+    file_format: str,
+    output_folder: str,
+    width: int | None = None,
+    model_id: int | None = None,
+) -> DataFrame:
+    """Run :func:`score_lines` on a folder of files, by default with the newest saved model."""
+    tables = ModelRegistry(Store(spark, model_folder)).tables()
+    model = tables.newest() if model_id is None else tables.model(model_id)
+    if width is None and file_format == SPARSE_TEXT:
+        width = sparse_text.stated_width(spark, input_folder)
+    lines = read_lines(spark, input_folder)
+    return score_lines(lines, file_format, model, Store(spark, output_folder), width)
+
+
+def score_lines(
+    lines: DataFrame, file_format: str, model: Model, store: Store, width: int | None = None
+) -> DataFrame:
+    """Apply a saved model to the lines of feature files or sparse text.
+
+    Feature files must have the model's width and, if the model knows them, its feature names in
+    order. Sparse text has no header, so its declared ``width``, if any, must be the model's. Other
+    input is refused. Predictions go to 'scored' and malformed lines to 'quarantine'.
+    """
+    expected = model.features.count()
+    if file_format == FEATURE_FILES:
+        files = FeatureFiles.of(lines)
+        if files.header:
+            _require_width(files.width, expected)
+            _require_names(files.features(), model.features)
+        vectors = files.load(store).withColumn("label", F.expr("IF(has_label, label, NULL)"))
+    elif file_format == SPARSE_TEXT:
+        _require_width(expected if width is None else width, expected)
+        vectors = sparse_text.load(lines, expected, store)
+    else:
+        raise ValueError(f"the format must be one of {', '.join(FORMATS)}")
+    kept = ("line_id", "file_name", "line_no", "label", "prediction")
+    return store.write("scored", predict_vectors(vectors, model.forest).select(*kept))
+
+
+def _train(vectors: DataFrame, settings: Settings) -> Forest:
+    return train(vectors.withColumn("row_key", F.col("line_id")), settings)
+
+
+def _require_width(width: int, expected: int) -> None:
+    if width != expected:
+        raise ValueError(f"the input has {width} features, but the model has {expected}")
+
+
+def _require_names(found: DataFrame, features: DataFrame) -> None:
+    if features.where(f"feature_name != {_PLAIN_NAME}").isEmpty():
+        return
+    beside = found.withColumnRenamed("feature_name", "found").join(features, "slot")
+    if odd := beside.where("found != feature_name").orderBy("slot").first():
+        raise ValueError(
+            f"the header has {odd.found!r} in slot {odd.slot}, but the model {odd.feature_name!r}"
+        )

@@ -10,6 +10,7 @@ from ridgebeam.boosting.settings import LEARNING_RATE_GRID, Grid
 from ridgebeam.functions import sql
 from ridgebeam.operators import importance
 from ridgebeam.operators.metrics import measure
+from ridgebeam.operators.splitting import Validation
 from ridgebeam.plans.preparation import write_feature_table
 from ridgebeam.plans.tuning import tune_with_holdout
 from ridgebeam.runtime import small_table
@@ -25,14 +26,19 @@ def folder_to_model(
     output_folder: str,
     layout: Layout = SALES_LAYOUT,
     grid: Grid = LEARNING_RATE_GRID,
+    validation: Validation = Validation(),
 ) -> DataFrame:
     """Run :func:`lines_to_model` on a folder of comma-separated files."""
     lines = read_lines(spark, input_folder)
-    return lines_to_model(lines, Store(spark, output_folder), layout, grid)
+    return lines_to_model(lines, Store(spark, output_folder), layout, grid, validation)
 
 
 def lines_to_model(
-    lines: DataFrame, store: Store, layout: Layout = SALES_LAYOUT, grid: Grid = LEARNING_RATE_GRID
+    lines: DataFrame,
+    store: Store,
+    layout: Layout = SALES_LAYOUT,
+    grid: Grid = LEARNING_RATE_GRID,
+    validation: Validation = Validation(),
 ) -> DataFrame:
     """Validate, encode, tune, refit and evaluate; return the measures of both splits.
 
@@ -51,7 +57,8 @@ def lines_to_model(
         return vectors.where("has_label").select("line_id", "label", "slots", "feature_values")
 
     matrix = store.write_once("matrix", labelled_vectors)
-    search, predictions = tune_with_holdout(matrix, "line_id", encoder.features(), grid, store)
+    features = encoder.features()
+    search, predictions = tune_with_holdout(matrix, "line_id", features, grid, store, validation)
     model = search.model
     store.write_once(
         "importances", lambda: importance.by_source(model.feature_table(), model.node_table())

@@ -17,7 +17,7 @@ _RUN_AND_SPLIT = ["run_id", "split_name"]
 
 def pair_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each logged prediction beside its home's price, and count those without a pair."""
-    store = Store.scratch(spark, "pairs")
+    store = Store.for_job(spark, "pair_predictions")
     estimates = read_table(spark, data_dir, "estimates")
     homes = read_table(spark, data_dir, "homes")
     priced = checkpointed(pairing.priced_estimates(estimates, homes))

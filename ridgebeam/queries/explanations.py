@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgebeam.operators import importance
+from ridgebeam.operators import importance, scoring
+from ridgebeam.operators.pairing import current_listings
 from ridgebeam.plans.history import ImportanceHistory
 from ridgebeam.sources.models import ModelTables, newest_record
 from ridgebeam.sources.store import Store
@@ -54,7 +55,7 @@ def rank_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every saved model's importances to a new history, oldest first, and return it."""
-    history = ImportanceHistory(Store.scratch(spark, "history"))
+    history = ImportanceHistory(Store.for_job(spark, "importance_history"))
     history.append_saved(ModelTables.read(spark, data_dir))
     return history.read()
 
@@ -65,5 +66,11 @@ def importance_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return importance.across_models(tables.features, tables.nodes, tables.models.count())
 
 
+def explain_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each raw column raises or lowers each listing's price under the newest model."""
+    listings = current_listings(read_table(spark, data_dir, "listings"))
+    return scoring.explain(listings, ModelTables.read(spark, data_dir).newest(), "listing_id")
+
+
 def _features_and_nodes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "model_features"), read_table(spark, data_dir, "model_nodes")

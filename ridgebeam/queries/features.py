@@ -43,7 +43,7 @@ def clean_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out exactly a fifth of the homes, repeatably, and write both parts."""
     homes = read_table(spark, data_dir, "homes")
-    split = preparation.write_split(homes, "home_id", Store.scratch(spark, "split"))
+    split = preparation.write_split(homes, "home_id", Store.for_job(spark, "train_test_split"))
     return split.select("home_id", "sale_price", "split_name")
 
 
@@ -63,7 +63,7 @@ def combine_features_and_labels(spark: SparkSession, data_dir: str) -> DataFrame
     combined = combine_listings_and_closings(
         read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "closings")
     )
-    return Store.scratch(spark, "combine").write("combined", combined).select(
+    return Store.for_job(spark, "combine_features_and_labels").write("combined", combined).select(
         "listing_id",
         "found_in",
         "revision",
@@ -77,7 +77,7 @@ def combine_features_and_labels(spark: SparkSession, data_dir: str) -> DataFrame
 def feature_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the encoders on homes and write every slot's source column and level or range."""
     encoder = Encoder.fit(read_table(spark, data_dir, "homes"), HOMES)
-    return Store.scratch(spark, "encoders").write("feature_map", encoder.feature_map)
+    return Store.for_job(spark, "feature_map").write("feature_map", encoder.feature_map)
 
 
 def one_hot_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,13 +100,14 @@ def box_cox_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_cox_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric columns of homes under their fitted powers, instead of min-max scaling."""
     numbers = read_table(spark, data_dir, "homes").selectExpr("home_id", *HOMES.numeric)
-    return preparation.power_transform(numbers, HOMES, Store.scratch(spark, "box-cox"))
+    return preparation.power_transform(numbers, HOMES, Store.for_job(spark, "box_cox_transform"))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sparse vector of scaled numbers and indicators per home, with its label."""
     homes = read_table(spark, data_dir, "homes")
-    vectors, encoder = preparation.assemble_features(homes, HOMES, Store.scratch(spark, "vectors"))
+    store = Store.for_job(spark, "assemble_features")
+    vectors, encoder = preparation.assemble_features(homes, HOMES, store)
     return vectors.selectExpr(
         "home_id", f"{encoder.width} AS width", "slots", "feature_values", "label"
     )

@@ -22,7 +22,7 @@ from ridgebeam.sources.tables import read_table
 def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every current listing with the newest saved model, and write the prices."""
     listings = current_listings(read_table(spark, data_dir, "listings"))
-    tables, store = ModelTables.read(spark, data_dir), Store.scratch(spark, "scores")
+    tables, store = ModelTables.read(spark, data_dir), Store.for_job(spark, "score_listings")
     return modelling.load_and_score(listings, tables, store, "listing_id", "revision")
 
 
@@ -72,7 +72,7 @@ def select_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the features that matter in the newest model, and give each home's values of them."""
     model = ModelTables.read(spark, data_dir).newest()
     kept = importance.important_features(model.feature_table(), model.node_table())
-    kept = Store.scratch(spark, "selection").write("kept_features", kept)
+    kept = Store.for_job(spark, "select_by_importance").write("kept_features", kept)
     homes = read_table(spark, data_dir, "homes")
     narrowed = scoring.with_slot_values(homes, kept, "feature_values")
     return narrowed.selectExpr(

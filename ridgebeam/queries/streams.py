@@ -21,7 +21,7 @@ from ridgebeam.streaming.run_metrics import RunMetrics
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest raw sales lines as they land; return every data line and whether it was accepted."""
-    job = SalesIngest(Store.scratch(spark, "ingest"))
+    job = SalesIngest(Store.for_job(spark, "stream_csv_ingest"))
     job.start(stream_table(spark, data_dir, "csv_lines", LINES_SCHEMA)).awaitTermination()
     sales = job.sales().selectExpr(
         "line_id", "file_name", "true AS accepted", "home_id", "neighborhood", "sale_price"
@@ -32,7 +32,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each listing's predicted price current as its revisions arrive."""
-    job = ListingPrices(Store.scratch(spark, "prices"))
+    job = ListingPrices(Store.for_job(spark, "stream_score_listings"))
     model = ModelTables.read(spark, data_dir).newest()
     job.start(_listings(spark, data_dir), model).awaitTermination()
     return job.read()
@@ -40,21 +40,21 @@ def stream_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch missing values in the listing feed, per column and month."""
-    job = MissingValueWatch(Store.scratch(spark, "missing"))
+    job = MissingValueWatch(Store.for_job(spark, "stream_missing_profile"))
     job.start(_listings(spark, data_dir)).awaitTermination()
     return job.read()
 
 
 def stream_encoder_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the feature map of the listing feed, so that refitting needn't reread it."""
-    job = EncoderStatistics(Store.scratch(spark, "encoders"))
+    job = EncoderStatistics(Store.for_job(spark, "stream_encoder_statistics"))
     job.start(_listings(spark, data_dir)).awaitTermination()
     return job.read()
 
 
 def stream_pair_closings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow a labelled training table from the feeds of listings and closings."""
-    job = ClosedListings(Store.scratch(spark, "closed"))
+    job = ClosedListings(Store.for_job(spark, "stream_pair_closings"))
     closings = stream_table(spark, data_dir, "closings", CLOSINGS_SCHEMA)
     job.start(_listings(spark, data_dir), closings).awaitTermination()
     return job.read().select(
@@ -64,7 +64,7 @@ def stream_pair_closings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each run's errors current while its predictions are being logged."""
-    job = RunMetrics(Store.scratch(spark, "metrics"))
+    job = RunMetrics(Store.for_job(spark, "stream_run_metrics"))
     estimates = stream_table(spark, data_dir, "estimates", ESTIMATES_SCHEMA)
     job.start(estimates, read_table(spark, data_dir, "homes")).awaitTermination()
     return job.read()

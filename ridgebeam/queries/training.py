@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridgebeam.boosting.settings import QUICK, TUNED
 from ridgebeam.housing import HOMES, SPARSE_WIDTH
@@ -12,9 +13,9 @@ from ridgebeam.operators import importance
 from ridgebeam.operators.metrics import measure
 from ridgebeam.operators.pairing import current_listings
 from ridgebeam.operators.scoring import predict
-from ridgebeam.plans import modelling, training, tuning, workflow
+from ridgebeam.plans import modelling, promotion, training, tuning, workflow
 from ridgebeam.plans.history import ImportanceHistory
-from ridgebeam.sources.models import ModelRegistry
+from ridgebeam.sources.models import ModelRegistry, ModelTables
 from ridgebeam.sources.store import Store
 from ridgebeam.sources.tables import read_table
 
@@ -36,27 +37,28 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def regularized_boosted_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like :func:`boosted_fit` at the tuned settings, with leaf penalties; writes the trees."""
     model, scored = modelling.fit_and_predict(read_table(spark, data_dir, "homes"), HOMES, TUNED)
-    modelling.write_nodes(model, Store.scratch(spark, "trees"))
+    modelling.write_nodes(model, Store.for_job(spark, "regularized_boosted_fit"))
     return scored.select(*_PREDICTION)
 
 
 def exact_split_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of a model that weighs every possible split; writes the trees."""
     homes = read_table(spark, data_dir, "homes")
-    return modelling.exact_learning_curve(homes, HOMES, QUICK, Store.scratch(spark, "trees"))
+    store = Store.for_job(spark, "exact_split_boosting")
+    return modelling.exact_learning_curve(homes, HOMES, QUICK, store)
 
 
 def sparse_text_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train straight from the sparse text files, save the model and predict their test lines."""
     lines = read_table(spark, data_dir, "sparse_lines")
-    scored = training.fit_sparse_text(lines, SPARSE_WIDTH, Store.scratch(spark, "sparse-fit"))
+    scored = training.fit_sparse_text(lines, SPARSE_WIDTH, Store.for_job(spark, "sparse_text_fit"))
     return scored.select("line_id", "label", "prediction")
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the tuned settings generalise, on each of three consecutive folds."""
     homes = read_table(spark, data_dir, "homes")
-    folds = tuning.cross_validate(homes, HOMES, TUNED, Store.scratch(spark, "folds"))
+    folds = tuning.cross_validate(homes, HOMES, TUNED, Store.for_job(spark, "cross_validate"))
     return folds.withColumnRenamed("label_variance", "price_variance")
 
 
@@ -93,7 +95,7 @@ def fitted_source_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_and_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a model on all features with one refitted on only the important ones."""
     homes = read_table(spark, data_dir, "homes")
-    return modelling.select_and_refit(homes, HOMES, QUICK, Store.scratch(spark, "selection"))
+    return modelling.select_and_refit(homes, HOMES, QUICK, Store.for_job(spark, "select_and_refit"))
 
 
 def boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +118,7 @@ def boosted_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def save_reload_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model, then price current listings both with it and with its saved copy."""
-    store = Store.scratch(spark, "model")
+    store = Store.for_job(spark, "save_reload_and_score")
     fitted = modelling.fit_and_save(read_table(spark, data_dir, "homes"), HOMES, QUICK, store)
     listings = current_listings(read_table(spark, data_dir, "listings"))
     before = predict(listings, fitted, "prediction_before_save")
@@ -128,7 +130,8 @@ def save_reload_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def refit_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the newest saved settings on today's homes, and rank the features that get used."""
     homes, saved = read_table(spark, data_dir, "homes"), read_table(spark, data_dir, "saved_models")
-    model, origin = modelling.refit_newest(homes, HOMES, saved, Store.scratch(spark, "refit"))
+    store = Store.for_job(spark, "refit_saved_model")
+    model, origin = modelling.refit_newest(homes, HOMES, saved, store)
     ranked = importance.by_split_count(
         model.feature_table(), model.node_table(), ties=("source_column", "category")
     )
@@ -140,12 +143,12 @@ def refit_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_inspect_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the feature files and on their sparse export; measure, explain and save both."""
     lines = read_table(spark, data_dir, "feature_lines")
-    return training.train_inspect_export(lines, Store.scratch(spark, "training"))
+    return training.train_inspect_export(lines, Store.for_job(spark, "train_inspect_export"))
 
 
 def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate all 216 candidates on the feature files, then refit and evaluate the best."""
-    store = Store.scratch(spark, "tuning")
+    store = Store.for_job(spark, "tune_and_evaluate")
     history = ImportanceHistory(store.child("history"))
     return tuning.tune_and_evaluate(read_table(spark, data_dir, "feature_lines"), store, history)
 
@@ -153,4 +156,44 @@ def tune_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_csv_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw sales files to a tuned, saved model; return its train and test measures."""
     lines = read_table(spark, data_dir, "csv_lines")
-    return workflow.lines_to_model(lines, Store.scratch(spark, "workflow"))
+    return workflow.lines_to_model(lines, Store.for_job(spark, "raw_csv_to_model"))
+
+
+def score_encoded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a model on the feature files; score them and the sparse text with its copy."""
+    store = Store.for_job(spark, "score_encoded_files")
+    fitted = training.fit_feature_files(read_table(spark, data_dir, "feature_lines"), store)
+    model = ModelRegistry(store).tables().newest()
+
+    def scored(table: str, file_format: str) -> DataFrame:
+        lines = read_table(spark, data_dir, table)
+        rows = training.score_lines(lines, file_format, model, store.child(table))
+        return rows.select(F.lit(table).alias("source_table"), "line_id", "label", "prediction")
+
+    before = fitted.selectExpr("line_id", "prediction AS prediction_before_save")
+    dense = scored("feature_lines", training.FEATURE_FILES)
+    dense = dense.join(before, "line_id", "left").select(*dense.columns, "prediction_before_save")
+    return dense.unionByName(scored("sparse_lines", training.SPARSE_TEXT), allowMissingColumns=True)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit on sales and closed listings; replace the newest model if the last closings say so."""
+    tables = (read_table(spark, data_dir, name) for name in ("homes", "listings", "closings"))
+    store = Store.for_job(spark, "retrain_and_promote")
+    return promotion.retrain_and_promote(*tables, ModelTables.read(spark, data_dir), store)
+
+
+def box_cox_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model with its fitted power transforms, and price current listings with that copy."""
+    store = Store.for_job(spark, "box_cox_model")
+    modelling.fit_powered_and_save(read_table(spark, data_dir, "homes"), HOMES, QUICK, store)
+    listings = current_listings(read_table(spark, data_dir, "listings"))
+    tables = ModelRegistry(store).tables()
+    return modelling.score_with_inputs(listings, tables, store, "listing_id", "revision")
+
+
+def subsampled_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate growing each tree on all rows or on a fresh half, under two seeds."""
+    fixed = {name: [getattr(QUICK, name)] for name in ("n_trees", "max_depth", "learning_rate")}
+    grid = {"subsample": [1.0, 0.5], "seed": [42, 123]} | fixed
+    return tuning.compare_subsamples(read_table(spark, data_dir, "homes"), HOMES, grid).drop(*fixed)

@@ -22,6 +22,7 @@ from ridgebeam.sources import files
 
 logger = logging.getLogger(__name__)
 
+OUTPUT_FOLDER = "spark.ridgebeam.output.dir"
 _DONE = ".done"
 
 
@@ -37,6 +38,12 @@ class Store:
         """An empty store in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, purpose))
 
+    @classmethod
+    def for_job(cls, spark: SparkSession, name: str) -> Store:
+        """Where a ready-made job writes: under the setting ``OUTPUT_FOLDER``, else to scratch."""
+        folder = spark.conf.get(OUTPUT_FOLDER, None)
+        return cls(spark, f"{folder}/{name}") if folder else cls.scratch(spark, name)
+
     def child(self, name: str) -> Store:
         return Store(self.spark, f"{self.path}/{name}")
 

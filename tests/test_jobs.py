@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -16,13 +17,14 @@ import pytest
 from ridgebeam import cli
 from ridgebeam.boosting.booster import train
 from ridgebeam.boosting.settings import Settings
+from ridgebeam.housing import HOMES
 from ridgebeam.operators.scoring import predict_vectors
 from ridgebeam.operators.splitting import random_folds
-from ridgebeam.plans import preparation, tuning, workflow
+from ridgebeam.plans import modelling, preparation, promotion, tuning, workflow
 from ridgebeam.plans.history import ImportanceHistory
 from ridgebeam.roles import Roles
 from ridgebeam.runtime import small_table
-from ridgebeam.sources import sales_csv
+from ridgebeam.sources import feature_csv, sales_csv
 from ridgebeam.sources.feature_csv import FeatureFiles
 from ridgebeam.sources.lines import read_lines
 from ridgebeam.sources.models import ModelRegistry
@@ -241,3 +243,86 @@ def test_bad_options_are_explained(capsys, grid):
     with pytest.raises(SystemExit):
         run("workflow", "in", "out", "--grid", grid)
     assert "depth" in capsys.readouterr().err
+
+
+def test_files_that_land_together_merge_alike_in_one_run_or_two(spark, tmp_path, store):
+    homes = small_table(spark, [], "id bigint, area int, kind string, price double")
+    deliveries = {"both": "ab", "first": "b", "second": "a"}
+    for folder, names in deliveries.items():
+        (tmp_path / folder).mkdir()
+        for name in names:
+            path = tmp_path / folder / f"{name}.csv"
+            path.write_text("\n".join([HEADER, *["2,1,x,1"] * (name == "a"), f"1,5,{name},9"]))
+            os.utime(path, (86_400, 86_400))
+    for runs in (["both"], ["first", "second"]):
+        for folder in runs:
+            lines = read_lines(spark, str(tmp_path / folder))
+            merged = preparation.merge_sales(homes, lines, store.child(runs[0]), LAYOUT)
+        assert merged.where("id = 1").first().kind == "b"
+
+
+def test_a_feature_table_may_have_any_number_of_levels(spark, store):
+    names = spark.range(120_000).selectExpr("int(id) AS slot", "concat('k_', id) AS feature_name")
+    layout = "id long, slots array<int>, feature_values array<double>, label double"
+    vectors = small_table(spark, [(7, [0, 119_999], [0.5, 1.0], 3.0)], layout)
+    feature_csv.write(vectors, names, "id", "label", store.path)
+    read = feature_csv.read_back(spark, store.path, 120_000)
+    assert_same_rows(read.select("line_id", "slots", "feature_values", "label"), vectors)
+
+
+def test_holdout_options_and_the_grids_own_keys_reach_the_report(feature_folder, store):
+    grid = json.dumps({"n_trees": [2], "min_child_weight": [1, 80], "subsample": [0.5]})
+    held_out = []
+    for seed in (1, 2):
+        own, options = store.child(f"seed-{seed}"), {"test_share": 0.3, "seed": seed, "n_folds": 2}
+        flags = "--grid", grid, "--validation", json.dumps(options)
+        run("tune", feature_folder, own.path, own.child("history").path, *flags)
+        tested = own.read("predictions").where("split_name = 'test'")
+        held_out.append({row.line_id for row in tested.collect()})
+    assert held_out[0] != held_out[1]
+    report = own.read("candidate_report").select("min_child_weight", "subsample", "n_test")
+    assert_same_rows(report, [(1.0, 0.5, 90), (80.0, 0.5, 90)])
+    assert own.child("fold_scores").read("from-000000").count() == 2 * 2
+
+
+def test_larger_clusters_train_more_settings_at_once():
+    sizes = [tuning.batch_size(10**9, 3, cores) for cores in (100, 1000, 8000)]
+    assert sizes[0] < sizes[1] < 72 <= sizes[2]
+
+
+def test_a_separate_job_scores_both_formats_and_refuses_others(feature_folder, tmp_path, store):
+    run("train", feature_folder, store.path, *SETTINGS_OPTION)
+    trained = store.read("predictions")
+    sparse_folder, output = store.latest("sparse_text") + "/test", store.child("output")
+    inputs = (feature_folder, "features", "true"), (sparse_folder, "sparse", "split_name = 'test'")
+    for folder, file_format, rows in inputs:
+        run("score-files", store.path, folder, file_format, output.path)
+        expected = trained.where(rows).select("label", "dense_prediction")
+        assert_same_rows(output.read("scored").select("label", "prediction").dropna(), expected)
+
+    for header, complaint in ((",area,y", "has 1 features"), (",area,a,b,c,y", "'a' in slot 1")):
+        (tmp_path / "other.csv").write_text(header)
+        with pytest.raises(ValueError, match=complaint):
+            run("score-files", store.path, tmp_path / "other.csv", "features", output.path)
+    with pytest.raises(ValueError, match="has 9 features, but the model has 4"):
+        run("score-files", store.path, sparse_folder, "sparse", output.path, "--width", 9)
+
+
+def test_a_better_model_is_promoted_once_even_across_a_stop(spark, data_dir, store, monkeypatch):
+    paths = [f"{data_dir}/{name}.parquet" for name in ("homes", "listings", "closings")]
+    homes, *feeds = map(spark.read.parquet, paths)
+    fitted = modelling.fit_labelled(homes, HOMES, Settings(1, 1))
+    registry, first = ModelRegistry(store), store.child("first")
+    registry.save(replace(fitted, settings=Settings(2, 2, learning_rate=1)), "undertrained")
+
+    def stop_before_writing(self, name, build):
+        build()
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Store, "write_once", stop_before_writing)
+        promotion.retrain_and_promote(homes, *feeds, registry.tables(), first, registry)
+    for output, promoted in ((first, True), (first, True), (store.child("second"), False)):
+        run("retrain", *paths, store.path, output.path)
+        assert output.read("decision").first().promoted == promoted
+        assert [record.model_id for record in registry.tables().records()] == [1, 2]

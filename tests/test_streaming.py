@@ -12,11 +12,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
+from ridgebeam import cli
 from ridgebeam.housing import CLOSINGS_SCHEMA, ESTIMATES_SCHEMA, HOME_COLUMNS, LISTINGS_SCHEMA
 from ridgebeam.queries.statements import statement
 from ridgebeam.runtime import small_table
 from ridgebeam.sources.lines import LINES_SCHEMA
-from ridgebeam.sources.models import ModelTables
+from ridgebeam.sources.models import ModelRegistry, ModelTables
 from ridgebeam.sources.tables import read_table, stream_table
 from ridgebeam.streaming import runner
 from ridgebeam.streaming.ingest import SalesIngest
@@ -154,3 +155,31 @@ def test_a_later_attempt_takes_a_wild_error_out_without_a_trace(spark, feeds, st
         feeds.deliver("estimates", small_table(spark, batch, ESTIMATES_SCHEMA).toArrow())
         job.start(feeds.stream("estimates"), homes).awaitTermination()
     assert_same_rows(job.read(), [(7, "test", 2, 3.0, 3.0)])
+
+
+def test_a_restarted_price_stream_keeps_its_first_model(spark, data_dir, feeds, store):
+    saved, registry = ModelTables.read(spark, data_dir), ModelRegistry(store.child("saved"))
+    listings = pq.read_table(Path(data_dir) / "listings.parquet")
+    older, newer = (record.model_id for record in saved.records()[-2:])
+    feed = str(feeds.folder / "listings.parquet")
+    for model_id, part in ((older, listings[:100]), (newer, listings[100:])):
+        registry.adopt(saved, model_id)
+        feeds.deliver("listings", part)
+        cli.main(["stream-prices", feed, registry.store.path, store.path])
+    expected = [(older, len(listings["listing_id"].unique()))]
+    assert_same_rows(ListingPrices(store).read().groupBy("model_id").count(), expected)
+
+
+@pytest.mark.parametrize(
+    ("command", "tables", "output"),
+    [
+        ("stream-missing", ["listings"], "profile"),
+        ("stream-encoders", ["listings"], "statistics"),
+        ("stream-closings", ["listings", "closings"], "closed_listings"),
+        ("stream-metrics", ["estimates", "homes"], "metrics"),
+    ],
+)
+def test_a_stream_command_that_is_run_twice_resumes(feeds, store, command, tables, output):
+    for _ in range(2):
+        cli.main([command, *(f"{feeds.data_dir}/{name}.parquet" for name in tables), store.path])
+    assert len(store.versions(output)) == 1 and not store.read(output).isEmpty()
