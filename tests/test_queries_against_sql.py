@@ -22,12 +22,11 @@ IDENTITIES = {
     "closings": (["closing_id"], ["received_at"]),
     "estimates": (["home_id", "run_id", "attempt"], ["scored_at"]),
     "class_scores": (["score_id"], ["classifier"]),
+    "model_features": (["model_id", "slot"], ["feature_name", "source_column"]),
+    "model_nodes": (["model_id", "tree_no", "node_no"], ["cover"]),
 }
 FEEDS = ("listings", "closings", "estimates")
-UNCHANGED = (
-    *("csv_lines", "feature_lines", "sparse_lines"),
-    *("saved_models", "model_features", "model_nodes"),
-)
+UNCHANGED = ("csv_lines", "feature_lines", "sparse_lines", "saved_models")
 
 
 def with_more_nulls(table, identity, required):

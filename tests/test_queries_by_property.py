@@ -3,20 +3,49 @@
 from __future__ import annotations
 
 import math
+from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from ridgebeam.housing import HOMES
 from ridgebeam.queries.catalog import QUERIES
 from ridgebeam.queries.statements import statement
+from ridgebeam.sources.models import ModelRegistry
+from ridgebeam.sources.store import OUTPUT_FOLDER, Store
 from tests.support import run_sql
 
 
 @pytest.fixture(scope="module")
-def run(spark, data_dir):
-    return lambda name: QUERIES[name](spark, data_dir).toArrow().to_pandas()
+def outputs(spark, tmp_path_factory):
+    """The store into which the queries of this module write."""
+    store = Store(spark, str(tmp_path_factory.mktemp("outputs")))
+    spark.conf.set(OUTPUT_FOLDER, store.path)
+    yield store
+    spark.conf.unset(OUTPUT_FOLDER)
+
+
+@pytest.fixture(scope="module")
+def run(spark, data_dir, outputs):
+    return cache(lambda name, folder=data_dir: QUERIES[name](spark, folder).toArrow().to_pandas())
+
+
+@pytest.fixture
+def with_cell(data_dir, tmp_path):
+    """Gives a folder whose homes have one made-up extreme value, in the row of ``home_id``."""
+
+    def changed(home_id, column, value):
+        table = pq.read_table(Path(data_dir) / "homes.parquet")
+        values = pc.if_else(pc.equal(table["home_id"], home_id), value, table[column])
+        table = table.set_column(table.column_names.index(column), column, values)
+        pq.write_table(table, tmp_path / "homes.parquet")
+        return str(tmp_path)
+
+    return changed
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +65,10 @@ def r2(actual, predicted):
     return 1 - np.mean((actual - predicted) ** 2) / np.var(actual)
 
 
+def powered(values, power):
+    return ((values + 1) ** power - 1) / power
+
+
 def held_out(result):
     test = result[result.split_name == "test"]
     assert len(test) == math.ceil(len(result) / 5)
@@ -50,7 +83,10 @@ def test_regressions_learn_prices(run, priced, name):
     assert r2(test.sale_price, test.prediction) > 0.7
 
 
-def test_exact_boosting_matches_a_plain_sorting_trainer(run, priced):
+@pytest.mark.parametrize("price", [200_000.0, 1e17])
+def test_exact_boosting_matches_a_plain_sorting_trainer(run, priced, with_cell, price):
+    folder = with_cell(priced.index[0], "sale_price", price)
+    priced = priced.assign(sale_price=[price, *priced.sale_price[1:]])
     levels = pd.get_dummies(priced[list(HOMES.categorical)])
     matrix = np.hstack([priced[list(HOMES.numeric)], levels]).astype(float)
     errors = 0.5 - priced.sale_price.to_numpy()
@@ -67,7 +103,7 @@ def test_exact_boosting_matches_a_plain_sorting_trainer(run, priced):
         goes_left = matrix[rows, column] <= values[place, column]
         return leaves(rows[goes_left], depth + 1) + leaves(rows[~goes_left], depth + 1)
 
-    for tree in run("exact_split_boosting").sort_values("tree_no").itertuples():
+    for tree in run("exact_split_boosting", folder).sort_values("tree_no").itertuples():
         groups = leaves(np.arange(len(matrix)), 0)
         for rows in groups:
             errors[rows] -= 0.3 * errors[rows].sum() / (len(rows) + 1)
@@ -95,7 +131,7 @@ def test_tree_table_alone_reproduces_covers_and_prices(run, priced):
     assert r2(priced.sale_price, prediction) > 0.9
 
 
-def test_cross_validation_uses_consecutive_folds(run, priced):
+def test_cross_validation_uses_consecutive_folds(run, priced, outputs):
     folds = run("cross_validate").sort_values("fold_no")
     prices = np.array_split(priced.sale_price.to_numpy(), 3)
     assert list(folds.n_test) == [len(part) for part in prices]
@@ -103,6 +139,10 @@ def test_cross_validation_uses_consecutive_folds(run, priced):
     assert list(folds.price_variance) == pytest.approx([part.var() for part in prices])
     assert list(folds.r2) == pytest.approx(list(1 - folds.rmse**2 / folds.price_variance))
     assert folds.r2.min() > 0.7
+    rows = outputs.child("cross_validate").read("out_of_fold").toPandas().sort_values("home_id")
+    assert list(rows.home_id) == list(priced.index) and rows.fold_no.is_monotonic_increasing
+    scores = [r2(fold.sale_price, fold.prediction) for _, fold in rows.groupby("fold_no")]
+    assert scores == pytest.approx(list(folds.r2))
 
 
 def test_early_stopping_waits_ten_trees_for_a_better_error(run, priced):
@@ -131,10 +171,12 @@ def test_refit_takes_the_newest_settings(run, data_dir):
     assert {"overall_qual", "gr_liv_area"} <= set(ranked.source_column[:5])
 
 
-def test_few_features_suffice(run):
+def test_few_features_suffice(run, outputs):
     variants = run("select_and_refit").set_index("variant")
     assert variants.n_features["selected"] < variants.n_features["all"] / 2
     assert variants.test_r2.min() > 0.7
+    kept = outputs.child("select_and_refit").read("kept_features").toPandas()
+    assert len(kept) == variants.n_features["selected"] and "gr_liv_area" in set(kept.feature_name)
 
 
 def test_classifier_learns_the_dearer_half(run, priced):
@@ -192,13 +234,103 @@ def test_wide_table_has_one_uniquely_named_column_per_feature(run, homes):
     assert (encoded.to_numpy() == indicators.to_numpy()).all()
 
 
-def test_box_cox_keeps_zeros_and_order(run, homes):
+def test_box_cox_keeps_zeros_and_order(run, homes, outputs):
     result = run("box_cox_transform").set_index("home_id")
+    fitted = outputs.child("box_cox_transform").read("lambdas")
+    powers = dict(fitted.select("source_column", "fitted_lambda").collect())
     for name in HOMES.numeric:
         before = homes[name].sort_values()
         after = result[name][before.index]
         if before.nunique() == 1 or before.min() <= -1:
-            assert after.isna().all()
+            assert after.isna().all() and powers[name] is None
         else:
             assert after.is_monotonic_increasing
             assert list(after == 0) == list(before == 0)
+            assert list(after) == pytest.approx(list(powered(before, powers[name])))
+
+
+def test_one_sentinel_does_not_remove_a_column_from_the_model(run, priced, with_cell):
+    ranked = run("fitted_source_importance", with_cell(priced.index[0], "gr_liv_area", -99_999_999))
+    assert ranked.set_index("source_column").rank_no["gr_liv_area"] <= 5
+
+
+def test_the_written_trees_are_those_of_the_penalised_fit(run, outputs):
+    n_train = (run("regularized_boosted_fit").split_name == "train").sum()
+    nodes = outputs.child("regularized_boosted_fit").read("nodes").toPandas()
+    leaves = nodes.dropna(subset="leaf_value")
+    assert list(leaves.groupby("tree_no").cover.sum()) == [n_train] * 100
+    mean = run("regularized_boosted_fit").query("split_name == 'train'").prediction.mean()
+    assert 0.5 + leaves.leaf_value @ leaves.cover / n_train == pytest.approx(mean)
+
+
+def test_the_holdout_evaluation_measures_the_quick_fit(run):
+    measured = run("holdout_evaluation").set_index("split_name")
+    for side, rows in run("boosted_fit").groupby("split_name"):
+        error = rows.sale_price - rows.prediction
+        fit = rows.sale_price.corr(rows.prediction), r2(rows.sale_price, rows.prediction)
+        expected = len(rows), *fit, np.mean(error**2) ** 0.5, error.abs().mean()
+        assert tuple(measured.loc[side]) == pytest.approx(expected)
+
+
+def test_the_whole_workflow_reaches_its_accuracy(run, data_root):
+    measured = run("raw_csv_to_model", str(data_root / "sf0.01")).set_index("split_name")
+    assert measured.r2["test"] > 0.7
+
+
+def test_both_exported_models_reach_their_accuracy(run, data_root):
+    test = held_out(run("train_inspect_export", str(data_root / "sf0.01")))
+    assert r2(test.label, test.dense_prediction) == r2(test.label, test.sparse_prediction) > 0.7
+
+
+def test_the_full_search_reaches_its_accuracy(run, data_root):
+    report = run("tune_and_evaluate", str(data_root / "sf0.01"))
+    [best] = report[report.is_best].itertuples()
+    assert len(report) == 216 and best.mean_r2 == report.mean_r2.max()
+    assert best.mean_r2 > 0.7 and best.test_r > 0.85
+
+
+def test_a_model_of_feature_files_scores_sparse_text(run, data_root):
+    scored = run("score_encoded_files", str(data_root / "sf0.01"))
+    trained = (scored.source_table == "feature_lines") & scored.label.notna()
+    assert list(scored.prediction_before_save.notna()) == list(trained)
+    assert list(scored.prediction[trained]) == list(scored.prediction_before_save[trained])
+    sparse = scored[scored.source_table == "sparse_lines"]
+    assert r2(sparse.label, sparse.prediction) > 0.65
+
+
+def test_listings_are_transformed_with_the_training_powers(run, data_dir, outputs):
+    scored = run("box_cox_model").set_index("listing_id").sort_index()
+    listings = pq.read_table(Path(data_dir) / "listings.parquet").to_pandas()
+    latest = listings.sort_values("revision").drop_duplicates("listing_id", keep="last")
+    numbers = latest.set_index("listing_id").sort_index()[list(HOMES.numeric)].astype(float)
+    numbers = numbers.where(np.isfinite(numbers), 0)
+    for fit in outputs.child("box_cox_model").read("lambdas").where("status = 'ok'").collect():
+        numbers[fit.source_column] = powered(numbers[fit.source_column], fit.fitted_lambda)
+    assert np.stack(scored.numeric_values) == pytest.approx(numbers.to_numpy())
+    closed = run_sql(statement("stream_pair_closings"), data_dir).to_pandas()
+    assert scored.prediction.corr(closed.set_index("listing_id").sale_price) > 0.8
+
+
+def test_the_seed_matters_only_when_rows_are_drawn(run):
+    report = run("subsampled_boosting").set_index(["subsample", "seed", "fold_no"]).sort_index()
+    for (share, _, _), fit in report.iterrows():
+        assert len(fit.tree_rows) == 20 and fit.r2 > 0.5
+        assert abs(fit.tree_rows - share * fit.n_train).max() <= 3 * fit.n_train**0.5 * (share < 1)
+        assert 0.99 * fit.n_train < fit.n_ever_drawn <= fit.n_train
+    assert (report.r2[1.0, 42] == report.r2[1.0, 123]).all()
+    assert (report.r2[0.5, 42] != report.r2[0.5, 123]).all()
+
+
+def test_retraining_is_judged_on_the_latest_closings(run, data_dir, priced, outputs):
+    result = run("retrain_and_promote")
+    dates = "SELECT DISTINCT closing_id, closed_at FROM closings WHERE closed_at IS NOT NULL"
+    pairs = f"FROM ({statement('stream_pair_closings')}) JOIN ({dates}) USING (closing_id)"
+    closed = run_sql(f"{pairs} ORDER BY closed_at, listing_id", data_dir).to_pandas()
+    n_test = math.ceil(len(closed) / 5)
+    assert sorted(result.listing_id) == sorted(closed.listing_id[-n_test:])
+    assert set(result.n_train) == {len(priced) + len(closed) - n_test}
+    saved = result.merge(run("score_listings"))
+    assert list(saved.saved_prediction) == list(saved.prediction)
+    old, new = (r2(result.sale_price, result[f"{own}_prediction"]) for own in ("saved", "new"))
+    assert set(result.promoted) == {new > old} and new > 0.5
+    assert ModelRegistry(outputs.child("retrain_and_promote")).is_empty() == (new <= old)
