@@ -29,6 +29,8 @@ from ridgebeam.runtime import broadcast_if_small, ship_library, small_table
 
 # Takes a forest and its input matrix; returns one row per result and one column per input row.
 Evaluation = Callable[[Forest, np.ndarray], np.ndarray]
+# Also takes the labels; returns named columns that sum up all input rows.
+Summary = Callable[[Forest, np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
 
 def predict(rows: DataFrame, model: Model, name: str = "prediction") -> DataFrame:
@@ -113,35 +115,59 @@ def predict_with_each(rows: DataFrame, models: Sequence[Model], *keep: str) -> D
 
 def predict_in_stages(rows: DataFrame, model: Model, *keep: str) -> DataFrame:
     """One row per row and ``tree_count``: the ``prediction`` of a regression's first trees."""
+    scored = _exploded(rows, _evaluate(rows, [model], _running_sums), keep)
+    return scored.selectExpr(*keep, "place + 1 AS tree_count", "result AS prediction")
 
-    def running_sums(forest: Forest, matrix: np.ndarray) -> np.ndarray:
-        added = np.array(list(forest.contributions(matrix))).reshape(-1, matrix.shape[1])
-        return forest.base_score + added.cumsum(axis=0)
 
-    scored = _exploded(rows, _evaluate(rows, [model], running_sums), keep)
-    return scored.selectExpr(*keep, "place + 1 AS tree_count", "result AS prediction")
+def errors_in_stages(rows: DataFrame, model: Model, label: str) -> DataFrame:
+    """Per ``tree_count``: ``n``, ``rmse`` and ``mae`` of a regression's first trees.
+
+    Labels must be finite. Each batch of rows leaves Python as one row of sums per tree.
+    """
+
+    def sums(forest: Forest, matrix: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+        errors = np.abs(_running_sums(forest, matrix) - labels)
+        return {
+            "tree_count": np.arange(1, len(errors) + 1, dtype=np.int32),
+            "n": np.full(len(errors), len(labels)),
+            "absolute": errors.sum(axis=1),
+            "squared": np.square(errors).sum(axis=1),
+        }
+
+    layout = "tree_count int, n long, absolute double, squared double"
+    return (
+        _summarised(rows, model, label, sums, layout)
+        .groupBy("tree_count")
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr("sqrt(sum(squared) / sum(n)) AS rmse"),
+            F.expr("sum(absolute) / sum(n) AS mae"),
+        )
+    )
 
 
 def node_traffic(rows: DataFrame, model: Model, label: str) -> DataFrame:
     """Per node: its training ``cover``, the ``row_count`` that reaches it and their ``mean_label``.
 
-    Rows are counted at their leaves only; those counts are then added up the trees.
+    Each batch of rows is counted at its leaves only; those counts are then added up the trees.
     """
 
-    def path_ends(forest: Forest, matrix: np.ndarray) -> np.ndarray:
-        return np.array(list(forest.paths_end(matrix)), np.int32).reshape(-1, matrix.shape[1])
+    def counts(forest: Forest, matrix: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+        ends, known = np.array(list(forest.paths_end(matrix)), np.intp), np.isfinite(labels)
+        labelled = ends.reshape(-1, len(labels))[:, known].ravel()
+        n = np.bincount(ends.ravel())
+        leaf = np.flatnonzero(n).astype(np.int32)
+        total = np.bincount(labelled, np.tile(labels[known], len(ends)), len(n))
+        return {
+            "leaf": leaf,
+            "n": n[leaf],
+            "labels": np.bincount(labelled, minlength=len(n))[leaf],
+            "total": total[leaf].astype(float),
+        }
 
     spark, nodes = rows.sparkSession, model.forest.nodes
-    rows = rows.withColumn("_label", F.expr(values.finite_or_null(sql.quoted(label))))
-    at_leaves = (
-        _exploded(rows, _evaluate(rows, [model], path_ends, "int"), ["_label"])
-        .groupBy(F.col("result").alias("leaf"))
-        .agg(
-            F.count("*").alias("n"),
-            F.count("_label").alias("labels"),
-            F.sum("_label").alias("total"),
-        )
-    )
+    batches = _summarised(rows, model, label, counts, "leaf int, n long, labels long, total double")
+    at_leaves = batches.groupBy("leaf").sum("n", "labels", "total").toDF(*batches.columns)
     lineage = list(model.forest.lineage())
     ancestors = broadcast_if_small(small_table(spark, lineage, "leaf int, node int"), len(lineage))
     at_nodes = (
@@ -271,6 +297,28 @@ def _evaluate(
     return score(*inputs.columns())
 
 
+def _summarised(
+    rows: DataFrame, model: Model, label: str, summarise: Summary, layout: str
+) -> DataFrame:
+    """The rows that ``summarise`` makes of each batch, in which a null label is NaN."""
+    [forest], used, inputs = _prepared(rows, [model])
+
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            *columns, labels = batch.columns
+            [matrix] = inputs.matrices(columns, used)
+            yield pa.record_batch(summarise(forest, matrix, labels.fill_null(np.nan).to_numpy()))
+
+    columns = [*inputs.columns(), F.col(sql.quoted(label)).cast("double")]
+    named = (column.alias(f"_{place}") for place, column in enumerate(columns))
+    return rows.select(*named).mapInArrow(summaries, layout)
+
+
+def _running_sums(forest: Forest, matrix: np.ndarray) -> np.ndarray:
+    added = np.array(list(forest.contributions(matrix))).reshape(-1, matrix.shape[1])
+    return forest.base_score + added.cumsum(axis=0)
+
+
 def _as_lists(results: np.ndarray) -> pa.Array:
     offsets = np.arange(results.shape[1] + 1, dtype=np.int32) * len(results)
     return pa.ListArray.from_arrays(offsets, results.T.ravel())

@@ -43,8 +43,7 @@ def error_by_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest model's error after each added tree, which shows how many are worth keeping."""
     homes = spread(labelled(read_table(spark, data_dir, "homes"), "sale_price"))
     model = ModelTables.read(spark, data_dir).newest()
-    staged = scoring.predict_in_stages(homes, model, "sale_price")
-    errors = measure(staged, ["tree_count"], ["n", "rmse", "mae"], "sale_price")
+    errors = scoring.errors_in_stages(homes, model, "sale_price")
     return errors.withColumn("is_best", _rank_by_error("tree_count") == 1)
 
 
