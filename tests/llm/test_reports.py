@@ -15,6 +15,7 @@ import tokenizers
 
 import corpus_pipeline
 from ridgebeam.llm import bpe, queries, statements
+from ridgebeam.llm.__main__ import main
 from ridgebeam.llm.parity_sketches import Similarity
 from ridgebeam.llm.tables import stored
 from tests.llm.support import ODD_TEXTS, by_id, keyed
@@ -116,8 +117,9 @@ def test_quality_is_judged_well_on_labels_that_were_held_out(spark, data_root, t
     assert held_out.query("toxic == 1").kept.mean() < 0.1
 
 
-def test_rule_verdicts_respect_the_base_limits(spark, data_dir, texts):
-    report = by_id(queries.rule_verdicts(spark, data_dir), *MEASURES, "base_failed", "kept")
+def test_rule_verdicts_respect_the_base_limits(spark, data_dir, texts, store):
+    main(["rule-verdicts", data_dir, store.path])
+    report = by_id(spark.read.parquet(store.path), *MEASURES, "base_failed", "kept")
     assert [row[:5] for row in report] == [counted(text) for text in texts]
     assert all(row[5] == (row[0] < 50 or 2 * row[4] > row[0]) for row in report)
     assert {row[5:] for row in report} == {(True, False), (False, False), (False, True)}
