@@ -71,6 +71,9 @@ _REGION_BELOW = {
     "within": "within",
 }
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Names that start like this, such as "has-sidebar", describe a page and give no hint.
+_CONDITIONS = ("category-", "has-", "no-", "tag-", "with-")
+_ADVERT = re.compile(r"\b(?:ad|ads\w*|advert\w*|sponsor\w*)\b", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -95,6 +98,10 @@ class Node:
     def is_container(self) -> bool:
         return self.tag in _CONTAINERS
 
+    @property
+    def is_header(self) -> bool:
+        return self.tag == "header" or "header" in self.hints
+
 
 def parse(html: str | None) -> list[Node]:
     """The root, the visible text blocks and the block elements around them, in page order."""
@@ -122,6 +129,7 @@ def in_margin(nodes: list[Node]) -> list[bool]:
     marked = [False]
     for place, node in enumerate(nodes[1:], 1):
         named = node.tag in _MARGINS or node.tag == "form" or "margin" in node.hints
+        named |= node.depth == 1 and node.is_header and "article" not in node.hints
         wrapper = place in titled and 2 * node.chars > nodes[0].chars
         marked.append(marked[node.parent] or (named and not wrapper))
     return marked
@@ -143,9 +151,11 @@ def features(nodes: list[Node]) -> list[tuple[int, ...]]:
     for place in range(len(nodes) - 1, 0, -1):
         prose[nodes[place].parent] += prose[place]
 
-    densest = max(range(len(nodes)), key=gathered.__getitem__)
-    above = _ancestors(nodes, [densest])
     titles = [place for place, node in enumerate(nodes) if node.tag == "h1" and prose[place]]
+    # An article that markup declares, and that holds a title, outranks longer text outside it.
+    trusted = any(declared[place] for place in titles)
+    densest = max(range(len(nodes)), key=lambda p: (trusted and declared[p], gathered[p]))
+    above = _ancestors(nodes, [densest])
     title = max((place for place in titles if place <= densest + 3), default=(titles or [-1])[0])
     titled = _ancestors(nodes, [title])
     joint = max(above & titled, default=densest)
@@ -220,8 +230,7 @@ def _ancestors(nodes: list[Node], places: list[int]) -> set[int]:
 
 @lru_cache(maxsize=1 << 12)
 def _hints(names: str) -> tuple[str, ...]:
-    """Names that only state a condition, such as ``has-sidebar``, give no hint."""
-    telling = [name for name in names.split() if not name.startswith(("has-", "no-", "with-"))]
+    telling = [name for name in names.split() if not name.startswith(_CONDITIONS)]
     words = map(str.lower, _NAME_WORDS.findall(" ".join(telling)))
     return tuple(sorted({_HINT_OF[word] for word in words if word in _HINT_OF}))
 
@@ -254,9 +263,12 @@ class _BlockParser(HTMLParser):
         values = {name: value or "" for name, value in attrs}
         hidden = hidden or tag in _UNSEEN or "hidden" in values
         hidden = hidden or ("style" in values and bool(_HIDDEN_STYLE.search(values["style"])))
-        if tag in _ROLE_OF and not hidden:
-            names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-            self.nodes.append(Node(tag, place, self.nodes[place].depth + 1, _hints(names)))
+        names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+        if not hidden and (tag in _ROLE_OF or _ADVERT.search(names)):
+            # An advert is a block of its own, even where its element is inline.
+            self._end_block()
+            kind = tag if tag in _ROLE_OF else "aside"
+            self.nodes.append(Node(kind, place, self.nodes[place].depth + 1, _hints(names)))
             place = len(self.nodes) - 1
         self.open_at.setdefault(tag, []).append(len(self.stack))
         self.stack.append((tag, place, hidden, linked or (tag == "a" and "href" in values)))

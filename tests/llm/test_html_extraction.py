@@ -29,6 +29,9 @@ PAGES = [
     f"<div><ul>{MENU}</ul></div><div><div>{STORY}</div></div><div>&copy; Valley Post</div>",
     f"<table><tr><td><ul>{MENU}</ul><td>{STORY}</table>",
     f"<html><body>{STORY}",
+    f"<article>{STORY}<span class=ad>Buy boots</span></article><div>{f'<p>{REMARK}' * 20}</div>",
+    "<div id=header><h1>Valley Post</h1></div>"
+    f"<div class='post category-social'>{STORY.replace('h1', 'h2')}</div>",
     "<div>" * 3000 + f"<article>{STORY}",
 ]
 
