@@ -178,7 +178,8 @@ class Predictions:
         """The blocks with all trees so far applied."""
         levels = int(self.problem.rules["max_depth"].sum() + 1)
         self._replayed_levels += len(self._pending) * levels
-        return self._caught_up(with_losses=False)
+        pending = list(self._pending)
+        return self._as_cached().map(lambda scored: scored.after(pending, with_losses=False))
 
     def total(self, measure: Callable[[ScoredBlock], np.ndarray]) -> np.ndarray:
         """Sum an array over all blocks: within partitions first, then up a tree of merges."""
@@ -186,7 +187,8 @@ class Predictions:
 
     def loss_sums(self) -> np.ndarray:
         """Summed loss per step and fit, over the training rows and over the held-out rows."""
-        return self._sum(self._caught_up(with_losses=True).map(lambda scored: scored.losses))
+        pending = list(self._pending)
+        return self._sum(self._as_cached().map(lambda scored: scored.after(pending, True).losses))
 
     def add(self, nodes: np.ndarray) -> None:
         """Add one step's finished trees."""
@@ -208,22 +210,26 @@ class Predictions:
         if self._margins is not None:
             self._margins.unpersist()
 
-    def _caught_up(self, with_losses: bool) -> RDD[ScoredBlock]:
-        problem, bins, pending = self.problem, self.data.shared_bins, list(self._pending)
+    def _as_cached(self) -> RDD[ScoredBlock]:
+        """The blocks with the cached margins, which lack the pending trees."""
+        problem, bins = self.problem, self.data.shared_bins
 
         def scored(block: Block, cached: tuple | None = None) -> ScoredBlock:
             _spare_imports_from_collection()
             if block.bins is None:
                 block = replace(block, bins=bins.value)
-            make = ScoredBlock if cached else ScoredBlock.start
-            return make(problem, block, *cached or ()).after(pending, with_losses)
+            if cached is None:
+                return ScoredBlock.start(problem, block)
+            return ScoredBlock(problem, block, *cached)
 
         if self._margins is None:
             return self.data.blocks.map(scored)
         return self._paired.map(lambda pair: scored(*pair))
 
     def _cache(self) -> None:
-        scored = self._caught_up(with_losses=True)
+        # At most 2 ** (max_depth + 1) nodes per pending tree, however many rows there are.
+        pending = self.data.blocks.context.broadcast(self._pending)
+        scored = self._as_cached().map(lambda own: own.after(pending.value, with_losses=True))
         margins = kept(scored.map(lambda own: (own.steps, own.margins, own.losses)))
         self._caches += 1
         if self._caches % _CACHES_PER_CHECKPOINT == 0:
