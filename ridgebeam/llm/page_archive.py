@@ -68,7 +68,6 @@ def read_pages(spark: SparkSession, folder: str, **derived: Column) -> DataFrame
     A revisit gets the payload of the page that it refers to. Columns ``derived`` from ``payload``
     take its place; they are computed once per response, and payloads then aren't shuffled.
     """
-    warc.register(spark)
     derived = derived or {"payload": F.col("payload")}
     own = [_page_id("record_id").alias("page_id"), F.col("target_uri").alias("url"), "record_type"]
     values = [value.alias(name) for name, value in derived.items()]
@@ -87,8 +86,7 @@ def read_pages(spark: SparkSession, folder: str, **derived: Column) -> DataFrame
 def _records(spark: SparkSession, folder: str, record_type: str) -> DataFrame:
     share = files.size(spark, folder) // spark.sparkContext.defaultParallelism
     size = min(max(share, warc.SPLIT_BYTES), warc.PARTITION_BYTES)
-    records = spark.read.format("warc").option("partition_bytes", size).load(folder)
-    return records.where(F.col("record_type") == record_type)
+    return warc.read(spark, folder, F.col("record_type") == record_type, partition_bytes=str(size))
 
 
 def _record_id(page_id: str) -> Column:

@@ -1,13 +1,14 @@
 """The ``warc`` data source: web archives as a table with one row per record.
 
-    warc.register(spark)
-    spark.read.format("warc").load(folder).where("record_type = 'response'")
+    warc.read(spark, folder, where="record_type = 'response' AND target_uri LIKE 'https:%'")
 
-Predicates on header columns are tested before a payload is touched. Options for reading:
+Predicates on header columns are pushed down and tested before a payload is touched. After
+:func:`register`, the format also works with ``spark.read`` and ``write``. Options for reading:
 
 ``headers``          further headers, comma-separated; ``X-Page-ID`` becomes column ``x_page_id``
 ``payload``          ``false`` reads headers only and leaves the payload null
 ``partition_bytes``  how much one task reads
+``pushdown``         ``true`` accepts predicates; :func:`read` sets this, and says why others don't
 
 For writing, ``headers`` names the further columns, ``compression`` is ``gzip`` or ``none``, and
 ``split_bytes`` spaces the record offsets noted beside a large archive, at which readers divide it.
@@ -28,7 +29,8 @@ from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,6 +81,18 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
+def read(spark: SparkSession, path: str, where: Column | str = "true", **options: str) -> DataFrame:
+    """The records of the archives under ``path`` that satisfy ``where``.
+
+    Spark 4.1 keeps one reader per loaded Python source, so predicates pushed down for one query
+    would also filter every other query on that DataFrame. Hence exactly ``where`` is pushed down: a
+    condition that Spark can't look past keeps later filters away from the source.
+    """
+    register(spark)
+    records = spark.read.format("warc").load(path, pushdown="true", **options)
+    return records.where(where).where(F.spark_partition_id() >= 0)
+
+
 class WarcSource(datasource.DataSource):
     @classmethod
     def name(cls) -> str:
@@ -112,6 +126,7 @@ class WarcReader(datasource.DataSourceReader):
         self.headers = {name: header.lower() for name, header in _header_columns(options).items()}
         self.payloads = "payload" in schema.names and options.get("payload") != "false"
         self.partition_bytes = int(options.get("partition_bytes", PARTITION_BYTES))
+        self.pushdown = options.get("pushdown") == "true"
         self.filters: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterator[datasource.Filter]:
@@ -119,7 +134,7 @@ class WarcReader(datasource.DataSourceReader):
             inner = predicate
             while isinstance(inner, datasource.Not):
                 inner = inner.child
-            if inner.attribute[0] in self.headers:
+            if self.pushdown and inner.attribute[0] in self.headers:
                 self.filters.append(predicate)
             else:
                 yield predicate

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 from random import Random
 
 import pytest
@@ -51,13 +52,19 @@ def test_header_predicates_are_pushed_down_with_sql_semantics(spark, folder):
         "record_type IN ('response', 'metadata') AND NOT target_uri LIKE 'http://site1%' "
         "AND x_note > 'ü2' AND NOT x_note <=> 'ü3'"
     )
-    read = spark.read.format("warc").load(folder, headers="X-Note", payload="false")
-    read = read.where(condition)
-    assert "Filter " not in plan_of(read)
+    read = warc.read(spark, folder, condition, headers="X-Note", payload="false")
+    assert not re.search("Filter .*(record_type|target_uri|x_note)", plan_of(read))
     expected = small_table(spark, RECORDS, LAYOUT).where(condition)
     assert_same_rows(read.select("x_note", "payload"), expected.select("x_note", F.lit(None)))
 
 
+def test_the_filters_of_one_query_never_reach_another(spark, folder):
+    plain = spark.read.format("warc").load(folder)
+    for records in (plain, warc.read(spark, folder, "date IS NULL")):
+        requests, others = (records.where(f"record_type {is_} 'request'") for is_ in ("=", "!="))
+        assert (requests.count(), records.count(), requests.union(others).count()) == (20, 60, 60)
+
+
 def test_an_unwanted_payload_is_never_inflated():
     request = encode_record({"WARC-Type": "request"}, Random(0).randbytes(9000))
     damaged = bytearray(gzip_member(request))
