@@ -51,7 +51,8 @@ class Tokenizer:
             parts = [encode_texts(*tables, batch[part]) for part in text.slices(batch, 2 << 20)]
             return pa.concat_arrays(parts or [pa.array([], pa.list_(pa.int32()))])
 
-        return encoded(texts.cast("string"))
+        # Otherwise Spark repeats a Python function in every expression that uses its result.
+        return encoded.asNondeterministic()(texts.cast("string"))
 
     def decode(self, ids: Column) -> Column:
         """The text of each list of ids, special tokens included.
