@@ -24,8 +24,8 @@ from ridgebeam.llm import packets, text
 from ridgebeam.llm.bpe_vocabulary import Vocabulary
 from ridgebeam.llm.lexicon import LONGEST_WORD, Lexicon
 from ridgebeam.llm.packets import Batches
-from ridgebeam.llm.tables import column
-from ridgebeam.runtime import scratch_folder, ship_library, spread
+from ridgebeam.llm.tables import column, prepare_tasks
+from ridgebeam.runtime import scratch_folder, spread
 from ridgebeam.sources import files
 
 LEXICON_WORDS = 50_000
@@ -83,7 +83,7 @@ def compile_tokenizer(
     rows count repeatedly, and without any words the lexicon is empty.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     vocabulary = Vocabulary.from_json(path.read_bytes())
     texts = spread(docs).select(column(text_column).cast("string").alias("text"))

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from ridgebeam.llm import text
 from ridgebeam.llm.packets import Batches
 from ridgebeam.llm.simhash import LONGEST_WINDOW, MAX_WEIGHT, HammingIndex, window_fingerprints
-from ridgebeam.llm.tables import keyed_texts, stored, without_ids
-from ridgebeam.runtime import ship_library, spread
+from ridgebeam.llm.tables import keyed_texts, prepare_tasks, stored, without_ids
+from ridgebeam.runtime import spread
 
 INDEX_BYTES = 2 << 20
 _WEIGHT_CELLS = 1 << 20
@@ -64,7 +64,7 @@ def find_matches(
     documents and no shuffle.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     texts = keyed_texts(spread(docs), id_column, text_column)
     items = stored(keyed_texts(benchmark, "item_id", "text").distinct(), "items")
     weights = word_weights(items)

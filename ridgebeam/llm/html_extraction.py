@@ -20,9 +20,9 @@ from ridgebeam.llm import html_tree, text
 from ridgebeam.llm.html_layouts import layout_page
 from ridgebeam.llm.html_tree import Node
 from ridgebeam.llm.packets import Batches
-from ridgebeam.llm.tables import column, stored
+from ridgebeam.llm.tables import column, prepare_tasks, stored
 from ridgebeam.llm.tree_model import BOILERPLATE, CONTENT, FRAME, TreeModel, Trees
-from ridgebeam.runtime import ship_library, spread
+from ridgebeam.runtime import spread
 
 MAX_PAGES = 2000
 MAX_NODES = 500_000
@@ -32,7 +32,7 @@ _NODE_LISTS = ("parent", "depth", "role", "cells", "state")
 
 def layout_pages(spark: SparkSession, pages: int = 500) -> DataFrame:
     """The built-in labelled pages, which show common site layouts."""
-    ship_library(spark)
+    prepare_tasks(spark)
 
     def build(batches: Batches) -> Batches:
         for batch in filter(len, batches):
@@ -47,7 +47,7 @@ def label_by_markup(pages: DataFrame, html_column: str = "html", max_pages: int
 
     The main text is that of a page's only ``article`` element, without the margins inside it.
     """
-    ship_library(pages.sparkSession)
+    prepare_tasks(pages.sparkSession)
     html = pages.select(column(html_column).cast("string").alias("html"))
     marked = html.where(F.col("html").contains("<article")).withColumn("key", F.xxhash64("html"))
     sample = marked.orderBy("key").limit(max_pages)
@@ -60,7 +60,7 @@ def fit(labelled: DataFrame, max_pages: int = MAX_PAGES, max_nodes: int = MAX_NO
     A text block is content if it is a line of the page's ``text``. Rows with a null are ignored,
     and repeated ones count once. Without any page, the model finds no content anywhere.
     """
-    ship_library(labelled.sparkSession)
+    prepare_tasks(labelled.sparkSession)
     keyed = labelled.select(F.xxhash64("html", "text").alias("key"), "html", "text").dropna()
     schema = "key long, " + ", ".join(f"{name} array<int>" for name in _NODE_LISTS)
     sample = keyed.dropDuplicates(["key"]).orderBy("key").limit(max_pages)
@@ -86,7 +86,7 @@ def extract(pages: DataFrame, model: TreeModel, html_column: str = "html") -> Da
     null or empty page, or one without an article, gives the empty text. A block at exactly one half
     is left out. A column ``text`` is replaced.
     """
-    ship_library(pages.sparkSession)
+    prepare_tasks(pages.sparkSession)
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("string")

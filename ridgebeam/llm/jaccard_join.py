@@ -32,11 +32,12 @@ from ridgebeam.llm.tables import (
     broadcast_if_few,
     join_groups,
     keyed_texts,
+    prepare_tasks,
     stored,
     with_group_values,
     without_ids,
 )
-from ridgebeam.runtime import ship_library, spread
+from ridgebeam.runtime import spread
 
 SHINGLES_PER_GROUP = 1_500_000
 SHINGLES_PER_PIECE = 1 << 19
@@ -59,7 +60,7 @@ def similarity_components(
     id must be copies; they are one document and each gets its result. A row without an id links
     with nothing and has a null component. Other columns are ignored; no rows give no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = keyed_texts(spread(docs), id_column, text_column)
     digests = partial(_set_digests, similarity.words)
     sets = stored(texts.mapInArrow(digests, "id long, size long, digest binary"), "sets")

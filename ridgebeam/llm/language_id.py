@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from ridgebeam.llm import text
 from ridgebeam.llm.packets import Batches
-from ridgebeam.llm.tables import column, stored, with_fields
-from ridgebeam.runtime import broadcast_if_small, ship_library, spread
+from ridgebeam.llm.tables import column, prepare_tasks, stored, with_fields
+from ridgebeam.runtime import broadcast_if_small, spread
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -86,7 +86,7 @@ def fit(
     languages an error asks for more landmarks. No examples give a model without languages.
     """
     spark = examples.sparkSession
-    ship_library(spark)
+    prepare_tasks(spark)
     named = (column(name).cast("string") for name in (text_column, label_column))
     labelled = examples.select(*named).toDF("text", "label").dropna()
     labelled = labelled.where(F.col("text").rlike(_LETTER))
@@ -122,7 +122,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_column: str = "text") ->
     letter is ``und`` with score 0, as is every text for a model without languages. A tie goes to
     the first language by name. Columns of the same names are replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from ridgebeam.llm.text import run_starts
 
 FAN_OUT = 1024
-BUFFER_BYTES = 24 << 20
-_GROUPS_PER_TASK = 4
-_PACKETS = "route long, packet binary"
+BUFFER_BYTES = 16 << 20
+_GROUPS_PER_TASK = 3
+_PACKETS = "route int, packet binary"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -39,7 +39,7 @@ def map_groups(
     ``FAN_OUT`` groups, records travel by ranges of groups first, which keeps packets full.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, groups // _GROUPS_PER_TASK)
+    tasks = max(cores, -(-groups // _GROUPS_PER_TASK))
     width = 1
     while width * FAN_OUT < groups:
         width *= FAN_OUT
@@ -53,9 +53,10 @@ def map_groups(
 
     def receive(group: pa.Table) -> pa.Table:
         records = pa.concat_tables(map(_opened, group["packet"])).combine_chunks()
+        pa.default_memory_pool().release_unused()
         return consume(records)
 
-    return packets.repartition(tasks, "route").groupBy("route").applyInArrow(receive, schema)
+    return packets.repartitionById(tasks, "route").groupBy("route").applyInArrow(receive, schema)
 
 
 def buffered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
@@ -73,7 +74,7 @@ def buffered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
 
 def _send(produce: Callable[[Batches], Iterator[pa.Table]], width: int, rows: Batches) -> Batches:
     for records in produce(rows):
-        routes = records["group"].to_numpy().astype(np.int64) // width
+        routes = records["group"].to_numpy().astype(np.int32) // width
         if width == 1:
             records = records.drop_columns("group")
         order = np.argsort(routes.astype(np.min_scalar_type(routes.max())), kind="stable")

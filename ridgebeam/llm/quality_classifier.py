@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from ridgebeam.llm import text
 from ridgebeam.llm.optimize import minimize, sigmoid
 from ridgebeam.llm.packets import Batches
-from ridgebeam.llm.tables import column, keyed_texts, stored, with_fields
-from ridgebeam.runtime import broadcast_if_small, ship_library, spread
+from ridgebeam.llm.tables import column, keyed_texts, prepare_tasks, stored, with_fields
+from ridgebeam.runtime import broadcast_if_small, spread
 
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 1000
@@ -97,7 +97,7 @@ def fit(
     without a document are ignored, and repeated ones count once. Only the ``max_features`` features
     most associated with the grades get a weight. Without ratings the model knows no grade.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = keyed_texts(docs, id_column, text_column)
     rated = ratings.select(column(id_column).alias("id"), F.col("grade").cast("long")).dropna()
     rated = rated.join(texts, "id", "left_semi").distinct()
@@ -175,7 +175,7 @@ def score(
     probability of exactly ``min_probability`` is kept. A model that knows no grade gives null
     scores and rejects nothing. Columns of the same names are replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
 
     @F.arrow_udf("expected_grade double, tail_probability double")
     def graded(texts: pa.Array) -> pa.Array:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,14 @@ from pyspark.sql import functions as F
 from ridgebeam.llm import packets, text
 from ridgebeam.llm.packets import Batches
 from ridgebeam.llm.suffix_trees import Anchors, later_repeats, seed_words
-from ridgebeam.llm.tables import keyed_texts, stored
-from ridgebeam.runtime import broadcast_if_small, ship_library, spread
+from ridgebeam.llm.tables import keyed_texts, prepare_tasks, stored
+from ridgebeam.runtime import broadcast_if_small, spread
 
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 12 << 20
 # At most 64 MB are broadcast. Which prefixes are listed affects balance, never the result.
 MAX_CROWDED_PREFIXES = 8_000_000
 _SUBTREES_PER_GROUP = 8
+_RECORDS_PER_TABLE = 1 << 14
 
 
 def repeated_spans(
@@ -50,7 +52,7 @@ def repeated_spans(
     if not 1 <= window <= 10_000:
         raise ValueError("a window has 1 to 10,000 words")
     context = docs.sparkSession.sparkContext
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = keyed_texts(spread(docs), id_column, text_column).dropna()
     crowded, total = _crowded_prefixes(texts, window, group_bytes // _SUBTREES_PER_GROUP)
     groups = max(context.defaultParallelism, -(-total // group_bytes))
@@ -127,8 +129,8 @@ def _routed_suffixes(
     window: int, crowded: Broadcast, groups: int, batches: Batches
 ) -> Iterator[pa.Table]:
     """Suffixes with their groups. One that equals an earlier one in its buffer loses its words."""
-    tables = (_suffixes(batch, window, crowded.value) for batch in text.sliced(batches))
-    for suffixes in packets.buffered(tables):
+    per_slice = (_suffixes(batch, window, crowded.value) for batch in text.sliced(batches))
+    for suffixes in packets.buffered(chain.from_iterable(per_slice)):
         ids, start = suffixes["id"].to_numpy(), suffixes["start"].to_numpy()
         words = suffixes["words"].chunk(0)
         leaf = words.dictionary_encode().indices.to_numpy()
@@ -139,7 +141,7 @@ def _routed_suffixes(
         yield pa.table({name: suffixes[name] for name in ("id", "start", "length", "lead")} | sent)
 
 
-def _suffixes(batch: pa.RecordBatch, window: int, crowded: np.ndarray) -> pa.Table:
+def _suffixes(batch: pa.RecordBatch, window: int, crowded: np.ndarray) -> Iterator[pa.Table]:
     """The suffix records of some documents, each with the hash of its subtree's prefix."""
     ids, words = batch["id"].to_numpy(), text.Words.between_blanks(batch["text"])
     hashes = words.hashes()
@@ -152,9 +154,10 @@ def _suffixes(batch: pa.RecordBatch, window: int, crowded: np.ndarray) -> pa.Tab
     starts = text.ranges(anchors.start[extend], anchors.windows[extend])
     singles = Anchors(starts, starts, np.ones_like(starts))
     parts = ((anchors[~extend], prefix[~extend]), (singles, singles.prefixes(hashes, window)[-1]))
-    return pa.concat_tables(
-        part.records(ids, words, window).append_column("prefix", [hashed]) for part, hashed in parts
-    )
+    for part, hashed in parts:
+        for start in range(0, len(hashed), _RECORDS_PER_TABLE):
+            some = slice(start, start + _RECORDS_PER_TABLE)
+            yield part[some].records(ids, words, window).append_column("prefix", [hashed[some]])
 
 
 def _group_spans(window: int, suffixes: pa.Table) -> pa.Table:

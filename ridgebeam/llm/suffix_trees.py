@@ -56,8 +56,9 @@ class Anchors:
     def records(self, ids: np.ndarray, words: text.Words, window: int) -> pa.Table:
         document, length = words.text_of(self.start), self.windows + window - 1
         begins, ends = words.offsets[self.start], words.offsets[self.start + length]
-        data = words.data.tobytes()
-        pieces = [data[begin:end] for begin, end in zip(begins.tolist(), ends.tolist())]
+        data = words.data[begins[0] : ends[-1]].tobytes()
+        begins, ends = (begins - begins[0]).tolist(), (ends - begins[0]).tolist()
+        pieces = [data[begin:end] for begin, end in zip(begins, ends)]
         return pa.table(
             {
                 "id": ids[document],
@@ -68,7 +69,7 @@ class Anchors:
             }
         )
 
-    def __getitem__(self, chosen: np.ndarray) -> Anchors:
+    def __getitem__(self, chosen: np.ndarray | slice) -> Anchors:
         return Anchors(self.word[chosen], self.start[chosen], self.windows[chosen])
 
 

@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgebeam.functions.sql import quoted
-from ridgebeam.runtime import broadcast_if_small, scratch_folder
+from ridgebeam.runtime import broadcast_if_small, scratch_folder, ship_library
 
 HOT_GROUP_ROWS = 100
 HOT_GROUPS = 100_000
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Let Python tasks import this package, and keep their batches small unless that is set."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
 
 
 def column(name: str) -> Column:
@@ -33,10 +42,18 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """The rows written once to the shared folder, where they outlive any executor."""
+    """The rows written once to the shared folder, where they outlive any executor.
+
+    Spark is told to drop the shuffle files behind them at once, since nothing reads those again.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        rows.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

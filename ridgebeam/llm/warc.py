@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ridgebeam.llm.tables import prepare_tasks
 from ridgebeam.llm.warc_records import (
     HTTP_MESSAGE,
     Headers,
@@ -41,7 +42,6 @@ from ridgebeam.llm.warc_records import (
     gzip_member,
     read_records,
 )
-from ridgebeam.runtime import ship_library
 
 # Each column and the header that it holds.
 HEADER_COLUMNS = {
@@ -76,7 +76,7 @@ _COMPARISONS = {
 
 def register(spark: SparkSession) -> None:
     """Make the format ``warc`` available, and let Spark push predicates to Python sources."""
-    ship_library(spark)
+    prepare_tasks(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 
