@@ -20,7 +20,7 @@ from ridgebeam.llm import html_tree, text
 from ridgebeam.llm.html_layouts import layout_page
 from ridgebeam.llm.html_tree import Node
 from ridgebeam.llm.packets import Batches
-from ridgebeam.llm.tables import column, prepare_tasks, stored
+from ridgebeam.llm.tables import column, is_low_hash, prepare_tasks, stored
 from ridgebeam.llm.tree_model import BOILERPLATE, CONTENT, FRAME, TreeModel, Trees
 from ridgebeam.runtime import spread
 
@@ -43,14 +43,15 @@ def layout_pages(spark: SparkSession, pages: int = 500) -> DataFrame:
 
 
 def label_by_markup(pages: DataFrame, html_column: str = "html", max_pages: int = 150) -> DataFrame:
-    """Labelled pages from up to ``max_pages`` that mark their article, picked by hash.
+    """Up to ``max_pages`` labelled pages, from those of a sample by hash that mark their article.
 
     The main text is that of a page's only ``article`` element, without the margins inside it.
     """
     prepare_tasks(pages.sparkSession)
     html = pages.select(column(html_column).cast("string").alias("html"))
-    marked = html.where(F.col("html").contains("<article")).withColumn("key", F.xxhash64("html"))
-    sample = marked.orderBy("key").limit(max_pages)
+    low = html.where(is_low_hash(F.xxhash64("html"), max_pages, F.lit(html.count())))
+    marked = low.where(F.col("html").contains("<article")).distinct()
+    sample = marked.orderBy(F.xxhash64("html")).limit(max_pages)
     return sample.mapInArrow(_marked_articles, "html string, text string")
 
 
@@ -63,7 +64,9 @@ def fit(labelled: DataFrame, max_pages: int = MAX_PAGES, max_nodes: int = MAX_NO
     prepare_tasks(labelled.sparkSession)
     keyed = labelled.select(F.xxhash64("html", "text").alias("key"), "html", "text").dropna()
     schema = "key long, " + ", ".join(f"{name} array<int>" for name in _NODE_LISTS)
-    sample = keyed.dropDuplicates(["key"]).orderBy("key").limit(max_pages)
+    keyed = stored(keyed.dropDuplicates(["key"]), "pages")
+    low = keyed.where(is_low_hash(keyed.key, max_pages, F.lit(keyed.count())))
+    sample = low.orderBy("key").limit(max_pages)
     cores = labelled.sparkSession.sparkContext.defaultParallelism
     parsed = stored(sample.repartition(cores).mapInArrow(_labelled_nodes, schema), "pages")
     sizes = parsed.select("key", F.size("state").alias("nodes")).toArrow().sort_by("key")

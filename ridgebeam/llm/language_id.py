@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ridgebeam.llm import text
 from ridgebeam.llm.packets import Batches
-from ridgebeam.llm.tables import column, prepare_tasks, stored, with_fields
+from ridgebeam.llm.tables import column, is_low_hash, prepare_tasks, stored, with_fields
 from ridgebeam.runtime import broadcast_if_small, spread
 
 UNDETERMINED = "und"
@@ -135,9 +135,8 @@ def predict(docs: DataFrame, model: LanguageModel, text_column: str = "text") ->
 
 def _smallest_keys(keys: DataFrame, counts: dict[str, int], wanted: int) -> DataFrame:
     """Each language's smallest hashes and their places; only a few times as many are ranked."""
-    shares = {label: (2 * wanted + 50) / count for label, count in counts.items()}
-    share = F.create_map(*(F.lit(part) for entry in shares.items() for part in entry))[keys.label]
-    low = keys.where(F.col("key") / 2.0**64 + 0.5 <= share)
+    count = F.create_map(*(F.lit(part) for entry in counts.items() for part in entry))[keys.label]
+    low = keys.where(is_low_hash(keys.key, wanted, count))
     place = F.row_number().over(Window.partitionBy("label").orderBy("key"))
     return low.select("key", place.alias("place")).where(F.col("place") <= wanted)
 

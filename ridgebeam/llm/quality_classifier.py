@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from ridgebeam.llm import text
 from ridgebeam.llm.optimize import minimize, sigmoid
 from ridgebeam.llm.packets import Batches
-from ridgebeam.llm.tables import column, keyed_texts, prepare_tasks, stored, with_fields
+from ridgebeam.llm.tables import (
+    column,
+    is_low_hash,
+    keyed_texts,
+    prepare_tasks,
+    stored,
+    with_fields,
+)
 from ridgebeam.runtime import broadcast_if_small, spread
 
 MAX_EXAMPLES = 20_000
@@ -100,8 +107,9 @@ def fit(
     prepare_tasks(docs.sparkSession)
     texts = keyed_texts(docs, id_column, text_column)
     rated = ratings.select(column(id_column).alias("id"), F.col("grade").cast("long")).dropna()
-    rated = rated.join(texts, "id", "left_semi").distinct()
-    chosen = rated.orderBy(F.xxhash64("id"), "grade").limit(max_examples)
+    rated = stored(rated.join(texts, "id", "left_semi").distinct(), "ratings")
+    low = rated.where(is_low_hash(F.xxhash64("id"), max_examples, F.lit(rated.count())))
+    chosen = low.orderBy(F.xxhash64("id"), "grade").limit(max_examples)
     sample = spread(texts).join(broadcast_if_small(chosen, max_examples), "id")
     examples = sample.mapInArrow(_examples, "id long, grade long, cells array<int>")
     examples = stored(examples.dropDuplicates(["id", "grade"]), "examples")

@@ -57,6 +57,14 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_low_hash(key: Column, wanted: int, count: Column) -> Column:
+    """Keeps the ``wanted`` smallest of ``count`` 64-bit hashes, and about as many more.
+
+    Without it, every task would send its own smallest to the one that picks a sample.
+    """
+    return key / 2.0**64 + 0.5 <= (2 * wanted + 50) / F.greatest(count, F.lit(1))
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Count a narrow stored table; if it is small, joining it won't shuffle the other side."""
     return broadcast_if_small(rows, rows.count())
