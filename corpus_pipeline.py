@@ -42,12 +42,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ids, and whether decoding them restores its text."""
-    tokenizer = bpe.compile_tokenizer(docs)
-    ids = tokenizer.encode(F.col("text")).alias("token_ids")
-    restored = tokenizer.decode(F.col("token_ids")) == F.coalesce("text", F.lit(""))
-    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    encoded = spread(docs).select("doc_id", "text", ids)
-    return encoded.select("doc_id", n_tokens, "token_ids", restored.alias("round_trips"))
+    trip = bpe.compile_tokenizer(docs).round_trip(F.col("text")).alias("trip")
+    encoded = spread(docs).select("doc_id", "text", trip)
+    return encoded.selectExpr(
+        "doc_id",
+        "bigint(size(trip.ids)) AS n_tokens",
+        "trip.ids AS token_ids",
+        "trip.decoded = coalesce(text, '') AS round_trips",
+    )
 
 
 STAGES = [

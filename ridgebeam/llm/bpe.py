@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 from functools import lru_cache, partial
 from pathlib import Path
@@ -44,15 +45,7 @@ class Tokenizer:
         Nothing is added, cut or padded. A special token in a text gets its id, and a null or empty
         text has no ids.
         """
-
-        @F.arrow_udf("array<int>")
-        def encoded(batch: pa.Array) -> pa.Array:
-            tables = _mapped(self.file_name)
-            parts = [encode_texts(*tables, batch[part]) for part in text.slices(batch, 2 << 20)]
-            return pa.concat_arrays(parts or [pa.array([], pa.list_(pa.int32()))])
-
-        # Otherwise Spark repeats a Python function in every expression that uses its result.
-        return encoded.asNondeterministic()(texts.cast("string"))
+        return _once(self.encode_batch, "array<int>", texts.cast("string"))
 
     def decode(self, ids: Column) -> Column:
         """The text of each list of ids, special tokens included.
@@ -60,14 +53,28 @@ class Tokenizer:
         A null list is the empty text, null and unknown ids are skipped, and bytes that aren't
         valid UTF-8 become U+FFFD.
         """
+        return _once(self.decode_batch, "string", ids)
+
+    def round_trip(self, texts: Column) -> Column:
+        """A struct of each text's ``ids`` and their ``decoded`` text, from one Python worker."""
+
+        def both(batch: pa.Array) -> pa.Array:
+            ids = self.encode_batch(batch)
+            return pa.StructArray.from_arrays([ids, self.decode_batch(ids)], ["ids", "decoded"])
 
-        @F.arrow_udf("string")
-        def decoded(lists: pa.Array) -> pa.Array:
-            vocabulary, _ = _mapped(self.file_name)
-            parts = [vocabulary.spell(lists[at : at + 256]) for at in range(0, len(lists), 256)]
-            return pa.concat_arrays(parts or [pa.array([], pa.string())])
+        return _once(both, "ids array<int>, decoded string", texts.cast("string"))
 
-        return decoded(ids)
+    def encode_batch(self, texts: pa.Array) -> pa.Array:
+        """:meth:`encode` for use inside a task."""
+        tables = _mapped(self.file_name)
+        parts = [encode_texts(*tables, texts[part]) for part in text.slices(texts, 2 << 20)]
+        return pa.concat_arrays(parts or [pa.array([], pa.list_(pa.int32()))])
+
+    def decode_batch(self, lists: pa.Array) -> pa.Array:
+        """:meth:`decode` for use inside a task."""
+        vocabulary, _ = _mapped(self.file_name)
+        parts = [vocabulary.spell(lists[at : at + 256]) for at in range(0, len(lists), 256)]
+        return pa.concat_arrays(parts or [pa.array([], pa.string())])
 
 
 def compile_tokenizer(
@@ -108,6 +115,15 @@ def encode_texts(vocabulary: Vocabulary, lexicon: Lexicon, texts: pa.Array) -> p
     return pa.ListArray.from_arrays(per_word.offsets.take(first), per_word.values)
 
 
+def _once(function: Callable[[pa.Array], pa.Array], data_type: str, argument: Column) -> Column:
+    @F.arrow_udf(data_type)
+    def applied(batch: pa.Array) -> pa.Array:
+        return function(batch)
+
+    # Otherwise Spark repeats a Python function in every expression that uses its result.
+    return applied.asNondeterministic()(argument)
+
+
 def _lists(owners: np.ndarray, ids: np.ndarray, count: int) -> pa.ListArray:
     offsets = text.offsets_of(np.bincount(owners, minlength=count))
     return pa.ListArray.from_arrays(offsets, ids[np.argsort(owners, kind="stable")])

@@ -25,6 +25,8 @@ from ridgebeam.llm import (
     quality_rules,
     substring_dedup,
 )
+from ridgebeam.llm.packets import Batches
+from ridgebeam.llm.tables import keyed_texts
 from ridgebeam.runtime import scratch_folder, spread
 from ridgebeam.sources.tables import read_table
 
@@ -97,18 +99,22 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     tokenizer = bpe.compile_tokenizer(docs)
 
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        packed = (np.asarray(ids.values, "<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    encoded = spread(docs).select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
-    )
+    def digested(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            lists = tokenizer.encode_batch(batch["text"])
+            packed = (np.asarray(ids.values, "<u4") for ids in lists)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["id"],
+                    "n_tokens": lists.value_lengths().cast(pa.int64()),
+                    "ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in packed],
+                    "decoded": tokenizer.decode_batch(lists),
+                }
+            )
+
+    layout = "doc_id long, n_tokens long, ids_sha256 string, decoded string"
+    report = keyed_texts(spread(docs), "doc_id", "text").mapInArrow(digested, layout)
+    return report.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
