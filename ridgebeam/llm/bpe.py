@@ -12,6 +12,7 @@ import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass, fields
 from functools import lru_cache, partial
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,7 @@ from ridgebeam.llm import packets, text
 from ridgebeam.llm.bpe_vocabulary import Vocabulary
 from ridgebeam.llm.lexicon import LONGEST_WORD, Lexicon
 from ridgebeam.llm.packets import Batches
-from ridgebeam.llm.tables import column, prepare_tasks
+from ridgebeam.llm.tables import column, prepare_tasks, stored
 from ridgebeam.runtime import scratch_folder, spread
 from ridgebeam.sources import files
 
@@ -96,8 +97,7 @@ def compile_tokenizer(
     texts = spread(docs).select(column(text_column).cast("string").alias("text"))
     count = partial(_word_counts, spark.sparkContext.broadcast(vocabulary))
     counts = texts.mapInArrow(count, "word binary, uses long").groupBy("word").sum("uses")
-    frequent = counts.orderBy(F.desc("sum(uses)"), "word").limit(lexicon_words)
-    words = frequent.toArrow()["word"].combine_chunks().cast(pa.large_binary())
+    words = _most_used(stored(counts.toDF("word", "uses"), "words"), lexicon_words)
     ids = _lists(*vocabulary.merge(words), len(words))
     lexicon = Lexicon.compile(dict(zip(words.to_pylist(), ids.to_pylist())))
     return Tokenizer(_publish(spark, vars(vocabulary) | vars(lexicon)))
@@ -138,6 +138,16 @@ def _word_counts(vocabulary: Broadcast, batches: Batches) -> Batches:
         yield pa.record_batch({"word": words.dictionary.cast(pa.binary()), "uses": uses})
 
 
+def _most_used(counts: DataFrame, wanted: int) -> pa.Array:
+    """A histogram of the counts first rules out the rare words, so that tasks send only few."""
+    levelled = counts.withColumn("level", F.floor(8 * F.log2("uses")))
+    levels = sorted(levelled.groupBy("level").count().collect(), reverse=True)
+    reached = zip(levels, accumulate(words for _, words in levels))
+    lowest = next((row.level for row, words in reached if words >= wanted), 0)
+    frequent = levelled.where(F.col("level") >= lowest).orderBy(F.desc("uses"), "word")
+    return frequent.limit(wanted).toArrow()["word"].combine_chunks().cast(pa.large_binary())
+
+
 def _publish(spark: SparkSession, arrays: dict[str, np.ndarray]) -> str:
     """Write arrays as an Arrow file in the shared folder, from which every executor fetches it."""
     table = pa.table({n: pa.ListArray.from_arrays([0, len(a)], a) for n, a in arrays.items()})
