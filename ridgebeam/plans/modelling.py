@@ -20,7 +20,7 @@ from ridgebeam.operators.splitting import IS_TEST, IS_TRAIN, Validation, quantil
 from ridgebeam.operators.vectors import keep_slots
 from ridgebeam.plans.preparation import fit_powers
 from ridgebeam.roles import Roles
-from ridgebeam.runtime import small_table
+from ridgebeam.runtime import small_table, spread
 from ridgebeam.sources.models import ModelRegistry, ModelTables, newest_record, settings_of
 from ridgebeam.sources.store import Store
 
@@ -29,7 +29,7 @@ def examples_of(rows: DataFrame, encoder: Encoder, label: str | None = None) ->
     """Rows as the trainer takes them: with their vector, ``label`` and ``row_key``."""
     label = F.col(sql.quoted(label or encoder.roles.label))
     key = F.col(sql.quoted(encoder.roles.key))
-    return encoder.encode(rows).withColumns({"label": label, "row_key": key})
+    return encoder.encode(spread(rows)).withColumns({"label": label, "row_key": key})
 
 
 def fit_model(
