@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _DOUBLE_DIGITS = 53
-_PROBABILITY_DIGITS = 37
+_FRACTION_DIGITS = 37
 
 
 @dataclass(frozen=True)
@@ -25,10 +25,11 @@ class SquaredError:
         """The binary places that gradients need, given the labels' range and least non-zero size.
 
         They reach from the last digit of that label to above the first gradients, whose root mean
-        square boosting doesn't raise.
+        square boosting doesn't raise. For labels of 0 they resolve the base score.
         """
         top = math.frexp(max(abs(low), abs(high), abs(base_score)))[1] + 2
-        return range(math.frexp(finest or base_score)[1] - _DOUBLE_DIGITS, top)
+        of_zeros = math.frexp(base_score)[1] - _FRACTION_DIGITS
+        return range(min(math.frexp(finest)[1] - _DOUBLE_DIGITS, of_zeros), top)
 
     def predict(self, margins: np.ndarray) -> np.ndarray:
         return margins
@@ -45,7 +46,7 @@ class CrossEntropy:
     """Classes from 0: one logistic tree per step, or one softmax tree per step and class."""
 
     n_classes: int = 2
-    curvature_digits = _PROBABILITY_DIGITS
+    curvature_digits = _FRACTION_DIGITS
 
     @property
     def outputs(self) -> int:
@@ -57,7 +58,7 @@ class CrossEntropy:
     def gradient_digits(self, low: float, high: float, finest: float, base_score: float) -> range:
         if low < 0 or high >= self.n_classes:
             raise ValueError(f"class labels must lie between 0 and {self.n_classes - 1}")
-        return range(-_PROBABILITY_DIGITS, 0)
+        return range(-_FRACTION_DIGITS, 0)
 
     def predict(self, margins: np.ndarray) -> np.ndarray:
         """One row of probabilities per class."""
