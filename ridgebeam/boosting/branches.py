@@ -8,6 +8,7 @@ PLANET, 2009). Both ways give the same tree.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from math import ceil
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from ridgebeam.boosting import histograms
 from ridgebeam.boosting.bins import Bins
 from ridgebeam.boosting.blocks import BLOCK_ROWS, Router
-from ridgebeam.boosting.growth import changes, grow, new_nodes
+from ridgebeam.boosting.growth import best_splits, changes, grow, new_nodes
 from ridgebeam.boosting.histograms import HistogramSearch, sum_by_bin
 from ridgebeam.boosting.state import Predictions, ScoredBlock
 
@@ -138,24 +139,48 @@ def _grow_lots(
         at = branch[chosen].astype(np.intp)
         places = np.arange(at.min(), at.max() + 1)
         own = cells.take(row[chosen], axis=1), weights.take(chosen, axis=1), at - places[0]
-        search = HistogramSearch(bins, rules, partial(_measure_lot, bins, *own))
-        yield places, grow(roots[places], rules, search)
-
-
-def _measure_lot(
-    bins: Bins,
-    cells: np.ndarray,
-    weights: np.ndarray,
-    at: np.ndarray,
-    nodes: np.ndarray,
-    wanted: np.ndarray,
-) -> np.ndarray:
-    """Move each row's node in ``at`` down to its current leaf, and measure the wanted leaves."""
-    at[:] = Router(nodes, bins).descend(cells, at)
-    group_of = np.full(len(nodes), -1)
-    group_of[wanted] = np.arange(len(wanted))
-    group = group_of.take(at)
-    rows = np.flatnonzero(group >= 0)
-    if len(rows) < len(group):
-        cells, weights, group = (part.take(rows, axis=-1) for part in (cells, weights, group))
-    return sum_by_bin(cells, weights, group, len(wanted), len(bins))
+        yield places, _Lot(bins, rules, *own).grown(roots[places])
+
+
+@dataclass(frozen=True)
+class _Lot:
+    """The rows of some branches. ``at`` holds each row's node and follows it down."""
+
+    bins: Bins
+    rules: np.ndarray
+    cells: np.ndarray
+    weights: np.ndarray
+    at: np.ndarray
+
+    def grown(self, roots: np.ndarray) -> np.ndarray:
+        """Histograms are used only up to twice the size of the rows, which bounds memory."""
+        by_histograms = HistogramSearch(self.bins, self.rules, self._histograms)
+
+        def search(nodes: np.ndarray, level: np.ndarray) -> np.ndarray:
+            small = len(level) * len(self.bins) <= 2 * self.cells.size
+            return (by_histograms if small else self._by_occupied_bins)(nodes, level)
+
+        return grow(roots, self.rules, search)
+
+    def _histograms(self, nodes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        return sum_by_bin(*self._rows_at(nodes, wanted), len(wanted), len(self.bins))
+
+    def _by_occupied_bins(self, nodes: np.ndarray, level: np.ndarray) -> np.ndarray:
+        cells, weights, group = self._rows_at(nodes, level)
+        width = len(self.bins) + 1
+        occupied, position = np.unique((cells + group * width).ravel(), return_inverse=True)
+        sums = [np.bincount(position, limb) for limb in (*np.tile(weights, len(cells)), None)]
+        place, bin_no = np.divmod(occupied, width)
+        useful = (bin_no < len(self.bins)) & (sums[-1] < nodes["sums"][level, -1][place])
+        node, bin_no, sums = level[place[useful]], bin_no[useful], np.array(sums, np.int64)
+        slot, threshold = self.bins.slot[bin_no], self.bins.thresholds[bin_no]
+        return best_splits(nodes, self.rules, node, slot, threshold, sums.compress(useful, axis=1))
+
+    def _rows_at(self, nodes: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
+        """Cells and weights of the rows in the wanted leaves, and their places in ``wanted``."""
+        self.at[:] = Router(nodes, self.bins).descend(self.cells, self.at)
+        group_of = np.full(len(nodes), -1)
+        group_of[wanted] = np.arange(len(wanted))
+        parts = [self.cells, self.weights, group_of.take(self.at)]
+        rows = np.flatnonzero(parts[-1] >= 0)
+        return parts if len(rows) == len(self.at) else [part.take(rows, axis=-1) for part in parts]
