@@ -14,6 +14,8 @@ from ridgebeam.sources import files
 from ridgebeam.sources.store import Store
 
 _WHOLE = "-whole"
+# A version tagged with this and a number replaces all live versions after that many.
+_AFTER = "-after"
 
 
 @dataclass(frozen=True)
@@ -21,9 +23,9 @@ class KeyedTable:
     """A stored table with one row per ``key``: the greatest by ``order``, nulls lowest.
 
     Because the greatest row wins, upserts may be repeated and reordered freely. An upsert writes
-    only its own rows. Once at least ``compact_after`` of them together outweigh the last whole
-    copy, they are folded into a new one, so rewriting stays proportional to what arrives. There
-    must be only one writer at a time.
+    only its own rows. Beyond ``compact_after`` folders, the newest are merged into one. An older
+    folder joins them once they outweigh it, so small changes neither pile up nor cause a large
+    table to be rewritten. There must be only one writer at a time.
     """
 
     store: Store
@@ -48,11 +50,8 @@ class KeyedTable:
         """
         changes = rows if distinct_keys else latest_per_key(rows, self.key, self.order)
         written = self.store.write(self.name, changes)
-        first, *later = self._live_folders()
-        if len(later) >= self.compact_after:
-            spark = self.store.spark
-            if sum(files.size(spark, folder) for folder in later) >= files.size(spark, first):
-                self.replace(self.read())
+        if len(folders := self._live_folders()) > self.compact_after:
+            self._compact(folders)
         return written
 
     def read(self) -> DataFrame:
@@ -60,7 +59,16 @@ class KeyedTable:
 
         While changes are few, their keys are broadcast and all other rows skip the shuffle.
         """
-        folders = self._live_folders()
+        return self._current(self._live_folders())
+
+    def _compact(self, folders: list[str]) -> None:
+        sizes, kept = [files.size(self.store.spark, folder) for folder in folders], 0
+        while kept < self.compact_after // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        with self.store.publish(self.name, f"{_AFTER}{kept}" if kept else _WHOLE) as folder:
+            self._current(folders[kept:]).write.parquet(folder)
+
+    def _current(self, folders: list[str]) -> DataFrame:
         if not folders:
             return small_table(self.store.spark, [], self.ddl)
         scan = self.store.spark.read.schema(self.ddl).parquet
@@ -78,6 +86,8 @@ class KeyedTable:
         return untouched.union(latest_per_key(contested.union(changes), self.key, self.order))
 
     def _live_folders(self) -> list[str]:
-        versions = self.store.versions(self.name)
-        wholes = [place for place, folder in enumerate(versions) if folder.endswith(_WHOLE)]
-        return versions[max(wholes, default=0) :]
+        live = []
+        for folder in self.store.versions(self.name):
+            kept = "0" if folder.endswith(_WHOLE) else folder.rpartition(_AFTER)[2]
+            live = [*(live[: int(kept)] if kept.isdigit() else live), folder]
+        return live

@@ -53,6 +53,20 @@ def test_upserts_may_repeat_and_arrive_in_any_order(spark, store, monkeypatch, b
     assert_same_rows(table.read(), [(1, 2, "new"), (2, 5, "later"), (None, 1, "keyless")])
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, store):
+    table = KeyedTable(store, "rows", LAYOUT, ("k",), ("version",), compact_after=3)
+    rows = spark.range(5000).selectExpr("int(id)", "0", "sha1(string(id))")
+    table.replace(rows.toDF("k", "version", "payload"))
+    for version in range(1, 6):
+        table.upsert(small_table(spark, [(1, version, "hot"), (-version, 1, "new")], LAYOUT))
+    current = table.read()
+    folders = sorted({Path(name).parent.name for name in current.inputFiles()})
+    assert len(folders) == 2 and folders[0] == Path(store.versions("rows")[0]).name
+    expected = [(1, 5, "hot"), *((-version, 1, "new") for version in range(1, 6))]
+    assert_same_rows(current.where("version > 0"), expected)
+    assert current.count() == 5005
+
+
 def session_on(master, settings):
     """A stand-in for a session that has no checkpoint folder yet."""
     chosen = [None]
