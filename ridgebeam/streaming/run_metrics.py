@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridgebeam.operators.key_ranges import rows_with_keys
 from ridgebeam.operators.pairing import IS_USABLE_PAIR, priced_estimates
-from ridgebeam.operators.ranking import extent_of
-from ridgebeam.runtime import broadcast_if_small
 from ridgebeam.sources.keyed_table import KeyedTable
 from ridgebeam.sources.store import Store
 from ridgebeam.streaming import runner
 
-_SHARD = ["run_id", "shard"]
+_SHARD = ["shard", "run_id"]
 _PAIRS_SCHEMA = (
     "run_id bigint, shard bigint, home_id bigint, attempt int, split_name string, "
     "prediction double, sale_price double"
@@ -32,7 +31,8 @@ class RunMetrics:
 
     A later attempt must take an earlier error out again. Subtracting it would leave rounding
     debris, and one wild prediction would spoil a sum for good. So sums are kept per shard of
-    ``2**shard_bits`` home ids, and a batch recomputes just the shards that it touches.
+    ``2**shard_bits`` home ids, and a batch recomputes just the shards that it touches. Pairs are
+    stored in order of shard, so the scan skips the pages between those.
     """
 
     store: Store
@@ -42,9 +42,9 @@ class RunMetrics:
         self, estimates: DataFrame, homes: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         def apply_batch(batch: DataFrame, batch_no: int) -> None:
-            priced = priced_estimates(batch, _matching(homes, batch.select("home_id")))
+            priced = priced_estimates(batch, rows_with_keys(homes, batch.select("home_id")))
             sharded = priced.withColumn("shard", F.shiftright("home_id", self.shard_bits))
-            changes = self._pairs().upsert(sharded, distinct_keys=True)
+            changes = self._pairs().upsert(sharded.sortWithinPartitions(_SHARD), distinct_keys=True)
             runner.update(self._sums(), self._recomputed_shards(changes), batch_no)
             self.store.write("metrics", self._totals())
 
@@ -55,7 +55,7 @@ class RunMetrics:
 
     def _recomputed_shards(self, changes: DataFrame) -> DataFrame:
         return (
-            _matching(self._pairs().read(), changes.select(*_SHARD))
+            rows_with_keys(self._pairs().read(), changes.select(*_SHARD))
             .withColumn("error", F.expr(f"IF({IS_USABLE_PAIR}, sale_price - prediction, NULL)"))
             .groupBy(*_SHARD, "split_name")
             .agg(
@@ -87,15 +87,3 @@ class RunMetrics:
 
     def _sums(self) -> KeyedTable:
         return runner.updated_table(self.store, "sums", _SUMS_SCHEMA, *_SHARD)
-
-
-def _matching(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that have one of a batch's keys.
-
-    The table isn't shuffled while the keys are few, and the range of their first column lets the
-    scan skip row groups.
-    """
-    keys, leading = keys.distinct(), keys.columns[0]
-    extent = extent_of(keys, leading)
-    in_range = table.where(F.col(leading).between(extent.low, extent.high))
-    return in_range.join(broadcast_if_small(keys, extent.count), keys.columns, "semi")
