@@ -7,6 +7,7 @@
 3. Documents that agree in such a block gather around a leader. Each neighbourhood is verified in
    tiles of bounded size: first by Hamming distance, then by intersecting the sets.
 4. Tiles return spanning links, never all pairs, and their connected components are the groups.
+   If asked, they also return each member's number of links.
 
 No link is lost at any step. Shingles are compared by 64-bit hashes.
 """
@@ -27,7 +28,13 @@ from pyspark.sql import functions as F
 from ridgebeam.llm import packets, text
 from ridgebeam.llm.components import component_roots
 from ridgebeam.llm.packets import Batches
-from ridgebeam.llm.parity_sketches import Similarity, merge_linked, shingle_sets, sketch_blocks
+from ridgebeam.llm.parity_sketches import (
+    Similarity,
+    count_linked,
+    merge_linked,
+    shingle_sets,
+    sketch_blocks,
+)
 from ridgebeam.llm.tables import (
     broadcast_if_few,
     join_groups,
@@ -51,6 +58,7 @@ def similarity_components(
     similarity: Similarity = Similarity(),
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
     """Per row: its integer id, ``n_shingles`` and ``component_id``, the smallest id linked to it.
 
@@ -59,6 +67,10 @@ def similarity_components(
     shingle and links with nothing. A similarity exactly at the threshold links. Rows that repeat an
     id must be copies; they are one document and each gets its result. A row without an id links
     with nothing and has a null component. Other columns are ignored; no rows give no rows.
+
+    ``count_links`` adds ``n_links``, the number of other documents that link directly with this
+    one. Exact copies are counted for free, but a family of edited ones then takes a comparison per
+    pair, spread over tiles, where its component alone takes one per member.
     """
     prepare_tasks(docs.sparkSession)
     texts = keyed_texts(spread(docs), id_column, text_column)
@@ -80,11 +92,16 @@ def similarity_components(
 
     # Roots are looked up once per distinct set and only then handed to its copies.
     classes = linkable.groupBy("digest").agg(F.count("*").alias("members"), F.min("id").alias("id"))
+    counts = ["n_links"] if count_links else []
+    if count_links:
+        classes = classes.join(_link_counts(members, copies, texts, similarity), "id", "left")
+        classes = classes.fillna(0, counts)
     classes = classes.join(roots, "id", "left")
-    classes = classes.selectExpr("digest", "members", "coalesce(root, id) AS root")
-    linked = join_groups(linkable, classes, "digest").select("id", "size", "root")
-    alone = sets.where("id IS NULL OR size = 0").selectExpr("id", "size", "id AS root")
-    return linked.unionByName(alone).toDF(id_column, "n_shingles", "component_id")
+    classes = classes.selectExpr("digest", "members", "coalesce(root, id) AS root", *counts)
+    linked = join_groups(linkable, classes, "digest").select("id", "size", "root", *counts)
+    alone = sets.where("id IS NULL OR size = 0").selectExpr("*", "id AS root", "0L AS n_links")
+    everyone = linked.union(alone.select(linked.columns))
+    return everyone.toDF(id_column, "n_shingles", "component_id", *counts)
 
 
 def drop_near_duplicates(
@@ -238,16 +255,68 @@ def _verified(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return ordered.mapInArrow(partial(_tile_links, similarity), "id long, root long")
 
 
-def _tile_links(similarity: Similarity, batches: Batches) -> Batches:
+def _tiles(batches: Batches, similarity: Similarity, *columns: str) -> Iterator[list[tuple]]:
+    """Per tile of sorted rows, its members' values of some columns and then their shingle sets."""
+
     def rows() -> Iterator[tuple]:
         for batch in text.sliced(batches):
             bits, first = shingle_sets(batch["text"], similarity.words)
-            fields = (batch[name].to_pylist() for name in ("leader", "tile", "probe", "label"))
+            fields = (batch[name].to_pylist() for name in ("leader", "tile", *columns))
             yield from zip(*fields, np.split(bits, first[1:-1]))
 
-    for _, members in groupby(rows(), itemgetter(0, 1)):
-        _, _, probes, labels, sets = zip(*members)
+    return (list(zip(*members))[2:] for _, members in groupby(rows(), itemgetter(0, 1)))
+
+
+def _tile_links(similarity: Similarity, batches: Batches) -> Batches:
+    for probes, labels, sets in _tiles(batches, similarity, "probe", "label"):
         before = np.array(labels)
         after = merge_linked(sets, before, sum(probes), similarity)
         if (moved := after != before).any():
             yield pa.record_batch({"id": before[moved], "root": after[moved]})
+
+
+def _link_counts(
+    members: DataFrame, copies: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Rows ``(id, n_links)`` for the first document of each distinct set that has a link.
+
+    Every two pieces of a neighbourhood make a tile. Documents that share several leaders are
+    counted under the smallest, so no list of pairs has to be made and deduplicated.
+    """
+    twins = copies.groupBy(F.col("original").alias("id")).agg(F.count("*").alias("n_links"))
+    smaller = Window.partitionBy("id").orderBy("leader").rowsBetween(Window.unboundedPreceding, -1)
+    placed = members.join(twins, "id", "left").withColumns(
+        {
+            "meetings": F.collect_list("leader").over(smaller),
+            "piece": F.expr("pmod(xxhash64(id), pieces)"),
+        }
+    )
+    candidates = texts.join(broadcast_if_few(members.select("id")), "id", "left_semi")
+    # Texts are joined once per neighbourhood, and copied to its tiles only then.
+    tiles = (
+        placed.join(candidates.dropDuplicates(["id"]), "id")
+        .withColumn("other", F.expr("explode(sequence(0, pieces - 1))"))
+        .selectExpr(
+            "leader",
+            "least(piece, other) * pieces + greatest(piece, other) AS tile",
+            "int(sign(piece - other)) AS side",
+            "id",
+            "coalesce(n_links, 0) + 1 AS copies",
+            "meetings",
+            "text",
+        )
+    )
+    ordered = tiles.repartition("leader", "tile").sortWithinPartitions("leader", "tile", "side")
+    counted = ordered.mapInArrow(partial(_tile_counts, similarity), "id long, n_links long")
+    totals = counted.unionByName(twins).groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    return stored(totals, "counts")
+
+
+def _tile_counts(similarity: Similarity, batches: Batches) -> Batches:
+    tiles = _tiles(batches, similarity, "side", "id", "copies", "meetings")
+    for sides, ids, copies, meetings, sets in tiles:
+        meetings = [np.array(leaders, np.int64) for leaders in meetings]
+        left = sides.count(-1) if sides[0] else None
+        counts = count_linked(sets, np.array(copies), meetings, left, similarity)
+        if (linked := counts > 0).any():
+            yield pa.record_batch({"id": np.array(ids)[linked], "n_links": counts[linked]})

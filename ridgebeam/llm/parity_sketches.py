@@ -123,16 +123,66 @@ def merge_linked(
     sizes = np.array([len(bits) for bits in sets])
     sketches = folded_sketches(sets)
     for one in range(min(probes, len(sets) - 1)):
-        allowed = similarity.max_difference(sizes[one], sizes)
-        open_pair = (labels != labels[one]) & (np.abs(sizes - sizes[one]) <= allowed)
-        others = one + np.flatnonzero(open_pair[one:])
-        distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-        for other in others[distances <= allowed[others]]:
+        others = one + np.flatnonzero(labels[one:] != labels[one])
+        for other in _near_enough(one, others, sizes, sketches, similarity):
             low, high = sorted((labels[one], labels[other]))
             if low != high and similarity.links(sets[one], sets[other]):
                 labels[labels == high] = low
     return labels
 
 
+def count_linked(
+    sets: Sequence[np.ndarray],
+    copies: np.ndarray,
+    meetings: Sequence[np.ndarray],
+    left: int | None,
+    similarity: Similarity,
+) -> np.ndarray:
+    """Per set, the summed ``copies`` of the sets that it links with.
+
+    The first ``left`` sets are paired with the others, or with None all with each other. A pair
+    that shares one of its ``meetings`` is counted there and skipped here.
+    """
+    shingles, met = _Overlaps(sets), _Overlaps(meetings)
+    sizes, sketches = shingles.sizes, folded_sketches(sets)
+    counts = np.zeros(len(sets), np.int64)
+    for one in range(len(sets) if left is None else left):
+        others = np.arange(one + 1 if left is None else left, len(sets))
+        others = _near_enough(one, others, sizes, sketches, similarity)
+        others = others[met.shared(one, others) == 0]
+        differences = sizes[one] + sizes[others] - 2 * shingles.shared(one, others)
+        linked = others[differences <= similarity.max_difference(sizes[one], sizes[others])]
+        counts[one] += copies[linked].sum()
+        counts[linked] += copies[one]
+    return counts
+
+
+def _near_enough(
+    one: int, others: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, similarity: Similarity
+) -> np.ndarray:
+    """Those of ``others`` that neither size nor Hamming distance rules out as partners."""
+    allowed = similarity.max_difference(sizes[one], sizes[others])
+    fitting = np.abs(sizes[others] - sizes[one]) <= allowed
+    others = others[fitting]
+    distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
+    return others[distances <= allowed[fitting]]
+
+
+class _Overlaps:
+    """Intersects one of some sets with many others at once."""
+
+    def __init__(self, sets: Sequence[np.ndarray]) -> None:
+        self.sizes = np.array([len(values) for values in sets])
+        self._first = text.offsets_of(self.sizes)
+        distinct, self._codes = np.unique(np.concatenate(sets), return_inverse=True)
+        self._holder = np.full(len(distinct), -1, np.int32)
+
+    def shared(self, one: int, others: np.ndarray) -> np.ndarray:
+        self._holder[self._codes[self._first[one] : self._first[one + 1]]] = one
+        theirs = self._codes[text.ranges(self._first[others], self.sizes[others])]
+        hits = text.offsets_of(self._holder[theirs] == one)
+        return np.diff(hits[text.offsets_of(self.sizes[others])])
+
+
 def _band(sizes: np.ndarray) -> np.ndarray:
     return np.maximum(np.frexp(sizes)[1].astype(np.int64) - 1, LOWEST_BAND)

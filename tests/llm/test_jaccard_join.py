@@ -82,6 +82,23 @@ def test_components_are_the_same_when_every_group_is_divided(spark, monkeypatch)
     assert by_id(found, "n_shingles", "component_id") == brute_force(texts, Similarity())
 
 
+@pytest.mark.parametrize("piece", [jaccard_join.SHINGLES_PER_PIECE, 1500], ids=["whole", "divided"])
+def test_link_counts_match_all_pairs(spark, monkeypatch, piece):
+    monkeypatch.setattr(jaccard_join, "SHINGLES_PER_PIECE", piece)
+    texts = corpus() + corpus()[:40]
+    sets = [shingles(text) for text in texts]
+    counts = [sum(4 * len(a & b) >= 3 * len(a | b) for b in sets) - 1 if a else 0 for a in sets]
+    expected = [(no, *own, counts[no]) for no, own in enumerate(brute_force(texts, Similarity()))]
+    docs = keyed(spark, [*enumerate(texts), *enumerate(texts[:60]), (None, "a b c")])
+    found = similarity_components(docs, count_links=True)
+    assert_same_rows(found, [*expected, *expected[:60], (None, 1, None, 0)])
+
+
+def test_no_documents_have_no_links(spark):
+    found = similarity_components(documents(spark, []), count_links=True)
+    assert (found.columns[-1], found.collect()) == ("n_links", [])
+
+
 def test_sketches_bound_the_difference_and_share_more_blocks_than_are_spare():
     texts = [text for text in corpus() if words_of(text)]
     sets = [shingles(text) for text in texts]
