@@ -1,18 +1,21 @@
 """The ``warc`` data source: web archives as a table with one row per record.
 
-    warc.read(spark, folder, where="record_type = 'response' AND target_uri LIKE 'https:%'")
+    warc.read(spark, folder, where="http_status = 200 AND http_content_type LIKE 'text/html%'")
 
-Predicates on header columns are pushed down and tested before a payload is touched. After
+Predicates on WARC and HTTP header columns are pushed down and tested before a payload is touched.
+The payload of an HTTP message is its body, with any chunks of the transfer joined. After
 :func:`register`, the format also works with ``spark.read`` and ``write``. Options for reading:
 
-``headers``          further headers, comma-separated; ``X-Page-ID`` becomes column ``x_page_id``
+``headers``          further headers: ``X-Page-ID,HTTP:Server`` adds ``x_page_id``, ``http_server``
+``inflate``          ``true`` unpacks the wanted bodies that servers sent as gzip or deflate
 ``payload``          ``false`` reads headers only and leaves the payload null
 ``partition_bytes``  how much one task reads
 ``pushdown``         ``true`` accepts predicates; :func:`read` sets this, and says why others don't
 
 For writing, ``headers`` names the further columns, ``compression`` is ``gzip`` or ``none``, and
 ``split_bytes`` spaces the record offsets noted beside a large archive, at which readers divide it.
-An archive without such a note is read by one task, since a payload can imitate a record's start.
+An archive without such a note is read by one task, since a payload can imitate a record's start;
+:func:`index` adds the notes to archives of other tools.
 Paths are those of ``pyarrow.fs``: local or shared folders, HDFS and object stores.
 """
 
@@ -22,9 +25,11 @@ import io
 import operator
 import os
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, pairwise
 
 import pyarrow as pa
@@ -34,14 +39,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ridgebeam.llm.packets import Batches
 from ridgebeam.llm.tables import prepare_tasks
 from ridgebeam.llm.warc_records import (
+    HTTP,
     HTTP_MESSAGE,
+    HTTP_STATUS,
     Headers,
     encode_record,
     gzip_member,
+    inflated_payload,
     read_records,
+    split_offsets,
 )
+from ridgebeam.runtime import small_table
 
 # Each column and the header that it holds.
 HEADER_COLUMNS = {
@@ -54,11 +65,14 @@ HEADER_COLUMNS = {
     "profile": "WARC-Profile",
     "content_type": "Content-Type",
     "content_length": "Content-Length",
+    "http_status": HTTP_STATUS,
+    "http_content_type": HTTP + "Content-Type",
 }
 PARTITION_BYTES = 128 << 20
 SPLIT_BYTES = 4 << 20
 
 _SUFFIXES = (".warc", ".warc.gz", ".wet", ".wet.gz", ".wat", ".wat.gz")
+_NUMBERS = ("content_length", "http_status")
 _SPLITS = ".splits"
 _PENDING = ".pending"
 _BATCH_BYTES = 4 << 20
@@ -93,6 +107,23 @@ def read(spark: SparkSession, path: str, where: Column | str = "true", **options
     return records.where(where).where(F.spark_partition_id() >= 0)
 
 
+def index(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> int:
+    """Note record offsets beside the large archives that lack them, and return how many did.
+
+    One task follows each archive through once; every later read divides it among many.
+    """
+    prepare_tasks(spark)
+    location = _absolute(path)
+    bare = [name for name, size, noted in _archives(location) if size > split_bytes and not noted]
+    if not bare:
+        return 0
+    tasks = small_table(spark, enumerate(bare), "no int, path string")
+    noted = tasks.repartitionById(len(bare), "no").mapInArrow(
+        partial(_note_offsets, location, split_bytes), tasks.schema
+    )
+    return noted.count()
+
+
 class WarcSource(datasource.DataSource):
     @classmethod
     def name(cls) -> str:
@@ -100,8 +131,8 @@ class WarcSource(datasource.DataSource):
 
     def schema(self) -> StructType:
         types = dict.fromkeys(_header_columns(self.options), pa.string())
-        others = {"content_length": pa.int64(), "payload": pa.binary(), "file": pa.string()}
-        return from_arrow_schema(pa.schema(types | others))
+        types |= dict.fromkeys(_NUMBERS, pa.int64())
+        return from_arrow_schema(pa.schema(types | {"payload": pa.binary(), "file": pa.string()}))
 
     def reader(self, schema: StructType) -> WarcReader:
         return WarcReader(schema, self.options)
@@ -126,6 +157,7 @@ class WarcReader(datasource.DataSourceReader):
         self.headers = {name: header.lower() for name, header in _header_columns(options).items()}
         self.payloads = "payload" in schema.names and options.get("payload") != "false"
         self.partition_bytes = int(options.get("partition_bytes", PARTITION_BYTES))
+        self.inflate = options.get("inflate") == "true"
         self.pushdown = options.get("pushdown") == "true"
         self.filters: list[datasource.Filter] = []
 
@@ -160,6 +192,8 @@ class WarcReader(datasource.DataSourceReader):
             with io.BufferedReader(system.open_input_file(path), 1 << 16) as file:
                 file.seek(start)
                 for headers, payload in read_records(file, end, self._wanted, self.payloads):
+                    if payload and self.inflate:
+                        payload = inflated_payload(payload, headers)
                     row = {name: self._value(headers, name) for name in self.headers}
                     rows.append(row | {"payload": payload, "file": path})
                     size += len(payload or b"") + 1024
@@ -170,23 +204,17 @@ class WarcReader(datasource.DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
     def _ranges(self) -> Iterator[tuple[str, int, int]]:
-        system, root = fs.FileSystem.from_uri(self.location)
-        if (top := system.get_file_info(root)).is_file:
-            entries, archives = [top, system.get_file_info(root + _SPLITS)], [root]
-        else:
-            entries = system.get_file_info(fs.FileSelector(root, recursive=True))
-            archives = [e.path for e in entries if e.is_file and e.path.endswith(_SUFFIXES)]
-        sizes = {entry.path: entry.size for entry in entries if entry.is_file}
-        for path in sorted(archives):
+        system, _ = fs.FileSystem.from_uri(self.location)
+        for path, size, noted in _archives(self.location):
             offsets = []
-            if path + _SPLITS in sizes and sizes[path] > self.partition_bytes:
+            if noted and size > self.partition_bytes:
                 with system.open_input_file(path + _SPLITS) as note:
                     offsets = list(map(int, note.read().split()))
-            yield from ((path, *ends) for ends in pairwise([0, *offsets, sizes[path]]))
+            yield from ((path, *ends) for ends in pairwise([0, *offsets, size]))
 
     def _value(self, headers: Headers, name: str) -> str | int | None:
         value = headers.get(self.headers[name])
-        return int(value) if name == "content_length" else value
+        return int(value) if value and name in _NUMBERS else value
 
     def _wanted(self, headers: Headers) -> bool:
         return all(_holds(test, lambda name: self._value(headers, name)) for test in self.filters)
@@ -207,7 +235,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
 
     def __init__(self, options: Mapping[str, str]) -> None:
         self.location = _absolute(options["path"])
-        self.headers = _header_columns(options)
+        columns = _header_columns(options).items()
+        self.headers = {name: own for name, own in columns if not own.lower().startswith(HTTP)}
         self.split_bytes = int(options.get("split_bytes", SPLIT_BYTES))
         self.compression = options.get("compression", "gzip")
         if self.compression not in ("gzip", "none"):
@@ -229,8 +258,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
                 size += archive.write(record)
         if len(offsets) == 1:
             return Written([path])
-        with system.open_output_stream(path + _SPLITS + _PENDING, None) as note:
-            note.write("\n".join(map(str, offsets[1:])).encode())
+        _write_note(system, path + _SPLITS + _PENDING, offsets[1:])
         return Written([path + _SPLITS, path])
 
     def commit(self, messages: list[Written]) -> None:
@@ -243,11 +271,39 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         headers = {header: row.get(name) for name, header in self.headers.items()}
         if (headers["Content-Type"] or "").startswith(HTTP_MESSAGE):
             # Reading took the HTTP headers off, so what is written is no longer a message.
-            headers["Content-Type"] = "application/octet-stream"
+            headers["Content-Type"] = row.get("http_content_type") or "application/octet-stream"
         record = encode_record(headers, row.get("payload") or b"")
         return gzip_member(record) if self.compression == "gzip" else record
 
 
+def _archives(location: str) -> list[tuple[str, int, bool]]:
+    """Path and size of each archive, and whether offsets are noted beside it."""
+    system, root = fs.FileSystem.from_uri(location)
+    if (top := system.get_file_info(root)).is_file:
+        entries, archives = [top, system.get_file_info(root + _SPLITS)], [root]
+    else:
+        entries = system.get_file_info(fs.FileSelector(root, recursive=True))
+        archives = [e.path for e in entries if e.is_file and e.path.endswith(_SUFFIXES)]
+    sizes = {entry.path: entry.size for entry in entries if entry.is_file}
+    return [(path, sizes[path], path + _SPLITS in sizes) for path in sorted(archives)]
+
+
+def _note_offsets(location: str, split_bytes: int, batches: Batches) -> Batches:
+    system, _ = fs.FileSystem.from_uri(location)
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            pending = f"{path}.{uuid.uuid4().hex}{_PENDING}"
+            with io.BufferedReader(system.open_input_file(path), 1 << 20) as file:
+                _write_note(system, pending, split_offsets(file, split_bytes))
+            system.move(pending, path + _SPLITS)
+        yield batch
+
+
+def _write_note(system: fs.FileSystem, path: str, offsets: list[int]) -> None:
+    with system.open_output_stream(path, None) as note:
+        note.write("\n".join(map(str, offsets)).encode())
+
+
 def _holds(test: datasource.Filter, value_of: Callable[[str], object]) -> bool | None:
     """A predicate under SQL's rules, in which comparing with null gives null."""
     if isinstance(test, datasource.Not):
@@ -267,7 +323,8 @@ def _holds(test: datasource.Filter, value_of: Callable[[str], object]) -> bool |
 
 def _header_columns(options: Mapping[str, str]) -> dict[str, str]:
     further = filter(None, map(str.strip, options.get("headers", "").split(",")))
-    return HEADER_COLUMNS | {header.lower().replace("-", "_"): header for header in further}
+    named = {re.sub("[-:]", "_", header.lower()): header for header in further}
+    return HEADER_COLUMNS | {name: own for name, own in named.items() if name not in HEADER_COLUMNS}
 
 
 def _absolute(location: str) -> str:

@@ -4,20 +4,29 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 import struct
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from typing import BinaryIO
 
 Headers = dict[str, str]
 HTTP_MESSAGE = "application/http"
+# The headers of an HTTP message join those of its record under this prefix.
+HTTP = "http:"
+HTTP_STATUS = HTTP + ":status"
+LARGEST_INFLATED_BYTES = 64 << 20
 
+_GZIP = b"\x1f\x8b"
 # A gzip header whose extra field "sl" holds the member's packed and unpacked lengths.
 _MEMBER_START = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x0c\0sl\x08\0"
 _LENGTHS = struct.Struct("<II")
 _MEMBER_HEADER_BYTES = len(_MEMBER_START) + _LENGTHS.size
 _INFLATE_BYTES = 512
 _LONGEST_LINE = 1 << 24
+_STATUS_LINE = re.compile(rb"HTTP/\S+ +([0-9]{3})\b")
+_CHUNK_START = re.compile(rb"(?:\A|\r\n)([0-9A-Fa-f]+) *(?:;[^\r\n]*)?\r\n")
 
 
 def encode_record(headers: Mapping[str, object], payload: bytes) -> bytes:
@@ -40,15 +49,16 @@ def read_records(
 ) -> Iterator[tuple[Headers, bytes | None]]:
     """Headers, under lower-case names, and payload of the wanted records before offset ``end``.
 
-    Headers are parsed first, and only a wanted payload is read. Others are passed by seeking, or
-    inflated and discarded where gzip members don't state their length. Damage raises an error.
+    Headers are parsed first, those of an HTTP message included, and only a wanted payload is read.
+    Others are passed by seeking, or inflated and discarded where gzip members don't state their
+    length. Damage to the archive raises an error.
     """
     while (start := file.tell()) < end:
         head = file.read(_MEMBER_HEADER_BYTES)
         if not head.startswith(_MEMBER_START):
             file.seek(start)
-            if head.startswith(b"\x1f\x8b"):
-                inflated = gzip.GzipFile(fileobj=file, mode="rb")
+            if head.startswith(_GZIP):
+                inflated = gzip.GzipFile(fileobj=_Until(file, end), mode="rb")
                 yield from _plain_records(inflated, None, wanted, payloads)
             else:
                 yield from _plain_records(file, end, wanted, payloads)
@@ -56,65 +66,156 @@ def read_records(
         following = start + _LENGTHS.unpack_from(head, len(_MEMBER_START))[0]
         if not start < following <= end:
             raise ValueError(f"the gzip member at byte {start} is cut off")
-        headers, skip = _member_headers(file)
+        headers, length, skip = _member_head(file)
         if wanted(headers):
             payload = None
             if payloads:
                 file.seek(start)
                 record = zlib.decompress(file.read(following - start), 16 + zlib.MAX_WBITS)
-                payload = _payload(io.BytesIO(record[skip:]), headers)
+                payload = _payload(io.BytesIO(record[skip:]), headers, length)
             yield headers, payload
         file.seek(following)
 
 
+def split_offsets(file: BinaryIO, spacing: int) -> list[int]:
+    """Offsets, at least ``spacing`` bytes apart, from which any tool's archive can be read.
+
+    Records are followed from the first, so no payload can pass for one. A compressed archive can
+    be divided only where a record and a gzip member start together.
+    """
+    packed = file.read(len(_GZIP)) == _GZIP
+    file.seek(0)
+    members = dict(_member_starts(file, spacing)) if packed else {}
+    file.seek(0)
+    stream = gzip.GzipFile(fileobj=file, mode="rb") if packed else file
+    offsets = [0]
+    for line in _version_lines(stream, None):
+        start = stream.tell() - len(line)
+        offset = members.get(start, 0) if packed else start
+        if offset - offsets[-1] >= spacing:
+            offsets.append(offset)
+        _skip(stream, _head(line, stream)[1])
+    return offsets[1:]
+
+
+def inflated_payload(payload: bytes, headers: Headers) -> bytes:
+    """A body that was sent as gzip or deflate, unpacked; as stored if broken or too large."""
+    if headers.get(HTTP + "content-encoding", "").lower() not in ("gzip", "x-gzip", "deflate"):
+        return payload
+    inflater = zlib.decompressobj(32 + zlib.MAX_WBITS)
+    try:
+        content = inflater.decompress(payload, LARGEST_INFLATED_BYTES)
+    except zlib.error:
+        return payload
+    return content if inflater.eof and not inflater.unused_data else payload
+
+
+@dataclass(frozen=True)
+class _Until:
+    """A file that seems to end at the offset ``end``."""
+
+    file: BinaryIO
+    end: int
+
+    def read(self, size: int) -> bytes:
+        return self.file.read(min(size, self.end - self.file.tell()))
+
+
+def _member_starts(file: BinaryIO, spacing: int) -> Iterator[tuple[int, int]]:
+    """The inflated and the stored offset of gzip members that lie ``spacing`` bytes apart."""
+    inflater, inflated, noted = zlib.decompressobj(16 + zlib.MAX_WBITS), 0, 0
+    while packed := file.read(1 << 14):
+        inflated += len(inflater.decompress(packed))
+        if inflater.eof:
+            offset = file.seek(-len(inflater.unused_data), io.SEEK_CUR)
+            inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            if offset - noted >= spacing:
+                noted = offset
+                yield inflated, offset
+
+
+def _version_lines(stream: BinaryIO, end: int | None) -> Iterator[bytes]:
+    """The first line of each record; the caller reads or skips the rest."""
+    while (end is None or stream.tell() < end) and (line := stream.readline(_LONGEST_LINE)):
+        if not line.isspace():
+            yield line
+
+
 def _plain_records(
     stream: BinaryIO, end: int | None, wanted: Callable[[Headers], bool], payloads: bool
 ) -> Iterator[tuple[Headers, bytes | None]]:
-    while (end is None or stream.tell() < end) and (line := stream.readline(_LONGEST_LINE)):
-        if line.isspace():
-            continue
-        headers = _headers(line, stream)
+    for line in _version_lines(stream, end):
+        headers, length = _head(line, stream)
         keep = wanted(headers)
-        if keep and payloads:
-            yield headers, _payload(stream, headers)
-            continue
-        if length := int(headers["content-length"]):
-            stream.seek(length - 1, io.SEEK_CUR)
-            _exactly(stream, 1)
+        payload = _payload(stream, headers, length) if keep and payloads else _skip(stream, length)
         if keep:
-            yield headers, None
+            yield headers, payload
 
 
-def _member_headers(file: BinaryIO) -> tuple[Headers, int]:
-    """Inflate just enough of a member for its headers; also returns their length in bytes."""
+def _member_head(file: BinaryIO) -> tuple[Headers, int, int]:
+    """Inflate just enough of a member for :func:`_head`; also returns where the body starts."""
     inflater, start = zlib.decompressobj(-zlib.MAX_WBITS), b""
-    while b"\r\n\r\n" not in start and not inflater.eof and (more := file.read(_INFLATE_BYTES)):
+    while not inflater.eof and (more := file.read(_INFLATE_BYTES)):
         start += inflater.decompress(more)
+        own, blank_line, block = start.partition(b"\r\n\r\n")
+        if blank_line and (HTTP_MESSAGE.encode() not in own or blank_line in block):
+            break
     stream = io.BytesIO(start)
-    return _headers(stream.readline(), stream), stream.tell()
+    return *_head(stream.readline(), stream), stream.tell()
 
 
-def _headers(version: bytes, stream: BinaryIO) -> Headers:
+def _head(version: bytes, stream: BinaryIO) -> tuple[Headers, int]:
+    """The headers of a record and of any HTTP message in it, and the length of the body."""
     if not version.startswith(b"WARC/"):
         raise ValueError(f"expected a WARC record, found {version[:40]!r}")
+    headers = _fields(iter(lambda: stream.readline(_LONGEST_LINE), b""))
+    if not headers.get("content-length", "").isdecimal():
+        raise ValueError("a WARC record lacks a valid Content-Length")
+    if not headers.get("content-type", "").startswith(HTTP_MESSAGE):
+        return headers, int(headers["content-length"])
+    end = stream.tell() + int(headers["content-length"])
+    lines = iter(lambda: stream.readline(min(end - stream.tell(), _LONGEST_LINE)), b"")
+    if status := _STATUS_LINE.match(next(lines, b"")):
+        headers[HTTP_STATUS] = status[1].decode()
+    headers |= {HTTP + name: value for name, value in _fields(lines).items()}
+    return headers, end - stream.tell()
+
+
+def _fields(lines: Iterable[bytes]) -> Headers:
+    """The fields up to the first empty line."""
     headers, name = {}, None
-    while line := stream.readline(_LONGEST_LINE).decode(errors="replace").rstrip("\r\n"):
+    for raw in lines:
+        if not (line := raw.decode(errors="replace").rstrip("\r\n")):
+            break
         if line[0] in " \t" and name:
             headers[name] += " " + line.strip(" \t")
         else:
             name, _, value = line.partition(":")
             headers[name := name.lower()] = value.strip(" \t")
-    if not headers.get("content-length", "").isdecimal():
-        raise ValueError("a WARC record lacks a valid Content-Length")
     return headers
 
 
-def _payload(stream: BinaryIO, headers: Headers) -> bytes:
-    """A record's block, without the HTTP headers if it holds an HTTP message."""
-    block = _exactly(stream, int(headers["content-length"]))
-    if headers.get("content-type", "").startswith(HTTP_MESSAGE):
-        return block.partition(b"\r\n\r\n")[2]
-    return block
+def _payload(stream: BinaryIO, headers: Headers, length: int) -> bytes:
+    body = _exactly(stream, length)
+    chunked = "chunked" in headers.get(HTTP + "transfer-encoding", "").lower()
+    return _unchunked(body) if chunked else body
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The chunks joined. Some crawlers have done that and kept the header; their bodies stay."""
+    chunks, position = [], 0
+    while start := _CHUNK_START.match(body, position):
+        if not (size := int(start[1], 16)):
+            return b"".join(chunks)
+        position = min(start.end() + size, len(body))
+        chunks.append(body[start.end() : position])
+    return body
+
+
+def _skip(stream: BinaryIO, length: int) -> None:
+    if length:
+        stream.seek(length - 1, io.SEEK_CUR)
+        _exactly(stream, 1)
 
 
 def _exactly(stream: BinaryIO, length: int) -> bytes:

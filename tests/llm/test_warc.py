@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridgebeam.llm import page_archive, warc
-from ridgebeam.llm.warc_records import encode_record, gzip_member, read_records
+from ridgebeam.llm.warc_records import encode_record, gzip_member, read_records, split_offsets
 from ridgebeam.runtime import small_table
 from tests.llm.support import with_clashes
 from tests.support import assert_same_rows, plan_of
@@ -87,6 +87,53 @@ def test_archives_of_other_tools_are_read_and_ours_are_plain_gzip():
     assert gzip.decompress(gzip_member(record) * 2) == record * 2
 
 
+def response(status, fields, body):
+    headers = {"WARC-Type": "response", "Content-Type": "application/http; msgtype=response"}
+    return encode_record(headers, b"HTTP/1.1 %d Made up\r\n%b\r\n\r\n%b" % (status, fields, body))
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, gzip_member])
+def test_chunks_are_joined_and_odd_messages_stay_within_their_record(pack):
+    chunked = b"3;x=y\r\n<p>\r\nA\r\n0\r\n\r\nchunk\r\n0\r\n\r\n"
+    bodies = [chunked, b"add\r\nno chunk", b"f" * 30 + b"\r\n"]
+    long = b"Transfer-Encoding: Chunked\r\nETag: " + Random(0).randbytes(2000).hex().encode()
+    records = [response(200, long, body) for body in bodies]
+    blocks = b"", b"HTTP/1.1 2", b"GET /\nA: b\n\nc"
+    records += [encode_record({"Content-Type": "application/http"}, block) for block in blocks]
+    expected = [b"<p>0\r\n\r\nchunk", *bodies[1:], b"", b"", b"c"]
+    assert read_all(b"".join(map(pack, records))) == expected
+
+
+def test_archives_of_other_tools_are_indexed_divided_and_filtered_by_http_headers(spark, tmp_path):
+    fields = b"Content-Type: text/%b\r\nContent-Encoding: gzip\r\nServer: s%d"
+    records, expected = [IMITATION], []
+    for no in range(60):
+        body = Random(no).randbytes(200) + IMITATION
+        sent = body if no % 5 == 0 else gzip.compress(body)
+        status, kind = (200, 404)[no % 2], (b"html", b"css", b"html")[no % 3]
+        records.append(response(status, fields % (kind, no), sent))
+        expected += [(f"s{no}", body)] * ((status, kind) == (200, b"html"))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "solid.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    assert [warc.index(spark, str(tmp_path), split_bytes=1000) for _ in range(2)] == [3, 0]
+
+    options = {"headers": "HTTP:Server", "partition_bytes": "9000", "inflate": "true"}
+    source = warc.WarcSource({"path": str(tmp_path), **options})
+    assert len(source.reader(source.schema()).partitions()) > 6
+    condition = "http_status = 200 AND http_content_type LIKE 'text/html%'"
+    read = warc.read(spark, str(tmp_path), condition, **options)
+    assert not re.search("Filter .*http_", plan_of(read))
+    assert_same_rows(read.select("http_server", "payload"), expected * 3)
+
+
+def test_a_gzip_member_that_starts_inside_a_record_is_no_place_to_divide():
+    outer = encode_record({}, IMITATION)
+    cut = outer.index(IMITATION)
+    members = [gzip.compress(part) for part in (outer[:cut], outer[cut:], outer)]
+    assert split_offsets(io.BytesIO(b"".join(members)), 1) == [len(members[0] + members[1])]
+
+
 @pytest.mark.parametrize("content", [IMITATION[:-6], gzip_member(IMITATION)[:-3], b"<html>"])
 def test_damage_is_reported(content):
     with pytest.raises(ValueError, match="cut off|expected a WARC record"):
