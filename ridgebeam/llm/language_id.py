@@ -4,6 +4,9 @@ The kernel counts the character n-grams, of every length up to ``LONGEST_GRAM``,
 both contain, normalised so that a text has 1 with itself. The Nyström method restricts the
 regression to the span of a few landmark texts, so fitting needs only sums that tasks can add up.
 Each language is regressed against the rest.
+
+Presence says nothing of proportions: in a long text, a few foreign pages set as many n-grams as
+all the others. Texts are therefore scored passage by passage, and the values are added up.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,7 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 MAX_EXAMPLES = 4000
 LANDMARKS = 192
+PASSAGE_CHARS = 2048
 
 _CELL_BITS = 16
 _CELLS = 1 << _CELL_BITS
@@ -118,9 +123,10 @@ def fit(
 def predict(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
     """Add ``lang_pred``, and as ``score`` that language's share of all positive regression values.
 
-    Every row is judged on its own whole text, without a shuffle. A text that is null or has no
-    letter is ``und`` with score 0, as is every text for a model without languages. A tie goes to
-    the first language by name. Columns of the same names are replaced.
+    Every row is judged on its own whole text, without a shuffle, and a long mixed text gets the
+    language of most of it. A text that is null or has no letter is ``und`` with score 0, as is
+    every text for a model without languages. A tie goes to the first language by name. Columns of
+    the same names are replaced.
     """
     prepare_tasks(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -162,11 +168,30 @@ def _kernel_sums(landmarks: Broadcast, languages: list[str], batches: Batches) -
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
 
+def _passages(texts: pa.Array) -> Iterator[tuple[int, str]]:
+    """Each text's row with its even parts of at most ``PASSAGE_CHARS`` characters."""
+    for row, own in enumerate(texts.to_pylist()):
+        count = max(-(-len(own) // PASSAGE_CHARS), 1)
+        cuts = (len(own) * part // count for part in range(count + 1))
+        yield from ((row, own[start:end]) for start, end in pairwise(cuts))
+
+
+def _summed_over_passages(model: LanguageModel, texts: pa.Array) -> np.ndarray:
+    """Per text and language, the regression values of all its passages that have a letter."""
+    totals = np.zeros((len(texts), len(model.languages)))
+    for part in text.slices(texts):
+        rows, passages = map(pa.array, zip(*_passages(texts[part])))
+        lettered = pc.match_substring_regex(passages, _LETTER).to_numpy(zero_copy_only=False)
+        values = kernel_products(passages, slice(None), model.weights)
+        np.add.at(totals[part], rows.to_numpy(), values * lettered[:, None])
+    return totals
+
+
 def _identify(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     choice, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     known = texts.is_valid().to_numpy(zero_copy_only=False)
     if model.languages and known.any():
-        values = kernel_products(texts.drop_null(), slice(None), model.weights)
+        values = _summed_over_passages(model, texts.drop_null())
         choice[known] = values.argmax(axis=1)
         positive = np.maximum(values, 1e-9)
         score[known] = positive.max(axis=1) / positive.sum(axis=1)

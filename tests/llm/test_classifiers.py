@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import permutations
 from random import Random
 
 import numpy as np
@@ -46,6 +47,21 @@ def test_held_out_languages_are_recognised_despite_a_hot_one(spark):
     assert all(0.5 < score <= 1 for _, score in found[:-3]) and found[-1][1] == 0
 
 
+def test_a_long_mixed_text_gets_the_language_of_most_of_it(spark):
+    random = Random(15)
+    rows = [(sentence(random, label, 20), label) for label in SYLLABLES for _ in range(30)]
+    model = language_id.fit(small_table(spark, rows, "text string, lang string"), landmarks=24)
+    pairs = list(permutations(SYLLABLES, 2))
+    # The quoted fifth comes first and is the more varied part; a table of figures follows.
+    texts = [
+        sentence(random, quoted, 1000) + f" {sentence(random, main, 8)}" * 500 + " 12.5" * 50_000
+        for main, quoted in pairs
+    ]
+    found = by_id(language_id.predict(documents(spark, texts), model), "lang_pred", "score")
+    assert [language for language, _ in found] == [main for main, _ in pairs]
+    assert all(0.6 < score < 0.9 for _, score in found)
+
+
 def test_without_examples_every_language_is_undetermined(spark):
     model = language_id.fit(small_table(spark, [], "text string, lang string"))
     assert by_id(language_id.predict(documents(spark, ["word"]), model), "lang_pred") == ["und"]
