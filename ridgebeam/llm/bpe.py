@@ -86,14 +86,15 @@ def compile_tokenizer(
 ) -> Tokenizer:
     """Compile the ``lexicon_words`` most frequent words of all texts, ties going by their bytes.
 
-    ``tokenizer_file`` is a local JSON file of the ``tokenizers`` library, by default
-    ``DEFAULT_TOKENIZER`` in the folder ``$TOKENIZER_DIR``. Only the text column is read, repeated
-    rows count repeatedly, and without any words the lexicon is empty.
+    ``tokenizer_file`` is a local JSON file of the ``tokenizers`` library or a ``.tiktoken`` rank
+    file, by default ``DEFAULT_TOKENIZER`` in the folder ``$TOKENIZER_DIR``. Only the text column is
+    read, repeated rows count repeatedly, and without any words the lexicon is empty.
     """
     spark = docs.sparkSession
     prepare_tasks(spark)
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    vocabulary = Vocabulary.from_json(path.read_bytes())
+    parse = Vocabulary.from_ranks if path.suffix == ".tiktoken" else Vocabulary.from_json
+    vocabulary = parse(path.read_bytes())
     texts = spread(docs).select(column(text_column).cast("string").alias("text"))
     count = partial(_word_counts, spark.sparkContext.broadcast(vocabulary))
     counts = texts.mapInArrow(count, "word binary, uses long").groupBy("word").sum("uses")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import heapq
 import json
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from itertools import pairwise
 
@@ -27,7 +28,8 @@ class Vocabulary:
     """Flat arrays that describe a tokenizer.
 
     ``pairs`` is sorted and holds ``left << 32 | right``; such a pair has a rank and a merged id.
-    Token ``i`` is spelled ``spellings[offsets[i]:offsets[i + 1]]``.
+    Token ``i`` is spelled ``spellings[offsets[i]:offsets[i + 1]]``. A word that spells one of
+    ``whole_ids`` is that token without any merging.
     """
 
     byte_ids: np.ndarray
@@ -37,6 +39,7 @@ class Vocabulary:
     spellings: np.ndarray
     offsets: np.ndarray
     special_ids: np.ndarray
+    whole_ids: np.ndarray
     classes: np.ndarray
 
     @classmethod
@@ -48,26 +51,57 @@ class Vocabulary:
         to_byte = {ord(character): byte for byte, character in enumerate(characters)}
         spelled = {n: token.translate(to_byte).encode("latin-1") for token, n in ids.items()}
         special = {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
-        spelled |= special
-        spellings = [spelled.get(token, b"") for token in range(max(spelled) + 1)]
-        merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
+        halves = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
+        merges = [(ids[a], ids[b], rank, ids[a + b]) for rank, (a, b) in enumerate(halves)]
+        return cls._of([ids[character] for character in characters], merges, spelled, special)
+
+    @classmethod
+    def from_ranks(cls, content: bytes) -> Vocabulary:
+        """Parse a rank file of the ``tiktoken`` library, made for the pattern of :meth:`split`.
+
+        Any two tokens that spell a third merge into it, the lowest id first. A word that is a token
+        gets its id even where merging wouldn't lead there.
+        """
+        lines = filter(None, map(bytes.split, content.splitlines()))
+        ids = {base64.b64decode(token): int(rank) for token, rank in lines}
+        merges = [
+            (ids[token[:cut]], ids[token[cut:]], rank, rank)
+            for token, rank in ids.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ids and token[cut:] in ids
+        ]
+        spelled = {rank: token for token, rank in ids.items() if token}
+        vocabulary = cls._of([ids[bytes([byte])] for byte in range(256)], merges, spelled, {})
+        tokens = np.array(list(spelled))
+        pieces = np.bincount(vocabulary.merge(vocabulary.words_of(tokens))[0])
+        return replace(vocabulary, whole_ids=tokens[pieces > 1])
+
+    @classmethod
+    def _of(
+        cls,
+        byte_ids: list[int],
+        merges: list[tuple[int, int, int, int]],
+        spelled: dict[int, bytes],
+        special: dict[int, bytes],
+    ) -> Vocabulary:
+        """``merges`` holds a left id, a right id, their rank and their merged id."""
         # A last pair above all others lets every search end on an entry.
-        pairs = np.array([ids[left] << 32 | ids[right] for left, right in merges] + [1 << 62])
-        merged = np.array([ids[left + right] for left, right in merges] + [0], np.int32)
-        order = np.argsort(pairs)
+        left, right, ranks, merged = np.array([*sorted(merges), (1 << 30, 0, 0, 0)]).T
+        spelled = spelled | special
+        special_ids = np.array(sorted(special, key=lambda token: -len(special[token])), np.int64)
         return cls(
-            np.array([ids[character] for character in characters], np.int64),
-            pairs[order],
-            order.astype(np.int32),
-            merged[order],
-            *text.buffers(pa.array(spellings)),
-            np.array(sorted(special, key=lambda token: -len(special[token])), np.int64),
-            _character_classes(),
+            np.array(byte_ids, np.int64),
+            left << 32 | right,
+            ranks.astype(np.int32),
+            merged.astype(np.int32),
+            *text.buffers(pa.array([spelled.get(n, b"") for n in range(max(spelled) + 1)])),
+            special_ids=special_ids,
+            whole_ids=special_ids,
+            classes=_character_classes(),
         )
 
-    @property
-    def special_words(self) -> pa.Array:
-        return text.binary_array(self.spellings, self.offsets).take(self.special_ids)
+    def words_of(self, ids: np.ndarray) -> pa.Array:
+        return text.binary_array(self.spellings, self.offsets).take(ids)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         r"""The words of all texts as bytes, and where the words of each text start.
@@ -108,13 +142,13 @@ class Vocabulary:
         """
         data, offsets = text.buffers(words)
         lengths = np.diff(offsets)
-        special = pc.index_in(words, self.special_words).fill_null(-1).to_numpy()
-        done = [(np.flatnonzero(special >= 0), self.special_ids[special[special >= 0]])]
-        for word in np.flatnonzero((special < 0) & (lengths > _LONG_WORD_BYTES)):
+        whole = pc.index_in(words, self.words_of(self.whole_ids)).fill_null(-1).to_numpy()
+        done = [(np.flatnonzero(whole >= 0), self.whole_ids[whole[whole >= 0]])]
+        for word in np.flatnonzero((whole < 0) & (lengths > _LONG_WORD_BYTES)):
             ids = self._merge_long(self.byte_ids[data[offsets[word] : offsets[word + 1]]].tolist())
             done.append((np.full(len(ids), word), np.array(ids)))
 
-        short = (special < 0) & (lengths <= _LONG_WORD_BYTES)
+        short = (whole < 0) & (lengths <= _LONG_WORD_BYTES)
         owners = np.repeat(np.flatnonzero(short), lengths[short])
         ids = self.byte_ids[data[np.repeat(short, lengths)]]
         ranks, merged = np.zeros((2, len(ids)), np.int64)
@@ -151,7 +185,7 @@ class Vocabulary:
         return pa.array(texts, pa.string())
 
     def _special_spans(self, raw: bytes, offsets: np.ndarray) -> np.ndarray:
-        present = [word for word in self.special_words.to_pylist() if word in raw]
+        present = [word for word in self.words_of(self.special_ids).to_pylist() if word in raw]
         pattern = re.compile(b"|".join(map(re.escape, present)))
         texts = pairwise(offsets.tolist()) if present else ()
         spans = [match.span() for ends in texts for match in pattern.finditer(raw, *ends)]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import base64
 import os
 from pathlib import Path
 from random import Random
 
 import pyarrow as pa
 import pytest
+import tiktoken
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,6 +22,7 @@ from ridgebeam.runtime import small_table
 from tests.llm.support import ODD_TEXTS, by_id, documents
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = [*"''  \n\t\r\x1c\x85 stdmS1²é中😀!<|", "re", "ll", "ve", " the", "<|endoftext|>"]
 
 
@@ -62,6 +65,27 @@ def test_tables_round_trip_whatever_the_lexicon_holds(spark, library, lexicon_wo
     assert found == list(zip(expected_ids(library, texts), [text or "" for text in texts]))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_rank_files_encode_as_in_their_library(spark, name):
+    lines = map(bytes.split, (FOLDER / name).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    library = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokens = [token.decode(errors="ignore") for token in ranks]
+    texts = [*tricky_texts(2000), *ODD_TEXTS[1:], "\n".join(tokens), "".join(tokens[::3])]
+    docs = documents(spark, texts)
+    tokenizer = bpe.compile_tokenizer(docs, str(FOLDER / name), lexicon_words=500)
+    trips = docs.withColumn("trip", tokenizer.round_trip(F.col("text")))
+    expected = [(library.encode_ordinary(text), text) for text in texts]
+    assert by_id(trips, "trip.ids", "trip.decoded") == expected
+
+
+def test_a_ranked_word_that_no_merge_reaches_keeps_its_id():
+    tokens = [*(bytes([byte]) for byte in range(256)), b"abc"]
+    content = b"".join(b"%b %d\n" % (base64.b64encode(own), no) for no, own in enumerate(tokens))
+    tables = Vocabulary.from_ranks(content), Lexicon.compile({})
+    assert bpe.encode_texts(*tables, pa.array(["abc", "abca"])).to_pylist() == [[256], [*b"abca"]]
+
+
 def test_broken_id_lists_decode_as_in_the_library(spark, library):
     random = Random(13)
     lists = [[random.randrange(300) for _ in range(6)] for _ in range(200)] + [[50256, 60000], []]
