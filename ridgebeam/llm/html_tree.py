@@ -25,7 +25,7 @@ ROLES = {
     "list": "dl ol ul",
     "prose": "address blockquote caption dd dt figcaption figure li p pre summary",
 }
-# Words in class, id and role attributes that say what an element is for.
+# Words in an element's names that say what it is for.
 HINTS = {
     "margin": """
         ad ads advert advertisement adverts alert aside banner bottom breadcrumb breadcrumbs comment
@@ -39,8 +39,21 @@ HINTS = {
     "article": "article body content entry main post prose story text",
 }
 
+# Words that sites run together with a hint, as in "rightsidebar" and "commentlist".
+AFFIXES = """
+    area bar block box column container form item left links list page primary right section site
+    sub wrap wrapper
+"""
+
 _ROLE_OF = {tag: role for role, tags in enumerate(ROLES.values()) for tag in tags.split()}
 _HINT_OF = {word: hint for hint, words in HINTS.items() for word in words.split()}
+_HINT_OF |= {
+    compound: hint
+    for word, hint in _HINT_OF.items()
+    for affix in AFFIXES.split()
+    for compound in (affix + word, word + affix)
+    if compound not in _HINT_OF
+}
 _HEADINGS = frozenset(ROLES["heading"].split())
 _MARGINS = frozenset(ROLES["margin"].split())
 _CONTAINERS = frozenset("article body center div form html main section td".split())
@@ -102,6 +115,11 @@ class Node:
     def is_header(self) -> bool:
         return self.tag == "header" or "header" in self.hints
 
+    @property
+    def is_article(self) -> bool:
+        named = self.tag in ("article", "main") or "article" in self.hints
+        return named and self.tag not in _MARGINS and 2 * self.link_chars < self.chars
+
 
 def parse(html: str | None) -> list[Node]:
     """The root, the visible text blocks and the block elements around them, in page order."""
@@ -123,14 +141,15 @@ def parse(html: str | None) -> list[Node]:
 def in_margin(nodes: list[Node]) -> list[bool]:
     """Whether markup puts each node in a menu, sidebar, form, comment or the like.
 
-    An element around the page's main heading and half of its text is a wrapper, whatever its name.
+    An element around the page's main heading is a wrapper, whatever else it is called, if it holds
+    half of the page's text, or is named as the article and isn't mostly links.
     """
     titled = _ancestors(nodes, [place for place, node in enumerate(nodes) if node.tag == "h1"])
     marked = [False]
     for place, node in enumerate(nodes[1:], 1):
         named = node.tag in _MARGINS or node.tag == "form" or "margin" in node.hints
         named |= node.depth == 1 and node.is_header and "article" not in node.hints
-        wrapper = place in titled and 2 * node.chars > nodes[0].chars
+        wrapper = place in titled and (2 * node.chars > nodes[0].chars or node.is_article)
         marked.append(marked[node.parent] or (named and not wrapper))
     return marked
 
@@ -228,6 +247,14 @@ def _ancestors(nodes: list[Node], places: list[int]) -> set[int]:
     return found
 
 
+def _names(tag: str, values: dict[str, str]) -> str:
+    """What an element is called, by its attributes or as a custom tag. A long label is prose."""
+    names = [values[name] for name in ("class", "id", "role", "itemprop") if name in values]
+    if (label := values.get("aria-label")) and label.count(" ") < 2:
+        names.append(label)
+    return " ".join([*names, tag] if "-" in tag else names)
+
+
 @lru_cache(maxsize=1 << 12)
 def _hints(names: str) -> tuple[str, ...]:
     telling = [name for name in names.split() if not name.startswith(_CONDITIONS)]
@@ -263,11 +290,9 @@ class _BlockParser(HTMLParser):
         values = {name: value or "" for name, value in attrs}
         hidden = hidden or tag in _UNSEEN or "hidden" in values
         hidden = hidden or ("style" in values and bool(_HIDDEN_STYLE.search(values["style"])))
-        names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-        if not hidden and (tag in _ROLE_OF or _ADVERT.search(names)):
-            # An advert is a block of its own, even where its element is inline.
+        names = _names(tag, values)
+        if not hidden and (kind := tag if tag in _ROLE_OF else self._acts_as(tag, names)):
             self._end_block()
-            kind = tag if tag in _ROLE_OF else "aside"
             self.nodes.append(Node(kind, place, self.nodes[place].depth + 1, _hints(names)))
             place = len(self.nodes) - 1
         self.open_at.setdefault(tag, []).append(len(self.stack))
@@ -298,6 +323,19 @@ class _BlockParser(HTMLParser):
         super().close()
         self._end_block()
 
+    def _acts_as(self, tag: str, names: str) -> str | None:
+        """The block element that an inline or custom one stands for, if its names show that.
+
+        An advert is a block even within a sentence; others only between the blocks of a container.
+        """
+        if _ADVERT.search(names):
+            return "aside"
+        hints = _hints(names)
+        if "margin" in hints or (hints and "-" in tag):
+            between = all(map(str.isspace, reversed(self.pieces)))
+            return "div" if between and self.nodes[self.stack[-1][1]].is_container else None
+        return None
+
     def _innermost(self, tags: Iterable[str]) -> int:
         return max((levels[-1] for tag in tags if (levels := self.open_at.get(tag))), default=0)
 

@@ -33,6 +33,16 @@ PAGES = [
     "<div id=header><h1>Valley Post</h1></div>"
     f"<div class='post category-social'>{STORY.replace('h1', 'h2')}</div>",
     "<div>" * 3000 + f"<article>{STORY}",
+    f"<article class='post comments-open'>{STORY}</article><div id=comments>{f'<p>{REMARK}' * 9}",
+    f"<site-header>Valley Post</site-header><app-nav><a href=/>Home</a></app-nav><x-app>{STORY}</p>"
+    "</x-app><cookie-banner>We use cookies.</cookie-banner><site-footer>Imprint</site-footer>",
+    f"<div itemscope>{STORY}<div itemprop=comment><p>{REMARK}</div></div>",
+    f"<article>{STORY}<div aria-label=Advertisement><p>Buy the best boots today</div></article>",
+    "<main><div class=article-banner>" + STORY.replace("</h1>", "</h1></div><div class=text>"),
+    f"<article>{STORY}</p><span class=share-buttons><a href=/x>Share this</a></span></article>",
+    "<article>" + STORY.replace("No one", "<span class=comment>No</span> <x-share>one</x-share>"),
+    f"<div id=main>{STORY}</div><div id=rightsidebar><p>{REMARK * 3}</div>"
+    f"<div id=commentlist><p>{REMARK * 4}</div>",
 ]
 
 
