@@ -13,9 +13,10 @@ found in a third of all documents adds one leaf per buffer to its subtree.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ GROUP_BYTES = 12 << 20
 MAX_CROWDED_PREFIXES = 8_000_000
 _SUBTREES_PER_GROUP = 8
 _RECORDS_PER_TABLE = 1 << 14
+_WORD = re.compile(r"[^ \t-\r]+")
 
 
 def repeated_spans(
@@ -73,6 +75,7 @@ def remove_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     group_bytes: int = GROUP_BYTES,
+    keep_layout: bool = False,
 ) -> DataFrame:
     """Per row: its integer id, ``n_words``, ``n_removed``, and ``text`` with the kept words.
 
@@ -81,13 +84,16 @@ def remove_repeats(
     text has no words, and one shorter than a window loses none. Rows that repeat an id must be
     copies; neither is earlier, and each gets the document's result. A row without an id is neither
     cut nor a reason to cut. Other columns are ignored; no rows give no rows.
+
+    With ``keep_layout``, only the removed words and the blanks after them go. Line breaks and
+    indentation elsewhere stay, and a text without repeats is unchanged; null becomes empty.
     """
     texts = keyed_texts(docs, id_column, text_column)
     spans = stored(repeated_spans(texts, window, "id", "text", group_bytes), "repeats")
     cuts = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     marked = spread(texts).join(broadcast_if_small(cuts, spans.count()), "id", "left")
-    kept = marked.mapInArrow(_cut, "id long, n_words long, n_removed long, text string")
-    return kept.withColumnRenamed("id", id_column)
+    schema = "id long, n_words long, n_removed long, text string"
+    return marked.mapInArrow(partial(_cut, keep_layout), schema).withColumnRenamed("id", id_column)
 
 
 def _crowded_prefixes(texts: DataFrame, window: int, limit: int) -> tuple[np.ndarray, int]:
@@ -168,7 +174,7 @@ def _group_spans(window: int, suffixes: pa.Table) -> pa.Table:
     return pa.concat_tables([whole, later_repeats(suffixes.filter(has_words), window)])
 
 
-def _cut(batches: Batches) -> Batches:
+def _cut(keep_layout: bool, batches: Batches) -> Batches:
     for batch in text.sliced(batches):
         words = text.Words.between_blanks(batch["text"])
         per_row = pc.list_value_length(batch["spans"]).fill_null(0).to_numpy()
@@ -176,14 +182,29 @@ def _cut(batches: Batches) -> Batches:
         start, end = (np.minimum(part.to_numpy(), words.counts[row]) for part in spans.flatten())
         kept = np.ones(words.first[-1], bool)
         kept[text.ranges(words.first[row] + start, end - start)] = False
-        lengths = np.diff(words.offsets)
-        offsets = text.offsets_of(lengths * kept)[words.first]
-        spaced = text.binary_array(words.data[np.repeat(kept, lengths)], offsets)
         yield pa.record_batch(
             {
                 "id": batch["id"],
                 "n_words": words.counts,
                 "n_removed": np.diff(text.offsets_of(~kept)[words.first]),
-                "text": pc.ascii_rtrim(spaced.cast(pa.string(), safe=False), " "),
+                "text": _cut_in_place(batch) if keep_layout else _joined(words, kept),
             }
         )
+
+
+def _joined(words: text.Words, kept: np.ndarray) -> pa.Array:
+    lengths = np.diff(words.offsets)
+    offsets = text.offsets_of(lengths * kept)[words.first]
+    spaced = text.binary_array(words.data[np.repeat(kept, lengths)], offsets)
+    return pc.ascii_rtrim(spaced.cast(pa.string(), safe=False), " ")
+
+
+def _cut_in_place(batch: pa.RecordBatch) -> pa.Array:
+    texts = text.without_nulls(batch["text"]).to_pylist()
+    for row, spans in enumerate(batch["spans"].to_pylist()):
+        if spans:
+            starts = [*(word.start() for word in _WORD.finditer(texts[row])), len(texts[row])]
+            edges = sorted(edge for span in spans for edge in span.values())
+            cuts = [0, *np.take(starts, edges, mode="clip"), len(texts[row])]
+            texts[row] = "".join(texts[row][start:end] for start, end in batched(cuts, 2))
+    return pa.array(texts, pa.string())

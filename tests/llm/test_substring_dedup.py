@@ -77,3 +77,11 @@ def test_a_subtree_branches_where_paths_part():
     tree = Subtree.build(np.array(paths, np.int32))
     assert tree.parent_depths().tolist() == [2, 0, 2, 1]
     assert [len(set(tree.nodes_at(depth, np.arange(4)))) for depth in range(4)] == [1, 2, 3, 4]
+
+
+def test_the_layout_around_a_cut_can_be_kept(spark):
+    first = "  a b\nc\n\n\tx y z\n"
+    texts = [first, "Tïtle\n\n a  b c\n  own\n\tlines\nx y z ", "a b c", None]
+    cut = remove_repeats(documents(spark, texts), window=3, keep_layout=True)
+    expected = [(first, 0), ("Tïtle\n\n own\n\tlines\n", 6), ("", 3), ("", 0)]
+    assert by_id(cut, "text", "n_removed") == expected
