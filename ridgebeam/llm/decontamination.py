@@ -1,12 +1,11 @@
-"""Finding benchmark items inside documents, by SimHash fingerprints of item-sized windows.
+"""Finding benchmark items inside documents, by the weighted shingles of item-sized passages.
 
-Every window of a document is fingerprinted and looked up in a multi-index of the items'
-fingerprints, which returns all those within a Hamming radius. Each hit aligns an item with a
-passage of its own length, and their exact weighted-shingle similarity decides.
+Every shingle of a document is looked up in an index of the items' shingles. The hits bound the
+weight that a passage can share with an item, and wherever that bound reaches the threshold the
+exact similarity is taken at every alignment. No passage that is similar enough is lost, however it
+was shortened or edited. Shingles are compared by 64-bit hashes.
 
-Window sizes form a ladder. An item is indexed by all its windows of the largest size that fits it,
-which covers at least three quarters of an item of up to ``LONGEST_WINDOW`` words. Words weigh more
-the fewer items use them, so the fixed wording of a task counts for little.
+Words weigh more the fewer items use them, so the fixed wording of a task counts for little.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ridgebeam.llm import text
 from ridgebeam.llm.packets import Batches
-from ridgebeam.llm.simhash import LONGEST_WINDOW, MAX_WEIGHT, HammingIndex, window_fingerprints
+from ridgebeam.llm.simhash import MAX_WEIGHT
 from ridgebeam.llm.tables import keyed_texts, prepare_tasks, stored, without_ids
 from ridgebeam.runtime import spread
 
@@ -39,11 +38,11 @@ _MATCHES = pa.schema(
 class Matching:
     """When a passage counts as a benchmark item.
 
-    Its fingerprint is within ``radius`` of 64 bits, and the ``shingle_words``-word shingles that it
-    shares with the item weigh at least ``similarity`` of those of the heavier of the two.
+    The ``shingle_words``-word shingles that it shares with the item weigh at least ``similarity``
+    of those of the heavier of the two. A passage is as long as the item, unless the start or the
+    end of its document cuts it short.
     """
 
-    radius: int = 7
     shingle_words: int = 5
     similarity: float = 0.75
 
@@ -127,76 +126,108 @@ def word_weights(items: DataFrame) -> np.ndarray:
     return np.clip(np.ceil(rarity), 1, MAX_WEIGHT).astype(np.uint8)
 
 
-def window_size(words: int) -> int:
-    """The largest size of the ladder that is at most ``words``; each is a third above the last."""
-    size = 1
-    while (larger := size + max(size // 3, 1)) <= min(words, LONGEST_WINDOW):
-        size = larger
-    return size
-
-
 class ItemIndex:
-    """Fingerprints and weighted shingles of some benchmark items."""
+    """The weighted shingles of some benchmark items, and the items to try for each shingle.
+
+    An item isn't listed under the shingles that it shares with the most other items, as long as
+    these are together too light for a match. Their weight, its ``unlisted``, is assumed to be in
+    every passage, so a task's fixed wording neither calls up all its items nor hides one.
+    """
 
     def __init__(self, items: pa.Table, weights: np.ndarray, matching: Matching) -> None:
         self.ids, self.weights, self.matching = items["id"].to_pylist(), weights, matching
-        words, hashes, weights = self._weighed(items["text"].combine_chunks())
-        self.lengths = words.counts
-        self.shingles = {}
-        entries: dict[int, list] = {}
-        for item in np.flatnonzero(self.lengths >= matching.shingle_words).tolist():
-            own = slice(words.first[item], words.first[item + 1])
-            self.shingles[item] = self._shingles(hashes[own], weights[own])
-            size = window_size(self.lengths[item])
-            prints = window_fingerprints(hashes[own], weights[own], [size])[size]
-            prints, offsets = np.unique(prints, return_index=True)
-            entries.setdefault(size, []).append((prints, np.full(len(prints), item), offsets))
-        self.by_size = {}
-        for size, parts in entries.items():
-            prints, owners, offsets = map(np.concatenate, zip(*parts))
-            self.by_size[size] = HammingIndex(prints, matching.radius), owners, offsets
+        words, shingles, weights = self._shingled(items["text"].combine_chunks())
+        self.spans = np.maximum(words.counts - matching.shingle_words + 1, 0)
+        at = words.window_starts(matching.shingle_words)
+        owners = words.text_of(at)
+        at = at[np.lexsort((shingles[at], owners))]
+        at = at[text.run_starts(owners, shingles[at])]
+        owners, self.shingles, weights = words.text_of(at), shingles[at], weights[at]
+        self.first = np.searchsorted(owners, np.arange(len(self.ids) + 1))
+        before = text.offsets_of(weights)[self.first]
+        self.totals = np.diff(before)
+
+        _, kind, uses = np.unique(self.shingles, return_inverse=True, return_counts=True)
+        commonest_first = np.lexsort((-uses[kind], owners))
+        shares = (np.cumsum(weights[commonest_first]) - before[owners]) / self.totals[owners]
+        spared = (shares < matching.similarity) & (uses[kind[commonest_first]] > 1)
+        unlisted, listed = commonest_first[spared], commonest_first[~spared]
+        self.unlisted = np.bincount(owners[unlisted], weights[unlisted], len(self.ids))
+        listed = listed[np.argsort(self.shingles[listed])]
+        self.entries = self.shingles[listed], owners[listed], weights[listed]
+        self.occupied = np.zeros(_WEIGHT_CELLS, bool)
+        self.occupied[_cells(self.shingles[listed])] = True
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int | None, int, float]]:
         """Row, item id, first word and similarity of the best passage per text and item."""
-        words, hashes, weights = self._weighed(texts)
+        words, shingles, weights = self._shingled(texts)
+        ends = words.first[1:] - self.matching.shingle_words + 1
         best: dict[tuple[int, int], tuple[int, float]] = {}
-        for row, item, start in self._candidates(words, hashes, weights):
-            known = best.get((row, item), (0, 0.0))[1]
-            if known < 1:
-                begin = max(start, words.first[row])
-                passage = slice(begin, min(start + self.lengths[item], words.first[row + 1]))
-                similarity = self._similarity(item, hashes[passage], weights[passage])
-                if similarity > known and similarity >= self.matching.similarity:
-                    best[row, item] = begin - words.first[row], similarity
+        for row, item, low, high in self._candidates(words, shingles):
+            span = self.spans[item]
+            near = slice(max(low, words.first[row]), min(high + span, ends[row]))
+            starts = np.arange(low, high + 1) - near.start
+            similarities = self._similarities(item, shingles[near], weights[near], starts)
+            similarity, known = similarities.max(), best.get((row, item), (0, 0.0))[1]
+            if similarity > known and similarity >= self.matching.similarity:
+                best[row, item] = max(low + similarities.argmax() - words.first[row], 0), similarity
         return ((row, self.ids[item], *match) for (row, item), match in best.items())
 
-    def _weighed(self, texts: pa.Array) -> tuple[text.Words, np.ndarray, np.ndarray]:
-        words = text.Words.folded(texts)
+    def _shingled(self, texts: pa.Array) -> tuple[text.Words, np.ndarray, np.ndarray]:
+        """The words, and the shingle that starts at each, weighing as much as its words."""
+        words, size = text.Words.folded(texts), self.matching.shingle_words
         hashes = words.hashes()
-        return words, hashes, self.weights[_cells(hashes)]
-
-    def _candidates(self, words: text.Words, hashes: np.ndarray, weights: np.ndarray) -> list:
-        """Sorted distinct triples of row, item and the word at which the item would start."""
-        found = [np.empty((0, 3), np.int64)]
-        for size, prints in window_fingerprints(hashes, weights, self.by_size).items():
-            index, owners, offsets = self.by_size[size]
-            start, entry = index.within_radius(prints)
-            row = words.text_of(start)
-            triples = np.column_stack((row, owners[entry], start - offsets[entry]))
-            found.append(triples[start + size <= words.first[row + 1]])
-        return np.unique(np.concatenate(found), axis=0).tolist()
-
-    def _shingles(self, hashes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct shingles, each weighing as much as its words."""
-        size, sums = self.matching.shingle_words, text.offsets_of(weights)
-        shingles, first = np.unique(text.gram_hashes(hashes, size), return_index=True)
-        return shingles, sums[first + size] - sums[first]
-
-    def _similarity(self, item: int, hashes: np.ndarray, weights: np.ndarray) -> float:
-        wanted, wanted_weights = self.shingles[item]
-        present, present_weights = self._shingles(hashes, weights)
-        shared = wanted_weights[np.isin(wanted, present, assume_unique=True)].sum()
-        return shared / max(wanted_weights.sum(), present_weights.sum())
+        sums = text.offsets_of(self.weights[_cells(hashes)])
+        return words, text.gram_hashes(hashes, size), sums[size:] - sums[:-size]
+
+    def _hits(self, words: text.Words, shingles: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Item, first word and weight of each listed shingle in the texts, sorted in that order."""
+        keys, owners, weights = self.entries
+        at = np.flatnonzero(self.occupied[_cells(shingles)])
+        at = at[at + self.matching.shingle_words <= words.first[words.text_of(at) + 1]]
+        first = np.searchsorted(keys, shingles[at])
+        counts = np.searchsorted(keys, shingles[at], "right") - first
+        at, entry = np.repeat(at, counts), text.ranges(first, counts)
+        order = np.argsort(owners[entry], kind="stable")
+        return owners[entry[order]], at[order], weights[entry[order]]
+
+    def _candidates(self, words: text.Words, shingles: np.ndarray) -> list:
+        """Row, item, and lowest and highest start of each run of passages that may match.
+
+        A passage holds no more hits than lie within the item's length of its first one.
+        """
+        item, at, weights = self._hits(words, shingles)
+        row, sums, apart = words.text_of(at), text.offsets_of(weights), item * words.first[-1]
+        reach = np.minimum(at + self.spans[item], words.first[row + 1])
+        bound = sums[np.searchsorted(apart + at, apart + reach)] - sums[:-1] + self.unlisted[item]
+        enough = bound / self.totals[item] >= self.matching.similarity
+        row, item, high = row[enough], item[enough], at[enough]
+        low = high - self.spans[item] + 1
+        runs = text.run_starts(row, item, np.cumsum(low > np.roll(high, 1)))
+        highest = np.maximum.reduceat(high, runs)
+        return np.column_stack((row[runs], item[runs], low[runs], highest)).tolist()
+
+    def _similarities(
+        self, item: int, shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """The item's similarity with the passages at ``starts``, which may overhang either end.
+
+        A shingle counts for the passages that hold it but not its previous occurrence. Their starts
+        are consecutive, so running sums weigh all passages at once.
+        """
+        span, at = self.spans[item], np.arange(len(shingles))
+        order = np.argsort(shingles, kind="stable")
+        again = np.flatnonzero(shingles[order[1:]] == shingles[order[:-1]])
+        enters, leaves = at.copy(), at + span
+        enters[order[again + 1]] = np.maximum(order[again + 1], leaves[order[again]])
+
+        def per_passage(own: np.ndarray) -> np.ndarray:
+            steps = np.bincount(enters, own, len(at) + span) - np.bincount(leaves, own)
+            return np.cumsum(steps)[starts + span - 1]
+
+        wanted = self.shingles[self.first[item] : self.first[item + 1]]
+        shared = wanted.take(np.searchsorted(wanted, shingles), mode="clip") == shingles
+        return per_passage(weights * shared) / np.maximum(self.totals[item], per_passage(weights))
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:

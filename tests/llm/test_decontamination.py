@@ -5,10 +5,19 @@ from __future__ import annotations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ridgebeam.llm.decontamination import contamination, drop_contaminated, find_matches
+from ridgebeam.llm.decontamination import (
+    ItemIndex,
+    Matching,
+    contamination,
+    drop_contaminated,
+    find_matches,
+    word_weights,
+)
 from ridgebeam.llm.simhash import LONGEST_WINDOW, MAX_WEIGHT, HammingIndex, window_fingerprints
+from ridgebeam.llm.text import Words
 from ridgebeam.runtime import small_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, keyed, prose
 from tests.support import assert_same_rows
@@ -18,6 +27,32 @@ def benchmark(spark, items):
     return small_table(spark, items, "item_id long, text string")
 
 
+def brute_force(texts, items, weights, matching=Matching()):
+    """The best passage per text and item, from sets of word tuples at every alignment."""
+    known = sorted({word for words in texts + items for word in words})
+    cells = Words.folded(pa.array(known)).hashes() % len(weights)
+    weight, size = dict(zip(known, weights[cells].tolist())), matching.shingle_words
+
+    def shingles(words):
+        return {tuple(words[at : at + size]) for at in range(len(words) - size + 1)}
+
+    def total(own):
+        return sum(weight[word] for shingle in own for word in shingle)
+
+    found = []
+    for row, words in enumerate(texts):
+        for no, item in enumerate(items):
+            if (wanted := shingles(item)).isdisjoint(shingles(words)):
+                continue
+            passages = []
+            for start in range(1 - len(item), len(words)):
+                own = shingles(words[max(start, 0) : start + len(item)])
+                similarity = total(own & wanted) / max(total(own), total(wanted))
+                passages.append((row, no, max(start, 0), similarity))
+            found.append(max(passages, key=lambda passage: passage[3]))
+    return [match for match in found if match[3] >= matching.similarity]
+
+
 @pytest.mark.parametrize("size", [1, 7, 50, LONGEST_WINDOW])
 def test_fingerprints_are_weighted_majorities(size):
     random = np.random.default_rng(size)
@@ -65,6 +100,42 @@ def test_case_punctuation_and_small_edits_do_not_hide_an_item(spark):
     assert sum(0.8 < similarity < 1 for similarity in others) >= 28
 
 
+def test_shortened_and_edited_quotes_match_brute_force(spark):
+    random = Random(7)
+    items = [prose(random, length) for length in range(15, 75, 2)]
+    texts = []
+    # Made-up quotes, cut and corrupted on purpose for this test.
+    for item in items:
+        most, at = len(item) * 5 // 6, random.randrange(len(item) - 3)
+        quotes = [item[:most], item[-most:]]
+        for removed, added in ((1, 1), (3, 3), (2, 0), (0, 2)):
+            quotes.append(item[:at] + prose(random, added) + item[at + removed :])
+        for quote in quotes:
+            before, after = (prose(random, random.choice((0, 2, 30))) for _ in range(2))
+            texts.append(before + quote + after)
+    table = benchmark(spark, enumerate(map(" ".join, items)))
+    found = find_matches(documents(spark, [" ".join(words) for words in texts]), table)
+    expected = brute_force(texts, items, word_weights(table))
+    assert len(texts) / 2 < len(expected) < len(texts)
+    assert found.count() == len(expected)
+    assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize(("size", "similarity"), [(5, 0.75), (2, 0.5), (3, 1.0), (1, 0.9)])
+def test_shared_wording_and_repeated_shingles_match_brute_force(size, similarity):
+    random, matching = Random(size), Matching(shingle_words=size, similarity=similarity)
+    wording = prose(random, 20)
+    items = [wording + prose(random, length) for length in (0, 1, 3, 8, 20)]
+    items += [prose(random, length, 3) for length in (0, 2, 5, 6, 9, 14, 30)] + [items[3]]
+    texts = [prose(random, length, 3) for length in (0, 1, 4, 7, 40, 200)]
+    texts += [item[2:] + prose(random, gap, 3) + item[:-1] for item in items for gap in (0, 60)]
+    texts += items
+    weights = np.random.default_rng(size).integers(1, MAX_WEIGHT + 1, 1 << 20, np.uint8)
+    table = pa.table({"id": range(len(items)), "text": [" ".join(words) for words in items]})
+    found = ItemIndex(table, weights, matching).search(pa.array(map(" ".join, texts)))
+    assert sorted(found) == brute_force(texts, items, weights, matching)
+
+
 def test_odd_items_repeated_rows_and_missing_ids(spark):
     item = "which of these is the largest"
     table = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "is")])
