@@ -16,6 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +34,10 @@ from ridgebeam.llm.tables import (
 from ridgebeam.runtime import broadcast_if_small, spread
 
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 1000
 
 _CELLS = 1 << 22
 _PENALTY = 0.05
+_PAIRS_AT_ONCE = 1 << 16
 # The G statistic that a feature's association with the grades must reach to get a weight.
 _MIN_ASSOCIATION = 12.0
 # Each shape statistic is a share, and sets one feature for every one of these that it exceeds.
@@ -96,13 +97,12 @@ def fit(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
 ) -> OrdinalModel:
     """Fit on at most ``max_examples`` ratings, picked by hash, and their whole documents.
 
     ``ratings`` has the id column and an integer ``grade``; higher is better. Ratings with a null or
-    without a document are ignored, and repeated ones count once. Only the ``max_features`` features
-    most associated with the grades get a weight. Without ratings the model knows no grade.
+    without a document are ignored, and repeated ones count once. Every feature that is associated
+    with the grades beyond chance gets a weight. Without ratings the model knows no grade.
     """
     prepare_tasks(docs.sparkSession)
     texts = keyed_texts(docs, id_column, text_column)
@@ -118,21 +118,24 @@ def fit(
     grades = np.array(list(totals), np.int64)
     if len(grades) < 2:
         return OrdinalModel(grades, np.zeros(0), np.zeros(0, np.int32), np.zeros(0))
-    cells, scales = _informative_cells(examples, totals, max_features)
+    cells, scales = _informative_cells(examples, totals)
 
     def narrowed(batches: Batches) -> Batches:
         for batch in batches:
             values = batch["cells"].flatten().to_numpy()
             kept = np.flatnonzero(np.isin(values, cells))
             first = np.searchsorted(kept, text.offsets_of(batch["cells"].value_lengths()))
-            slots = pa.ListArray.from_arrays(first, np.searchsorted(cells, values[kept]))
+            slots = np.searchsorted(cells, values[kept]).astype(np.int32)
+            slots = pa.ListArray.from_arrays(first, slots)
             yield batch.drop_columns("cells").append_column("slots", slots)
 
-    table = examples.mapInArrow(narrowed, "id long, grade long, slots array<long>").toArrow()
+    table = examples.mapInArrow(narrowed, "id long, grade long, slots array<int>").toArrow()
     table = table.sort_by([("id", "ascending"), ("grade", "ascending")])
-    lists = table["slots"].combine_chunks()
     levels = np.searchsorted(grades, table["grade"].to_numpy())
-    rows, slots = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(table), dtype=np.int32), pc.list_value_length(table["slots"]))
+    slots = pc.list_flatten(table["slots"]).to_numpy().copy()
+    del table
+    pa.default_memory_pool().release_unused()
     thresholds, weights = fit_cumulative_link(rows, slots, levels, scales)
     return OrdinalModel(grades, thresholds, cells, weights)
 
@@ -154,7 +157,7 @@ def fit_cumulative_link(
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         thresholds, weights = unpack(point)
         edges = np.concatenate(([-np.inf], thresholds, [np.inf]))
-        scores = np.bincount(rows, weights[slots], len(levels))
+        scores = _sums(rows, weights, slots, len(levels))
         above, below = scores - edges[levels], edges[levels + 1] - scores
         gaps = np.diff(edges)[levels]
         # sigmoid(above) - sigmoid(-below), as a product that can't cancel.
@@ -163,7 +166,7 @@ def fit_cumulative_link(
         by_lower, by_upper = sigmoid(-above) + squeeze, -sigmoid(-below) - squeeze
         by_edge = np.bincount(levels, by_lower)[1:] + np.bincount(levels, by_upper)[:-1]
         by_gap = np.cumsum(by_edge[::-1])[::-1] * np.append(1, np.diff(thresholds))
-        by_weight = np.bincount(slots, -(by_lower + by_upper)[rows], len(scales)) * scales
+        by_weight = _sums(slots, -(by_lower + by_upper), rows, len(scales)) * scales
         penalty = _PENALTY * np.square(point[cuts:]).sum() / 2
         return losses.sum() + penalty, np.append(by_gap, by_weight + _PENALTY * point[cuts:])
 
@@ -199,6 +202,15 @@ def score(
     return scored.withColumn("kept", F.coalesce(passes, F.lit(True)))
 
 
+def _sums(bins: np.ndarray, values: np.ndarray, picks: np.ndarray, size: int) -> np.ndarray:
+    """``values[picks]`` summed per bin, a part at a time so that working arrays stay small."""
+    sums = np.zeros(size)
+    for start in range(0, len(bins), _PAIRS_AT_ONCE):
+        part = slice(start, start + _PAIRS_AT_ONCE)
+        np.add.at(sums, bins[part].astype(np.intp), values.take(picks[part]))
+    return sums
+
+
 def _examples(batches: Batches) -> Batches:
     for batch in filter(len, batches):
         lists = [pa.ListArray.from_arrays(first, cells) for cells, first in features(batch["text"])]
@@ -206,9 +218,9 @@ def _examples(batches: Batches) -> Batches:
 
 
 def _informative_cells(
-    examples: DataFrame, totals: dict[int, int], limit: int
+    examples: DataFrame, totals: dict[int, int]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted cells whose grades differ most surely from the rest, and how far they differ.
+    """The sorted cells whose grades surely differ from the rest, and how far they differ.
 
     The second is the divergence of a cell's grades from all grades. As the scale of its weight it
     lets a word that always goes with one grade decide alone, and holds back the merely common.
@@ -220,7 +232,6 @@ def _informative_cells(
         seen = F.count_if(F.col("grade") == grade)
         evidence += seen * F.log(F.greatest(seen, F.lit(1)) / uses * (everyone / total))
     beyond_chance = (evidence - _MIN_ASSOCIATION / 4) / (uses + 10)
-    ranked = cells.agg((2 * evidence).alias("association"), beyond_chance.alias("scale"))
-    best = ranked.where(F.col("association") >= _MIN_ASSOCIATION)
-    table = best.orderBy(F.desc("association"), "cell").limit(limit).toArrow().sort_by("cell")
+    tested = cells.agg((2 * evidence).alias("association"), beyond_chance.alias("scale"))
+    table = tested.where(F.col("association") >= _MIN_ASSOCIATION).toArrow().sort_by("cell")
     return table["cell"].to_numpy(), table["scale"].to_numpy()

@@ -98,6 +98,19 @@ def test_held_out_documents_get_their_grades(spark):
     assert scored[102] == scored[103]
 
 
+def test_a_rare_telling_word_counts_beside_many_commoner_ones(spark):
+    # Made-up ratings: 1,200 words mark the middle grade more surely than one insult the lowest.
+    filler = " ".join(f"filler{no}" for no in range(1200))
+    rated = [(0, "what a nitwit")] * 8 + [(1, filler)] * 40
+    rated += [(2, f"what a {word}") for word in ("day", "view", "song", "tale")] * 15
+    docs = documents(spark, [text for _, text in rated])
+    grades = enumerate(grade for grade, _ in rated)
+    model = quality_classifier.fit(docs, small_table(spark, grades, "doc_id long, grade int"))
+    unseen = documents(spark, ["what a day nitwit", "what a day friend"])
+    assert by_id(quality_classifier.score(unseen, model, 2), "kept") == [False, True]
+    assert len(model.cells) > 1200
+
+
 @pytest.mark.parametrize(("rated", "expected"), [([], (None, True)), ([(0, 2)], (2.0, False))])
 def test_models_of_no_grade_or_one(spark, rated, expected):
     docs = documents(spark, ["some words"])
