@@ -14,8 +14,8 @@ from ridgebeam.sources import files
 from ridgebeam.sources.store import Store
 
 _WHOLE = "-whole"
-# A version tagged with this and a number replaces all live versions after that many.
-_AFTER = "-after"
+# A version with this tag holds all changes since the base.
+_CHANGES = "-changes"
 
 
 @dataclass(frozen=True)
@@ -23,8 +23,8 @@ class KeyedTable:
     """A stored table with one row per ``key``: the greatest by ``order``, nulls lowest.
 
     Because the greatest row wins, upserts may be repeated and reordered freely. An upsert writes
-    only its own rows. Beyond ``compact_after`` folders, the newest are merged into one. An older
-    folder joins them once they outweigh it, so small changes neither pile up nor cause a large
+    only its own rows. Beyond ``compact_after`` folders, all changes are merged into one. The
+    base joins them once they outweigh it, so small changes neither pile up nor cause a large
     table to be rewritten. There must be only one writer at a time.
     """
 
@@ -62,11 +62,12 @@ class KeyedTable:
         return self._current(self._live_folders())
 
     def _compact(self, folders: list[str]) -> None:
-        sizes, kept = [files.size(self.store.spark, folder) for folder in folders], 0
-        while kept < self.compact_after // 2 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        with self.store.publish(self.name, f"{_AFTER}{kept}" if kept else _WHOLE) as folder:
-            self._current(folders[kept:]).write.parquet(folder)
+        base, *changes = (files.size(self.store.spark, folder) for folder in folders)
+        keep_base = len(changes) > 1 and base > sum(changes)
+        tag, merged = (_CHANGES, folders[1:]) if keep_base else (_WHOLE, folders)
+        rows = self.store.spark.read.schema(self.ddl).parquet(*merged)
+        with self.store.publish(self.name, tag) as folder:
+            latest_per_key(rows, self.key, self.order).write.parquet(folder)
 
     def _current(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -88,6 +89,9 @@ class KeyedTable:
     def _live_folders(self) -> list[str]:
         live = []
         for folder in self.store.versions(self.name):
-            kept = "0" if folder.endswith(_WHOLE) else folder.rpartition(_AFTER)[2]
-            live = [*(live[: int(kept)] if kept.isdigit() else live), folder]
+            if folder.endswith(_WHOLE):
+                live = []
+            elif folder.endswith(_CHANGES):
+                live = live[:1]
+            live.append(folder)
         return live

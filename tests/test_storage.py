@@ -67,6 +67,26 @@ def test_small_changes_are_merged_without_rewriting_a_large_table(spark, store):
     assert current.count() == 5005
 
 
+def test_changes_of_any_size_are_merged_into_one_folder_beside_the_base(spark, store):
+    table = KeyedTable(store, "rows", LAYOUT, ("k",), ("version",), compact_after=4)
+    for version, count in enumerate((20_000, 4000, 1, 1, 1)):
+        rows = spark.range(count).selectExpr("int(id)", str(version), "sha1(string(id))")
+        table.upsert(rows.toDF("k", "version", "payload"))
+    current = table.read()
+    folders = sorted({Path(name).parent.name for name in current.inputFiles()})
+    assert len(folders) == 2 and folders[0] == Path(store.versions("rows")[0]).name
+    assert_same_rows(current.groupBy("version").count(), [(0, 16_000), (1, 3999), (4, 1)])
+
+
+def test_a_folder_with_another_tag_is_read_as_plain_changes(spark, store):
+    table = KeyedTable(store, "rows", LAYOUT, ("k",), ("version",))
+    table.replace(small_table(spark, [(1, 0, "old"), (2, 0, "base")], LAYOUT))
+    changes = table.upsert(small_table(spark, [(1, 1, "new")], LAYOUT))
+    with store.publish("rows", "-after1") as folder:
+        changes.write.parquet(folder)
+    assert_same_rows(table.read(), [(1, 1, "new"), (2, 0, "base")])
+
+
 def session_on(master, settings):
     """A stand-in for a session that has no checkpoint folder yet."""
     chosen = [None]
