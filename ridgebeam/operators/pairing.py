@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ridgebeam.functions import values
 from ridgebeam.housing import LISTINGS
 from ridgebeam.operators.ranking import latest_per_key
+from ridgebeam.runtime import never_broadcast
 
 IS_USABLE_PAIR = f"({values.is_finite('prediction')} AND {values.is_finite('sale_price')})"
 
@@ -49,7 +50,7 @@ def latest_estimates(estimates: DataFrame) -> DataFrame:
 
 def priced_estimates(estimates: DataFrame, homes: DataFrame, *home_columns: str) -> DataFrame:
     """Latest estimates with their home's ``sale_price``, which is null for unknown homes."""
-    prices = homes.select("home_id", "sale_price", *home_columns)
+    prices = never_broadcast(homes.select("home_id", "sale_price", *home_columns))
     return latest_estimates(estimates).join(prices, "home_id", "left")
 
 

@@ -119,6 +119,15 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Hint a sort-merge join for a table that grows with the data.
+
+    Spark sizes a few columns of a wide, well compressed table by their share of its files. That can
+    be thirty times too little, and the driver would then collect millions of rows to broadcast.
+    """
+    return rows.hint("merge")
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, count: int, keys: list[str], spread_by: str, how: str
 ) -> DataFrame:
