@@ -14,6 +14,7 @@ from tests.support import plan_of
 
 MEASURES_OF_PAIRS = [
     "approx_error_quantiles",
+    "compare_runs",
 ]
 
 
