@@ -8,9 +8,10 @@ import pytest
 
 from ridgebeam.housing import ESTIMATES_SCHEMA
 from ridgebeam.operators import pairing
+from ridgebeam.plans import preparation
 from ridgebeam.queries.catalog import QUERIES
 from ridgebeam.runtime import small_table
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 MEASURES_OF_PAIRS = [
     "approx_error_quantiles",
@@ -41,3 +42,11 @@ def test_prices_are_joined_without_a_broadcast(spark, logged_runs, monkeypatch,
     monkeypatch.setattr(pairing, "priced_estimates", watched)
     assert QUERIES[name](spark, logged_runs).collect()
     assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_merge_outcomes_are_found_without_a_broadcast(spark):
+    rows = [(0, None), (1, datetime(2024, 1, 1)), (2, datetime(2024, 1, 1))]
+    merged = small_table(spark, rows, "id long, landed_at timestamp_ntz")
+    outcomes = preparation.merge_outcomes(merged, spark.range(2), "id")
+    assert "Broadcast" not in plan_of(outcomes)
+    assert_same_rows(outcomes.drop("landed_at"), [(0, "kept"), (1, "replaced"), (2, "added")])
