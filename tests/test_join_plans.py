@@ -16,6 +16,7 @@ from tests.support import assert_same_rows, plan_of
 MEASURES_OF_PAIRS = [
     "approx_error_quantiles",
     "compare_runs",
+    "mean_squared_log_error",
 ]
 
 
