@@ -18,6 +18,7 @@ MEASURES_OF_PAIRS = [
     "compare_runs",
     "mean_squared_log_error",
     "median_absolute_error",
+    "pair_predictions",
 ]
 
 
