@@ -19,6 +19,7 @@ MEASURES_OF_PAIRS = [
     "mean_squared_log_error",
     "median_absolute_error",
     "pair_predictions",
+    "prediction_correlation",
 ]
 
 
