@@ -3,19 +3,26 @@
 For each level, tasks sum gradients per node, slot and value, and shuffle these cells by ranges of
 (slot, value). Each range also receives the totals of the cells beyond it, so that it can score its
 own thresholds. No task holds a whole column, and only each range's best splits are collected.
+
+Of two siblings only the smaller is measured. Each range keeps its cells until the next level, where
+the larger sibling's cells are its parent's less the smaller one's.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 
 from ridgebeam.boosting.bins import pairs
+from ridgebeam.boosting.blocks import kept
 from ridgebeam.boosting.growth import best_splits, changes, first_best, grow, new_nodes
+from ridgebeam.boosting.histograms import sum_by_bin
 from ridgebeam.boosting.state import Predictions, ScoredBlock
 
 # Both sides of the shuffle add up equal cells whenever this many have arrived.
@@ -31,29 +38,49 @@ class _Cells(NamedTuple):
     sums: np.ndarray
 
     def at(self, index: np.ndarray | slice) -> _Cells:
-        return _Cells(*(column[..., index] for column in self))
+        if isinstance(index, slice):
+            return _Cells(*(column[..., index] for column in self))
+        return _Cells(*(column.take(index, axis=-1) for column in self))
 
 
 def grow_trees(predictions: Predictions, boundaries: np.ndarray) -> np.ndarray:
     """Grow the next tree of every model."""
     rules = predictions.problem.rules
+    above: RDD[_Cells] | None = None
 
     def search(nodes: np.ndarray, level: np.ndarray) -> np.ndarray:
-        candidates = (
+        nonlocal above
+        measured = level if above is None else _smaller_siblings(nodes, level)
+        cells = kept(
             predictions.blocks()
-            .map(partial(_block_cells, nodes, level))
+            .map(partial(_block_cells, nodes, measured))
             .mapPartitions(partial(_by_range, boundaries, len(nodes)))
             .partitionBy(len(boundaries) + 1)
             .values()
-            .mapPartitions(partial(_best_in_range, nodes, rules))
+            .mapPartitions(partial(_range_cells, nodes["sums"].shape[1]))
         )
-        splits = first_best(rules, candidates.collect())
-        candidates.cleanShuffleDependencies()
-        return splits
+        cleanup.callback(cells.cleanShuffleDependencies)
+        spent = []
+        if above is not None:
+            spent = [above, cells]
+            cells = kept(above.zip(cells).map(partial(_with_siblings, nodes, measured, level)))
+        cleanup.callback(cells.unpersist)
+        above = cells
+        try:
+            return first_best(rules, cells.map(partial(_best_in_range, nodes, rules)).collect())
+        finally:
+            for earlier in spent:
+                earlier.unpersist()
 
     roots = new_nodes(np.arange(len(rules)), rules)
     roots["sums"] = predictions.total(partial(_root_sums, roots))
-    return grow(roots, rules, search)
+    with ExitStack() as cleanup:
+        return grow(roots, rules, search)
+
+
+def _smaller_siblings(nodes: np.ndarray, level: np.ndarray) -> np.ndarray:
+    left, rows = nodes["left"][np.unique(nodes["parent"][level])], nodes["sums"][:, -1]
+    return left + (rows[left + 1] < rows[left])
 
 
 def _root_sums(roots: np.ndarray, scored: ScoredBlock) -> np.ndarray:
@@ -68,12 +95,11 @@ def _block_cells(nodes: np.ndarray, level: np.ndarray, scored: ScoredBlock) -> _
     for found in scored.rows_at(nodes, level):
         for group, node in enumerate(level[found.places]):
             own = np.flatnonzero(found.group == group)
-            index = cells.take(found.rows[own], axis=1).ravel().astype(np.intp)
-            counts = np.bincount(index)
-            used = np.flatnonzero(counts[: len(bins)]).astype(cells.dtype)
-            sums = [np.bincount(index, np.tile(row, len(cells))) for row in found.weights[:, own]]
-            sums = np.array([row[used] for row in (*sums, counts)], np.int64)
-            parts.append((np.full(len(used), node, np.int32), used, sums))
+            rows = cells if len(own) == cells.shape[1] else cells.take(found.rows[own], axis=1)
+            weights = found.weights.take(own, axis=1)
+            sums = sum_by_bin(rows, weights, np.zeros_like(own), 1, len(bins))[:, 0]
+            used = np.flatnonzero(sums[-1, :-1]).astype(cells.dtype)
+            parts.append((np.full(len(used), node, np.int32), used, sums.take(used, axis=1)))
     node, bin_no, sums = (np.concatenate(part, axis=-1) for part in zip(*parts))
     unsorted = _Cells(node, bins.slot[bin_no], bins.low[bin_no], sums)
     return unsorted.at(np.argsort(bin_no, kind="stable"))
@@ -96,9 +122,14 @@ def _added_up(parts: list[_Cells]) -> _Cells:
     if len(parts) == 1:
         return parts[0]
     cells = _Cells(*(np.concatenate(column, axis=-1) for column in zip(*parts)))
-    cells = cells.at(np.lexsort((cells.node, cells.value, cells.slot)))
-    first = np.flatnonzero(changes(cells.node) | changes(cells.value) | changes(cells.slot))
-    return cells.at(first)._replace(sums=np.add.reduceat(cells.sums, first, axis=1))
+    # Stable sorts merge the runs that are sorted already.
+    values = pairs(cells.slot, cells.value)
+    order = np.argsort(values, kind="stable")
+    keys = np.cumsum(changes(values[order])) << 32 | cells.node[order]
+    by_node = np.argsort(keys, kind="stable")
+    order, first = order[by_node], np.flatnonzero(changes(keys[by_node]))
+    sums = np.add.reduceat(cells.sums.take(order, axis=1), first, axis=1)
+    return _Cells(*(column[order[first]] for column in cells[:-1]), sums)
 
 
 def _by_range(
@@ -134,14 +165,31 @@ def _totals_beyond(
             yield no if sign > 0 else no + 1, _Cells(node, *at_infinity, totals[:, node])
 
 
-def _best_in_range(
-    nodes: np.ndarray, rules: np.ndarray, arrivals: Iterable[_Cells]
-) -> Iterator[np.ndarray]:
-    so_far = []
+def _range_cells(width: int, arrivals: Iterable[_Cells]) -> Iterator[_Cells]:
+    """All cells of a range as one item, even if there are none."""
+    so_far = _Cells(*np.zeros((2, 0), np.int32), np.zeros(0), np.zeros((width, 0), np.int64))
     for parts in _buffered(arrivals):
-        so_far = [_added_up(so_far + parts)]
-    for cells in so_far:
-        node, slot, value, sums = cells.at(np.argsort(cells.node, kind="stable"))
-        # Rows go left below the threshold, so a negative value needs the next double towards zero.
-        threshold = np.where((value < 0) & np.isfinite(value), np.nextafter(value, 0), value)
-        yield best_splits(nodes, rules, node, slot, threshold, sums)
+        so_far = _added_up([so_far, *parts])
+    yield so_far
+
+
+def _with_siblings(
+    nodes: np.ndarray, measured: np.ndarray, level: np.ndarray, known: tuple[_Cells, _Cells]
+) -> _Cells:
+    """A level's cells, from those of the level above and of one child of each parent."""
+    above, smaller = known
+    parents = nodes["parent"][measured]
+    larger = np.full(len(nodes), -1, np.int32)
+    larger[parents] = larger[measured] = 2 * nodes["left"][parents] + 1 - measured
+    whole = above._replace(node=larger[above.node])
+    less = smaller._replace(node=larger[smaller.node], sums=-smaller.sums)
+    parts = [part.at(np.flatnonzero(np.isin(part.node, level))) for part in (smaller, whole, less)]
+    cells = _added_up(parts)
+    return cells.at(np.flatnonzero(cells.sums[-1]))
+
+
+def _best_in_range(nodes: np.ndarray, rules: np.ndarray, cells: _Cells) -> np.ndarray:
+    node, slot, value, sums = cells.at(np.argsort(cells.node, kind="stable"))
+    # Rows go left below the threshold, so a negative value needs the next double towards zero.
+    threshold = np.where((value < 0) & np.isfinite(value), np.nextafter(value, 0), value)
+    return best_splits(nodes, rules, node, slot, threshold, sums)
