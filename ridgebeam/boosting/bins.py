@@ -29,7 +29,7 @@ def range_boundaries(examples: DataFrame, least_ranges: int) -> np.ndarray:
 
     They are picked from a thin sample, as for any range partitioning, and never affect the trees.
     """
-    distinct = checkpointed(_entries(examples).distinct())
+    distinct = checkpointed(_entries(examples).drop("n").distinct())
     count = distinct.count()
     n_ranges = max(least_ranges, count // _VALUES_PER_RANGE)
     marks = distinct.sample(min(1.0, n_ranges * _MARKS_PER_RANGE / max(count, 1)), 0).toArrow()
@@ -39,8 +39,10 @@ def range_boundaries(examples: DataFrame, least_ranges: int) -> np.ndarray:
 
 
 def _entries(examples: DataFrame) -> DataFrame:
-    entries = examples.selectExpr("inline(arrays_zip(slots, feature_values)) AS (slot, value)")
-    return entries.where("value != 0")
+    """``slot``, ``value`` and ``n``, the number of rows that the entry stands for."""
+    n = "row_counts" if "row_counts" in examples.columns else "array_repeat(1, size(slots))"
+    entries = f"inline(arrays_zip(slots, feature_values, {n})) AS (slot, value, n)"
+    return examples.selectExpr(entries).where("value != 0")
 
 
 @dataclass(frozen=True)
@@ -64,9 +66,10 @@ class Bins:
 
         Up to that many distinct values get a bin each, however close they lie. A slot's bins depend
         neither on other slots nor on partitioning. Ranks are counted within sorted ranges and then
-        shifted by the ranges before, so no task holds all values of a slot.
+        shifted by the ranges before, so no task holds all values of a slot. An optional array
+        ``row_counts`` says for how many rows each entry stands.
         """
-        counts = _entries(examples).groupBy("slot", "value").agg(F.count("*").alias("n"))
+        counts = _entries(examples).groupBy("slot", "value").agg(F.sum("n").alias("n"))
         in_ranges = counts.repartitionByRange("slot", "value")
         # The checkpoint fixes the ranges, which a retry could otherwise move.
         counts = checkpointed(
@@ -100,8 +103,8 @@ class Bins:
         return cls(*(table[name].to_numpy() for name in ("slot", "low", "high")))
 
     @classmethod
-    def of_every_value(cls, slot: np.ndarray, value: np.ndarray) -> Bins:
-        distinct = np.unique(pairs(slot, value))
+    def of_every_value(cls, distinct: np.ndarray) -> Bins:
+        """One bin for each of some sorted, distinct :func:`pairs`."""
         values = distinct.imag.copy()
         return cls(distinct.real.astype(np.int32), values, values)
 

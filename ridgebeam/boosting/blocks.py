@@ -6,22 +6,30 @@ import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel
 from pyspark.serializers import CPickleSerializer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgebeam.boosting.bins import MAX_BINS, Bins, range_boundaries
+from ridgebeam.boosting.bins import MAX_BINS, Bins, pairs, range_boundaries
+from ridgebeam.boosting.growth import changes
 from ridgebeam.functions import values
 from ridgebeam.operators.ranking import Extent
-from ridgebeam.runtime import cached, shared_folder, ship_library
+from ridgebeam.runtime import checkpointed, ship_library
 
 BLOCK_ROWS = 2**15
 _LEAST_PARTITION_ROWS = 2**10
-_MOST_PARTITION_ROWS = 2**21
+_MOST_PARTITION_ROWS = 2**19
+# As a vector, a row takes at least about this many times the bytes that it takes in a block.
+_VECTOR_WEIGHT = 4
+# Rows are packed this many at a time, which keeps the working arrays smaller than the block.
+_SLICE_ROWS = 2**11
+_PACKED = "block binary, slots array<int>, feature_values array<double>, row_counts array<int>"
 
 
 @dataclass(frozen=True)
@@ -78,6 +86,9 @@ class TrainingSet:
     subsampling; without it, equal rows are drawn together. With ``max_bins=None`` every distinct
     value is a candidate split: ``bins`` is None, and ``boundaries`` spreads the values over tasks.
 
+    Labels are read first, then the vectors once. Those are packed as they arrive and never stored,
+    and a task gets a bounded number of rows however few partitions the examples have.
+
     The blocks are an RDD because training makes hundreds of short passes of per-partition NumPy
     over them, and a DataFrame would plan and convert each pass anew. Use it in a ``with`` block.
     """
@@ -90,23 +101,26 @@ class TrainingSet:
         narrow = examples.selectExpr(
             "double(label) AS label", fold, f"xxhash64({key}) AS row_key", "slots", "feature_values"
         )
-        with cached(narrow):
-            self.labels = _labels_by_fold(narrow)
-            self.bins = None if max_bins is None else Bins.fit(narrow, max_bins)
-            # 20 bytes per bin: this grows with the model's features, never with the rows.
-            self.shared_bins = bins = self.spark.sparkContext.broadcast(self.bins)
-            cores = self.spark.sparkContext.defaultParallelism
-            busy_cores = max(2, min(cores, ceil(self.count / _LEAST_PARTITION_ROWS)))
-            self.boundaries = range_boundaries(narrow, busy_cores) if max_bins is None else None
-            # A table that fills the cluster only has its partitions merged, without a shuffle.
-            waves = ceil(self.count / cores / _MOST_PARTITION_ROWS)
-            dealt = narrow.coalesce(waves * cores) if waves > 1 else narrow.repartition(busy_cores)
-            packed = dealt.mapInArrow(lambda batches: _packed(batches, bins.value), "block binary")
-            self.blocks: RDD[Block] = kept(packed.rdd.map(lambda row: pickle.loads(row.block)))
-            # Predictions are matched to rows by position, which a repeated shuffle could change.
-            shared_folder(self.spark)
-            self.blocks.checkpoint()
-            self.blocks.count()
+        self.labels = _labels_by_fold(narrow)
+        cores = self.spark.sparkContext.defaultParallelism
+        busy_cores = max(2, min(cores, ceil(self.count / _LEAST_PARTITION_ROWS)))
+        waves = self.count / cores / _MOST_PARTITION_ROWS
+        tasks = ceil(waves) * cores
+        # A table with too few blocks to load all cores evenly is dealt out by rows instead.
+        by_rows = waves * _VECTOR_WEIGHT <= 1
+        dealt = narrow.repartition(busy_cores) if by_rows else narrow.coalesce(tasks)
+        packed = checkpointed(dealt.mapInArrow(_packed, _PACKED))
+
+        self.bins = None if max_bins is None else Bins.fit(packed, max_bins)
+        self.boundaries = range_boundaries(packed, busy_cores) if max_bins is None else None
+        # 20 bytes per bin: this grows with the model's features, never with the rows.
+        self.shared_bins = bins = self.spark.sparkContext.broadcast(self.bins)
+        numbered = packed.select("block", F.monotonically_increasing_id().alias("block_no"))
+        even = numbered if by_rows else numbered.repartitionByRange(tasks, "block_no")
+        self.blocks: RDD[Block] = kept(even.rdd.map(lambda row: _binned(row.block, bins.value)))
+        # Predictions are matched to rows by position, which a repeated shuffle could change.
+        self.blocks.checkpoint()
+        self.blocks.count()
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -144,13 +158,13 @@ def _labels_by_fold(examples: DataFrame) -> dict[int, FoldLabels]:
     return {fold.fold_no: FoldLabels(*fold.labels) for fold in folds}
 
 
-def _packed(batches: Iterator[pa.RecordBatch], bins: Bins | None) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _chunks(batches):
         # Unusually long rows get blocks of their own, so that padding at most doubles a block.
         while rows.num_rows:
-            lengths = rows["slots"].combine_chunks().value_lengths().to_numpy()
+            lengths = pc.list_value_length(rows["slots"]).to_numpy()
             short = lengths <= 2 * lengths.mean()
-            yield pa.record_batch({"block": [pickle.dumps(_block(rows.filter(short), bins))]})
+            yield _packed_block(rows if short.all() else rows.filter(short))
             rows = rows.filter(~short)
 
 
@@ -166,20 +180,49 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _block(rows: pa.Table, bins: Bins | None) -> Block:
-    slots = rows["slots"].combine_chunks()
-    slot = slots.flatten().to_numpy()
-    value = rows["feature_values"].combine_chunks().flatten().to_numpy()
-    stored = value != 0
-    own_bins = None
+class _Entries(NamedTuple):
+    """Some rows' distinct (slot, value), each entry's place among them, and each row's length."""
+
+    distinct: np.ndarray
+    places: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> _Entries:
+        slot = rows["slots"].flatten().to_numpy().astype(np.int64)
+        value = rows["feature_values"].flatten().dictionary_encode()
+        keys = pa.array(slot << 32 | value.indices.to_numpy()).dictionary_encode()
+        slot, value_no = np.divmod(keys.dictionary.to_numpy(), 2**32)
+        distinct = pairs(slot, value.dictionary.to_numpy()[value_no])
+        places = keys.indices.to_numpy().astype(np.min_scalar_type(len(distinct)))
+        return cls(distinct, places, rows["slots"].value_lengths().to_numpy())
+
+
+def _packed_block(rows: pa.Table) -> pa.RecordBatch:
+    """A compressed block whose cells number its own values, and how many rows have each value."""
+    parts = [_Entries.of(batch) for batch in rows.to_batches(_SLICE_ROWS)]
+    distinct = np.sort(np.concatenate([part.distinct for part in parts]))
+    distinct = distinct[changes(distinct) & (distinct.imag != 0)]
+    longest = max(part.lengths.max(initial=1) for part in parts)
+    cells = np.full((longest, rows.num_rows), len(distinct), np.min_scalar_type(len(distinct)))
+    counts, start = np.zeros(len(distinct) + 1, np.int32), 0
+    for own, places, lengths in parts:
+        entries = np.where(own.imag != 0, np.searchsorted(distinct, own), len(distinct))[places]
+        cells.T[start : start + len(lengths)][np.arange(longest) < lengths[:, None]] = entries
+        counts += np.bincount(entries, minlength=len(counts))
+        start += len(lengths)
+
+    per_row = [rows[name].to_numpy() for name in ("label", "fold_no", "row_key")]
+    content = pickle.dumps((distinct, cells, per_row))
+    block = pickle.dumps((pa.compress(content, "zstd", asbytes=True), len(content)))
+    tally = distinct.real.astype(np.int32), distinct.imag.copy(), counts[:-1]
+    lists = [pa.ListArray.from_arrays([0, len(distinct)], column) for column in tally]
+    return pa.record_batch([[block], *lists], ["block", "slots", "feature_values", "row_counts"])
+
+
+def _binned(block: bytes, bins: Bins | None) -> Block:
+    distinct, cells, per_row = pickle.loads(pa.decompress(*pickle.loads(block), "zstd"))
     if bins is None:
-        bins = own_bins = Bins.of_every_value(slot[stored], value[stored])
-    entries = np.full(len(slot), len(bins))
-    entries[stored] = bins.find(slot[stored], value[stored])
-
-    lengths = slots.value_lengths().to_numpy()
-    filled = np.arange(lengths.max(initial=1)) < lengths[:, None]
-    cells = np.full(filled.shape, len(bins), np.min_scalar_type(len(bins)))
-    cells[filled] = entries
-    per_row = (rows[name].to_numpy() for name in ("label", "fold_no", "row_key"))
-    return Block(own_bins, cells.T.copy(), *per_row)
+        return Block(Bins.of_every_value(distinct), cells, *per_row)
+    bin_no = np.append(bins.find(distinct.real.astype(np.int32), distinct.imag), len(bins))
+    return Block(None, bin_no.astype(np.min_scalar_type(len(bins)))[cells], *per_row)
