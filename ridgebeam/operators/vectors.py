@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from math import ceil
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from ridgebeam.functions import sql
 from ridgebeam.runtime import broadcast_if_small
 
+_CELLS_PER_TASK = 2**26
+
 
 def dense_features(features: DataFrame) -> list[Row]:
     """The rows of a feature table by rising ``slot``, for outputs that spell out every slot.
@@ -20,8 +23,17 @@ def dense_features(features: DataFrame) -> list[Row]:
 
 
 def as_columns(vectors: DataFrame, features: DataFrame, key: str, label: str) -> DataFrame:
-    """The key, one column per slot under its ``feature_name``, and the label."""
+    """The key, one column per slot under its ``feature_name``, and the label.
+
+    Work on the result grows with its cells, zeros included, which the size of the input files
+    doesn't show. Large tables are therefore dealt out to tasks of a bounded number of cells.
+    """
     names = [feature.feature_name for feature in dense_features(features)]
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    n_cells = 0 if vectors.isStreaming else vectors.count() * len(names)
+    if n_cells > _CELLS_PER_TASK:
+        tasks = ceil(n_cells / cores / _CELLS_PER_TASK) * cores
+        vectors = vectors.repartition(tasks, sql.quoted(key), "slots", "feature_values")
     zeros_before = "array_repeat(0D, slot - coalesce(get(slots, at - 1), -1) - 1)"
     run = f"concat({zeros_before}, array(feature_values[at]))"
     dense = sql.once(f"flatten(transform(slots, (slot, at) -> {run}))")
