@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridgebeam.boosting import blocks
@@ -29,3 +33,24 @@ def test_one_large_partition_is_dealt_to_bounded_tasks(spark, monkeypatch, max_b
         assert booster.forest(0).nodes == expected
     if max_bins:
         assert data.bins.low.tolist() == Bins.fit(examples, max_bins).low.tolist()
+
+
+def test_packing_takes_less_memory_than_the_rows_themselves():
+    width = 70
+    matrix = np.random.default_rng(1).integers(0, 40, (blocks.BLOCK_ROWS, width)).astype(float)
+    ends, slots = np.arange(len(matrix) + 1) * width, np.tile(np.arange(width), len(matrix))
+    columns = {
+        "slots": pa.ListArray.from_arrays(ends, slots.astype(np.int32)),
+        "feature_values": pa.ListArray.from_arrays(ends, matrix.ravel()),
+        **dict.fromkeys(("label", "fold_no", "row_key"), np.arange(len(matrix))),
+    }
+    rows = pa.table(columns)
+    tracemalloc.start()
+    try:
+        [packed] = blocks._packed(iter(rows.to_batches(10_000)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < rows.nbytes
+    block = blocks._binned(packed["block"][0].as_py(), None)
+    assert (np.append(block.bins.low, 0)[block.cells.T] == matrix).all()
