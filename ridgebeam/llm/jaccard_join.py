@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridgebeam.llm import packets, text
+from ridgebeam.llm import packets, tables, text
 from ridgebeam.llm.components import component_roots
 from ridgebeam.llm.packets import Batches
 from ridgebeam.llm.parity_sketches import (
@@ -130,29 +130,33 @@ def _shared_blocks(texts: DataFrame, shingles: int, similarity: Similarity) -> D
     """Every sketch block that occurs twice or more, with its bucket and that bucket's size."""
     cores = texts.sparkSession.sparkContext.defaultParallelism
     groups = max(cores, -(-shingles // SHINGLES_PER_GROUP))
-    produce = partial(_block_records, similarity, groups)
+    produce = partial(_block_records, similarity, groups, tables.HOT_GROUP_ROWS)
     counted = stored(packets.map_groups(texts, produce, _count, groups, _SHARED_BLOCKS), "blocks")
     totals = counted.where("id IS NULL").selectExpr("bucket", "frequency AS members")
     repeats = join_groups(counted.where("frequency IS NULL").drop("frequency"), totals, "bucket")
     return counted.dropna().unionByName(repeats.withColumnRenamed("members", "frequency"))
 
 
-def _block_records(similarity: Similarity, groups: int, batches: Batches) -> Iterator[pa.Table]:
+def _block_records(
+    similarity: Similarity, groups: int, hot_rows: int, batches: Batches
+) -> Iterator[pa.Table]:
     """Blocks for counting, pre-aggregated so that a hot bucket sends one record per buffer.
 
-    A block that is alone in its buffer goes to its bucket's group with weight 1. Of equal blocks
-    only a tally goes there; they themselves are dealt out by id, with weight 0.
+    A block goes to its bucket's group with weight 1, and is counted there. Of a bucket that is hot
+    within a buffer only a tally goes there; its blocks are dealt out by id, with weight 0, and are
+    the only ones that need a join to learn their frequency.
     """
     parts = text.sliced(batches)
-    tables = (sketch_blocks(part["id"].to_numpy(), part["text"], similarity) for part in parts)
-    for blocks in packets.buffered(tables):
+    sketched = (sketch_blocks(part["id"].to_numpy(), part["text"], similarity) for part in parts)
+    for blocks in packets.buffered(sketched):
         keys = blocks["key"].to_numpy()
         order = np.argsort(keys)
         starts = text.run_starts(keys[order])
         counts = np.diff(starts, append=len(keys))
-        repeated, tallied = order[np.repeat(counts > 1, counts)], order[starts[counts > 1]]
+        hot = counts > hot_rows
+        repeated, tallied = order[np.repeat(hot, counts)], order[starts[hot]]
         records = pa.concat_tables([blocks, blocks.take(tallied)]).combine_chunks()
-        weight = np.concatenate((np.ones(len(keys), np.int32), counts[counts > 1]), dtype=np.int32)
+        weight = np.concatenate((np.ones(len(keys), np.int32), counts[hot]), dtype=np.int32)
         weight[repeated] = 0
         keys = records["key"].to_numpy()
         home = ((keys >> 32) % groups).astype(np.int32)

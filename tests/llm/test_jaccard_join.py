@@ -132,3 +132,20 @@ def test_a_long_shuffled_path_becomes_one_component(spark):
 def test_thresholds_that_sketches_cannot_filter_are_refused():
     with pytest.raises(ValueError, match="60 to 100"):
         Similarity(percent=30)
+
+
+def test_only_blocks_of_hot_buckets_are_joined_to_their_frequency(spark, monkeypatch):
+    joined = []
+
+    def watched(rows, groups, key):
+        joined.append(rows.count())
+        return tables.join_groups(rows, groups, key)
+
+    monkeypatch.setattr(jaccard_join, "join_groups", watched)
+    tables.prepare_tasks(spark)
+    hot = tables.HOT_GROUP_ROWS + 1
+    texts = [f"pair {no // 2}" for no in range(60)] + ["everywhere"] * hot + ["alone"]
+    rows = small_table(spark, enumerate(texts), "id long, text string").coalesce(1)
+    shared = jaccard_join._shared_blocks(rows, len(texts), Similarity())
+    assert joined == [hot]
+    assert_same_rows(shared.select("id", "frequency"), enumerate([2] * 60 + [hot] * hot))
