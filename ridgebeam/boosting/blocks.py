@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgebeam.boosting.bins import MAX_BINS, Bins, pairs, range_boundaries
+from ridgebeam.boosting.bundles import CODES, Bundles, bundled
 from ridgebeam.boosting.growth import changes
 from ridgebeam.functions import values
 from ridgebeam.operators.ranking import Extent
@@ -37,11 +38,12 @@ class Block:
     """Up to ``BLOCK_ROWS`` rows.
 
     Column ``i`` of ``cells`` lists the bins of row ``i``'s non-zero values, padded with
-    ``len(bins)``. Bins that all blocks share aren't stored with them.
+    ``len(bins)``. Bins that all blocks share aren't stored with them, and their cells are bundled
+    where that pays.
     """
 
     bins: Bins | None
-    cells: np.ndarray
+    cells: np.ndarray | Bundles
     label: np.ndarray
     fold: np.ndarray
     key: np.ndarray
@@ -69,8 +71,10 @@ class Router:
         self._next[2 * split] = nodes["left"][split] + (threshold <= 0)
         self._next[2 * split + 1] = nodes["left"][split] + (threshold > 0)
 
-    def descend(self, cells: np.ndarray, start: int | np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches from its starting node."""
+    def descend(self, cells: np.ndarray | Bundles, start: int | np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches from its starting node, which bundled rows share."""
+        if isinstance(cells, Bundles):
+            return self._descend_by_code(cells, start)
         at = start
         while self._is_split.take(at).any():
             # Unsigned subtraction wraps, so one comparison tests both ends of the range.
@@ -78,6 +82,20 @@ class Router:
             at = self._next.take(2 * at + beyond)
         return at if np.ndim(at) else np.full(cells.shape[1], at)
 
+    def _descend_by_code(self, bundles: Bundles, root: int) -> np.ndarray:
+        """Splits are tested once per code, so a row reads just one of its codes at each level."""
+        codes, rows = bundles.codes, np.arange(bundles.codes.shape[1])
+        level, at = np.array([root]), np.zeros_like(rows)
+        while self._is_split.take(level).any():
+            bundle, beyond = bundles.holding(self._first[level], self._span[level])
+            level, place = np.unique(self._next.reshape(-1, 2)[level].ravel(), return_inverse=True)
+            following = np.where(beyond, place[1::2, None], place[::2, None])
+            if len(bundle) == 1:
+                at = following.take(codes[bundle[0]])
+            else:
+                at = following.take(at * CODES + codes.take((bundle * len(rows)).take(at) + rows))
+        return level.take(at)
+
 
 class TrainingSet:
     """Examples with ``label``, ``slots`` and ``feature_values``, binned, cached and checkpointed.
@@ -225,4 +243,5 @@ def _binned(block: bytes, bins: Bins | None) -> Block:
     if bins is None:
         return Block(Bins.of_every_value(distinct), cells, *per_row)
     bin_no = np.append(bins.find(distinct.real.astype(np.int32), distinct.imag), len(bins))
-    return Block(None, bin_no.astype(np.min_scalar_type(len(bins)))[cells], *per_row)
+    cells = bin_no.astype(np.min_scalar_type(len(bins)))[cells]
+    return Block(None, bundled(cells, bins), *per_row)

@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from ridgebeam.boosting import histograms
 from ridgebeam.boosting.bins import Bins
 from ridgebeam.boosting.blocks import BLOCK_ROWS, Router
+from ridgebeam.boosting.bundles import cells_of
 from ridgebeam.boosting.growth import best_splits, changes, grow, new_nodes
 from ridgebeam.boosting.histograms import HistogramSearch, sum_by_bin
 from ridgebeam.boosting.state import Predictions, ScoredBlock
@@ -101,7 +102,7 @@ def _parcels(
     weights = np.concatenate([found.weights for found in per_tree], axis=1)
     for task, chosen in _grouped(task_of[branch]):
         needed = np.bincount(row[chosen]) > 0
-        cells = scored.block.cells.take(np.flatnonzero(needed), axis=1)
+        cells = cells_of(scored.block.cells, np.flatnonzero(needed))
         renumbered = (np.cumsum(needed, dtype=np.int32) - 1)[row[chosen]]
         yield task, _Parcel(cells, renumbered, branch[chosen], weights.take(chosen, axis=1))
 

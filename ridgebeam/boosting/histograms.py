@@ -16,6 +16,7 @@ from itertools import pairwise
 import numpy as np
 
 from ridgebeam.boosting.bins import Bins, pairs
+from ridgebeam.boosting.bundles import CODES, Bundles, cells_of
 from ridgebeam.boosting.growth import best_splits, first_best
 from ridgebeam.boosting.limbs import Limbs
 from ridgebeam.boosting.state import Predictions, ScoredBlock
@@ -26,6 +27,8 @@ _SLICE_CELLS = 2**15
 _EXACT_IN_A_DOUBLE = 2**53
 # Up to this many copies of a histogram are filled in turn, if each sum still gets as many terms.
 _MOST_COPIES, _TERMS_PER_COPY = 4, 16
+# Leaves with fewer rows than this on average are quicker summed by bin than by code.
+_ROWS_WORTH_CODES = 2 * CODES
 
 
 class HistogramSearch:
@@ -164,8 +167,11 @@ def _measure_block(nodes: np.ndarray, wanted: np.ndarray, scored: ScoredBlock) -
     cells, n_bins = scored.block.cells, len(scored.block.bins)
     n_sums = Limbs.of(scored.problem.rules).width
     result = np.empty((n_sums, len(wanted), n_bins + 1), np.int64)
-    for found in scored.rows_at(nodes, wanted):
-        own = cells if len(found.rows) == cells.shape[1] else cells.take(found.rows, axis=1)
-        n_groups = len(found.places)
-        result[:, found.places] = sum_by_bin(own, found.weights, found.group, n_groups, n_bins)
+    for places, rows, group, weights in scored.rows_at(nodes, wanted):
+        terms = weights, group, len(places)
+        if isinstance(cells, Bundles) and len(rows) >= _ROWS_WORTH_CODES * len(places):
+            by_code = sum_by_bin(cells.codes_of(rows), *terms, cells.n_codes)
+            result[:, places] = cells.by_bin(by_code, n_bins)
+        else:
+            result[:, places] = sum_by_bin(cells_of(cells, rows), *terms, n_bins)
     return result
